@@ -40,9 +40,10 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 
 
 def assert_matches_sql(result: DataFrame, statement: str, tables: str) -> None:
-    """The result has the statement's column names, types and rows."""
+    """The result has the statement's column names, types and rows, of which there must be some."""
     actual = result.toArrow()
-    expected = duckdb_over(tables).execute(statement).to_arrow_table()
+    expected = duckdb_over(tables).sql(statement).to_arrow_table()
+    assert expected.num_rows > 0
     assert _layout(actual) == _layout(expected)
     assert_same_rows(rows_of(actual), rows_of(expected))
 
