@@ -10,7 +10,7 @@ from tradeflow.functions.clock import period_start, utc_date
 from tradeflow.functions.display import MEDALS
 from tradeflow.operators.dedup import first_per_key
 from tradeflow.operators.ranking import with_entries
-from tradeflow.operators.running import balanced_slices, highest, running, total
+from tradeflow.operators.running import balanced_slices, highest, period_slices, running, total
 from tradeflow.operators.tiles import pair_statistics
 from tradeflow.session import checkpointed
 from tradeflow.settings import DAY_MS, MINUTE_MS
@@ -60,7 +60,7 @@ def rank_moves(log: DataFrame) -> DataFrame:
         {"previous": (highest, F.struct("window_end", "entries"))},
         keys=["board_id"],
         order=["window_end"],
-        slices=period_start("window_end", DAY_MS),
+        slices=period_slices("window_end", DAY_MS),
         inclusive=False,
     ).where(F.isnotnull("previous"))
 
@@ -96,7 +96,7 @@ def listing_streaks(log: DataFrame, step_ms: int = MINUTE_MS) -> DataFrame:
         {"number": (total, F.lit(1))},
         keys=["board_id", "code", "phase"],
         order=["window_end"],
-        slices=period_start(end, DAY_MS),
+        slices=period_slices("window_end", DAY_MS),
     )
     # Along a streak the window and the listing's number advance together.
     streak = (end - F.col("number") * step_ms).alias("streak")

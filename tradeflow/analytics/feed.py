@@ -13,7 +13,7 @@ from tradeflow.functions.json_values import json_type
 from tradeflow.functions.trade import ARRIVAL_ORDER, TRADE_COLUMNS, TRADE_KEY
 from tradeflow.operators.decode import decode_messages, parse_payloads
 from tradeflow.operators.dedup import first_arrivals, flag_repeats
-from tradeflow.operators.running import balanced_slices, highest, running, total
+from tradeflow.operators.running import balanced_slices, highest, period_slices, running, total
 from tradeflow.operators.watermark import (
     FULLY_LATE,
     ON_TIME,
@@ -82,7 +82,7 @@ def partition_lag(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         active,
         {"number": (total, F.lit(1))},
         order=["minute_end"],
-        slices=period_start("minute_end", DAY_MS),
+        slices=period_slices("minute_end", DAY_MS),
     )
     # Numbering the active minutes lets a watermark be carried over just those until its next one.
     by_minute = Window.partitionBy("topic_partition").orderBy("number")
@@ -123,7 +123,7 @@ def silences(deliveries: DataFrame, min_duration_ms: int = 15 * SECOND_MS) -> Da
         checkpointed(buckets.select("silence_end", "last_ms")),
         {"silence_start": (highest, F.col("last_ms"))},
         order=["last_ms"],
-        slices=period_start("last_ms", DAY_MS),
+        slices=period_slices("last_ms", DAY_MS),
         inclusive=False,
     ).where(end - start >= min_duration_ms)
 
@@ -135,7 +135,7 @@ def silences(deliveries: DataFrame, min_duration_ms: int = 15 * SECOND_MS) -> Da
         checkpointed(openings.unionByName(trades, allowMissingColumns=True)),
         {"silence": (highest, F.col("silence"))},
         order=["ms", "count"],
-        slices=period_start("ms", HOUR_MS),
+        slices=period_slices("ms", HOUR_MS),
     )
     return (
         timeline.select("silence.*", "ms", "count")
@@ -208,37 +208,61 @@ def repeat_memory_sweep(
         )
     )
     # A key whose copies all come within the shortest memory passes once under every candidate.
-    single_passes = keys.where(~F.col("lingers")).groupBy(clock).count()
+    single_passes = _for_each(keys.where(~F.col("lingers")), "ttl_minutes", ttl_minutes)
     lingering = staged(keys.where("lingers").select(*TRADE_KEY))
     replays = _for_each(copies.join(lingering, list(TRADE_KEY)), "ttl_minutes", ttl_minutes)
     flagged = flag_repeats(checkpointed(replays), memory_ms, keys=[*TRADE_KEY, "ttl_minutes"])
-    passes = _for_each(single_passes, "ttl_minutes", ttl_minutes).unionByName(
-        flagged.where(~F.col("is_repeat")).groupBy("ttl_minutes", clock).count()
-    )
-
-    def event(ms: Column, change: Column) -> Column:
-        return F.struct(ms.alias("ms"), change.alias("change"))
+    replayed_passes = checkpointed(flagged.where(~F.col("is_repeat")).select("ttl_minutes", clock))
+    passes = single_passes.select("ttl_minutes", clock).unionByName(replayed_passes)
 
-    taken_and_freed = F.array(event(clock, F.col("count")), event(clock + memory_ms, -F.col("count")))
-    held = running(
-        passes.select("ttl_minutes", F.inline(taken_and_freed)),
-        {"held": (total, F.col("change"))},
-        keys=["ttl_minutes"],
-        # Keys that expire at an instant are freed before new ones are taken.
-        order=["ms", "change"],
-        slices=period_start("ms", HOUR_MS),
-    )
-    outcomes = held.groupBy("ttl_minutes").agg(
-        F.sum(F.greatest("change", F.lit(0))).alias("passed_count"),
-        F.max("held").alias("peak_keys"),
-    )
-    passed = F.col("passed_count")
+    outcomes = _overlap(passes, "ttl_minutes", clock, clock + memory_ms)
+    passed = F.col("intervals")
     return _row_per_candidate(outcomes, "ttl_minutes", ttl_minutes).select(
         "ttl_minutes",
-        passed,
+        passed.alias("passed_count"),
         (copies.count() - passed).alias("dropped_count"),
         (passed - keys.count()).alias("leaked_count"),
-        "peak_keys",
+        F.col("peak").alias("peak_keys"),
+    )
+
+
+def _overlap(rows: DataFrame, group: str, start_ms: Column, end_ms: Column) -> DataFrame:
+    """Per group, its number of half-open ``intervals`` and the ``peak`` number open at once.
+
+    A sweep over whole seconds bounds the peak from below, and what each second can reach from
+    above. Only the seconds that can reach the peak are then swept by the millisecond.
+    """
+
+    def event(ms: Column, opened: int, closed: int) -> Column:
+        return F.struct(ms.alias("ms"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"))
+
+    events = rows.select(group, F.inline(F.array(event(start_ms, 1, 0), event(end_ms, 0, 1))))
+    events = events.withColumn("second", period_start("ms", SECOND_MS))
+    sums = [F.sum(name).alias(name) for name in ("opened", "closed")]
+    change = F.col("opened") - F.col("closed")
+    seconds = running(
+        checkpointed(events.groupBy(group, "second").agg(*sums)),
+        {"open_after": (total, change)},
+        keys=[group],
+        order=["second"],
+        slices=period_slices("second", DAY_MS),
+    )
+    bounds = seconds.groupBy(group).agg(
+        F.max("open_after").alias("reached"), F.sum("opened").alias("intervals")
+    )
+    candidates = staged(
+        seconds.join(bounds, group)
+        .where(F.col("open_after") + F.col("closed") >= F.col("reached"))
+        .select(group, "second", "intervals", (F.col("open_after") - change).alias("open_before"))
+    )
+    in_second = Window.partitionBy(group, "second").orderBy("ms")
+    return (
+        events.join(candidates, [group, "second"])
+        .groupBy(*candidates.columns, "ms")
+        .agg(*sums)
+        .withColumn("open", F.col("open_before") + F.sum(change).over(in_second))
+        .groupBy(group, "intervals")
+        .agg(F.max("open").alias("peak"))
     )
 
 

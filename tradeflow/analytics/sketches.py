@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions.clock import period_end, period_start, utc_date
 from tradeflow.functions.trade import TRADE_KEY, turnover
 from tradeflow.operators.flow import into_windows, with_window_start
+from tradeflow.session import checkpointed
 from tradeflow.settings import DEFAULTS, HOUR_MS, SECOND_MS, Windows
 from tradeflow.sources.stores import MergeTable
 
@@ -33,7 +34,7 @@ def store_pane_sketches(
     schema = "pane_date date, pane_end bigint, row_count bigint, markets binary, trades binary"
     table = MergeTable(deliveries.sparkSession, path, schema, "pane_date")
     dated = sketches.withColumn("pane_date", utc_date("pane_end"))
-    table.upsert(dated, ["pane_end"], table.next_batch_id())
+    table.upsert(checkpointed(dated), ["pane_end"], table.next_batch_id())
     return table.read()
 
 

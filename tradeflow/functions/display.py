@@ -50,12 +50,11 @@ def ranking_line() -> Column:
 
     def entry_text(entry: Column) -> Column:
         doubles = (shortest_digits(entry[name]) for name in ("sum_volume", "sum_amount", "metric"))
-        return F.format_string(
-            ENTRY_TEXT, entry.rank, entry.code, *doubles, entry.trade_count, entry.window_end
-        )
+        values = (entry.rank, entry.code, *doubles, entry.trade_count, entry.window_end)
+        return _fill(ENTRY_TEXT, *values)
 
     entries = F.array_join(F.transform("entries", entry_text), ", ")
-    return F.format_string(RANKING_LINE, "window_start", "window_end", entries)
+    return _fill(RANKING_LINE, F.col("window_start"), F.col("window_end"), entries)
 
 
 def ranking_document() -> Column:
@@ -77,3 +76,10 @@ def ranking_document() -> Column:
             F.transform("entries", entry_object).alias("entries"),
         )
     )
+
+
+def _fill(layout: str, *values: Column) -> Column:
+    """Like ``format_string``, but without parsing the layout again for every row."""
+    first, *others = map(F.lit, layout.split("%s"))
+    pairs = zip((value.cast("string") for value in values), others, strict=True)
+    return F.concat(first, *(piece for pair in pairs for piece in pair))

@@ -25,8 +25,12 @@ def with_json(rows: DataFrame, name: str, text: Column, whole_text: bool = False
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     value = _whole_value(text) if whole_text else F.try_parse_json(text)
-    # Passing through a generator keeps the optimizer from copying the parse into later filters.
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return computed_once(rows, name, value)
+
+
+def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column through a generator, which the optimizer cannot copy into later filters."""
+    return rows.withColumn(name, F.explode(F.array(costly)))
 
 
 def _whole_value(text: Column) -> Column:
@@ -89,7 +93,7 @@ def coerce_text(value: Column, number_text: Column) -> Column:
     kind = json_type(value)
     return (
         F.when(kind.isin("string", "boolean"), value.cast("string"))
-        .when(kind == "number", number_text)
+        .when(kind == "number", F.coalesce(number_text, value.cast("string")))
         .when(kind == "null", "null")
         .otherwise("")
     )

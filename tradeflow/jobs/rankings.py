@@ -21,7 +21,7 @@ from tradeflow.operators.flow import (
 )
 from tradeflow.operators.publish import as_lines
 from tradeflow.operators.ranking import rank_windows, ranking_entries
-from tradeflow.session import checkpointed, staged
+from tradeflow.session import checkpointed, spread, staged
 from tradeflow.settings import DAY_MS, DEFAULTS, Settings
 from tradeflow.sources.stores import AppendTable, MergeTable, partitions_of
 from tradeflow.sources.tables import DELIVERY_FIELDS, RANKING_FIELDS
@@ -62,7 +62,7 @@ def rank_partials(partials: DataFrame, path: str, top_n: int = DEFAULTS.top_n) -
 
 def print_rankings(rankings: DataFrame, path: str) -> DataFrame:
     """Append one line per ranking that has entries to the text folder, and return those lines."""
-    lines = checkpointed(as_lines(rankings))
+    lines = checkpointed(as_lines(spread(rankings)))
     lines.select("line").write.mode("append").text(path)
     return lines
 

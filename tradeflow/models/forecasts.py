@@ -20,7 +20,7 @@ from tradeflow.functions.trade import turnover
 from tradeflow.models.training import SCORE_DECIMALS, feature_vector, fit, positive_probability
 from tradeflow.operators.flow import flow_sums, to_totals, trade_flow, with_metric
 from tradeflow.operators.ranking import rank_groups, ranking_entries
-from tradeflow.operators.running import running, total
+from tradeflow.operators.running import period_slices, running, total
 from tradeflow.session import checkpointed
 from tradeflow.settings import DAY_MS, DEFAULTS, MINUTE_MS
 
@@ -122,7 +122,7 @@ def _examples(
         live,
         {"number": (total, F.lit(1))},
         order=["bucket_end"],
-        slices=period_start(bucket_end, DAY_MS),
+        slices=period_slices("bucket_end", DAY_MS),
     )
     market = Window.partitionBy("code")
     history = {

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +12,28 @@ from tradeflow.functions.json_values import (
     coerce_double,
     coerce_long,
     coerce_text,
+    computed_once,
     json_type,
     member,
     with_json,
 )
 from tradeflow.functions.trade import TRADE_COLUMNS
 from tradeflow.session import spread
+from tradeflow.sources.tables import TRADE_FIELDS
 
 QUARANTINE_SCHEMA = (
     "message_id bigint, topic_partition int, partition_offset bigint, received_ms bigint, "
     "reason string, missing_keys string, payload_bytes int, payload binary"
 )
 
+_TEXT_FIELDS = ("code", "ask_bid")
+_INTEGER_FIELDS = ("trade_timestamp", "sequential_id")
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
+
 
 def parse_payloads(messages: DataFrame) -> DataFrame:
     """Add ``document``: the strict JSON value that the payload begins with, else null."""
@@ -32,29 +45,35 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     A message is a trade if it is a JSON object with all six trade keys. Their values are coerced
     and never cause a rejection. Works on batches and on streams.
+
+    Nearly every message has six values of the right types, and one typed parse settles it. Only
+    the others are parsed again, as variants, which can tell a missing key from null and a quoted
+    number from a bare one.
     """
-    fields = parse_payloads(messages).withColumns(
-        {name: member("document", name) for name in TRADE_COLUMNS}
-    )
+    typed = F.from_json(_payload_text(), f"{TRADE_FIELDS}, unreadable string", _STRICT_JSON)
+    rows = computed_once(spread(messages), "typed", typed)
+    rows = computed_once(rows, "is_plain", _is_plain(F.col("typed")))
+    is_plain = F.col("is_plain")
+    rows = with_json(rows, "document", F.when(~is_plain, _payload_text()))
+    rows = rows.withColumns({name: member("document", name) for name in TRADE_COLUMNS})
+
     missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in TRADE_COLUMNS))
     reason = (
-        F.when(missing == "", None)
+        F.when(is_plain | (missing == ""), None)
         .when(F.isnull("payload"), "null_payload")
         .when(F.isnull("document"), "not_json")
         .when(json_type("document") != "object", "not_object")
         .otherwise("missing_key")
     )
-    return fields.withColumn("reason", reason).select(
+    return rows.withColumn("reason", reason).select(
         "message_id",
         "topic_partition",
         "partition_offset",
         F.unix_millis("broker_time").alias("received_ms"),
-        _text_field("code"),
-        coerce_double(F.col("trade_price")).alias("trade_price"),
-        coerce_double(F.col("trade_volume")).alias("trade_volume"),
-        coerce_long(F.col("trade_timestamp")).alias("trade_timestamp"),
-        _text_field("ask_bid"),
-        coerce_long(F.col("sequential_id")).alias("sequential_id"),
+        *(
+            F.when(is_plain, F.col(f"typed.{name}")).otherwise(_coerced(name)).alias(name)
+            for name in TRADE_COLUMNS
+        ),
         "reason",
         F.when(F.col("reason") == "missing_key", missing).alias("missing_keys"),
         F.length("payload").alias("payload_bytes"),
@@ -78,7 +97,14 @@ def _payload_text() -> Column:
     return F.make_valid_utf8(F.col("payload").cast("string"))
 
 
-def _text_field(name: str) -> Column:
-    # This second parse runs only for the rare message that has a number where text belongs.
-    number_text = F.from_json(_payload_text(), f"{name} string")[name]
-    return coerce_text(F.col(name), number_text).alias(name)
+def _is_plain(typed: Column) -> Column:
+    """Whether the typed parse is the whole truth. It reads an object or array as its text."""
+    checks = [typed.unreadable.isNull(), *(typed[name].isNotNull() for name in TRADE_COLUMNS)]
+    checks += [~F.substring(typed[name], 1, 1).isin("{", "[") for name in _TEXT_FIELDS]
+    return functools.reduce(operator.and_, checks)
+
+
+def _coerced(name: str) -> Column:
+    if name in _TEXT_FIELDS:
+        return coerce_text(F.col(name), number_text=F.col(f"typed.{name}"))
+    return coerce_long(F.col(name)) if name in _INTEGER_FIELDS else coerce_double(F.col(name))

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.clock import period_start
 from tradeflow.functions.trade import ARRIVAL_ORDER, TRADE_KEY
-from tradeflow.operators.running import lowest, running
+from tradeflow.operators.running import lowest, period_slices, running
 from tradeflow.session import checkpointed, staged
 from tradeflow.settings import HOUR_MS
 
-# A key with more copies than this is spread over many tasks instead of being sorted in one.
-MAX_COPIES_PER_TASK = 2_000
+# A key with more copies than about this is spread over many tasks instead of being walked in one.
+MAX_COPIES_PER_TASK = 1_000
+# Crowded keys are spotted in a sample that holds this many copies of a key at the limit. One of
+# three times the limit is missed less than once in 10^8, and would then only be slower.
+_SAMPLED_COPIES = 20
 
 _IS_NEW = "_is_new"
 _PASSING_ORDER = (_IS_NEW, *ARRIVAL_ORDER)
@@ -63,7 +66,9 @@ def flag_repeats(
         earlier = remembered.select(*keys, "received_ms", F.lit(False).alias(_IS_NEW))
         copies = copies.unionByName(earlier, allowMissingColumns=True)
 
-    crowded = deliveries.groupBy(*keys).count().where(F.col("count") > max_copies_per_task)
+    fraction = min(1.0, _SAMPLED_COPIES / max_copies_per_task)
+    sampled = deliveries.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    crowded = sampled.where(F.col("count") > max_copies_per_task * fraction)
     if crowded.isEmpty():
         flagged = _flag_in_one_task(copies, keys, memory)
     else:
@@ -76,31 +81,20 @@ def flag_repeats(
 
 
 def _flag_in_one_task(copies: DataFrame, keys: list[str], memory: Column) -> DataFrame:
-    """Walk through each key's copies. The walk runs once, for keys that outlive the memory."""
-    clock = F.col("received_ms")
+    """Judge each copy by replaying the few that its key had before it."""
+    clock, earlier = F.col("received_ms"), F.col("_earlier")
     in_order = Window.partitionBy(*keys).orderBy(*_PASSING_ORDER)
-    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def note_pass(passes: Column, instant: Column) -> Column:
-        forgotten = instant >= F.element_at(passes, -1) + memory
-        return F.when(forgotten, F.array_append(passes, instant)).otherwise(passes)
+    def last_pass(passed_at: Column, instant: Column) -> Column:
+        return F.when(instant >= passed_at + memory, instant).otherwise(passed_at)
 
-    ordered = copies.withColumns(
-        {
-            "_previous": F.lag(clock).over(in_order),
-            "_instants": F.collect_set(clock).over(whole_key),
-        }
-    )
-    is_first = F.isnull("_previous")
-    passes = F.when(
-        is_first & (F.array_max("_instants") >= clock + memory),
-        F.array_remove(F.aggregate(F.sort_array("_instants"), F.array(clock), note_pass), clock),
-    )
-    walked = ordered.withColumn("_later_passes", F.first(passes).over(whole_key))
-    passes_again = F.array_contains("_later_passes", clock) & (clock != F.col("_previous"))
-    return walked.select(
-        *copies.columns, (~(is_first | passes_again.eqNullSafe(True))).alias("is_repeat")
+    is_repeat = (
+        F.when(F.size(earlier) == 0, False)
+        .when(clock < earlier[0] + memory, True)
+        .otherwise(clock < F.aggregate(earlier, earlier[0], last_pass) + memory)
     )
+    before = F.collect_list(clock).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return copies.withColumn("_earlier", before).withColumn("is_repeat", is_repeat).drop("_earlier")
 
 
 def _flag_across_tasks(copies: DataFrame, keys: list[str], memory: Column) -> DataFrame:
@@ -142,7 +136,7 @@ def _next_passes(instants: DataFrame, keys: list[str], memory: Column) -> DataFr
             keys=keys,
             # An arrival has no received_ms here, so it sorts before an expiry at the same time.
             order=["backwards", "received_ms"],
-            slices=period_start("backwards", HOUR_MS),
+            slices=period_slices("backwards", HOUR_MS),
         )
         .select(*keys, "received_ms", "next_ms")
         .dropna(subset=["received_ms", "next_ms"])

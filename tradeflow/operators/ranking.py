@@ -104,6 +104,7 @@ def with_entries(rankings: DataFrame) -> DataFrame:
 def _rank(
     scored: DataFrame, groups: Sequence[str], top_n: int, tie_order: Sequence[str]
 ) -> DataFrame:
+    """Sort each group, list the first metric of every rank, and count those at or above a row."""
     fields = [name for name in scored.columns if name not in groups]
     metric = F.col("metric")
     sortable = F.struct(~F.isnan(metric), -metric, *tie_order, F.struct(*fields).alias("row"))
@@ -113,13 +114,15 @@ def _rank(
         opens_rank = _lies_below(row.metric, F.element_at(firsts, -1))
         return F.when(opens_rank, F.array_append(firsts, row.metric)).otherwise(firsts)
 
-    def entry(row: Column) -> Column:
-        rank = F.size(F.filter("firsts", lambda first: first >= row.metric))
-        return F.struct(rank.alias("rank"), *(row[name].alias(name) for name in fields))
+    def to_entries(firsts: Column) -> Column:
+        def entry(row: Column) -> Column:
+            rank = F.size(F.filter(firsts, lambda first: first >= row.metric))
+            return F.struct(rank.alias("rank"), *(row[name].alias(name) for name in fields))
 
-    first_metrics = F.aggregate("rows", F.array(F.get("rows", 0).metric), note_rank)
-    entries = F.filter(F.transform("rows", entry), lambda ranked: ranked.rank <= top_n)
-    return lists.withColumn("firsts", first_metrics).select(*groups, entries.alias("entries"))
+        return F.filter(F.transform("rows", entry), lambda ranked: ranked.rank <= top_n)
+
+    entries = F.aggregate("rows", F.array(F.get("rows", 0).metric), note_rank, to_entries)
+    return lists.select(*groups, entries.alias("entries"))
 
 
 def _lies_below(metric: Column, other: Column) -> Column:

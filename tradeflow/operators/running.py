@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tradeflow.functions.clock import period_start
 from tradeflow.session import shuffle_width
 
 # An aggregate that can be applied to its own results. Given a frame, it is a window function.
 Merge = Callable[[Column, WindowSpec | None], Column]
+# Adds `SLICE`, a value that never falls along the order of one key and that few rows share.
+Slicer = Callable[[DataFrame], DataFrame]
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _IS_ROW = "_is_row"
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
@@ -38,7 +41,7 @@ def running(
     measures: Mapping[str, tuple[Merge, Column]],
     *,
     order: Sequence[str],
-    slices: Column,
+    slices: Slicer,
     keys: Sequence[str] = (),
     inclusive: bool = True,
 ) -> DataFrame:
@@ -47,8 +50,7 @@ def running(
     Args:
         rows: The input. It is read twice, so checkpoint it if it is costly.
         measures: For each new column, how to merge and what.
-        slices: A value that never falls along the order of one key and that few rows share: the
-            day for a series of minutes, or `balanced_slices` where rows can pile up anywhere.
+        slices: `period_slices` or `balanced_slices`.
         inclusive: Whether a row's own value counts. If not, the first row gets null.
     """
 
@@ -56,18 +58,18 @@ def running(
         return {name: merge(F.col(name), frame) for name, (merge, _) in measures.items()}
 
     values = {name: value for name, (_, value) in measures.items()}
-    sliced = rows.withColumns({**values, _SLICE: slices, _IS_ROW: F.lit(True)})
+    sliced = slices(rows).withColumns({**values, _IS_ROW: F.lit(True)})
 
     earlier_slices = (
-        Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     )
     openings = (
-        sliced.groupBy(*keys, _SLICE)
+        sliced.groupBy(*keys, SLICE)
         .agg(*(value.alias(name) for name, value in merged(None).items()))
         .withColumns({**merged(earlier_slices), _IS_ROW: F.lit(False)})
     )
     so_far = (
-        Window.partitionBy(_SLICE, *keys)
+        Window.partitionBy(SLICE, *keys)
         .orderBy(_IS_ROW, *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
@@ -75,32 +77,40 @@ def running(
         sliced.unionByName(openings, allowMissingColumns=True)
         .withColumns(merged(so_far))
         .where(_IS_ROW)
-        .drop(_SLICE, _IS_ROW)
+        .drop(SLICE, _IS_ROW)
     )
 
 
-def balanced_slices(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """A slice number that rises with ``columns`` and gives the slices about equal row counts.
+def period_slices(column: str, length_ms: int) -> Slicer:
+    """Slices of fixed length, for a time series that has only a few rows per key and instant."""
+    return lambda rows: rows.withColumn(SLICE, period_start(column, length_ms))
 
-    Pass the keys followed by the order. The cuts come from a sample whose size depends only on the
-    number of shuffle partitions. They decide the balance and never the result, so ``rows`` may be
-    a cheaper table that is distributed like the one to be sliced.
+
+def balanced_slices(like: DataFrame, columns: Sequence[str]) -> Slicer:
+    """Slices of about equal row counts, wherever the rows pile up.
+
+    ``columns`` are the keys followed by the order. The cuts come from a sample of ``like`` whose
+    size depends only on the number of shuffle partitions. They decide the balance and never the
+    result, so ``like`` may be a cheaper table that is distributed like the one to be sliced.
     """
-    slice_count = _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
-    places = rows.select(*columns)
-    place = F.struct(*columns)
+    slice_count = _SLICES_PER_TASK * shuffle_width(like.sparkSession)
+    places = like.select(*columns)
     fraction = min(1.0, slice_count * _SAMPLES_PER_SLICE / max(places.count(), 1))
-    picks = F.filter(
-        F.sort_array(F.collect_list(place)), lambda _, index: index % _SAMPLES_PER_SLICE == 1
-    )
+    in_order = F.sort_array(F.collect_list(F.struct(*columns)))
+    picks = F.filter(in_order, lambda _, index: index % _SAMPLES_PER_SLICE == 1)
     cuts_json, cut_count = (
         places.sample(fraction, seed=0).agg(F.to_json(picks), F.size(picks)).first()
     )
     cuts = F.from_json(F.lit(cuts_json), ArrayType(places.schema))
 
-    def bisect(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(cuts, further) <= place, further).otherwise(passed)
-
-    strides = [2**power for power in reversed(range(max(cut_count, 1).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), bisect)
+    def add_slice(rows: DataFrame) -> DataFrame:
+        # A binary search for the number of cuts up to the row, one compiled projection per step.
+        place, passed = F.col("_place"), F.col(SLICE)
+        rows = rows.withColumns({"_place": F.struct(*columns), SLICE: F.lit(0)})
+        for power in reversed(range(cut_count.bit_length())):
+            further = passed + 2**power
+            is_reached = F.try_element_at(cuts, further) <= place
+            rows = rows.withColumn(SLICE, F.when(is_reached, further).otherwise(passed))
+        return rows.drop("_place")
+
+    return add_slice

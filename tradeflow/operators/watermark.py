@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions.clock import missed_windows, period_start, window_count
 from tradeflow.functions.trade import ARRIVAL_ORDER
 from tradeflow.operators.dedup import flag_repeats
-from tradeflow.operators.running import balanced_slices, highest, lowest, running
+from tradeflow.operators.running import balanced_slices, highest, lowest, period_slices, running
 from tradeflow.session import checkpointed
 from tradeflow.settings import DAY_MS, DEFAULTS, Settings, Windows
 
@@ -87,7 +87,7 @@ def with_closing_arrival(
         {"closer": (lowest, F.col("closer"))},
         # A closer has no end, so it sorts before the period that it reaches exactly.
         order=["backwards", end],
-        slices=period_start("backwards", DAY_MS),
+        slices=period_slices("backwards", DAY_MS),
     )
     return closed.where(F.isnotnull(end)).select(
         *periods.columns,

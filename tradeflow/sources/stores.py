@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeflow.session import checkpointed
 from tradeflow.sources.folder import Folder
 
 BATCH = "batch"
@@ -133,13 +132,11 @@ class MergeTable(_BatchFolders):
         """Replace the partitions that ``changes`` touch by ``combine(stored, changes)``.
 
         A batch that is not newer than the table has been applied before and is ignored.
+        ``changes`` are read more than once, so checkpoint them if they are costly.
         """
         if any(stored >= batch_id for stored in self.batch_ids()):
             return
-        touched = None
-        if self.partition_by:
-            changes = checkpointed(changes)
-            touched = partitions_of(changes, F.col(self.partition_by))
+        touched = partitions_of(changes, F.col(self.partition_by)) if self.partition_by else None
         in_use = set(self._newest_batches().values())
         self._publish(combine(self.read(touched), changes), batch_id)
         # Copies that were current a moment ago stay for the readers that are still on them.

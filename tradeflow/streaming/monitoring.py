@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.clock import period_end, period_start, utc_date
+from tradeflow.session import checkpointed
 from tradeflow.settings import MINUTE_MS
 from tradeflow.sources.stores import MergeTable
 from tradeflow.streaming.admission import MessageAdmission
@@ -67,7 +68,7 @@ class FeedHealthJob(StreamJob):
             *(F.count_if(F.col("verdict") == name).alias(f"{name}_count") for name in _VERDICTS),
         )
         dated = counts.withColumn("broker_date", utc_date("minute_start"))
-        self.counts.merge(dated, _add_health_counts, batch_id)
+        self.counts.merge(checkpointed(dated), _add_health_counts, batch_id)
 
     def minutes(self) -> DataFrame:
         return self.counts.read().drop("broker_date")
@@ -97,7 +98,7 @@ class HeavyMarketsJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("arrival_date", "code").agg(F.count("*").alias("row_estimate"))
-        self.summary.merge(counts, self._merge_summaries, batch_id)
+        self.summary.merge(checkpointed(counts), self._merge_summaries, batch_id)
 
     def heavy_markets(self, share: float = 0.02) -> DataFrame:
         """Every market with at least ``share`` of its day's rows, and those within the error."""
