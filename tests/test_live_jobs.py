@@ -115,3 +115,9 @@ def test_panes_need_a_window_that_is_a_multiple_of_the_slide(spark, small_tables
     settings = Settings(Windows(5 * MINUTE_MS, 2 * MINUTE_MS))
     with pytest.raises(ValueError, match="multiple of the slide"):
         PaneRollupJob(stream_table(spark, small_tables, "trades"), tmp_path, settings)
+
+
+def test_a_job_refuses_to_resume_with_other_windows(restarted):
+    job = restarted[WindowTotalsJob]
+    with pytest.raises(ValueError, match="use a new folder"):
+        WindowTotalsJob(job.source, job.folder, HOURLY).start()

@@ -5,6 +5,7 @@ import re
 import time
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 
@@ -189,3 +190,16 @@ def test_kafka_records_get_distinct_message_ids(spark):
     rows = kafka_messages(tuples(spark, schema, records)).collect()
     assert len({row.message_id for row in rows}) == 4
     assert list(rows[0].asDict()) == list(message(None))
+
+
+def test_arrivals_within_one_millisecond_keep_the_brokers_order(spark, tmp_path):
+    def copy_at(micros):
+        row = message_of(trade(sequential_id=1))
+        return {**row, "broker_time": moment(0) + timedelta(microseconds=micros)}
+
+    memory = 10 * MINUTE_MS * 1000
+    for piece in ([700, 500], [memory + 499], [memory + 500]):
+        topic = FileTopic(add_file(tmp_path, "trade_messages", map(copy_at, piece)), "earliest")
+        admitted = MessageAdmission(spark, topic, tmp_path / "job").catch_up().admitted.read()
+    passed = admitted.where("NOT is_repeat").select("received_micros")
+    assert_same_rows(passed, [(500,), (memory + 500,)])

@@ -147,18 +147,32 @@ def silences(deliveries: DataFrame, min_duration_ms: int = 15 * SECOND_MS) -> Da
 
 def repeat_report(deliveries: DataFrame, memory_ms: int = DEFAULTS.repeat_memory_ms) -> DataFrame:
     """The trades that came more than once: how often, how far apart and in how many versions."""
-    version = F.struct("trade_price", "trade_volume", "trade_timestamp", "ask_bid")
-    # Counting first, on the keys alone, leaves the costlier aggregates only the few repeated trades.
-    repeated = deliveries.groupBy(*TRADE_KEY).count().where(F.col("count") > 1)
+    versions = deliveries.groupBy(
+        *TRADE_KEY, "trade_price", "trade_volume", "trade_timestamp", "ask_bid"
+    ).agg(
+        F.count("*").alias("copies"),
+        F.min(F.struct(*ARRIVAL_ORDER)).alias("first"),
+        F.max("received_ms").alias("last_ms"),
+        F.count_if(F.col("stream_type") == "SNAPSHOT").alias("snapshots"),
+    )
     return (
-        deliveries.join(repeated, list(TRADE_KEY), "left_semi")
-        .groupBy("code", "sequential_id")
+        versions.groupBy(*TRADE_KEY)
         .agg(
-            F.count("*").alias("copy_count"),
-            F.min(F.struct(*ARRIVAL_ORDER)).arrival_id.alias("first_arrival_id"),
-            (F.max("received_ms") - F.min("received_ms")).alias("span_ms"),
-            F.count_distinct(version).alias("version_count"),
-            F.count_if(F.col("stream_type") == "SNAPSHOT").alias("snapshot_count"),
+            F.sum("copies").alias("copy_count"),
+            F.min("first").alias("first"),
+            F.max("last_ms").alias("last_ms"),
+            F.count("*").alias("version_count"),
+            F.sum("snapshots").alias("snapshot_count"),
+        )
+        .where(F.col("copy_count") > 1)
+        .select(
+            "code",
+            "sequential_id",
+            "copy_count",
+            F.col("first.arrival_id").alias("first_arrival_id"),
+            (F.col("last_ms") - F.col("first.received_ms")).alias("span_ms"),
+            "version_count",
+            "snapshot_count",
         )
         .withColumn("outlives_memory", F.col("span_ms") >= memory_ms)
     )

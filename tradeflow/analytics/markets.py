@@ -26,7 +26,7 @@ from tradeflow.operators.flow import (
     with_window_start,
 )
 from tradeflow.operators.running import balanced_slices, highest, running, total
-from tradeflow.session import checkpointed
+from tradeflow.session import checkpointed, staged
 from tradeflow.settings import DEFAULTS, MINUTE_MS, Windows
 
 BOOK_COLUMNS = ("best_ask_price", "best_ask_size", "best_bid_price", "best_bid_size")
@@ -182,7 +182,7 @@ def large_trades(trades: DataFrame, percentile: int = 99) -> DataFrame:
         F.percentile_approx(size, safely_below, _QUANTILE_ACCURACY).alias("floor"),
         stable_sum(size).alias("market_turnover"),
     )
-    tail = sized.join(markets, "code").where(size >= F.col("floor"))
+    tail = sized.join(staged(markets), "code").where(size >= F.col("floor"))
     tail = checkpointed(tail.withColumn("largest_first", -size))
     order = ["largest_first", "sequential_id"]
     thresholds = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"^\s*[-+]?(\d++\.?\d*+|\.\d++)([eE][-+]?\d++)?\s*$"
@@ -17,15 +17,22 @@ _JSON_TYPES = {
 }
 
 
-def with_json(rows: DataFrame, name: str, text: Column, whole_text: bool = False) -> DataFrame:
-    """Add the JSON value that ``text`` begins with as a variant, null if there is none.
+def parse_json(spark: SparkSession, text: Column) -> Column:
+    """The JSON value that ``text`` begins with, null if there is none.
 
-    With ``whole_text``, only white space may follow the value. A repeated key keeps its last
-    value; Spark offers that only as a session setting, which this turns on.
+    A repeated key keeps its last value. Spark offers that only as a setting of the session, so
+    this turns it on.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    value = _whole_value(text) if whole_text else F.try_parse_json(text)
-    return computed_once(rows, name, value)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(text)
+
+
+def parse_whole_json(spark: SparkSession, text: Column) -> Column:
+    """Like `parse_json`, but null if anything other than white space follows the value."""
+    # Only a lone value is valid both as the content of a list and as the member of an object.
+    in_list = parse_json(spark, F.concat(F.lit("["), text, F.lit("]")))
+    in_object = parse_json(spark, F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(in_list.isNotNull(), member(in_object, "value"))
 
 
 def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -33,13 +40,6 @@ def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
-def _whole_value(text: Column) -> Column:
-    """Only a lone JSON value is valid both as a list element and as an object member."""
-    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(in_list.isNotNull(), member(in_object, "value"))
-
-
 def member(value: Column | str, key: str) -> Column:
     """An object's member. SQL null if it is absent, which a JSON null is not."""
     return F.try_variant_get(value, f"$.{key}", "variant")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,10 +19,25 @@ DELIVERY_COLUMNS = ("arrival_id", "received_ms", *TRADE_COLUMNS)
 
 # The id comes first because sorts compare it faster than the code and it rarely ties.
 TRADE_KEY = ("sequential_id", "code")
-ARRIVAL_ORDER = ("received_ms", "arrival_id")
 TRADE_ORDER = ("trade_timestamp", "sequential_id")
 
 
+class ArrivalClock(NamedTuple):
+    """The column that says when deliveries arrived, and how finely it does."""
+
+    column: str
+    ticks_per_ms: int
+
+    @property
+    def order(self) -> tuple[str, str]:
+        return self.column, "arrival_id"
+
+
+ARCHIVE_CLOCK = ArrivalClock("received_ms", 1)
+BROKER_CLOCK = ArrivalClock("received_micros", 1000)
+ARRIVAL_ORDER = ARCHIVE_CLOCK.order
+
+
 def is_buy() -> Column:
     """True only for a side of exactly ``BID``. Everything else, null included, is a sell."""
     return F.col("ask_bid").eqNullSafe("BID")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.clock import utc_date
+from tradeflow.functions.trade import BROKER_CLOCK
 from tradeflow.operators.decode import QUARANTINE_SCHEMA, accepted, decode_messages, rejected
 from tradeflow.operators.dedup import first_arrivals, unseen_trades
 from tradeflow.session import checkpointed
@@ -25,16 +26,19 @@ class TradeArchive:
         self.trades = AppendTable(spark, f"{folder}/trades", schema, "trade_date")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
-    def load_deliveries(self, deliveries: DataFrame, origin: str = "archive") -> None:
+    def load_deliveries(self, deliveries: DataFrame) -> None:
         """Insert the first arrival of every trade that is not held yet."""
-        new = unseen_trades(first_arrivals(deliveries), self.trades.read()).withColumns(
-            {"origin": F.lit(origin), "trade_date": utc_date("trade_timestamp")}
-        )
-        self.trades.append(new, self.trades.next_batch_id())
+        self._insert(first_arrivals(deliveries), origin="archive")
 
     def load_messages(self, messages: DataFrame) -> None:
         """Decode raw messages, set the bad ones aside and insert the trades not held yet."""
         decoded = checkpointed(decode_messages(messages))
         unreported = rejected(decoded).join(self.quarantine.read(), "message_id", "left_anti")
         self.quarantine.append(unreported, self.quarantine.next_batch_id())
-        self.load_deliveries(accepted(decoded), origin="topic")
+        self._insert(first_arrivals(accepted(decoded), BROKER_CLOCK), origin="topic")
+
+    def _insert(self, trades: DataFrame, origin: str) -> None:
+        new = unseen_trades(trades, self.trades.read()).withColumns(
+            {"origin": F.lit(origin), "trade_date": utc_date("trade_timestamp")}
+        )
+        self.trades.append(new, self.trades.next_batch_id())

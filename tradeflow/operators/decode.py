@@ -15,9 +15,9 @@ from tradeflow.functions.json_values import (
     computed_once,
     json_type,
     member,
-    with_json,
+    parse_json,
 )
-from tradeflow.functions.trade import TRADE_COLUMNS
+from tradeflow.functions.trade import BROKER_CLOCK, DELIVERY_COLUMNS, TRADE_COLUMNS
 from tradeflow.session import spread
 from tradeflow.sources.tables import TRADE_FIELDS
 
@@ -37,7 +37,8 @@ _STRICT_JSON = {
 
 def parse_payloads(messages: DataFrame) -> DataFrame:
     """Add ``document``: the strict JSON value that the payload begins with, else null."""
-    return with_json(spread(messages), "document", _payload_text())
+    document = parse_json(messages.sparkSession, _payload_text())
+    return computed_once(spread(messages), "document", document)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -52,45 +53,33 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     typed = F.from_json(_payload_text(), f"{TRADE_FIELDS}, unreadable string", _STRICT_JSON)
     rows = computed_once(spread(messages), "typed", typed)
-    rows = computed_once(rows, "is_plain", _is_plain(F.col("typed")))
-    is_plain = F.col("is_plain")
-    rows = with_json(rows, "document", F.when(~is_plain, _payload_text()))
-    rows = rows.withColumns({name: member("document", name) for name in TRADE_COLUMNS})
-
-    missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in TRADE_COLUMNS))
-    reason = (
-        F.when(is_plain | (missing == ""), None)
-        .when(F.isnull("payload"), "null_payload")
-        .when(F.isnull("document"), "not_json")
-        .when(json_type("document") != "object", "not_object")
-        .otherwise("missing_key")
+    plain = F.struct(
+        *(F.col(f"typed.{name}").alias(name) for name in TRADE_COLUMNS),
+        *(F.lit(None).cast("string").alias(name) for name in ("reason", "missing_keys")),
     )
-    return rows.withColumn("reason", reason).select(
+    odd = F.transform(F.array(parse_json(rows.sparkSession, _payload_text())), _decode_odd)[0]
+    outcome = F.when(_is_plain(F.col("typed")), plain).otherwise(odd)
+    return computed_once(rows, "outcome", outcome).select(
         "message_id",
         "topic_partition",
         "partition_offset",
         F.unix_millis("broker_time").alias("received_ms"),
-        *(
-            F.when(is_plain, F.col(f"typed.{name}")).otherwise(_coerced(name)).alias(name)
-            for name in TRADE_COLUMNS
-        ),
-        "reason",
-        F.when(F.col("reason") == "missing_key", missing).alias("missing_keys"),
+        F.unix_micros("broker_time").alias(BROKER_CLOCK.column),
+        "outcome.*",
         F.length("payload").alias("payload_bytes"),
-        F.when(F.isnotnull("reason"), F.col("payload")).alias("payload"),
+        F.when(F.isnotnull("outcome.reason"), F.col("payload")).alias("payload"),
     )
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """The trades among decoded messages, as deliveries whose ``arrival_id`` is the message id."""
-    return decoded.where(F.isnull("reason")).select(
-        F.col("message_id").alias("arrival_id"), "received_ms", *TRADE_COLUMNS, "payload_bytes"
-    )
+    trades = decoded.where(F.isnull("reason")).withColumnRenamed("message_id", "arrival_id")
+    return trades.select(*DELIVERY_COLUMNS, BROKER_CLOCK.column, "payload_bytes")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The other decoded messages, in the layout of `QUARANTINE_SCHEMA`."""
-    return decoded.where(F.isnotnull("reason")).drop(*TRADE_COLUMNS)
+    return decoded.where(F.isnotnull("reason")).drop(*TRADE_COLUMNS, BROKER_CLOCK.column)
 
 
 def _payload_text() -> Column:
@@ -104,7 +93,25 @@ def _is_plain(typed: Column) -> Column:
     return functools.reduce(operator.and_, checks)
 
 
-def _coerced(name: str) -> Column:
+def _decode_odd(document: Column) -> Column:
+    """The coerced trade columns, ``reason`` and ``missing_keys`` of a message that is not plain."""
+    fields = {name: member(document, name) for name in TRADE_COLUMNS}
+    missing = F.concat_ws(",", *(F.when(field.isNull(), name) for name, field in fields.items()))
+    reason = (
+        F.when(missing == "", None)
+        .when(F.isnull("payload"), "null_payload")
+        .when(document.isNull(), "not_json")
+        .when(json_type(document) != "object", "not_object")
+        .otherwise("missing_key")
+    )
+    return F.struct(
+        *(_coerced(name, field).alias(name) for name, field in fields.items()),
+        reason.alias("reason"),
+        F.when(reason == "missing_key", missing).alias("missing_keys"),
+    )
+
+
+def _coerced(name: str, field: Column) -> Column:
     if name in _TEXT_FIELDS:
-        return coerce_text(F.col(name), number_text=F.col(f"typed.{name}"))
-    return coerce_long(F.col(name)) if name in _INTEGER_FIELDS else coerce_double(F.col(name))
+        return coerce_text(field, number_text=F.col(f"typed.{name}"))
+    return coerce_long(field) if name in _INTEGER_FIELDS else coerce_double(field)

@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.functions.clock import period_start
-from tradeflow.functions.trade import ARRIVAL_ORDER, TRADE_KEY
-from tradeflow.operators.running import lowest, period_slices, running
+from tradeflow.functions.trade import ARCHIVE_CLOCK, TRADE_KEY, ArrivalClock
+from tradeflow.operators.running import balanced_slices, lowest, running
 from tradeflow.session import checkpointed, staged
-from tradeflow.settings import HOUR_MS
 
 # A key with more copies than about this is spread over many tasks instead of being walked in one.
 MAX_COPIES_PER_TASK = 1_000
@@ -20,7 +18,9 @@ MAX_COPIES_PER_TASK = 1_000
 _SAMPLED_COPIES = 20
 
 _IS_NEW = "_is_new"
-_PASSING_ORDER = (_IS_NEW, *ARRIVAL_ORDER)
+_AT = "_at"
+_NEXT = "_next"
+_PASSING_ORDER = (_IS_NEW, _AT, "arrival_id")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -33,9 +33,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_number", number).where(F.col("_number") == 1).drop("_number")
 
 
-def first_arrivals(deliveries: DataFrame) -> DataFrame:
+def first_arrivals(deliveries: DataFrame, clock: ArrivalClock = ARCHIVE_CLOCK) -> DataFrame:
     """One row per trade: the first delivery of its code and sequential id, whatever it holds."""
-    return first_per_key(deliveries, TRADE_KEY, ARRIVAL_ORDER)
+    return first_per_key(deliveries, TRADE_KEY, clock.order)
 
 
 def unseen_trades(trades: DataFrame, held: DataFrame) -> DataFrame:
@@ -48,6 +48,7 @@ def flag_repeats(
     memory_ms: int | Column,
     remembered: DataFrame | None = None,
     keys: Sequence[str] = TRADE_KEY,
+    clock: ArrivalClock = ARCHIVE_CLOCK,
     max_copies_per_task: int = MAX_COPIES_PER_TASK,
 ) -> DataFrame:
     """Add ``is_repeat``: whether the row arrived under ``memory_ms`` after its key last passed.
@@ -56,15 +57,16 @@ def flag_repeats(
     pass, repeat, pass and repeat.
 
     Args:
-        memory_ms: A number, or a column that is one of ``keys``.
-        remembered: Keys that passed before these rows, one row each with that ``received_ms``.
+        memory_ms: A number, or a column that depends only on ``keys``.
+        remembered: Keys that passed before these rows, one row each with that time on the clock.
         max_copies_per_task: Where the method for crowded keys takes over. Both are exact.
     """
-    keys, memory = list(keys), F.lit(memory_ms)
+    keys, memory = list(keys), F.lit(memory_ms).cast("bigint") * clock.ticks_per_ms
     copies = deliveries.withColumn(_IS_NEW, F.lit(True))
     if remembered is not None:
-        earlier = remembered.select(*keys, "received_ms", F.lit(False).alias(_IS_NEW))
+        earlier = remembered.select(*keys, clock.column, F.lit(False).alias(_IS_NEW))
         copies = copies.unionByName(earlier, allowMissingColumns=True)
+    copies = copies.withColumnRenamed(clock.column, _AT)
 
     fraction = min(1.0, _SAMPLED_COPIES / max_copies_per_task)
     sampled = deliveries.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
@@ -77,12 +79,13 @@ def flag_repeats(
         flagged = flagged.unionByName(
             _flag_across_tasks(copies.join(crowded, keys, "left_semi"), keys, memory)
         )
-    return flagged.where(_IS_NEW).select(*deliveries.columns, "is_repeat")
+    flagged = flagged.where(_IS_NEW).withColumnRenamed(_AT, clock.column)
+    return flagged.select(*deliveries.columns, "is_repeat")
 
 
 def _flag_in_one_task(copies: DataFrame, keys: list[str], memory: Column) -> DataFrame:
     """Judge each copy by replaying the few that its key had before it."""
-    clock, earlier = F.col("received_ms"), F.col("_earlier")
+    at, earlier = F.col(_AT), F.col("_earlier")
     in_order = Window.partitionBy(*keys).orderBy(*_PASSING_ORDER)
 
     def last_pass(passed_at: Column, instant: Column) -> Column:
@@ -90,10 +93,10 @@ def _flag_in_one_task(copies: DataFrame, keys: list[str], memory: Column) -> Dat
 
     is_repeat = (
         F.when(F.size(earlier) == 0, False)
-        .when(clock < earlier[0] + memory, True)
-        .otherwise(clock < F.aggregate(earlier, earlier[0], last_pass) + memory)
+        .when(at < earlier[0] + memory, True)
+        .otherwise(at < F.aggregate(earlier, earlier[0], last_pass) + memory)
     )
-    before = F.collect_list(clock).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    before = F.collect_list(at).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return copies.withColumn("_earlier", before).withColumn("is_repeat", is_repeat).drop("_earlier")
 
 
@@ -103,41 +106,43 @@ def _flag_across_tasks(copies: DataFrame, keys: list[str], memory: Column) -> Da
     Every arrival instant points to the instant that would pass next. Each step follows the
     pointers from all passes found so far and then doubles their reach.
     """
-    at_instant = [*keys, "received_ms"]
+    instant = [*keys, _AT]
     instants = checkpointed(
-        first_per_key(copies.select(*keys, *_PASSING_ORDER), at_instant, _PASSING_ORDER)
+        first_per_key(copies.select(*keys, *_PASSING_ORDER), instant, _PASSING_ORDER)
     )
-    passes = first_per_key(instants, keys, _PASSING_ORDER).select(*at_instant)
+    passes = staged(first_per_key(instants, keys, _PASSING_ORDER).select(*instant))
     pointers = staged(_next_passes(instants, keys, memory))
     while True:
-        reached = pointers.join(passes, at_instant, "left_semi")
-        reached = staged(reached.select(*keys, F.col("next_ms").alias("received_ms")))
+        reached = pointers.join(passes, instant, "left_semi").select(*keys, _NEXT).toDF(*instant)
         if reached.isEmpty():
             break
-        passes = passes.unionByName(reached)
-        first_leg = pointers.withColumnRenamed("next_ms", "via_ms")
-        second_leg = pointers.withColumnRenamed("received_ms", "via_ms")
-        pointers = staged(first_leg.join(second_leg, [*keys, "via_ms"]).drop("via_ms"))
-
-    passed = instants.join(passes, at_instant, "left_semi").select(*keys, "arrival_id")
+        passes = staged(passes.unionByName(reached))
+        # Paths merge, and an instant that no pointer reaches any more cannot be a later pass.
+        in_play = pointers.select(*keys, _NEXT).toDF(*instant).distinct().unionByName(passes)
+        first_leg = pointers.join(in_play, instant, "left_semi").withColumnRenamed(_NEXT, "_via")
+        second_leg = pointers.withColumnRenamed(_AT, "_via")
+        pointers = staged(first_leg.join(second_leg, [*keys, "_via"]).drop("_via"))
+
+    passed = instants.join(passes, instant, "left_semi").select(*keys, "arrival_id")
     passed = staged(passed).withColumn("is_repeat", F.lit(False))
     return copies.join(passed, [*keys, "arrival_id"], "left").fillna({"is_repeat": True})
 
 
 def _next_passes(instants: DataFrame, keys: list[str], memory: Column) -> DataFrame:
-    """For each instant of a key, ``next_ms``: its first instant at least the memory later."""
-    clock = F.col("received_ms")
-    arrivals = instants.select(*keys, (-clock).alias("backwards"), clock.alias("next_ms"))
-    expiries = instants.select(*keys, (-clock - memory).alias("backwards"), clock)
+    """Pair each instant of a key with its first instant at least the memory later, if any."""
+    at = F.col(_AT)
+    arrivals = instants.select(*keys, (-at).alias("backwards"), at.alias(_NEXT))
+    expiries = instants.select(*keys, (-at - memory).alias("backwards"), at)
+    timeline = arrivals.unionByName(expiries, allowMissingColumns=True)
     return (
         running(
-            arrivals.unionByName(expiries, allowMissingColumns=True),
-            {"next_ms": (lowest, F.col("next_ms"))},
+            timeline,
+            {_NEXT: (lowest, F.col(_NEXT))},
             keys=keys,
-            # An arrival has no received_ms here, so it sorts before an expiry at the same time.
-            order=["backwards", "received_ms"],
-            slices=period_slices("backwards", HOUR_MS),
+            # Only an expiry has an instant here, so it sorts after an arrival at the same time.
+            order=["backwards", _AT],
+            slices=balanced_slices(timeline, [*keys, "backwards"]),
         )
-        .select(*keys, "received_ms", "next_ms")
-        .dropna(subset=["received_ms", "next_ms"])
+        .select(*keys, _AT, _NEXT)
+        .dropna(subset=[_AT, _NEXT])
     )

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.display import fixed_point, medal, ranking_document, ranking_line
 from tradeflow.functions.json_values import (
+    computed_once,
     integer_or_null,
     member,
     number_or_null,
+    parse_whole_json,
     string_or_null,
-    with_json,
 )
 from tradeflow.operators.ranking import with_entries
 from tradeflow.session import checkpointed, spread
@@ -47,7 +48,7 @@ def parse_posts(posts: DataFrame) -> DataFrame:
     ``entries`` is null unless the body has such a list.
     """
     body = F.regexp_replace("body", _NEGATIVE_ZERO, "$1e0")
-    parsed = with_json(spread(posts), "json", body, whole_text=True)
+    parsed = computed_once(spread(posts), "json", parse_whole_json(posts.sparkSession, body))
     bounds = {
         name: F.coalesce(integer_or_null(member("json", key)), F.lit(0))
         for name, key in (("window_start", "windowStart"), ("window_end", "windowEnd"))

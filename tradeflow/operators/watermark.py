@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.clock import missed_windows, period_start, window_count
-from tradeflow.functions.trade import ARRIVAL_ORDER
+from tradeflow.functions.trade import ARCHIVE_CLOCK, ARRIVAL_ORDER, ArrivalClock
 from tradeflow.operators.dedup import flag_repeats
 from tradeflow.operators.running import balanced_slices, highest, lowest, period_slices, running
 from tradeflow.session import checkpointed
@@ -23,7 +23,10 @@ FULLY_LATE = "fully_late"
 
 
 def stamp_watermarks(
-    deliveries: DataFrame, delay_ms: int, start_ms: int | None = None
+    deliveries: DataFrame,
+    delay_ms: int,
+    start_ms: int | None = None,
+    clock: ArrivalClock = ARCHIVE_CLOCK,
 ) -> DataFrame:
     """Add ``watermark_ms``: the highest event time among earlier arrivals, minus the delay.
 
@@ -32,8 +35,8 @@ def stamp_watermarks(
     stamped = running(
         deliveries,
         {"watermark_ms": (highest, F.try_subtract("trade_timestamp", F.lit(delay_ms)))},
-        order=ARRIVAL_ORDER,
-        slices=balanced_slices(deliveries, ARRIVAL_ORDER),
+        order=clock.order,
+        slices=balanced_slices(deliveries, clock.order),
         inclusive=False,
     )
     return stamped.withColumn("watermark_ms", F.greatest("watermark_ms", F.lit(start_ms)))
@@ -44,13 +47,14 @@ def admit(
     settings: Settings = DEFAULTS,
     remembered: DataFrame | None = None,
     watermark_ms: int | None = None,
+    clock: ArrivalClock = ARCHIVE_CLOCK,
 ) -> DataFrame:
     """Add what the live jobs need to know of a delivery: ``is_repeat`` and ``watermark_ms``.
 
     ``remembered`` and ``watermark_ms`` continue from earlier rows of the same feed.
     """
-    flagged = flag_repeats(deliveries, settings.repeat_memory_ms, remembered)
-    return stamp_watermarks(flagged, settings.watermark_delay_ms, watermark_ms)
+    flagged = flag_repeats(deliveries, settings.repeat_memory_ms, remembered, clock=clock)
+    return stamp_watermarks(flagged, settings.watermark_delay_ms, watermark_ms, clock)
 
 
 def with_lateness(stamped: DataFrame, windows: Windows) -> DataFrame:

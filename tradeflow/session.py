@@ -16,6 +16,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A stream checkpoints in every micro-batch; this lets Spark drop the files once unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Split a join's hot keys even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One micro-batch of the live jobs compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

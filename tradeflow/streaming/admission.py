@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.functions.trade import DELIVERY_COLUMNS
+from tradeflow.functions.trade import ARCHIVE_CLOCK, BROKER_CLOCK, DELIVERY_COLUMNS, ArrivalClock
 from tradeflow.operators.decode import QUARANTINE_SCHEMA, accepted, decode_messages, rejected
 from tradeflow.operators.dedup import flag_repeats
 from tradeflow.operators.watermark import admit
@@ -28,13 +28,14 @@ from tradeflow.streaming.job import StreamJob
 logger = logging.getLogger(__name__)
 
 ADMITTED_SCHEMA = f"{DELIVERY_FIELDS}, is_repeat boolean, watermark_ms bigint"
-_LIVE_KEYS_SCHEMA = "code string, sequential_id bigint, received_ms bigint"
 
 
-def feed_progress(deliveries: DataFrame, settings: Settings, before: dict) -> dict:
-    """The arrival clock and the watermark after ``deliveries``, given their values before."""
+def feed_progress(
+    deliveries: DataFrame, settings: Settings, before: dict, clock: ArrivalClock = ARCHIVE_CLOCK
+) -> dict:
+    """The arrival ``clock`` and ``watermark_ms`` after ``deliveries``, given their values before."""
     watermark = F.try_subtract(F.max("trade_timestamp"), F.lit(settings.watermark_delay_ms))
-    reached = {"clock_ms": F.max("received_ms"), "watermark_ms": watermark}
+    reached = {"clock": F.max(clock.column), "watermark_ms": watermark}
     marks = (F.greatest(now, F.lit(before.get(name))).alias(name) for name, now in reached.items())
     return deliveries.agg(*marks).first().asDict()
 
@@ -42,16 +43,22 @@ def feed_progress(deliveries: DataFrame, settings: Settings, before: dict) -> di
 class _RememberingJob(StreamJob):
     """Carries the keys that passed within the repeat memory from one batch to the next."""
 
+    clock = ARCHIVE_CLOCK
+
     def __init__(self, source: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(source, folder, settings)
-        self.live_keys = StateTable(self.spark, self.path("live_keys"), _LIVE_KEYS_SCHEMA)
+        schema = f"code string, sequential_id bigint, {self.clock.column} bigint"
+        self.live_keys = StateTable(self.spark, self.path("live_keys"), schema)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*DELIVERY_COLUMNS)
 
     def _remember(self, deliveries: DataFrame, passed: DataFrame, batch_id: int) -> None:
         remembered, before = self.live_keys.before(batch_id)
-        progress = feed_progress(deliveries, self.settings, before)
-        expiry = F.col("received_ms") + self.settings.repeat_memory_ms
+        progress = feed_progress(deliveries, self.settings, before, self.clock)
+        expiry = F.col(self.clock.column) + self.settings.repeat_memory_ms * self.clock.ticks_per_ms
         keys = remembered.unionByName(passed.select(*remembered.columns))
-        self.live_keys.save(keys.where(expiry > F.lit(progress["clock_ms"])), batch_id, **progress)
+        self.live_keys.save(keys.where(expiry > F.lit(progress["clock"])), batch_id, **progress)
 
 
 class DedupJob(_RememberingJob):
@@ -61,9 +68,6 @@ class DedupJob(_RememberingJob):
         super().__init__(source, folder, settings)
         self.passed = AppendTable(self.spark, self.path("passed"), DELIVERY_FIELDS)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*DELIVERY_COLUMNS)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         remembered, _ = self.live_keys.before(batch_id)
         flagged = flag_repeats(batch, self.settings.repeat_memory_ms, remembered)
@@ -80,12 +84,9 @@ class TradeAdmission(_RememberingJob):
         super().__init__(source, folder, settings)
         self.admitted = AppendTable(self.spark, self.path("admitted"), self.admitted_schema)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*DELIVERY_COLUMNS)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         remembered, before = self.live_keys.before(batch_id)
-        stamped = admit(batch, self.settings, remembered, before.get("watermark_ms"))
+        stamped = admit(batch, self.settings, remembered, before.get("watermark_ms"), self.clock)
         stored = self.admitted.append(stamped, batch_id)
         self._remember(stored, stored.where(~F.col("is_repeat")), batch_id)
 
@@ -93,7 +94,8 @@ class TradeAdmission(_RememberingJob):
 class MessageAdmission(TradeAdmission):
     """Admits the raw topic. Messages that are not trades are logged and go to `quarantine`."""
 
-    admitted_schema = f"{ADMITTED_SCHEMA}, payload_bytes int"
+    clock = BROKER_CLOCK
+    admitted_schema = f"{ADMITTED_SCHEMA}, {clock.column} bigint, payload_bytes int"
 
     def __init__(
         self, spark: SparkSession, topic: Topic, folder: str, settings: Settings = DEFAULTS

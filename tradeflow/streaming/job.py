@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradeflow.session import checkpointed, shuffle_width
 from tradeflow.settings import DEFAULTS, Settings
+from tradeflow.sources.folder import Folder
+
+_WINDOWS_FILE = "windows.json"
+_STARTING = threading.Lock()
 
 
 class StreamJob:
@@ -43,10 +49,11 @@ class StreamJob:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a micro-batch every ``interval``, or without one just until the input is used up."""
+        self._require_unchanged_windows()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(self.transform(self.source)).trigger(**trigger)
         self.query = None
-        with _session_settings(self.spark, self.query_options()):
+        with _STARTING, _session_settings(self.spark, self.query_options()):
             self.query = writer.option("checkpointLocation", self.path("checkpoint")).start()
         return self.query
 
@@ -62,6 +69,15 @@ class StreamJob:
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process)
 
+    def _require_unchanged_windows(self) -> None:
+        """Totals saved for one shape of window would silently corrupt those of another."""
+        folder, windows = Folder(self.spark, self.folder), asdict(self.settings.windows)
+        saved = folder.read_json(_WINDOWS_FILE)
+        if saved is None:
+            folder.write_json(_WINDOWS_FILE, windows)
+        elif saved != windows:
+            raise ValueError(f"{self.folder} holds state for the windows {saved}; use a new folder")
+
 
 class ClosedWindowsJob(StreamJob):
     """A job whose plan holds state, and that processes the windows which each batch closes."""

@@ -43,11 +43,11 @@ class WallClockRankingJob(StreamJob):
         carried, before = self.open_windows.before(batch_id)
         progress = feed_progress(batch, self.settings, before)
 
-        arrival = F.greatest("received_ms", F.lit(before.get("clock_ms")))
+        arrival = F.greatest("received_ms", F.lit(before.get("clock")))
         arrived = open_window_flow(batch.where(~F.col("is_repeat")), windows, arrival)
         flows = checkpointed(merge_flow(carried.unionByName(arrived), "window_end", "code"))
 
-        is_due = F.col("window_end") <= F.lit(progress["clock_ms"])
+        is_due = F.col("window_end") <= F.lit(progress["clock"])
         due = with_window_start(to_totals(flows.where(is_due)), windows)
         self.rankings.append(rank_windows(due, self.settings.top_n), batch_id)
         self.open_windows.save(flows.where(~is_due), batch_id, **progress)
