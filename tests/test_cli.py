@@ -9,15 +9,17 @@ from tradeflow.settings import MINUTE_MS, Settings, Windows
 from tradeflow.sources.tables import table_path
 
 
-def test_the_live_command_takes_every_setting(spark, small_tables, tmp_path):
+def test_the_live_command_takes_every_setting(spark, small_tables, tmp_path, capsys):
     topic = ["--topic-files", table_path(small_tables, "trade_messages"), "--start-offset=earliest"]
-    options = "--window-minutes=4 --slide-minutes=2 --top-n=2 --watermark-seconds=30"
+    options = "--window-minutes=4 --slide-minutes=2 --top-n=2 --watermark-seconds=30 --echo"
     main(["live", *topic, f"--output={tmp_path}", "--memory-minutes=1", *options.split()], spark)
 
     settings = Settings(Windows(4 * MINUTE_MS, 2 * MINUTE_MS), 2, 30_000, MINUTE_MS)
     trades = brute_force.trades_in(brute_force.table_rows(small_tables, "trade_messages"))
     stored = spark.read.parquet(str(tmp_path / "ranking" / "rankings")).drop("batch")
     assert_same_rows(ranking_entries(stored), brute_force.live_entries(trades, settings))
+    logged = spark.read.text(str(tmp_path / "ranking" / "log")).collect()
+    assert capsys.readouterr().out.splitlines() == sorted(row.value for row in logged)
 
 
 def test_the_backfill_command_takes_its_settings(spark, small_tables, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, duckdb_over, rows_of
-from tests.made_up import MIDNIGHT, frame, trade
+from tests.made_up import MIDNIGHT, add_file, frame, trade
 from tradeflow.models import anomalies, forecasts, segments, sides
 from tradeflow.plans import models, rankings, sql_parts
 from tradeflow.plans.runs import archived_trades
@@ -88,6 +88,14 @@ def test_inferred_sides_are_mostly_right_without_seeing_the_side(spark, tables):
     )
 
 
+def test_a_sideless_trade_at_the_ask_is_repaired_into_a_buy(spark, tmp_path):
+    book = {"best_bid_price": 9.0, "best_ask_price": 10.0}
+    trades = [trade("A", price, 1, side, **book) for price, side in [(10, "BID"), (9, "ASK")] * 20]
+    add_file(tmp_path, "trades", [*trades, trade("B", 10, 100, None, **book)])
+    moves = models.side_repair_impact(spark, str(tmp_path)).where("window_end = 60000")
+    assert_same_rows(moves, [(60_000, "A", 1, 2, "moved"), (60_000, "B", 2, 1, "moved")])
+
+
 def test_segments_are_tight_and_reruns_agree(spark, tables):
     rows = rows_of(models.market_segments(spark, tables))
     points = np.array([row[1:5] for row in rows])
@@ -101,7 +109,7 @@ def test_segments_are_tight_and_reruns_agree(spark, tables):
     assert_same_rows(models.market_segments(spark, tables), rows)
 
 
-def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):
+def test_models_cope_with_nothing_to_learn_from(spark):
     trades = frame(spark, "trades", [trade(at=MIDNIGHT + n * MINUTE_MS) for n in range(6)])
     assert sides.infer_sides(trades, MIDNIGHT).first().buy_probability == 0.5
     assert forecasts.forecast_activity(trades, MIDNIGHT).first().forecast >= 0

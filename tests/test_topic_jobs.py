@@ -10,13 +10,13 @@ from datetime import timedelta
 import pytest
 
 from tests import brute_force
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.made_up import add_file, awkward_feed, message, message_of, moment, trade, tuples
 from tests.restarts import lose_last_commit, thirds
 from tradeflow.functions.clock import epoch_ms
 from tradeflow.plans import feed, ingest, live
 from tradeflow.settings import MINUTE_MS, Settings, Windows
-from tradeflow.sources.topic import FileTopic, KafkaTopic, kafka_messages
+from tradeflow.sources.topic import FileTopic, KafkaTopic, LandedTopic, kafka_messages
 from tradeflow.streaming.admission import MessageAdmission
 from tradeflow.streaming.job import run_jobs
 from tradeflow.streaming.monitoring import FeedHealthJob, LandingJob
@@ -67,6 +67,16 @@ def test_live_ranking_of_captured_messages(spark, tables, captured):
     assert_same_rows(live.stream_leaderboard_job(spark, tables), expected_board(expected))
 
 
+def test_the_text_log_lists_every_published_entry(spark, small_tables):
+    trades = brute_force.trades_in(brute_force.table_rows(small_tables, "trade_messages"))
+    entry = re.compile(r"rank=(\d+), code=(.*?), volume=.*?, count=(\d+), windowEnd=(\d+)")
+    lines = live.ranking_sink(spark, small_tables).collect()
+    assert_same_rows(
+        [found for row in lines for found in entry.findall(row.line)],
+        [[str(row[index]) for index in (3, 4, 8, 1)] for row in brute_force.live_entries(trades)],
+    )
+
+
 def test_rewindowed_ranking_of_captured_messages(spark, tables, captured):
     expected = brute_force.live_entries(brute_force.trades_in(captured), rewindow=True)
     assert_same_rows(live.rewindowed_ranking(spark, tables), expected)
@@ -143,6 +153,12 @@ def test_every_message_is_counted_landed_or_quarantined_once(restarted, messages
     )
 
 
+def test_a_replay_of_the_landed_topic_is_admitted_like_the_original(spark, restarted, tmp_path):
+    topic = LandedTopic(restarted["landing"].path("output"))
+    replayed = MessageAdmission(spark, topic, tmp_path, UNUSUAL).catch_up().admitted.read()
+    assert_same_rows(replayed, rows_of(restarted["admission"].admitted.read()))
+
+
 def test_a_restart_continues_from_the_saved_position_not_the_latest(spark, tmp_path):
     def landed():
         stream = FileTopic(path, "timestamp").stream(spark, tmp_path / "job")

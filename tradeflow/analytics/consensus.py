@@ -7,8 +7,6 @@ it, so a step costs one row per listing, not one per pair.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,22 +16,22 @@ from tradeflow.session import staged
 # The table of markets is broadcast while it is measured to be smaller than this, else shuffled.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
-_STEPS_PER_CHECK = 6
+_STEPS_PER_CHECK = 5
 
 
 def consensus_strength(
     log: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-10,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Per market ever listed: its wins, its losses and its ``strength``. Strengths add up to 1.
 
     A market hands ``damping`` of its strength to the markets it lost to, in proportion to those
-    losses, or evenly to all if it never lost. Iteration ends when several steps together move the
-    strengths by less than ``tolerance`` in total.
+    losses, or evenly to all if it never lost. Iteration ends when the strengths, at their current
+    rate of convergence, have less than ``tolerance`` left to move in total.
     """
-    places = listings(log).persist()
+    places = listings(log).sortWithinPartitions(*RANKING_KEY, F.desc("rank")).persist()
     try:
         markets = staged(_win_loss_records(places))
         market_count, table_bytes = markets.agg(
@@ -41,25 +39,28 @@ def consensus_strength(
         ).first()
         if market_count == 0:
             return markets.withColumn("strength", F.lit(0.0))
-        join_side = F.broadcast if table_bytes <= max_broadcast_bytes else lambda rows: rows
+        is_small = table_bytes <= max_broadcast_bytes
 
+        strength = F.col("strength")
         strengths = markets.withColumns({"strength": F.lit(1 / market_count), "before": F.lit(0.0)})
+        last_change = 0.0
         while True:
-            strength = F.col("strength")
             mass, unbeaten_mass, change = strengths.agg(
                 F.sum(strength),
                 F.sum(F.when(F.col("loss_count") == 0, strength).otherwise(0.0)),
                 F.sum(F.abs(strength - F.col("before"))),
             ).first()
             strengths = strengths.withColumn("strength", strength / mass)
-            if change < tolerance:
+            # Changes shrink geometrically, so those to come add up to change^2 / (last - change).
+            if change < tolerance or change**2 < tolerance * (last_change - change):
                 return strengths.drop("before")
             # What is shared evenly only scales the solution, so it can stay fixed between checks.
             even_share = (1 - damping + damping * unbeaten_mass / mass) / market_count
             strengths = strengths.withColumn("before", strength)
             for _ in range(_STEPS_PER_CHECK):
-                strengths = _hand_on(places, strengths, join_side, damping, even_share)
-            strengths = staged(strengths)
+                strengths = F.broadcast(strengths) if is_small else strengths
+                strengths = _hand_on(places, strengths, damping, even_share)
+            strengths, last_change = staged(strengths), change
     finally:
         places.unpersist()
 
@@ -82,17 +83,13 @@ def _win_loss_records(places: DataFrame) -> DataFrame:
 
 
 def _hand_on(
-    places: DataFrame,
-    strengths: DataFrame,
-    join_side: Callable[[DataFrame], DataFrame],
-    damping: float,
-    even_share: float,
+    places: DataFrame, strengths: DataFrame, damping: float, even_share: float
 ) -> DataFrame:
     """One step. It reads ``strengths`` once, so that steps can be chained in one plan."""
     per_loss = F.try_divide("strength", "loss_count")
     received = F.coalesce(F.sum("received"), F.lit(0.0))
     return (
-        places.join(join_side(strengths), "code")
+        places.join(strengths, "code")
         .withColumn("received", F.sum(per_loss).over(_ranked_below()))
         .groupBy("code", "win_count", "loss_count", "before")
         .agg((even_share + damping * received).alias("strength"))

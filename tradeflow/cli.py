@@ -18,7 +18,7 @@ from tradeflow.session import build_session
 from tradeflow.settings import DEFAULTS, MINUTE_MS, SECOND_MS, Settings, Windows
 from tradeflow.sources.sinks import EndpointSink, FolderSink, KafkaSink, MessageSink, http_post
 from tradeflow.sources.tables import read_table, stream_table
-from tradeflow.sources.topic import EARLIEST, LATEST, FileTopic, KafkaTopic, Topic
+from tradeflow.sources.topic import EARLIEST, LATEST, FileTopic, KafkaTopic, LandedTopic, Topic
 from tradeflow.streaming.admission import DedupJob, MessageAdmission
 from tradeflow.streaming.job import StreamJob, run_jobs
 from tradeflow.streaming.lateness import LateTradesJob, RevisionJob, WindowClosingJob
@@ -74,9 +74,10 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     def job(name: str) -> StreamJob:
         admitted, folder = admission.admitted.stream(), f"{args.output}/{name}"
         if name == "ranking":
-            return RankingJob(admitted, folder, settings, args.rewindow)
+            return RankingJob(admitted, folder, settings, args.rewindow, args.echo)
         if name == "leaderboard":
-            return LeaderboardJob(admitted, folder, settings, args.rewindow, _sink(args, folder))
+            sink = _sink(args, folder)
+            return LeaderboardJob(admitted, folder, settings, args.rewindow, args.echo, sink)
         if name == "health":
             return FeedHealthJob(admission, folder)
         return _LIVE_JOBS[name](admitted, folder, settings)
@@ -165,7 +166,9 @@ def _live_settings(args: Namespace) -> Settings:
 
 def _topic(args: Namespace) -> Topic:
     if args.topic_files:
-        return FileTopic(args.topic_files, args.start_offset)
+        return FileTopic(args.topic_files, args.start_offset, files_per_batch=args.files_per_batch)
+    if args.replay:
+        return LandedTopic(args.replay)
     return KafkaTopic(args.brokers, args.topic, args.group, args.start_offset)
 
 
@@ -193,6 +196,7 @@ def _parser() -> ArgumentParser:
     job_names = ["ranking", "leaderboard", "health", *_LIVE_JOBS]
     live.add_argument("--jobs", nargs="+", choices=job_names, default=["ranking"])
     live.add_argument("--rewindow", action="store_true", help="rank through a second window")
+    live.add_argument("--echo", action="store_true", help="also print each ranking's log line")
     command("land", _land, *streaming, _topic_options).set_defaults(start_offset=EARLIEST)
     follow = command("follow", _follow, *batch, _stream_options, _sink_options, _live_options)
     follow.add_argument("job", choices=_TABLE_JOBS)
@@ -232,6 +236,8 @@ def _topic_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--topic", help="the Kafka topic of trade messages")
     source.add_argument("--topic-files", help="Parquet files that stand in for the topic")
+    source.add_argument("--replay", help="a table written by the land command")
+    parser.add_argument("--files-per-batch", type=int, help="for topic files in arrival order")
     parser.add_argument("--group", default="tradeflow", help="the Kafka consumer group prefix")
     parser.add_argument("--start-offset", default=LATEST, help="only earliest reads the backlog")
 

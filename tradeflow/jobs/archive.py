@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.clock import utc_date
-from tradeflow.functions.trade import BROKER_CLOCK
+from tradeflow.functions.trade import ARCHIVE_CLOCK, BROKER_CLOCK, ArrivalClock
 from tradeflow.operators.decode import QUARANTINE_SCHEMA, accepted, decode_messages, rejected
-from tradeflow.operators.dedup import first_arrivals, unseen_trades
+from tradeflow.operators.dedup import unseen_trades
 from tradeflow.session import checkpointed
 from tradeflow.sources.stores import AppendTable
 from tradeflow.sources.tables import TRADE_FIELDS
@@ -28,17 +28,17 @@ class TradeArchive:
 
     def load_deliveries(self, deliveries: DataFrame) -> None:
         """Insert the first arrival of every trade that is not held yet."""
-        self._insert(first_arrivals(deliveries), origin="archive")
+        self._insert(deliveries, ARCHIVE_CLOCK, origin="archive")
 
     def load_messages(self, messages: DataFrame) -> None:
         """Decode raw messages, set the bad ones aside and insert the trades not held yet."""
         decoded = checkpointed(decode_messages(messages))
         unreported = rejected(decoded).join(self.quarantine.read(), "message_id", "left_anti")
         self.quarantine.append(unreported, self.quarantine.next_batch_id())
-        self._insert(first_arrivals(accepted(decoded), BROKER_CLOCK), origin="topic")
+        self._insert(accepted(decoded), BROKER_CLOCK, origin="topic")
 
-    def _insert(self, trades: DataFrame, origin: str) -> None:
-        new = unseen_trades(trades, self.trades.read()).withColumns(
+    def _insert(self, deliveries: DataFrame, clock: ArrivalClock, origin: str) -> None:
+        new = unseen_trades(deliveries, self.trades.read(), clock.order).withColumns(
             {"origin": F.lit(origin), "trade_date": utc_date("trade_timestamp")}
         )
         self.trades.append(new, self.trades.next_batch_id())

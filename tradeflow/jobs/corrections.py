@@ -21,6 +21,8 @@ from tradeflow.settings import DAY_MS, HOUR_MS
 from tradeflow.sources.stores import AppendTable, MergeTable
 from tradeflow.sources.tables import SCHEMAS, TOTAL_FIELDS
 
+# Of several records of one trade, only the first in this order counts.
+_RECORD_ORDER = ["late_id"]
 _DAY_KEY = ["trade_date", "code"]
 _ADDED_AS_TOTALS = {
     "added_volume": "sum_volume",
@@ -29,10 +31,10 @@ _ADDED_AS_TOTALS = {
 }
 
 
-def distinct_late_trades(late_topic: DataFrame) -> DataFrame:
-    """Each trade's record with the lowest ``late_id``, once, with its ``trade_date``."""
-    trades = first_per_key(late_topic, TRADE_KEY, ["late_id"])
-    return trades.withColumn("trade_date", utc_date("trade_timestamp"))
+def daily_flow(trades: DataFrame, *keys: str) -> DataFrame:
+    """Flow per ``keys``, UTC ``trade_date`` and market."""
+    trade_date = utc_date("trade_timestamp").alias("trade_date")
+    return merge_flow(trade_flow(trades), *keys, trade_date, "code")
 
 
 class CorrectedTotals:
@@ -45,19 +47,17 @@ class CorrectedTotals:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = f"{SCHEMAS['daily_totals']}, late_count bigint, trade_month date"
         self.totals = MergeTable(spark, f"{folder}/totals", schema, "trade_month")
-        self.journal = AppendTable(
-            spark, f"{folder}/journal", f"{SCHEMAS['late_topic']}, trade_date date"
-        )
+        self.journal = AppendTable(spark, f"{folder}/journal", SCHEMAS["late_topic"])
 
     def run(self, daily_totals: DataFrame, late_topic: DataFrame) -> None:
         """Add the new trades of ``late_topic``. The first run starts from ``daily_totals``."""
         copy = _with_month(daily_totals.withColumn("late_count", F.lit(0).cast("bigint")))
         self.totals.upsert(copy, _DAY_KEY, batch_id=0)
 
-        new = unseen_trades(distinct_late_trades(late_topic), self.journal.read())
+        new = unseen_trades(late_topic, self.journal.read(), _RECORD_ORDER)
         self.journal.append(new, max(self.journal.next_batch_id(), 1))
         for run_id in range(self.totals.next_batch_id(), self.journal.next_batch_id()):
-            added = merge_flow(trade_flow(self.journal.read_batch(run_id)), *_DAY_KEY)
+            added = daily_flow(self.journal.read_batch(run_id))
             added = _with_month(added.withColumn("late_count", F.col("trade_count")))
             self.totals.merge(added, _add_late_flow, run_id)
 
@@ -100,11 +100,11 @@ class CorrectionLedger:
         """
         run_date = utc_date(F.unix_millis("diverted_at") - self.run_hour * HOUR_MS + DAY_MS)
         last_run = self.read().agg(F.max("run_date")).first()[0]
-        trades = distinct_late_trades(late_topic).withColumn("run_date", run_date)
-        due = trades.where(F.col("run_date") <= through)
+        trades = first_per_key(late_topic, TRADE_KEY, _RECORD_ORDER)
+        due = trades.withColumn("run_date", run_date).where(F.col("run_date") <= through)
         if last_run is not None:
             due = due.where(F.col("run_date") > last_run)
-        added = checkpointed(merge_flow(trade_flow(due), "run_date", *_DAY_KEY))
+        added = checkpointed(daily_flow(due, "run_date"))
         if not added.isEmpty():
             self.ledger.append(self._adjustments(daily_totals, added), self.ledger.next_batch_id())
 

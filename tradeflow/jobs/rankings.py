@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.clock import utc_date
-from tradeflow.functions.trade import DELIVERY_COLUMNS
+from tradeflow.functions.trade import ARRIVAL_ORDER
 from tradeflow.operators.dedup import first_arrivals, unseen_trades
 from tradeflow.operators.flow import (
     FLOW_FIELDS,
@@ -98,8 +98,8 @@ class RankingRefresh:
             return
         day_start = load_id * DAY_MS
         arrived = deliveries.where(F.col("received_ms").between(day_start, day_start + DAY_MS - 1))
-        trades = first_arrivals(arrived.select(*DELIVERY_COLUMNS))
-        trades = self.trades.append(unseen_trades(trades, self.trades.read()), load_id)
+        new = unseen_trades(arrived, self.trades.read(), ARRIVAL_ORDER)
+        trades = self.trades.append(new, load_id)
 
         panes = pane_flow(trades, self.settings.windows.pane_ms)
         panes = self.panes.append(panes.withColumn("pane_date", utc_date("pane_end")), load_id)

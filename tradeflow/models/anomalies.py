@@ -7,7 +7,8 @@ and it is flagged if it also has one of three shapes:
 ``wash``
     Most of the volume was bought and sold back in equal sizes, and the price did not rise.
 ``single_print``
-    One trade made nearly all of the turnover.
+    One trade made nearly all of the turnover. That alone is usual in a thin market, so here the
+    turnover must be further out still.
 ``pump``
     Buying was one-sided and drove the price up far more than the market usually moves.
 """
@@ -49,6 +50,7 @@ class AnomalyRules:
 
     min_windows: int = 20
     turnover_score: float = 2.0
+    single_print_score: float = 3.0
     move_score: float = 3.0
     imbalance: float = 0.6
     round_trip_share: float = 0.5
@@ -67,9 +69,10 @@ def flag_anomalies(
         return (F.col(name) - F.col(f"{name}_median")) / F.col(f"{name}_spread")
 
     has_risen = F.col("move_score") >= rules.move_score
+    is_one_trade = F.col("largest_trade_share") >= rules.largest_trade_share
     pattern = (
         F.when((F.col("round_trip_share") >= rules.round_trip_share) & ~has_risen, "wash")
-        .when(F.col("largest_trade_share") >= rules.largest_trade_share, "single_print")
+        .when(is_one_trade & (F.col("turnover_score") >= rules.single_print_score), "single_print")
         .when((F.col("imbalance") >= rules.imbalance) & has_risen, "pump")
     )
     flagged = (

@@ -9,15 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.functions.clock import period_end, period_start
+from tradeflow.functions.clock import period_end
 from tradeflow.functions.sums import stable_sum
 from tradeflow.functions.trade import turnover
-from tradeflow.models.training import SCORE_DECIMALS, feature_vector, fit, positive_probability
+from tradeflow.models.training import (
+    SCORE_DECIMALS,
+    feature_vector,
+    fit_regression,
+    predicted_probability,
+)
 from tradeflow.operators.flow import flow_sums, to_totals, trade_flow, with_metric
 from tradeflow.operators.ranking import rank_groups, ranking_entries
 from tradeflow.operators.running import period_slices, running, total
@@ -36,8 +40,7 @@ def forecast_activity(trades: DataFrame, cutoff_ms: int) -> DataFrame:
     examples, history = _examples(_market_buckets(trades), signals, "trade_count", "next_count")
     features = [signals["activity"], F.log1p("closing_count"), *history]
     is_earlier = F.col("bucket_end") < cutoff_ms
-    estimator = LinearRegression(regParam=1e-3, solver="normal")
-    model = fit(estimator, examples.where(is_earlier), _EXAMPLE_KEY, features, F.log1p("next_count"))
+    model = fit_regression("gaussian", examples.where(is_earlier), features, F.log1p("next_count"))
 
     scored = model.transform(examples.where(~is_earlier).select("*", feature_vector(features)))
     forecast = F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), SCORE_DECIMALS)
@@ -77,19 +80,18 @@ class ListingForecast:
     def train(self, cutoff_ms: int) -> None:
         """Fit on the examples before the cutoff and save the model."""
         earlier = self.examples.where(F.col("bucket_end") < cutoff_ms)
-        estimator = LogisticRegression(regParam=1e-3, maxIter=25)
-        model = fit(estimator, earlier, _EXAMPLE_KEY, self.features, F.col("listed_next"))
+        model = fit_regression("binomial", earlier, self.features, F.col("listed_next"))
         model.save(self.model_path)
 
     def score(self, cutoff_ms: int) -> DataFrame:
         """The saved model's ``probability`` of ``listed_next``, from the cutoff on."""
         later = self.examples.where(F.col("bucket_end") >= cutoff_ms)
-        model = LogisticRegressionModel.load(self.model_path)
+        model = GeneralizedLinearRegressionModel.load(self.model_path)
         return model.transform(later.select("*", feature_vector(self.features))).select(
             F.col("bucket_end").alias("window_end"),
             "code",
             (F.col("listed_next") == 1).alias("listed_next"),
-            positive_probability().alias("probability"),
+            predicted_probability().alias("probability"),
         )
 
 

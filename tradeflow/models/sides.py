@@ -6,12 +6,11 @@ regression learns how far each position can be trusted, also when half of the bo
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions.trade import TRADE_KEY
-from tradeflow.models.training import feature_vector, fit, positive_probability
+from tradeflow.models.training import feature_vector, fit_regression, predicted_probability
 
 
 def known_side() -> Column:
@@ -19,31 +18,40 @@ def known_side() -> Column:
     return F.when(F.col("ask_bid").isin("BID", "ASK"), F.col("ask_bid"))
 
 
-def train_side_model(trades: DataFrame) -> LogisticRegressionModel:
+def train_side_model(trades: DataFrame) -> Model:
     """Fit the model on those of ``trades`` whose side is known."""
-    estimator = LogisticRegression(regParam=1e-4, maxIter=20)
     labelled = trades.where(known_side().isNotNull())
-    return fit(estimator, labelled, TRADE_KEY, _book_features(), known_side() == "BID")
+    return fit_regression("binomial", labelled, _book_features(), known_side() == "BID")
 
 
-def with_inferred_side(trades: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def with_inferred_side(trades: DataFrame, model: Model) -> DataFrame:
     """Add ``buy_probability`` and ``predicted_side``. The reported side is not looked at."""
     scored = model.transform(trades.select("*", feature_vector(_book_features())))
-    return scored.select(*trades.columns, positive_probability().alias("buy_probability")).withColumn(
-        "predicted_side", F.when(F.col("buy_probability") >= 0.5, "BID").otherwise("ASK")
-    )
+    scored = scored.select(*trades.columns, predicted_probability().alias("buy_probability"))
+    is_buy = F.col("buy_probability") >= 0.5
+    return scored.withColumn("predicted_side", F.when(is_buy, "BID").otherwise("ASK"))
 
 
 def infer_sides(trades: DataFrame, cutoff_ms: int) -> DataFrame:
     """Train on the known sides before the cutoff, and infer the side of every other trade."""
     is_training = known_side().isNotNull() & (F.col("trade_timestamp") < cutoff_ms)
     model = train_side_model(trades.where(is_training))
-    return with_inferred_side(trades.where(~is_training), model).select(
-        "code", "sequential_id", known_side().alias("known_side"), "buy_probability", "predicted_side"
+    return (
+        with_inferred_side(trades.where(~is_training), model)
+        .withColumn("known_side", known_side())
+        .select("code", "sequential_id", "known_side", "buy_probability", "predicted_side")
     )
 
 
+def repair_sides(trades: DataFrame) -> DataFrame:
+    """The trades with every unusable side replaced by the one that the others suggest."""
+    inferred = with_inferred_side(trades, train_side_model(trades))
+    repaired = inferred.withColumn("ask_bid", F.coalesce(known_side(), "predicted_side"))
+    return repaired.select(*trades.columns)
+
+
 def _book_features() -> list[Column]:
+    """These take a few dozen values together, so any number of trades trains on that many rows."""
     price, ask, bid = (
         F.when(F.col(name) > 0, F.col(name))
         for name in ("trade_price", "best_ask_price", "best_bid_price")
@@ -55,7 +63,7 @@ def _book_features() -> list[Column]:
         price > ask,
         price == bid,
         price < bid,
-        F.when(is_inside, (2 * price - ask - bid) / (ask - bid)),
+        F.when(is_inside, F.round((2 * price - ask - bid) / (ask - bid), 1)),
         is_crossed & (price == ask),
         is_crossed & (price == bid),
     ]

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +13,12 @@ from tradeflow.session import checkpointed, shuffle_width
 
 # Scores are rounded here, well above the noise from the order in which tasks finish.
 SCORE_DECIMALS = 9
+_RIDGE = 1e-3
 
 
 def feature_vector(features: Iterable[Column]) -> Column:
     """The ``features`` column that MLlib expects. A missing value becomes 0."""
-    values = (F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features)
-    return array_to_vector(F.array(*values)).alias("features")
+    return array_to_vector(_feature_array(features)).alias("features")
 
 
 def in_fixed_layout(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,28 +26,36 @@ def in_fixed_layout(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys).sortWithinPartitions(*keys)
 
 
-def fit(
-    estimator: Estimator,
-    examples: DataFrame,
-    keys: Sequence[str],
-    features: Sequence[Column],
-    label: Column,
-) -> Model:
-    """Fit a supervised model on ``examples``, which are unique by ``keys``.
+def fit_regression(
+    family: str, examples: DataFrame, features: Sequence[Column], label: Column
+) -> GeneralizedLinearRegressionModel:
+    """Fit a lightly ridged ``gaussian`` (linear) or ``binomial`` (logistic) regression.
 
-    Two blank examples, labelled 0 and 1, act as a weak prior. With them a period that has no
-    examples, or only one class, still gives a model.
+    Equal examples are merged into one weighted row first, so that coarse features make the fit
+    cheap however many examples there are. Two blank examples, labelled 0 and 1, act as a weak
+    prior: with them a period that has no examples, or only one class, still gives a model.
     """
-    training = examples.select(*keys, feature_vector(features), label.cast("double").alias("label"))
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        feature_vector([F.lit(0.0)] * len(features)), F.col("id").cast("double").alias("label")
+    prior = examples.sparkSession.range(2).select(_feature_array(F.lit(0) for _ in features), "id")
+    weighted = (
+        examples.select(_feature_array(features), label.cast("double"))
+        .union(prior)
+        .toDF("values", "label")
+        .groupBy("values", "label")
+        .count()
     )
-    training = in_fixed_layout(training, keys).drop(*keys).unionByName(prior)
+    training = in_fixed_layout(weighted, ["values", "label"]).select(
+        array_to_vector(F.col("values")).alias("features"), "label", "count"
+    )
+    estimator = GeneralizedLinearRegression(family=family, regParam=_RIDGE, weightCol="count")
     return estimator.fit(checkpointed(training))
 
 
-def positive_probability() -> Column:
-    """A classifier's probability of label 1, kept strictly between 0 and 1."""
+def predicted_probability() -> Column:
+    """A logistic model's prediction, kept strictly between 0 and 1."""
     margin = 10.0**-SCORE_DECIMALS
-    probability = F.round(vector_to_array("probability")[1], SCORE_DECIMALS)
+    probability = F.round("prediction", SCORE_DECIMALS)
     return F.least(F.greatest(probability, F.lit(margin)), F.lit(1 - margin))
+
+
+def _feature_array(features: Iterable[Column]) -> Column:
+    return F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))

@@ -38,9 +38,25 @@ def first_arrivals(deliveries: DataFrame, clock: ArrivalClock = ARCHIVE_CLOCK) -
     return first_per_key(deliveries, TRADE_KEY, clock.order)
 
 
-def unseen_trades(trades: DataFrame, held: DataFrame) -> DataFrame:
-    """The trades whose key is not in ``held``."""
-    return trades.join(held, list(TRADE_KEY), "left_anti").select(*trades.columns)
+def unseen_trades(records: DataFrame, held: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first record, by ``order``, of each trade that is not in ``held``.
+
+    A market's ids grow over time, so a load spans few of those that a long history holds. Only the
+    held keys within the load's range of ids for their market are shuffled.
+    """
+    trades = first_per_key(records, TRADE_KEY, order)
+    if held.isEmpty():
+        return trades
+    # An unusable id is decoded as 0 and would stretch every range back to the beginning.
+    trade_id = F.col("sequential_id")
+    series = ["code", (trade_id == 0).alias("is_unnumbered")]
+    ranges = records.groupBy(*series).agg(F.min(trade_id).alias("low"), F.max(trade_id).alias("high"))
+    nearby = (
+        held.select(*series, trade_id)
+        .join(staged(ranges), ["code", "is_unnumbered"])
+        .where(trade_id.between(F.col("low"), F.col("high")))
+    )
+    return trades.join(nearby, list(TRADE_KEY), "left_anti").select(*records.columns)
 
 
 def flag_repeats(

@@ -14,7 +14,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every function that one of the query modules defines."""
     return {
         name: member
-        for module in (live, rankings, ingest, boards, feed, markets, models)
+        for module in (rankings, ingest, markets, boards, feed, live, models)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__
     }

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.functions.clock import epoch_ms
+from tradeflow.jobs.corrections import CorrectedTotals, daily_flow
+from tradeflow.operators.flow import to_totals
 from tradeflow.plans import sql_parts as sql
 from tradeflow.plans.runs import admit_topic, admitted_trades, caught_up, message_topic
+from tradeflow.session import checkpointed, scratch_folder
 from tradeflow.settings import HOUR_MS, MINUTE_MS, Settings, Windows
 from tradeflow.sources.tables import stream_table
 from tradeflow.sources.topic import LATEST
@@ -27,6 +30,12 @@ def stream_ranking_job(spark: SparkSession, tables: str) -> DataFrame:
     return caught_up(RankingJob, admitted).entries()
 
 
+def ranking_sink(spark: SparkSession, tables: str) -> DataFrame:
+    """The text log that the live ranking writes: one line per closed window."""
+    admitted = admit_topic(spark, message_topic(tables)).admitted.stream()
+    return caught_up(RankingJob, admitted).log.read()
+
+
 def rewindowed_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """The live ranking through a second sliding window, where a market can hold several places."""
     admitted = admit_topic(spark, message_topic(tables)).admitted.stream()
@@ -118,6 +127,28 @@ FROM {sql.windows_of("passed")} WHERE window_end <= watermark_ms GROUP BY ALL
 """
 
 
+def corrected_live_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """The late path end to end: daily totals of the on-time trades, corrected by the late ones."""
+    split = caught_up(LateTradesJob, admitted_trades(spark, tables))
+    totals = CorrectedTotals(spark, scratch_folder(spark, "totals"))
+    totals.run(checkpointed(to_totals(daily_flow(split.on_time.read()))), split.late_topic())
+    return totals.read()
+
+
+CORRECTED_LIVE_TOTALS_SQL = f"""
+WITH RECURSIVE {sql.PASSED},
+counted AS (
+    SELECT *, (watermark_ms >= {sql.floor_to("trade_timestamp", 60000)} + 60000) IS TRUE AS is_late
+    FROM passed
+    QUALIFY NOT is_late
+        OR row_number() OVER (PARTITION BY code, sequential_id, is_late ORDER BY arrival_id) = 1
+)
+SELECT {sql.utc_date("trade_timestamp")} AS trade_date, code, {sql.SUMS},
+    count(*) FILTER (is_late) AS late_count
+FROM counted GROUP BY ALL
+"""
+
+
 def lateness_revisions(spark: SparkSession, tables: str) -> DataFrame:
     """Each closed total, and a revised one for every late trade within two minutes of grace."""
     return caught_up(RevisionJob, admitted_trades(spark, tables)).revisions.read()

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeflow.analytics.reconciliation import rank_differences
 from tradeflow.functions.clock import epoch_ms
 from tradeflow.models import anomalies, forecasts, impact, segments, sides
+from tradeflow.operators.flow import sliding_totals
+from tradeflow.operators.ranking import rank_windows
 from tradeflow.plans import sql_parts as sql
 from tradeflow.plans.runs import archived_trades
-from tradeflow.session import scratch_folder
+from tradeflow.session import checkpointed, scratch_folder
 
 TRAINING_CUTOFF = "2025-03-10"
 
@@ -31,6 +34,15 @@ def side_inference(spark: SparkSession, tables: str, cutoff: str = TRAINING_CUTO
     return sides.infer_sides(archived_trades(spark, tables), epoch_ms(cutoff))
 
 
+def side_repair_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """The places that change when trades without a usable side stop counting as sells."""
+    trades = checkpointed(archived_trades(spark, tables))
+    reported, repaired = (
+        rank_windows(sliding_totals(version)) for version in (trades, sides.repair_sides(trades))
+    )
+    return rank_differences(reported, repaired, ("reported_rank", "repaired_rank"))
+
+
 def market_segments(spark: SparkSession, tables: str) -> DataFrame:
     """The markets sorted into five segments by how they trade."""
     return segments.segment_markets(segments.market_profiles(archived_trades(spark, tables)))

@@ -16,6 +16,10 @@ LATEST = "latest"
 
 _START_FILE = "start_position.json"
 _PARTITION_BITS = 16
+_LANDED_SCHEMA = (
+    "message_id bigint, topic_partition int, partition_offset bigint, broker_ms bigint, "
+    "payload binary, broker_date date"
+)
 
 
 class Topic(Protocol):
@@ -96,3 +100,15 @@ class FileTopic:
             return self.first_start_ms * 1000 - 1
         backlog = spark.read.schema(SCHEMAS["trade_messages"]).parquet(self.path)
         return backlog.agg(F.unix_micros(F.max("broker_time"))).first()[0]
+
+
+@dataclass(frozen=True)
+class LandedTopic:
+    """A replay, from its beginning, of the table that the landing job wrote."""
+
+    path: str
+
+    def stream(self, spark: SparkSession, job_folder: str) -> DataFrame:
+        landed = stream_files(spark, self.path, _LANDED_SCHEMA)
+        timed = landed.withColumn("broker_time", F.timestamp_millis("broker_ms"))
+        return timed.drop("broker_ms", "broker_date")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.clock import window_ends
 from tradeflow.functions.sums import sum_limbs
-from tradeflow.functions.trade import ARRIVAL_ORDER
+from tradeflow.functions.trade import ARRIVAL_ORDER, TRADE_COLUMNS
 from tradeflow.operators.flow import (
     FLOW_COLUMNS,
     FLOW_FIELDS,
@@ -46,6 +46,14 @@ class LateTradesJob(StreamJob):
         self.on_time.append(batch.where(F.col("lateness") == ON_TIME), batch_id)
         self.late.append(batch.where(F.col("lateness") != ON_TIME), batch_id)
 
+    def late_topic(self) -> DataFrame:
+        """The late trades as the records that the daily correction takes."""
+        return self.late.read().select(
+            F.col("arrival_id").alias("late_id"),
+            F.timestamp_millis("received_ms").alias("diverted_at"),
+            *TRADE_COLUMNS,
+        )
+
 
 class RevisionJob(StreamJob):
     """Appends to `revisions` a market's total when its window closes, and again per late trade.

@@ -26,13 +26,20 @@ class RankingJob(ClosedWindowsJob):
     Args:
         rewindow: Pass the totals through a second sliding window before ranking them, as
             `tradeflow.operators.ranking.pool_windows` describes.
+        echo: Also print each log line. Unlike the log, a restart may print a line again.
     """
 
     def __init__(
-        self, source: DataFrame, folder: str, settings: Settings = DEFAULTS, rewindow: bool = False
+        self,
+        source: DataFrame,
+        folder: str,
+        settings: Settings = DEFAULTS,
+        rewindow: bool = False,
+        echo: bool = False,
     ) -> None:
         super().__init__(source, folder, settings)
         self.rewindow = rewindow
+        self.echo = echo
         entry = f"{ENTRY_FIELDS}, source_window_end bigint" if rewindow else ENTRY_FIELDS
         schema = f"{WINDOW_FIELDS}, entries array<struct<{entry}>>"
         self.rankings = AppendTable(self.spark, self.path("rankings"), schema)
@@ -49,6 +56,9 @@ class RankingJob(ClosedWindowsJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rankings = self.rankings.append(rank_windows(batch, self.settings.top_n), batch_id)
         self.log.append(as_lines(rankings), batch_id)
+        if self.echo:
+            for ranking in as_lines(rankings).orderBy("window_end").toLocalIterator():
+                print(ranking.line, flush=True)
 
     def entries(self) -> DataFrame:
         """Every published entry."""
@@ -64,9 +74,10 @@ class LeaderboardJob(RankingJob):
         folder: str,
         settings: Settings = DEFAULTS,
         rewindow: bool = False,
+        echo: bool = False,
         sink: MessageSink | None = None,
     ) -> None:
-        super().__init__(source, folder, settings, rewindow)
+        super().__init__(source, folder, settings, rewindow, echo)
         self.sink = sink or FolderSink(self.path("messages"))
         self.board = MergeTable(self.spark, self.path("board"), self.rankings.schema)
 
