@@ -33,7 +33,8 @@ def leading_json(payload: bytes) -> object:
 
 
 def _as_number(value: object) -> Decimal:
-    if isinstance(value, str) and re.fullmatch(r"[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?", value.strip()):
+    number = r"\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*"
+    if isinstance(value, str) and re.fullmatch(number, value):
         return Decimal(value)
     return Decimal(value) if isinstance(value, int | Decimal) else Decimal(0)
 
@@ -90,7 +91,7 @@ def ends_of_windows_holding(ms: int, windows: Windows) -> list[int]:
 
 
 def ranks(metrics: Iterable[float], top_n: int) -> dict[float, int]:
-    """The rank of each listed metric, by taking off the best and its near equals again and again."""
+    """The rank of each listed metric, by repeatedly taking off the best and its near equals."""
     remaining, ranked = set(metrics), {}
     for rank in range(1, top_n + 1):
         best = max(remaining, default=0)

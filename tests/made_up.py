@@ -20,7 +20,8 @@ from tradeflow.functions.trade import TRADE_COLUMNS
 from tradeflow.sources.tables import SCHEMAS, table_path
 
 MIDNIGHT = epoch_ms("2025-03-10")
-ODD_CODES = ["", "null", "qvn-aaa", "QVN-AAA ", "PLAIN", 'QVN-"Q"', "QVN-été", "A-B-C", "-", "Z" * 310]
+ODD_CODES = ["", "null", "qvn-aaa", "QVN-AAA ", "PLAIN", 'QVN-"Q"', "QVN-été", "A-B-C", "-"]
+ODD_CODES += ["Z" * 310]
 
 _ids = itertools.count(1)
 
@@ -108,7 +109,8 @@ def awkward_feed(count: int = 2_500, seed: int = 5) -> list[dict]:
         rows.append(row)
         while draw.random() < 0.1:
             later = 1000 * draw.choice([0, 1, 599, 600, 601, 1200])
-            changed = draw.choice([{}, {"trade_timestamp": clock + later + 8_000, "ask_bid": "ASK"}])
+            altered = {"trade_timestamp": clock + later + 8_000, "ask_bid": "ASK"}
+            changed = draw.choice([{}, altered])
             rows.append({**row, "received_ms": clock + later, **changed})
     for row, arrival_id in zip(rows, draw.sample(range(len(rows)), len(rows)), strict=True):
         row["arrival_id"] = arrival_id

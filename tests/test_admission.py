@@ -30,7 +30,8 @@ def test_the_first_arrival_wins_whatever_its_values(spark):
         trade("A", price=3, sequential_id=7, received_ms=10, arrival_id=3),
         trade("a", price=4, sequential_id=7, received_ms=30, arrival_id=4),
     ]
-    assert_same_rows(first_arrivals(frame(spark, "trades", rows)).select("arrival_id"), [(2,), (4,)])
+    firsts = first_arrivals(frame(spark, "trades", rows))
+    assert_same_rows(firsts.select("arrival_id"), [(2,), (4,)])
 
 
 @both_methods

@@ -104,7 +104,8 @@ def test_the_captured_topic_is_merged_into_the_archive(spark, tables):
 
 
 def test_corrections_in_several_runs_with_a_crash_equal_one_run(spark, small_tables, tmp_path):
-    totals, late = (read_table(spark, small_tables, name) for name in ("daily_totals", "late_topic"))
+    totals = read_table(spark, small_tables, "daily_totals")
+    late = read_table(spark, small_tables, "late_topic")
     middle = late.agg(F.percentile_approx("late_id", 0.5)).first()[0]
     with crash_on_merge(after_batch=0), pytest.raises(InterruptedError):
         CorrectedTotals(spark, tmp_path).run(totals, late.where(F.col("late_id") < middle))
@@ -123,7 +124,8 @@ def test_the_ledger_grows_run_by_run_without_rewriting(spark, tables, tmp_path):
 
     first_runs, all_runs = files_after(date(2025, 2, 28)), files_after(date.max)
     assert set() < first_runs < all_runs == files_after(date.max)
-    assert_matches_sql(CorrectionLedger(spark, tmp_path).read(), ingest.CORRECTION_LEDGER_SQL, tables)
+    ledger = CorrectionLedger(spark, tmp_path).read()
+    assert_matches_sql(ledger, ingest.CORRECTION_LEDGER_SQL, tables)
 
 
 def test_a_trade_set_aside_exactly_at_the_run_hour_waits_a_day(spark, tmp_path):

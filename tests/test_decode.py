@@ -60,7 +60,8 @@ VERDICTS = [
     (GOOD_TEXT.replace("100.0", "NaN"), "not_json", None),
     (GOOD_TEXT.replace("100.0", "0100"), "not_json", None),
     (GOOD_TEXT.replace("}", ",}"), "not_json", None),
-    *((text, "not_object", None) for text in (f"[{GOOD_TEXT}]", "null", "7", json.dumps(GOOD_TEXT))),
+    *((text, "not_object", None) for text in (f"[{GOOD_TEXT}]", "null", "7")),
+    (json.dumps(GOOD_TEXT), "not_object", None),
     (json.dumps({"envelope": GOOD}), "missing_key", ",".join(TRADE_COLUMNS)),
     *((GOOD_TEXT.replace(key, key.upper()), "missing_key", key) for key in TRADE_COLUMNS),
 ]

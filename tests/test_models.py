@@ -53,7 +53,7 @@ def test_the_activity_forecast_beats_repeating_the_last_count(spark, tables, exa
     assert forecast.min() >= 0
     assert np.mean((forecast - following) ** 2) < 0.9 * np.mean((current - following) ** 2)
     assert_ignores_the_future(
-        spark, tables, lambda trades: forecasts.forecast_activity(trades, MIDNIGHT), rows, "bucket_end"
+        spark, tables, partial(forecasts.forecast_activity, cutoff_ms=MIDNIGHT), rows, "bucket_end"
     )
 
 
@@ -78,13 +78,15 @@ def test_inferred_sides_are_mostly_right_without_seeing_the_side(spark, tables):
     statement = f"""WITH {sql_parts.FIRSTS}
         SELECT code, sequential_id, CASE WHEN ask_bid IN ('BID', 'ASK') THEN ask_bid END AS side
         FROM firsts WHERE side IS NULL OR trade_timestamp >= {MIDNIGHT}"""
-    assert_same_rows([row[:3] for row in inferred], duckdb_over(tables).execute(statement).fetchall())
+    held_out = duckdb_over(tables).execute(statement).fetchall()
+    assert_same_rows([row[:3] for row in inferred], held_out)
     assert np.mean([known == predicted for _, _, known, _, predicted in inferred if known]) >= 0.8
 
     earlier_side = F.when(F.col("trade_timestamp") < MIDNIGHT, F.col("ask_bid"))
     blinded = archived_trades(spark, tables).withColumn("ask_bid", earlier_side)
     assert_same_rows(
-        sides.infer_sides(blinded, MIDNIGHT).drop("known_side"), [row[:2] + row[3:] for row in inferred]
+        sides.infer_sides(blinded, MIDNIGHT).drop("known_side"),
+        [row[:2] + row[3:] for row in inferred],
     )
 
 
@@ -105,7 +107,8 @@ def test_segments_are_tight_and_reruns_agree(spark, tables):
     means = np.array([points[labels == label].mean(axis=0) for label in range(5)])
     distances = ((points[:, None] - means[None]) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == labels) >= 0.95
-    assert ((points - means[labels]) ** 2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
+    overall = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[labels]) ** 2).sum() <= 0.6 * overall
     assert_same_rows(models.market_segments(spark, tables), rows)
 
 
@@ -121,7 +124,8 @@ def test_planted_manipulation_is_flagged_and_honest_trading_is_not(spark):
     draw = random.Random(8)
 
     def honest(code, at):
-        return trade(code, draw.gauss(100, 0.05), draw.uniform(1, 3), draw.choice(["BID", "ASK"]), at)
+        price, volume = draw.gauss(100, 0.05), draw.uniform(1, 3)
+        return trade(code, price, volume, draw.choice(["BID", "ASK"]), at)
 
     codes = ("PUMPED", "WASHED", "PRINTED", "BUSY")
     trades = [honest(code, at) for code in codes for at in range(0, 4 * HOUR_MS, 20_000)]
@@ -142,6 +146,7 @@ def test_planted_manipulation_is_flagged_and_honest_trading_is_not(spark):
 def test_anomalies_are_a_small_share_of_the_listed_places(spark, tables):
     listed = duckdb_over(tables).sql(rankings.WINDOW_TOP_N_SQL).select("window_end, code, rank")
     listed = set(listed.fetchall())
-    flagged = set(rows_of(models.flow_anomalies(spark, tables).select("window_end", "code", "rank")))
+    flags = models.flow_anomalies(spark, tables)
+    flagged = set(rows_of(flags.select("window_end", "code", "rank")))
     assert flagged <= listed
     assert 0 < len(flagged) < 0.05 * len(listed)

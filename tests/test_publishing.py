@@ -120,7 +120,8 @@ def test_logged_rankings_become_lines_and_messages(spark, tables):
     for row in lines:
         for entry in log[row.ranking_id]["entries"]:
             numbers = map(spelled, (entry["sum_volume"], entry["sum_amount"], entry["metric"]))
-            assert "={}, volume={}, amount={}, metric={},".format(entry["code"], *numbers) in row.line
+            text = "={}, volume={}, amount={}, metric={},".format(entry["code"], *numbers)
+            assert text in row.line
 
     keys = {"rank": "rank", "code": "code", "volume": "sum_volume", "amount": "sum_amount"}
     keys["metric"] = "metric"
@@ -128,7 +129,8 @@ def test_logged_rankings_become_lines_and_messages(spark, tables):
     assert sorted(row.ranking_id for row in messages) == published
     for row in messages:
         source = log[row.ranking_id]
-        assert (row.message_key, row.entry_count) == (str(source["window_end"]), len(source["entries"]))
+        assert row.message_key == str(source["window_end"])
+        assert row.entry_count == len(source["entries"])
         assert json.loads(row.message_value) == {
             "windowStart": source["window_start"],
             "windowEnd": source["window_end"],
@@ -155,7 +157,8 @@ def test_board_documents_survive_batching_and_restarts(spark, tmp_path):
         posts += [post(board, body, at) for board, body in enumerate(ODD_BODIES, first_board)]
     for piece in thirds(posts):
         add_file(tmp_path, "ranking_posts", piece)
-        job = BoardDocumentJob(stream_table(spark, str(tmp_path), "ranking_posts"), tmp_path / "job")
+        received = stream_table(spark, str(tmp_path), "ranking_posts")
+        job = BoardDocumentJob(received, tmp_path / "job")
         lose_last_commit(job.catch_up())
     assert_serves_last_posts(job.documents(), posts)
 
@@ -163,8 +166,15 @@ def test_board_documents_survive_batching_and_restarts(spark, tmp_path):
 def test_jobs_on_the_ranking_log_survive_batching_and_restarts(spark, tmp_path):
     pieces = [
         [ranking(1, 1439, [(1, "A")]), ranking(1, 1440, []), ranking(2, 5, None)],
-        [ranking(1, 1440, [(1, "B"), (1, "B")], 10**9), ranking(1, 1439, [(1, "C"), (2, "D")], 10**9)],
-        [ranking(1, 1440, [(1, "E")], 10**10), ranking(1, 7, [(1, "F")], 10**10), ranking(1, 1441, [])],
+        [
+            ranking(1, 1440, [(1, "B"), (1, "B")], emitted=10**9),
+            ranking(1, 1439, [(1, "C"), (2, "D")], emitted=10**9),
+        ],
+        [
+            ranking(1, 1440, [(1, "E")], emitted=10**10),
+            ranking(1, 7, [(1, "F")], emitted=10**10),
+            ranking(1, 1441, [], emitted=10**10),
+        ],
     ]
     sink = FolderSink(str(tmp_path / "topic"))
     for piece in pieces:

@@ -50,7 +50,8 @@ def test_negative_metrics_qualify_and_come_last(spark):
 
 
 def test_both_zeros_are_one_metric(spark):
-    assert places(spark, [("A", 0, -1), ("B", 0, 1), ("C", 0, -1)]) == [(1, "A"), (1, "B"), (1, "C")]
+    totals = [("A", 0, -1), ("B", 0, 1), ("C", 0, -1)]
+    assert places(spark, totals) == [(1, "A"), (1, "B"), (1, "C")]
 
 
 @pytest.mark.parametrize(
@@ -85,7 +86,7 @@ def test_crowds_of_near_ties_rank_as_by_brute_force(spark):
         number: [draw.choice([0, 1, -3]) + draw.uniform(0, width) for _ in range(150)]
         for number, width in enumerate([1e-9, 3e-9, 8e-9, 3e-8, 1e-7] * 6)
     }
-    rows = [(key, str(code), value) for key, values in lists.items() for code, value in enumerate(values)]
+    rows = [(key, str(code), value) for key in lists for code, value in enumerate(lists[key])]
     rank_of = {key: brute_force.ranks(values, 7) for key, values in lists.items()}
     entries = ranking_entries(rank_groups(tuples(spark, SCORED, rows).repartition(5), ["list"], 7))
     assert_same_rows(

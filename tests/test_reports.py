@@ -84,7 +84,8 @@ def test_the_audit_counts_each_fault(spark):
 
 
 def test_a_wildcard_selects_by_any_prefix_that_ends_in_a_hyphen(spark):
-    totals = sliding_totals(frame(spark, "trades", map(trade, ["A-B-C", "A-B", "A", "-X", "A-B*", ""])))
+    codes = ["A-B-C", "A-B", "A", "-X", "A-B*", ""]
+    totals = sliding_totals(frame(spark, "trades", map(trade, codes)))
     subscriptions = [
         {"ticket": "quote", "codes": ["A-*", "A-B", None]},
         {"ticket": "deep", "codes": ["A-B-*", "-*"]},
@@ -117,7 +118,8 @@ def test_a_gap_is_timed_by_the_nearest_records_at_repeated_offsets(spark):
         message(None, at, topic_partition=partition, partition_offset=offset)
         for partition, offset, at in places
     ]
-    assert_same_rows(feed.offset_gaps(frame(spark, "trade_messages", messages)), [(0, 6, 8, 3, 20, 30)])
+    gaps = feed.offset_gaps(frame(spark, "trade_messages", messages))
+    assert_same_rows(gaps, [(0, 6, 8, 3, 20, 30)])
 
 
 def test_partition_watermarks_minute_by_minute(spark, tables):
@@ -154,7 +156,8 @@ def test_distinct_estimates_are_close_to_exact_counts(spark, tables):
     [
         (
             "approx_trade_size_quantiles",
-            "code, list(trade_price * trade_volume) FROM firsts WHERE trade_price * trade_volume > 0",
+            "code, list(trade_price * trade_volume) "
+            "FROM firsts WHERE trade_price * trade_volume > 0",
             {"p50": 0.5, "p90": 0.9, "p99": 0.99},
             0.005,
         ),

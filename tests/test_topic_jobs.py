@@ -35,7 +35,8 @@ class BrokenSink:
 def expected_board(entries):
     newest = max(entry[1] for entry in entries)
     shown = [entry for entry in entries if entry[1] == newest]
-    return [(*entry, {1: "gold", 2: "silver", 3: "bronze"}.get(entry[3]), len(shown)) for entry in shown]
+    medals = {1: "gold", 2: "silver", 3: "bronze"}
+    return [(*entry, medals.get(entry[3]), len(shown)) for entry in shown]
 
 
 def expected_health(messages, settings):
@@ -85,7 +86,8 @@ def test_rewindowed_ranking_of_captured_messages(spark, tables, captured):
 def test_a_job_that_starts_at_the_latest_offset_ignores_the_backlog(spark, tables, captured):
     start = moment(epoch_ms("2025-03-17"))
     trades = brute_force.trades_in(row for row in captured if row["broker_time"] >= start)
-    assert_same_rows(live.stream_ranking_from_latest(spark, tables), brute_force.live_entries(trades))
+    entries = live.stream_ranking_from_latest(spark, tables)
+    assert_same_rows(entries, brute_force.live_entries(trades))
 
 
 def test_health_of_captured_messages(spark, tables, captured):
@@ -96,7 +98,10 @@ def test_health_of_captured_messages(spark, tables, captured):
 def messages():
     rows = [message_of(delivery) for delivery in awkward_feed(900)]
     # Some payloads are cut off on purpose.
-    return [{**row, "payload": row["payload"][:20]} if row["message_id"] % 40 == 0 else row for row in rows]
+    for row in rows:
+        if row["message_id"] % 40 == 0:
+            row["payload"] = row["payload"][:20]
+    return rows
 
 
 @pytest.fixture(scope="module")

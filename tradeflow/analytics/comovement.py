@@ -86,7 +86,8 @@ def _pearson(min_shared: float, min_correlation: float) -> Kernel:
         sum_x, sum_y = x @ has_y, has_x @ y
         squares_x, squares_y = shared * (x**2 @ has_y), shared * (has_x @ y**2)
         spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
-        both_vary = (spread_x > rounding_noise * squares_x) & (spread_y > rounding_noise * squares_y)
+        x_varies = spread_x > rounding_noise * squares_x
+        both_vary = x_varies & (spread_y > rounding_noise * squares_y)
         scale = np.sqrt(np.where(both_vary, spread_x * spread_y, 1.0))
         correlation = np.clip((shared * (x @ y) - sum_x * sum_y) / scale, -1.0, 1.0)
         keep = both_vary & (shared >= min_shared) & (correlation >= min_correlation)

@@ -248,7 +248,9 @@ def _overlap(rows: DataFrame, group: str, start_ms: Column, end_ms: Column) -> D
     """
 
     def event(ms: Column, opened: int, closed: int) -> Column:
-        return F.struct(ms.alias("ms"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"))
+        return F.struct(
+            ms.alias("ms"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed")
+        )
 
     events = rows.select(group, F.inline(F.array(event(start_ms, 1, 0), event(end_ms, 0, 1))))
     events = events.withColumn("second", period_start("ms", SECOND_MS))

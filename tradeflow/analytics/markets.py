@@ -103,7 +103,9 @@ def daily_summary(trades: DataFrame) -> DataFrame:
     )
     close, previous = F.col("close_price"), F.col("previous_close")
     direction = (
-        F.when(close > previous, "RISE").when(close < previous, "FALL").when(close == previous, "EVEN")
+        F.when(close > previous, "RISE")
+        .when(close < previous, "FALL")
+        .when(close == previous, "EVEN")
     )
     return to_totals(days).withColumns({"price_ratio": close / previous, "direction": direction})
 
@@ -199,5 +201,6 @@ def large_trades(trades: DataFrame, percentile: int = 99) -> DataFrame:
     return (
         tail.join(thresholds, "code")
         .where(size > F.col("threshold"))
-        .select(*sized.columns, "threshold", (size / F.col("market_turnover")).alias("turnover_share"))
+        .withColumn("turnover_share", size / F.col("market_turnover"))
+        .select(*sized.columns, "threshold", "turnover_share")
     )

@@ -25,7 +25,9 @@ def rank_differences(shown: DataFrame, right: DataFrame, names: tuple[str, str])
     )
     shown_rank, right_rank = map(F.col, names)
     difference = (
-        F.when(shown_rank.isNull(), "missed").when(right_rank.isNull(), "spurious").otherwise("moved")
+        F.when(shown_rank.isNull(), "missed")
+        .when(right_rank.isNull(), "spurious")
+        .otherwise("moved")
     )
     return (
         shown_places.join(right_places, ["window_end", "code"], "full")

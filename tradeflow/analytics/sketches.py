@@ -1,4 +1,4 @@
-"""Estimates from summaries of bounded size, for measures that plain totals cannot be merged into."""
+"""Distinct counts and quantiles, estimated from mergeable summaries of bounded size."""
 
 from __future__ import annotations
 

@@ -41,7 +41,7 @@ class CorrectedTotals:
     """A stored copy of the daily totals, divided by month, that late trades are merged into.
 
     A run first journals the trades that no earlier run has taken, and then merges every journal
-    batch that the totals lack. Stopping between the two steps, or running again, adds nothing twice.
+    batch that the totals lack. Stopping in between, or running again, adds nothing twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -112,7 +112,8 @@ def window_shapes(trades: DataFrame, windows: Windows) -> DataFrame:
             stable_sum(F.col("turnover")).alias("turnover"),
             F.max("largest").alias("largest"),
             F.coalesce(F.sum("round_trip_volume"), F.lit(0.0)).alias("round_trip_volume"),
-            basis_points(F.min_by("open", priced_at), F.max_by("close", priced_at)).alias("move_bps"),
+            F.min_by("open", priced_at).alias("open"),
+            F.max_by("close", priced_at).alias("close"),
         )
     )
     return with_metric(to_totals(shapes)).select(
@@ -120,7 +121,7 @@ def window_shapes(trades: DataFrame, windows: Windows) -> DataFrame:
         "code",
         "metric",
         "trade_count",
-        "move_bps",
+        basis_points(F.col("open"), F.col("close")).alias("move_bps"),
         F.log("turnover").alias("log_turnover"),
         F.try_divide("sum_amount", "turnover").alias("imbalance"),
         F.try_divide("round_trip_volume", "sum_volume").alias("round_trip_share"),
@@ -138,7 +139,8 @@ def market_baselines(shapes: DataFrame) -> DataFrame:
     # A lone trade cannot move the price, so it says nothing about how far the price moves.
     moves = shapes.withColumn("move_bps", F.when(F.col("trade_count") > 1, F.col("move_bps")))
     own = checkpointed(moves.groupBy("code").agg(F.count("*").alias("windows"), *estimates))
-    typical = own.agg(*(F.percentile_approx(f"{name}_spread", 0.5) for name in _MIN_SPREADS)).first()
+    median_spreads = (F.percentile_approx(f"{name}_spread", 0.5) for name in _MIN_SPREADS)
+    typical = own.agg(*median_spreads).first()
 
     trust = F.col("windows") / (F.col("windows") + _PRIOR_WINDOWS)
     for (name, min_spread), usual in zip(_MIN_SPREADS.items(), typical, strict=True):

@@ -50,7 +50,9 @@ def unseen_trades(records: DataFrame, held: DataFrame, order: Sequence[str]) ->
     # An unusable id is decoded as 0 and would stretch every range back to the beginning.
     trade_id = F.col("sequential_id")
     series = ["code", (trade_id == 0).alias("is_unnumbered")]
-    ranges = records.groupBy(*series).agg(F.min(trade_id).alias("low"), F.max(trade_id).alias("high"))
+    ranges = records.groupBy(*series).agg(
+        F.min(trade_id).alias("low"), F.max(trade_id).alias("high")
+    )
     nearby = (
         held.select(*series, trade_id)
         .join(staged(ranges), ["code", "is_unnumbered"])

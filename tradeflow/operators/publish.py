@@ -26,7 +26,8 @@ _NEGATIVE_ZERO = r'("(?:volume|amount|metric)"\s*:\s*-0\.0+)(?![0-9eE])'
 def as_lines(rankings: DataFrame) -> DataFrame:
     """Replace the entries of each ranking that has some by its log ``line``."""
     if "window_end" not in rankings.schema["entries"].dataType.elementType.names:
-        dated = F.transform("entries", lambda entry: entry.withField("window_end", F.col("window_end")))
+        end = F.col("window_end")
+        dated = F.transform("entries", lambda entry: entry.withField("window_end", end))
         rankings = rankings.withColumn("entries", dated)
     return with_entries(rankings).withColumn("line", ranking_line()).drop("entries")
 

@@ -22,7 +22,7 @@ from tradeflow.streaming.publishing import (
     MessageJob,
 )
 
-_ENTRY = "entry.rank, entry.code, entry.sum_volume, entry.sum_amount, entry.metric, entry.trade_count"
+_ENTRY = ", ".join(f"entry.{field}" for field in sql.ENTRY.split(", "))
 _UNNESTED = "*, generate_subscripts(entries, 1)::INT AS position, unnest(entries) AS entry"
 
 

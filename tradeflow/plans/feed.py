@@ -65,7 +65,8 @@ gaps AS (
     FROM trades QUALIFY duration_ms >= 15000
 )
 SELECT *, (
-    SELECT count(*) FROM firsts WHERE silence_start < trade_timestamp AND trade_timestamp < silence_end
+    SELECT count(*) FROM firsts
+    WHERE silence_start < trade_timestamp AND trade_timestamp < silence_end
 ) AS recovered_trades
 FROM gaps
 """

@@ -19,7 +19,8 @@ from tradeflow.streaming.monitoring import LandingJob
 _LATE = f"""
 late AS (
     SELECT *, {sql.AMOUNT} AS amount, {sql.utc_date("trade_timestamp")} AS trade_date
-    FROM late_topic QUALIFY row_number() OVER (PARTITION BY code, sequential_id ORDER BY late_id) = 1
+    FROM late_topic
+    QUALIFY row_number() OVER (PARTITION BY code, sequential_id ORDER BY late_id) = 1
 )"""
 
 

@@ -209,7 +209,8 @@ routes AS (
 ),
 valued AS (
     SELECT '{HOME_CURRENCY}' AS asset, 0 AS hops, NULL::VARCHAR AS via_code, 1::DOUBLE AS home_price
-    UNION ALL SELECT base, hops + 1, code, price * home_price FROM valued JOIN routes ON quote = asset
+    UNION ALL
+    SELECT base, hops + 1, code, price * home_price FROM valued JOIN routes ON quote = asset
 )
 SELECT * FROM valued
 """

@@ -88,7 +88,8 @@ def rank_aggregates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 RANK_AGGREGATES_SQL = f"""
-WITH RECURSIVE merged AS (SELECT *, sum_volume * sum_amount AS metric FROM ({MERGE_AGGREGATES_SQL})),
+WITH RECURSIVE
+merged AS (SELECT *, sum_volume * sum_amount AS metric FROM ({MERGE_AGGREGATES_SQL})),
 {sql.ranked("ranking", "merged", "window_start, window_end")}
 SELECT window_start, window_end, position, {sql.ENTRY},
     (count(*) OVER (PARTITION BY window_start, window_end))::INT AS entry_count

@@ -24,7 +24,8 @@ def utc_date(column: str) -> str:
 
 def windows_of(source: str, size: int = 300000, slide: int = 60000) -> str:
     """A subquery with each row of ``source`` once for every window that holds it."""
-    return f"""(SELECT {source}.*, {floor_to("trade_timestamp", slide)} + step * {slide} AS window_end,
+    return f"""(SELECT {source}.*,
+        {floor_to("trade_timestamp", slide)} + step * {slide} AS window_end,
         window_end - {size} AS window_start
     FROM {source}, range(1, {size // slide + 1}) steps(step))"""
 
@@ -51,7 +52,8 @@ def ranked(name: str, source: str, groups: str = "window_end", ties: str = "code
 FIRSTS = f"""
 firsts AS (
     SELECT *, {AMOUNT} AS amount FROM trades
-    QUALIFY row_number() OVER (PARTITION BY code, sequential_id ORDER BY received_ms, arrival_id) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY code, sequential_id ORDER BY received_ms, arrival_id) = 1
 )"""
 
 SLIDING = f"""{FIRSTS},
@@ -78,7 +80,8 @@ passes AS (
 ),
 passed AS (
     SELECT * FROM stamped JOIN passes USING (code, sequential_id, received_ms)
-    QUALIFY row_number() OVER (PARTITION BY code, sequential_id, received_ms ORDER BY arrival_id) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY code, sequential_id, received_ms ORDER BY arrival_id) = 1
 )"""
 
 LIVE_PANES = f"""{PASSED},
@@ -106,7 +109,8 @@ live AS (
 COUNTED = """
 counted AS (
     SELECT * FROM ranking_log WHERE len(entries) > 0
-    QUALIFY row_number() OVER (PARTITION BY board_id, window_end ORDER BY emitted_at, ranking_id) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY board_id, window_end ORDER BY emitted_at, ranking_id) = 1
 )"""
 
 LISTED = f"""{COUNTED},

@@ -33,7 +33,7 @@ ADMITTED_SCHEMA = f"{DELIVERY_FIELDS}, is_repeat boolean, watermark_ms bigint"
 def feed_progress(
     deliveries: DataFrame, settings: Settings, before: dict, clock: ArrivalClock = ARCHIVE_CLOCK
 ) -> dict:
-    """The arrival ``clock`` and ``watermark_ms`` after ``deliveries``, given their values before."""
+    """The arrival ``clock`` and ``watermark_ms`` after ``deliveries``, given those before."""
     watermark = F.try_subtract(F.max("trade_timestamp"), F.lit(settings.watermark_delay_ms))
     reached = {"clock": F.max(clock.column), "watermark_ms": watermark}
     marks = (F.greatest(now, F.lit(before.get(name))).alias(name) for name, now in reached.items())

@@ -139,7 +139,9 @@ class WindowClosingJob(StreamJob):
     def __init__(self, source: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(source, folder, settings)
         closing = "row_count bigint, closed_by bigint, closed_ms bigint, delay_ms bigint"
-        self.closings = AppendTable(self.spark, self.path("closings"), f"{WINDOW_FIELDS}, {closing}")
+        self.closings = AppendTable(
+            self.spark, self.path("closings"), f"{WINDOW_FIELDS}, {closing}"
+        )
         self.open_windows = StateTable(
             self.spark, self.path("open_windows"), "window_end bigint, row_count bigint"
         )

@@ -81,7 +81,8 @@ class HistoryJob(StreamJob):
         window_date = utc_date("window_end")
         stored = self.history.read(partitions_of(batch, window_date)).where(F.col("position") == 1)
         unseen = first_published(batch).join(stored, list(RANKING_KEY), "left_anti")
-        self.history.append(ranking_entries(unseen.withColumn("window_date", window_date)), batch_id)
+        entries = ranking_entries(unseen.withColumn("window_date", window_date))
+        self.history.append(entries, batch_id)
 
 
 class LatestRankingJob(StreamJob):

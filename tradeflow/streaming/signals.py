@@ -37,7 +37,8 @@ class VolumeSpikeJob(FileSinkJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         pane_ms = self.settings.windows.slide_ms
-        panes = live_panes(stream, self.settings).withColumn("pane_end", F.unix_millis("window.end"))
+        panes = live_panes(stream, self.settings)
+        panes = panes.withColumn("pane_end", F.unix_millis("window.end"))
         # Each lookback window ends with the pane under test; the rest of it is the baseline.
         lookback = time_window("window", Windows((self.baseline_panes + 1) * pane_ms, pane_ms))
         copies = panes.select(lookback, "code", "pane_end", "volume", "trade_count")
@@ -100,4 +101,5 @@ class TradeBurstJob(FileSinkJob):
             F.max("event_ms").alias("burst_end"),
             *flow_sums(),
         )
-        return to_totals(bursts).where(F.col("trade_count") >= self.min_trades).drop("session_window")
+        long_enough = bursts.where(F.col("trade_count") >= self.min_trades)
+        return to_totals(long_enough).drop("session_window")
