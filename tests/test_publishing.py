@@ -214,18 +214,18 @@ def test_a_send_that_a_stop_cuts_short_is_repeated_on_resuming(spark, tmp_path):
     assert spark.read.parquet(sink.path).count() == 1
 
 
-def test_an_endpoint_that_refuses_one_message_still_gets_the_others(spark, tmp_path):
-    inbox = str(tmp_path)
+def test_an_endpoint_gets_the_newest_window_last_and_may_refuse_one(spark, tmp_path):
+    inbox = tmp_path / "inbox"
 
     def sender(key, value):
         if key == "120000":
             raise ConnectionError("refused")
-        with open(f"{inbox}/{key}", "w") as file:
-            file.write(value)
+        with inbox.open("a") as file:
+            print(json.loads(value)["windowEnd"], file=file)
 
-    log = frame(spark, "ranking_log", [ranking(1, minute, [(1, "A")]) for minute in (1, 2, 3)])
+    log = frame(spark, "ranking_log", [ranking(1, minute, [(1, "A")]) for minute in (3, 2, 1)])
     EndpointSink(sender).send(as_messages(log).coalesce(1), 0)
-    assert {file.name for file in tmp_path.iterdir()} == {"60000", "180000"}
+    assert inbox.read_text().split() == ["60000", "180000"]
 
 
 def test_a_message_is_posted_as_json():

@@ -224,3 +224,15 @@ def test_arrivals_within_one_millisecond_keep_the_brokers_order(spark, tmp_path)
         admitted = MessageAdmission(spark, topic, tmp_path / "job").catch_up().admitted.read()
     passed = admitted.where("NOT is_repeat").select("received_micros")
     assert_same_rows(passed, [(500,), (memory + 500,)])
+
+
+def test_wild_event_times_do_not_stop_the_ranking_or_its_monitor(spark, tmp_path):
+    times = [0, 610_000, -(2**63), 2**63 - 1, 620_000]
+    trades = [trade(at=ms, received_ms=number) for number, ms in enumerate(times)]
+    messages = list(map(message_of, trades))
+    topic = FileTopic(add_file(tmp_path, "trade_messages", messages), "earliest")
+    admission = MessageAdmission(spark, topic, tmp_path / "admission").catch_up()
+    ranking = RankingJob(admission.admitted.stream(), tmp_path / "ranking").catch_up()
+    assert_same_rows(ranking.entries(), brute_force.live_entries(trades))
+    health = FeedHealthJob(admission, tmp_path / "health").catch_up()
+    assert_same_rows(health.minutes(), expected_health(messages, Settings()))

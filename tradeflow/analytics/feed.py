@@ -41,17 +41,15 @@ def field_profile(messages: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The holes in each partition's offsets, with the broker times on either side."""
-    place = ["topic_partition", "partition_offset"]
-    broker_ms = F.unix_millis("broker_time")
-    offsets = messages.groupBy(*place).agg(
-        F.min(broker_ms).alias("first_ms"), F.max(broker_ms).alias("last_ms")
-    )
+    records = messages.select("topic_partition", "partition_offset", "broker_time", "message_id")
+    order = ["partition_offset", "broker_time", "message_id"]
+    # Only the earliest record at an offset has a lower offset before it, and so can end a hole.
     neighbours = running(
-        checkpointed(offsets),
-        {"previous": (highest, F.struct("partition_offset", "last_ms"))},
+        records,
+        {"previous": (highest, F.struct("partition_offset", "broker_time"))},
         keys=["topic_partition"],
-        order=["partition_offset"],
-        slices=balanced_slices(messages, place),
+        order=order,
+        slices=balanced_slices(records, ["topic_partition", *order]),
         inclusive=False,
     )
     offset, previous = F.col("partition_offset"), F.col("previous.partition_offset")
@@ -60,8 +58,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         (previous + 1).alias("first_missing"),
         (offset - 1).alias("last_missing"),
         (offset - previous - 1).alias("missing_count"),
-        F.col("previous.last_ms").alias("before_ms"),
-        F.col("first_ms").alias("after_ms"),
+        F.unix_millis("previous.broker_time").alias("before_ms"),
+        F.unix_millis("broker_time").alias("after_ms"),
     )
 
 

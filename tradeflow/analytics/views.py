@@ -66,18 +66,16 @@ def smoothed_ranking(
     """
     horizon_ms = horizon_minutes * MINUTE_MS
     panes = checkpointed(to_totals(pane_flow(trades, MINUTE_MS)).drop("trade_count"))
-    pane_end, minute_end = F.col("pane_end"), F.col("minute_end")
+    active_minutes = staged(panes.select(F.col("pane_end").alias("minute_end")).distinct())
+    pane_end, stretch = F.col("pane_end"), F.col("stretch")
     own_stretch = period_start(pane_end, horizon_ms)
-    minutes = panes.groupBy(own_stretch.alias("stretch")).agg(
-        F.collect_set(pane_end).alias("minutes")
-    )
-    weight = F.pow(0.5, (minute_end - pane_end) / MINUTE_MS / half_life_minutes)
+    last_minute = F.least(pane_end, stretch) + (horizon_ms - MINUTE_MS)
+    weight = F.pow(0.5, (F.col("minute_end") - pane_end) / MINUTE_MS / half_life_minutes)
     faded = (
-        panes.withColumn("stretch", F.explode(F.array(own_stretch, own_stretch + horizon_ms)))
-        .join(minutes, "stretch")
+        panes.withColumn("stretch", _each(own_stretch, pane_end + (horizon_ms - 1), horizon_ms))
         .repartition(shuffle_width(trades.sparkSession), "stretch", "code")
-        .withColumn("minute_end", F.explode("minutes"))
-        .where((minute_end - pane_end).between(0, horizon_ms - 1))
+        .withColumn("minute_end", _each(F.greatest(pane_end, stretch), last_minute, MINUTE_MS))
+        .join(active_minutes, "minute_end", "left_semi")
         .withColumns({name: F.col(name) * weight for name in ("sum_volume", "sum_amount")})
         .groupBy("stretch", "code", "minute_end")
         .agg(

@@ -51,7 +51,8 @@ class KafkaSink:
 class EndpointSink:
     """Calls ``sender(key, value)`` on the executors; a message that fails is logged and skipped.
 
-    A batch is sent in parallel, so a job that is catching up may deliver windows out of order.
+    A batch is sent in parallel, except that its newest window goes last: a page shows whatever it
+    was sent last.
     """
 
     sender: Sender
@@ -66,7 +67,10 @@ class EndpointSink:
                 except Exception as error:
                     logging.getLogger(logger_name).warning("skipped message %s: %r", key, error)
 
-        messages.select("message_key", "message_value").foreachPartition(send_partition)
+        window_end = F.col("message_key").cast("bigint")
+        is_newest = window_end == messages.agg(F.max(window_end)).first()[0]
+        for group in (messages.where(~is_newest), messages.where(is_newest)):
+            group.select("message_key", "message_value").foreachPartition(send_partition)
 
 
 def http_post(url: str, timeout_seconds: float = 5.0) -> Sender:

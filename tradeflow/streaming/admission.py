@@ -5,6 +5,7 @@ with the batching. Admission gives each delivery an ``is_repeat`` flag and the `
 that it met, exactly as if rows were handled one at a time, and appends it to the *admitted* table.
 Any number of jobs can follow that table with ordinary watermarked aggregations: Spark's watermark
 never runs ahead of the stamped one, so all it does there is close windows and free their state.
+For that to hold, a follower must use the same watermark delay as its admission.
 """
 
 from __future__ import annotations

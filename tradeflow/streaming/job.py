@@ -6,6 +6,7 @@ import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,11 @@ class StreamJob:
         self.query: StreamingQuery | None = None
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming plan between the source and `process`."""
         return stream
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch. After a crash Spark passes the last one again."""
         raise NotImplementedError
 
     def query_options(self) -> dict[str, str]:
@@ -51,7 +54,7 @@ class StreamJob:
         """Run a micro-batch every ``interval``, or without one just until the input is used up."""
         self._require_unchanged_windows()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self._writer(self.transform(self.source)).trigger(**trigger)
+        writer = self._writer(self.output).trigger(**trigger)
         self.query = None
         with _STARTING, _session_settings(self.spark, self.query_options()):
             self.query = writer.option("checkpointLocation", self.path("checkpoint")).start()
@@ -62,6 +65,11 @@ class StreamJob:
         self.start().awaitTermination()
         return self
 
+    @cached_property
+    def output(self) -> DataFrame:
+        """The stream that the job writes."""
+        return self.transform(self.source)
+
     @property
     def is_stopping(self) -> bool:
         return self.query is not None and not self.query.isActive
@@ -100,7 +108,7 @@ class FileSinkJob(StreamJob):
 
     def read(self) -> DataFrame:
         """Everything that the job has appended."""
-        schema = self.transform(self.source).schema
+        schema = self.output.schema
         return self.spark.read.schema(schema).parquet(self.path("output")).select(*schema.names)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

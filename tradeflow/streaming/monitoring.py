@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.functions.clock import period_end, period_start, utc_date
+from tradeflow.functions.clock import period_start, utc_date
 from tradeflow.session import checkpointed
 from tradeflow.settings import MINUTE_MS
 from tradeflow.sources.stores import MergeTable
@@ -52,7 +52,7 @@ class FeedHealthJob(StreamJob):
         verdict = (
             F.when(F.isnotnull("reason"), "rejected")
             .when(F.col("is_repeat"), "repeat")
-            .when(period_end("trade_timestamp", MINUTE_MS) <= F.col("watermark_ms"), "late")
+            .when(F.col("trade_timestamp") < period_start("watermark_ms", MINUTE_MS), "late")
             .otherwise("on_time")
         )
         return stream.select(
