@@ -11,7 +11,9 @@ from tradeflow.operators.watermark import admit
 from tradeflow.settings import MINUTE_MS, Settings
 
 MEMORY_MS = 10 * MINUTE_MS
-both_methods = pytest.mark.parametrize("limit", [MAX_COPIES_PER_TASK, 1])
+every_method = pytest.mark.parametrize(
+    "limit", [MAX_COPIES_PER_TASK, 3, 1], ids=["replay", "walk", "doubling"]
+)
 
 
 def copies(code, minutes):
@@ -34,14 +36,14 @@ def test_the_first_arrival_wins_whatever_its_values(spark):
     assert_same_rows(firsts.select("arrival_id"), [(2,), (4,)])
 
 
-@both_methods
+@every_method
 def test_repeats_do_not_extend_the_memory(spark, limit):
     rows = copies("A", [0, 9, 11, 19]) + copies("B", [0, 0, 10, 10]) + copies("C", [5])
     expected = [False, True, False, True, False, True, False, True, False]
     assert repeats(spark, rows, max_copies_per_task=limit) == expected
 
 
-@both_methods
+@every_method
 def test_a_remembered_key_also_stops_copies_with_an_earlier_clock(spark, limit):
     schema = "code string, sequential_id bigint, received_ms bigint"
     remembered = tuples(spark, schema, [("A", 0, 5 * MINUTE_MS), ("GONE", 0, 0)])
@@ -50,12 +52,13 @@ def test_a_remembered_key_also_stops_copies_with_an_earlier_clock(spark, limit):
     assert flags == [True, True, True, False, True]
 
 
-def test_a_key_with_a_third_of_all_rows_is_flagged_exactly(spark):
+@pytest.mark.parametrize("limit", [MAX_COPIES_PER_TASK, 10], ids=["walk", "doubling"])
+def test_a_key_with_a_third_of_all_rows_is_flagged_exactly(spark, limit):
     draw = random.Random(3)
     rows = [trade("COLD", received_ms=draw.randrange(10**7)) for _ in range(5_000)]
     rows += [trade("HOT", sequential_id=0, received_ms=draw.randrange(10**7)) for _ in range(2_500)]
     expected = sorted(brute_force.admit(rows), key=lambda row: row["arrival_id"])
-    assert repeats(spark, rows) == [row["is_repeat"] for row in expected]
+    assert repeats(spark, rows, max_copies_per_task=limit) == [row["is_repeat"] for row in expected]
 
 
 def test_admission_equals_handling_rows_one_at_a_time(spark):

@@ -1,6 +1,7 @@
 """Models are judged on held-out rows, and must not peek at what they predict."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -81,6 +82,8 @@ def test_inferred_sides_are_mostly_right_without_seeing_the_side(spark, tables):
     held_out = duckdb_over(tables).execute(statement).fetchall()
     assert_same_rows([row[:3] for row in inferred], held_out)
     assert np.mean([known == predicted for _, _, known, _, predicted in inferred if known]) >= 0.8
+    is_buy, probabilities = np.array([(row[2] == "BID", row[3]) for row in inferred if row[2]]).T
+    assert log_loss(is_buy, probabilities) < 0.6 * log_loss(is_buy, 0.5)
 
     earlier_side = F.when(F.col("trade_timestamp") < MIDNIGHT, F.col("ask_bid"))
     blinded = archived_trades(spark, tables).withColumn("ask_bid", earlier_side)

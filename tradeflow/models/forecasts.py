@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +19,8 @@ from tradeflow.functions.trade import turnover
 from tradeflow.models.training import (
     SCORE_DECIMALS,
     feature_vector,
-    fit_regression,
+    fit_linear,
+    fit_logistic,
     predicted_probability,
 )
 from tradeflow.operators.flow import flow_sums, to_totals, trade_flow, with_metric
@@ -40,7 +41,7 @@ def forecast_activity(trades: DataFrame, cutoff_ms: int) -> DataFrame:
     examples, history = _examples(_market_buckets(trades), signals, "trade_count", "next_count")
     features = [signals["activity"], F.log1p("closing_count"), *history]
     is_earlier = F.col("bucket_end") < cutoff_ms
-    model = fit_regression("gaussian", examples.where(is_earlier), features, F.log1p("next_count"))
+    model = fit_linear(examples.where(is_earlier), features, F.log1p("next_count"))
 
     scored = model.transform(examples.where(~is_earlier).select("*", feature_vector(features)))
     forecast = F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), SCORE_DECIMALS)
@@ -80,13 +81,13 @@ class ListingForecast:
     def train(self, cutoff_ms: int) -> None:
         """Fit on the examples before the cutoff and save the model."""
         earlier = self.examples.where(F.col("bucket_end") < cutoff_ms)
-        model = fit_regression("binomial", earlier, self.features, F.col("listed_next"))
+        model = fit_logistic(earlier, self.features, F.col("listed_next"))
         model.save(self.model_path)
 
     def score(self, cutoff_ms: int) -> DataFrame:
         """The saved model's ``probability`` of ``listed_next``, from the cutoff on."""
         later = self.examples.where(F.col("bucket_end") >= cutoff_ms)
-        model = GeneralizedLinearRegressionModel.load(self.model_path)
+        model = LogisticRegressionModel.load(self.model_path)
         return model.transform(later.select("*", feature_vector(self.features))).select(
             F.col("bucket_end").alias("window_end"),
             "code",

@@ -10,7 +10,7 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.models.training import feature_vector, fit_regression, predicted_probability
+from tradeflow.models.training import feature_vector, fit_logistic, predicted_probability
 
 
 def known_side() -> Column:
@@ -21,7 +21,7 @@ def known_side() -> Column:
 def train_side_model(trades: DataFrame) -> Model:
     """Fit the model on those of ``trades`` whose side is known."""
     labelled = trades.where(known_side().isNotNull())
-    return fit_regression("binomial", labelled, _book_features(), known_side() == "BID")
+    return fit_logistic(labelled, _book_features(), known_side() == "BID")
 
 
 def with_inferred_side(trades: DataFrame, model: Model) -> DataFrame:

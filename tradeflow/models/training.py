@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +28,27 @@ def in_fixed_layout(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys).sortWithinPartitions(*keys)
 
 
-def fit_regression(
-    family: str, examples: DataFrame, features: Sequence[Column], label: Column
-) -> GeneralizedLinearRegressionModel:
-    """Fit a lightly ridged ``gaussian`` (linear) or ``binomial`` (logistic) regression.
+def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -> Model:
+    """Fit a lightly ridged linear regression."""
+    estimator = LinearRegression(regParam=_RIDGE, weightCol="count", solver="normal")
+    return estimator.fit(_training_rows(examples, features, label))
+
+
+def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column) -> Model:
+    """Fit a lightly ridged logistic regression."""
+    estimator = LogisticRegression(regParam=_RIDGE, weightCol="count", maxIter=25)
+    return estimator.fit(_training_rows(examples, features, label))
+
+
+def predicted_probability() -> Column:
+    """A logistic model's probability of label 1, kept strictly between 0 and 1."""
+    margin = 10.0**-SCORE_DECIMALS
+    probability = F.round(vector_to_array(F.col("probability"))[1], SCORE_DECIMALS)
+    return F.least(F.greatest(probability, F.lit(margin)), F.lit(1 - margin))
+
+
+def _training_rows(examples: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+    """The ``features``, ``label`` and ``count`` that a model is fitted on.
 
     Equal examples are merged into one weighted row first, so that coarse features make the fit
     cheap however many examples there are. Two blank examples, labelled 0 and 1, act as a weak
@@ -46,15 +65,7 @@ def fit_regression(
     training = in_fixed_layout(weighted, ["values", "label"]).select(
         array_to_vector(F.col("values")).alias("features"), "label", "count"
     )
-    estimator = GeneralizedLinearRegression(family=family, regParam=_RIDGE, weightCol="count")
-    return estimator.fit(checkpointed(training))
-
-
-def predicted_probability() -> Column:
-    """A logistic model's prediction, kept strictly between 0 and 1."""
-    margin = 10.0**-SCORE_DECIMALS
-    probability = F.round("prediction", SCORE_DECIMALS)
-    return F.least(F.greatest(probability, F.lit(margin)), F.lit(1 - margin))
+    return checkpointed(training)
 
 
 def _feature_array(features: Iterable[Column]) -> Column:

@@ -11,7 +11,7 @@ from tradeflow.functions.trade import ARCHIVE_CLOCK, TRADE_KEY, ArrivalClock
 from tradeflow.operators.running import balanced_slices, lowest, running
 from tradeflow.session import checkpointed, staged
 
-# A key with more copies than about this is spread over many tasks instead of being walked in one.
+# The rows of a key with more copies than about this are never sent to one task.
 MAX_COPIES_PER_TASK = 1_000
 # Crowded keys are spotted in a sample that holds this many copies of a key at the limit. One of
 # three times the limit is missed less than once in 10^8, and would then only be slower.
@@ -77,7 +77,7 @@ def flag_repeats(
     Args:
         memory_ms: A number, or a column that depends only on ``keys``.
         remembered: Keys that passed before these rows, one row each with that time on the clock.
-        max_copies_per_task: Where the method for crowded keys takes over. Both are exact.
+        max_copies_per_task: Where the methods for crowded keys take over. All are exact.
     """
     keys, memory = list(keys), F.lit(memory_ms).cast("bigint") * clock.ticks_per_ms
     copies = deliveries.withColumn(_IS_NEW, F.lit(True))
@@ -90,18 +90,19 @@ def flag_repeats(
     sampled = deliveries.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     crowded = sampled.where(F.col("count") > max_copies_per_task * fraction)
     if crowded.isEmpty():
-        flagged = _flag_in_one_task(copies, keys, memory)
+        flagged = _flag_by_replay(copies, keys, memory)
     else:
         crowded = staged(crowded.select(*keys))
-        flagged = _flag_in_one_task(copies.join(crowded, keys, "left_anti"), keys, memory)
-        flagged = flagged.unionByName(
-            _flag_across_tasks(copies.join(crowded, keys, "left_semi"), keys, memory)
+        few, many = (copies.join(crowded, keys, how) for how in ("left_anti", "left_semi"))
+        # Replaying is quadratic and walking is linear, so a task can walk the square of the limit.
+        flagged = _flag_by_replay(few, keys, memory).unionByName(
+            _flag_crowded(many, keys, memory, max_instants=max_copies_per_task**2)
         )
     flagged = flagged.where(_IS_NEW).withColumnRenamed(_AT, clock.column)
     return flagged.select(*deliveries.columns, "is_repeat")
 
 
-def _flag_in_one_task(copies: DataFrame, keys: list[str], memory: Column) -> DataFrame:
+def _flag_by_replay(copies: DataFrame, keys: list[str], memory: Column) -> DataFrame:
     """Judge each copy by replaying the few that its key had before it."""
     at, earlier = F.col(_AT), F.col("_earlier")
     in_order = Window.partitionBy(*keys).orderBy(*_PASSING_ORDER)
@@ -118,22 +119,49 @@ def _flag_in_one_task(copies: DataFrame, keys: list[str], memory: Column) -> Dat
     return copies.withColumn("_earlier", before).withColumn("is_repeat", is_repeat).drop("_earlier")
 
 
-def _flag_across_tasks(copies: DataFrame, keys: list[str], memory: Column) -> DataFrame:
-    """Find each key's passes by pointer doubling, without gathering the key anywhere.
-
-    Every arrival instant points to the instant that would pass next. Each step follows the
-    pointers from all passes found so far and then doubles their reach.
-    """
+def _flag_crowded(
+    copies: DataFrame, keys: list[str], memory: Column, max_instants: int
+) -> DataFrame:
+    """Find the passes from the distinct arrival instants alone; the rows stay where they are."""
     instant = [*keys, _AT]
     instants = checkpointed(
         first_per_key(copies.select(*keys, *_PASSING_ORDER), instant, _PASSING_ORDER)
     )
+    if instants.groupBy(*keys).count().where(F.col("count") > max_instants).isEmpty():
+        passes = _passes_by_walking(instants, keys, memory)
+    else:
+        passes = _passes_by_doubling(instants, keys, memory)
+    passed = instants.join(passes, instant, "left_semi").select(*keys, "arrival_id")
+    passed = staged(passed).withColumn("is_repeat", F.lit(False))
+    return copies.join(passed, [*keys, "arrival_id"], "left").fillna({"is_repeat": True})
+
+
+def _passes_by_walking(instants: DataFrame, keys: list[str], memory: Column) -> DataFrame:
+    """Walk once through each key's instants, which must be known to fit into one array."""
+
+    def note_pass(passes: Column, instant: Column) -> Column:
+        is_forgotten = instant >= F.element_at(passes, -1) + memory
+        return F.when(is_forgotten, F.array_append(passes, instant)).otherwise(passes)
+
+    in_order = F.sort_array(F.collect_list(F.struct(_IS_NEW, _AT)))[_AT]
+    passes = F.aggregate("instants", F.slice("instants", 1, 1), note_pass)
+    walked = instants.groupBy(*keys).agg(in_order.alias("instants"))
+    return walked.select(*keys, F.explode(passes).alias(_AT))
+
+
+def _passes_by_doubling(instants: DataFrame, keys: list[str], memory: Column) -> DataFrame:
+    """Find each key's passes by pointer doubling, without gathering the key anywhere.
+
+    Every instant points to the instant that would pass next. Each step follows the pointers from
+    all passes found so far and then doubles their reach.
+    """
+    instant = [*keys, _AT]
     passes = staged(first_per_key(instants, keys, _PASSING_ORDER).select(*instant))
     pointers = staged(_next_passes(instants, keys, memory))
     while True:
         reached = pointers.join(passes, instant, "left_semi").select(*keys, _NEXT).toDF(*instant)
         if reached.isEmpty():
-            break
+            return passes
         passes = staged(passes.unionByName(reached))
         # Paths merge, and an instant that no pointer reaches any more cannot be a later pass.
         in_play = pointers.select(*keys, _NEXT).toDF(*instant).distinct().unionByName(passes)
@@ -141,10 +169,6 @@ def _flag_across_tasks(copies: DataFrame, keys: list[str], memory: Column) -> Da
         second_leg = pointers.withColumnRenamed(_AT, "_via")
         pointers = staged(first_leg.join(second_leg, [*keys, "_via"]).drop("_via"))
 
-    passed = instants.join(passes, instant, "left_semi").select(*keys, "arrival_id")
-    passed = staged(passed).withColumn("is_repeat", F.lit(False))
-    return copies.join(passed, [*keys, "arrival_id"], "left").fillna({"is_repeat": True})
-
 
 def _next_passes(instants: DataFrame, keys: list[str], memory: Column) -> DataFrame:
     """Pair each instant of a key with its first instant at least the memory later, if any."""
