@@ -6,7 +6,8 @@ import pytest
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.made_up import awkward_feed, frame, trade, tuples
-from tradeflow.operators.dedup import MAX_COPIES_PER_TASK, first_arrivals, flag_repeats
+from tradeflow.operators.dedup import first_arrivals
+from tradeflow.operators.repeats import MAX_COPIES_PER_TASK, flag_repeats
 from tradeflow.operators.watermark import admit
 from tradeflow.settings import MINUTE_MS, Settings
 

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.made_up import tuples
-from tradeflow.session import scratch_folder, shared_folder
+from tradeflow.session import scratch_folder, scratch_scope, shared_folder
 from tradeflow.sources.stores import AppendTable, MergeTable, StateTable
 
 SCHEMA = "day date, key int, value string"
@@ -59,6 +60,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outside = Path(scratch_folder(spark, "outside"))
+    with scratch_scope():
+        inside = Path(scratch_folder(spark, "inside"))
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -12,7 +12,8 @@ from tradeflow.functions.clock import period_end, period_start, utc_date
 from tradeflow.functions.json_values import json_type
 from tradeflow.functions.trade import ARRIVAL_ORDER, TRADE_COLUMNS, TRADE_KEY
 from tradeflow.operators.decode import decode_messages, parse_payloads
-from tradeflow.operators.dedup import first_arrivals, flag_repeats
+from tradeflow.operators.dedup import first_arrivals
+from tradeflow.operators.repeats import flag_repeats
 from tradeflow.operators.running import balanced_slices, highest, period_slices, running, total
 from tradeflow.operators.watermark import (
     FULLY_LATE,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
@@ -142,8 +142,7 @@ def _ledger(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its result or write it as Parquet."""
-    parameters = dict(setting.split("=", 1) for setting in args.set)
-    result = all_queries()[args.name](spark, args.tables, **parameters)
+    result = all_queries()[args.name](spark, args.tables, **dict(args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -169,14 +168,14 @@ def _topic(args: Namespace) -> Topic:
         return FileTopic(args.topic_files, args.start_offset, files_per_batch=args.files_per_batch)
     if args.replay:
         return LandedTopic(args.replay)
-    return KafkaTopic(args.brokers, args.topic, args.group, args.start_offset)
+    return KafkaTopic(args.brokers, args.topic, args.group, args.start_offset, dict(args.kafka))
 
 
 def _sink(args: Namespace, job_folder: str) -> MessageSink:
     if args.publish_url:
         return EndpointSink(http_post(args.publish_url))
     if args.publish_topic:
-        return KafkaSink(args.brokers, args.publish_topic)
+        return KafkaSink(args.brokers, args.publish_topic, dict(args.kafka))
     return FolderSink(f"{job_folder}/messages")
 
 
@@ -209,8 +208,10 @@ def _parser() -> ArgumentParser:
     command("ledger", _ledger, *batch, _through_option)
 
     query = command("query", _query, _tables_option)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
-    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in all_queries().items())
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those below")
+    _pairs_option(query, "--set", "a parameter of the query")
     query.add_argument("--output", help="a new folder for the result")
     return parser
 
@@ -230,6 +231,7 @@ def _through_option(parser: ArgumentParser) -> None:
 def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--interval", help='such as "10 seconds"; without it, catch up and stop')
     parser.add_argument("--brokers", help="Kafka bootstrap servers")
+    _pairs_option(parser, "--kafka", "a further option of the Kafka connector")
 
 
 def _topic_options(parser: ArgumentParser) -> None:
@@ -267,3 +269,13 @@ def _live_options(parser: ArgumentParser) -> None:
 
 def _number_option(parser: ArgumentParser, flag: str, default: int) -> None:
     parser.add_argument(flag, type=int, default=default, metavar="N", help="default: %(default)s")
+
+
+def _pairs_option(parser: ArgumentParser, flag: str, meaning: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    parser.add_argument(
+        flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=meaning
+    )

@@ -60,6 +60,7 @@ def running(
     values = {name: value for name, (_, value) in measures.items()}
     sliced = slices(rows).withColumns({**values, _IS_ROW: F.lit(True)})
 
+    # This window sees one row per slice. Without keys Spark warns of it, but it stays that small.
     earlier_slices = (
         Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     )

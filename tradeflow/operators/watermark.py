@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.clock import missed_windows, period_start, window_count
 from tradeflow.functions.trade import ARCHIVE_CLOCK, ARRIVAL_ORDER, ArrivalClock
-from tradeflow.operators.dedup import flag_repeats
+from tradeflow.operators.repeats import flag_repeats
 from tradeflow.operators.running import balanced_slices, highest, lowest, period_slices, running
 from tradeflow.session import checkpointed
 from tradeflow.settings import DAY_MS, DEFAULTS, Settings, Windows

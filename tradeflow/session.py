@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scoped_folders: ContextVar[list[Folder] | None] = ContextVar("scoped_folders", default=None)
+
 
 def build_session(
     app_name: str = "tradeflow", options: dict[str, str] | None = None
@@ -63,13 +68,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder in the shared folder. It lasts until the application ends."""
+    """Make a new folder in the shared folder, for the current `scratch_scope` or application."""
     folder = Folder(spark, shared_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
     folder.create()
-    folder.remove_on_exit()
+    if (scope := _scoped_folders.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders that this thread made inside."""
+    made: list[Folder] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot lose them."""
     shared_folder(rows.sparkSession)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 import urllib.request
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row
@@ -38,13 +38,14 @@ class KafkaSink:
 
     brokers: str
     topic: str
+    extra_options: Mapping[str, str] = field(default_factory=dict)
 
     def send(self, messages: DataFrame, batch_id: int) -> None:
         records = messages.select(
             F.col("message_key").alias("key"), F.col("message_value").alias("value")
         )
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.topic}
-        records.write.format("kafka").options(**options).save()
+        records.write.format("kafka").options(**options, **self.extra_options).save()
 
 
 @dataclass(frozen=True)

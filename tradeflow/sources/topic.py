@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,17 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector on the class path."""
+    """A Kafka topic. Needs Spark's Kafka connector on the class path.
+
+    Attributes:
+        extra_options: Further options of the connector, such as security settings.
+    """
 
     brokers: str
     topic: str
     group: str
     start_offset: str = LATEST
+    extra_options: Mapping[str, str] = field(default_factory=dict)
 
     def options(self) -> dict[str, str]:
         return {
@@ -48,6 +54,7 @@ class KafkaTopic:
             "subscribe": self.topic,
             "groupIdPrefix": self.group,
             "startingOffsets": EARLIEST if self.start_offset == EARLIEST else LATEST,
+            **self.extra_options,
         }
 
     def stream(self, spark: SparkSession, job_folder: str) -> DataFrame:

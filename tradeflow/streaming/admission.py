@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.trade import ARCHIVE_CLOCK, BROKER_CLOCK, DELIVERY_COLUMNS, ArrivalClock
 from tradeflow.operators.decode import QUARANTINE_SCHEMA, accepted, decode_messages, rejected
-from tradeflow.operators.dedup import flag_repeats
+from tradeflow.operators.repeats import flag_repeats
 from tradeflow.operators.watermark import admit
 from tradeflow.session import checkpointed
 from tradeflow.settings import DEFAULTS, Settings

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tradeflow.session import checkpointed, shuffle_width
+from tradeflow.session import checkpointed, scratch_scope, shuffle_width
 from tradeflow.settings import DEFAULTS, Settings
 from tradeflow.sources.folder import Folder
 
@@ -75,7 +75,11 @@ class StreamJob:
         return self.query is not None and not self.query.isActive
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
+        return stream.writeStream.foreachBatch(self._run_batch)
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.process(batch, batch_id)
 
     def _require_unchanged_windows(self) -> None:
         """Totals saved for one shape of window would silently corrupt those of another."""
@@ -90,15 +94,12 @@ class StreamJob:
 class ClosedWindowsJob(StreamJob):
     """A job whose plan holds state, and that processes the windows which each batch closes."""
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        def process_closed(batch: DataFrame, batch_id: int) -> None:
-            # Spark commits the state while the batch is computed, so that must happen exactly
-            # once, even if the batch is a replay whose output is already stored.
-            closed = checkpointed(batch)
-            if not closed.isEmpty():
-                self.process(closed, batch_id)
-
-        return stream.writeStream.foreachBatch(process_closed)
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark commits the state while the batch is computed, so that must happen exactly once,
+        # even if the batch is a replay whose output is already stored.
+        closed = checkpointed(batch)
+        if not closed.isEmpty():
+            super()._run_batch(closed, batch_id)
 
 
 class FileSinkJob(StreamJob):
