@@ -1,39 +1,51 @@
 """Every ready-made query that has a DuckDB statement returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
 from tradeflow.plans.catalog import all_queries, statement_of
 
-QUERIES = all_queries()
-
-
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if statement_of(query)])
-def test_query_matches_its_statement(spark, tables, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, tables), statement_of(query), tables)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "window_top_n",
-        "quote_flow_leaders",
-        "home_currency_ranking",
-        "live_score_polls",
-        "late_ranking_impact",
-        "rewindow_divergence",
-        "ranking_forward_returns",
-        "feed_silences",
-        "repeat_report",
-        "watermark_delay_sweep",
-        "dedup_ttl_sweep",
-        "minute_candles",
-        "cumulative_flow",
-        "large_trades",
-        "asset_home_prices",
-    ],
-)
-def test_query_matches_its_statement_on_boundaries_and_ties(spark, awkward_tables, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, awkward_tables), statement_of(query), awkward_tables)
+QUERIES = {name: query for name, query in all_queries().items() if statement_of(query)}
+
+# These also run on the made-up feed of boundaries and ties. The live jobs meet it elsewhere.
+BOUNDARY_QUERIES = [
+    "window_top_n",
+    "quote_flow_leaders",
+    "home_currency_ranking",
+    "live_score_polls",
+    "late_ranking_impact",
+    "rewindow_divergence",
+    "ranking_forward_returns",
+    "feed_silences",
+    "repeat_report",
+    "watermark_delay_sweep",
+    "dedup_ttl_sweep",
+    "minute_candles",
+    "cumulative_flow",
+    "large_trades",
+    "asset_home_prices",
+]
+CASES = [(name, "sample") for name in QUERIES] + [(name, "awkward") for name in BOUNDARY_QUERIES]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables, awkward_tables):
+    """The selected cases, run a few at a time because one small query leaves most cores idle."""
+    folders = {"sample": tables, "awkward": awkward_tables}
+
+    def compare(name, data):
+        query = QUERIES[name]
+        assert_matches_sql(query(spark, folders[data]), statement_of(query), folders[data])
+
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [(item.callspec.params["name"], item.callspec.params["data"]) for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query_matches_its_statement(comparisons, name, data):
+    comparisons[name, data].result()
