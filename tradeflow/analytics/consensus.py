@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradeflow.analytics.boards import RANKING_KEY, listings
-from tradeflow.session import staged
+from tradeflow.session import shuffle_width, staged
 
 # The table of markets is broadcast while it is measured to be smaller than this, else shuffled.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -31,7 +31,9 @@ def consensus_strength(
     losses, or evenly to all if it never lost. Iteration ends when the strengths, at their current
     rate of convergence, have less than ``tolerance`` left to move in total.
     """
-    places = listings(log).sortWithinPartitions(*RANKING_KEY, F.desc("rank")).persist()
+    # Cached in the layout that every step needs. Spark does not coalesce a cache's partitions.
+    places = listings(log).repartition(shuffle_width(log.sparkSession), *RANKING_KEY)
+    places = places.sortWithinPartitions(*RANKING_KEY, F.desc("rank")).persist()
     try:
         markets = staged(_win_loss_records(places))
         market_count, table_bytes = markets.agg(
