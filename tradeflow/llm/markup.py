@@ -53,6 +53,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SELF_CLOSING_ENDS = ("/", " /", '"/', "'/")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Class names such as "has-sidebar" or "tag-social" say nothing about the element itself.
 _QUALIFIED_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)-\S+")
@@ -129,7 +130,7 @@ class BlockReader:
                 key = (tag.lower(), attributes)
                 if key not in self._traits:
                     self._traits[key] = _traits_of(*key)
-                page.open(key[0], self._traits[key], attributes.endswith((" /", '"/')))
+                page.open(key[0], self._traits[key], attributes[-2:] in _SELF_CLOSING_ENDS)
         page.add_text(html[position:])
         return page.finish()
 

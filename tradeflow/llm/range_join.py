@@ -124,12 +124,12 @@ class _Pivots:
         for group in np.intersect1d(groups, self._groups):
             pivots, members = self._points[self._groups == group], np.flatnonzero(groups == group)
             for part in portions(np.full(len(members), len(pivots)), _PRODUCTS_AT_ONCE):
-                homes, is_sent = _destinations(points[members[part]], pivots, radius)
+                homes, is_sent = destinations(points[members[part]], pivots, radius)
                 rows, cells = np.nonzero(is_sent)
                 yield members[part][rows], cells, cells != homes[rows]
 
 
-def _destinations(
+def destinations(
     points: np.ndarray, pivots: np.ndarray, radius: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each point's own cell, and a mask of all the cells that need the point."""

@@ -52,15 +52,7 @@ def simhash_groups(
     fingerprint = text_function(partial(fingerprints, shingle_words=shingle_words), "long", "text")
     prints = staged(id_and_text(docs).select("doc_id", fingerprint.alias("bits")))
     distinct = staged(prints.dropna().groupBy("bits").agg(F.min("doc_id").alias("id")))
-
-    ring = _Ring(max_distance)
-    links = map_tiles(
-        ring.cells(distinct),
-        ring.links,
-        "id long, other long",
-        block_rows=block_rows,
-        residents_meet=True,
-    )
+    links = near_links(distinct, max_distance, block_rows)
     linked = connected_components(links, "id", "other").withColumnRenamed("node", "id")
     groups = distinct.join(linked, "id", "left").select(
         "bits", F.coalesce("component", "id").alias("component_id")
@@ -80,6 +72,18 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(docs.schema)
 
 
+def near_links(prints: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+    """Pairs of ``id`` and ``other`` that connect all rows of ``id`` and ``bits`` that are near."""
+    ring = _Ring(max_distance)
+    return map_tiles(
+        ring.cells(prints),
+        ring.links,
+        "id long, other long",
+        block_rows=block_rows,
+        residents_meet=True,
+    )
+
+
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     """The bits that are set in over half of the XXH64 hashes of each text's shingles.
 

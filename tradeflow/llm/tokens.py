@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tradeflow.llm.batches import ranges
 from tradeflow.llm.texts import joined_bytes
 
-_MAX_KNOWN_WORDS = 1 << 20
+MAX_KNOWN_WORDS = 1 << 20
 _WORDS_PER_CALL = 128
 _SEPARATOR = " ~ "
 _IS_SPACE, _IS_STOP = (np.isin(np.arange(256), list(some)) for some in (b" \t\r\n", b".,"))
@@ -40,11 +40,11 @@ class Encoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = _PROBE + " ".join(added)
         by_words, whole = self._encode_words(pa.array([probe])), self._encode_each([probe])
-        self._works_by_word = np.array_equal(by_words[0], whole[0])
+        self.works_by_word = np.array_equal(by_words[0], whole[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each."""
-        if self._works_by_word:
+        if self.works_by_word:
             return self._encode_words(texts)
         return self._encode_each(texts.to_pylist())
 
@@ -80,7 +80,7 @@ class Encoder:
 
     def _places(self, words: pa.Array) -> np.ndarray:
         """Where each word is in the memory, after encoding those that were not."""
-        if len(self._words) > _MAX_KNOWN_WORDS:
+        if len(self._words) > MAX_KNOWN_WORDS:
             self._forget()
         words = pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words)
         words = words.dictionary_encode()
