@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.sums import stable_sum
 from tradeflow.functions.trade import is_buy, is_priced
-from tradeflow.models.training import feature_vector, in_fixed_layout
+from tradeflow.models.training import UNTIL_CONVERGED, feature_vector, in_fixed_layout
 from tradeflow.session import checkpointed
 
 PROFILE_COLUMNS = ("log_count", "log_price", "log_volume", "buy_share")
@@ -47,5 +47,5 @@ def segment_markets(profiles: DataFrame, segments: int = 5, seed: int = 7) -> Da
     if not scaled:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.select("*", feature_vector(scaled))
-    model = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    estimator = KMeans(k=segments, seed=seed, maxIter=UNTIL_CONVERGED, predictionCol="segment")
+    return estimator.fit(points).transform(points).drop("features")

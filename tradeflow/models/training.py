@@ -15,6 +15,8 @@ from tradeflow.session import checkpointed, shuffle_width
 
 # Scores are rounded here, well above the noise from the order in which tasks finish.
 SCORE_DECIMALS = 9
+# Spark's fits need an iteration limit. With this one, only their tolerance ends them.
+UNTIL_CONVERGED = 2**31 - 1
 _RIDGE = 1e-3
 
 
@@ -36,7 +38,7 @@ def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -
 
 def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column) -> Model:
     """Fit a lightly ridged logistic regression."""
-    estimator = LogisticRegression(regParam=_RIDGE, weightCol="count", maxIter=25)
+    estimator = LogisticRegression(regParam=_RIDGE, weightCol="count", maxIter=UNTIL_CONVERGED)
     return estimator.fit(_training_rows(examples, features, label))
 
 
