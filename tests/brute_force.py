@@ -32,16 +32,25 @@ def leading_json(payload: bytes) -> object:
     return decoder.raw_decode(payload.decode("utf-8", "replace").lstrip(" \t\r\n"))[0]
 
 
-def _as_number(value: object) -> Decimal:
-    number = r"\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*"
-    if isinstance(value, str) and re.fullmatch(number, value):
-        return Decimal(value)
-    return Decimal(value) if isinstance(value, int | Decimal) else Decimal(0)
+def _as_double(value: object) -> float:
+    number = r"\s*([-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?|NaN|-?Infinity)\s*"
+    if isinstance(value, str):
+        return float(value) if re.fullmatch(number, value) else 0.0
+    return float(value) if isinstance(value, int | Decimal) else 0.0
+
+
+def _as_long(value: object) -> int:
+    if isinstance(value, int):
+        return (value + 2**63) % 2**64 - 2**63
+    if isinstance(value, str) and re.fullmatch(r"\s*[-+]?\d+\s*", value):
+        return int(value) if -(2**63) <= int(value) < 2**63 else 0
+    number = _as_double(value)
+    return 0 if math.isnan(number) else int(max(min(number, 2**63 - 1), -(2**63)))
 
 
 def _as_text(value: object) -> str:
     if isinstance(value, str | Decimal):
-        return str(value)
+        return value if isinstance(value, str) else str(float(value))
     return "" if isinstance(value, list | dict) else json.dumps(value)
 
 
@@ -61,8 +70,8 @@ def decode(message: dict) -> dict:
     if missing := [name for name in TRADE_COLUMNS if name not in document]:
         return {**row, "reason": "missing_key", "missing_keys": ",".join(missing)}
     row |= {name: _as_text(document[name]) for name in ("code", "ask_bid")}
-    row |= {name: float(_as_number(document[name])) for name in ("trade_price", "trade_volume")}
-    row |= {name: int(_as_number(document[name])) for name in ("trade_timestamp", "sequential_id")}
+    row |= {name: _as_double(document[name]) for name in ("trade_price", "trade_volume")}
+    row |= {name: _as_long(document[name]) for name in ("trade_timestamp", "sequential_id")}
     return row
 
 
@@ -70,17 +79,22 @@ def trades_in(messages: Iterable[dict]) -> list[dict]:
     return [row for row in map(decode, messages) if "reason" not in row]
 
 
-def admit(deliveries: Iterable[dict], settings: Settings = DEFAULTS) -> list[dict]:
-    """The deliveries in arrival order, with ``is_repeat`` and ``watermark_ms``."""
-    forgotten_at, newest, admitted = {}, -math.inf, []
+def admit(
+    deliveries: Iterable[dict], settings: Settings = DEFAULTS, wait_for: Iterable[int] = ()
+) -> list[dict]:
+    """The deliveries in arrival order, with ``is_repeat``, ``watermark_ms`` and ``reached_ms``."""
+    forgotten_at, admitted = {}, []
+    watermarks = dict.fromkeys(wait_for or [None], -math.inf)
     for row in sorted(deliveries, key=lambda row: (row["received_ms"], row["arrival_id"])):
         key = row["code"], row["sequential_id"]
         is_repeat = row["received_ms"] < forgotten_at.get(key, -math.inf)
         if not is_repeat:
             forgotten_at[key] = row["received_ms"] + settings.repeat_memory_ms
-        watermark = newest - settings.watermark_delay_ms
-        admitted.append({**row, "is_repeat": is_repeat, "watermark_ms": watermark})
-        newest = max(newest, row["trade_timestamp"])
+        stamped = {**row, "is_repeat": is_repeat, "watermark_ms": min(watermarks.values())}
+        source = row["topic_partition"] if wait_for else None
+        reach = row["trade_timestamp"] - settings.watermark_delay_ms
+        watermarks[source] = max(watermarks[source], reach)
+        admitted.append({**stamped, "reached_ms": min(watermarks.values())})
     return admitted
 
 
@@ -101,11 +115,15 @@ def ranks(metrics: Iterable[float], top_n: int) -> dict[float, int]:
 
 
 def live_entries(
-    deliveries: list[dict], settings: Settings = DEFAULTS, rewindow: bool = False
+    deliveries: list[dict],
+    settings: Settings = DEFAULTS,
+    rewindow: bool = False,
+    wait_for: Iterable[int] = (),
 ) -> list[tuple]:
     """The entries that the live job publishes for these deliveries."""
     windows, counted = settings.windows, defaultdict(list)
-    for row in admit(deliveries, settings):
+    admitted = admit(deliveries, settings, wait_for)
+    for row in admitted:
         for end in ends_of_windows_holding(row["trade_timestamp"], windows):
             if not row["is_repeat"] and end > row["watermark_ms"]:
                 counted[end, row["code"]].append(row)
@@ -121,7 +139,6 @@ def live_entries(
         for end in ends_of_windows_holding(source_end - 1, windows) if rewindow else [source_end]:
             pools[end].append((*total, source_end) if rewindow else total)
 
-    newest = max(row["trade_timestamp"] for row in deliveries)
     entries = []
     for end, pool in pools.items():
         rank_of = ranks((total[3] for total in pool), settings.top_n)
@@ -129,6 +146,6 @@ def live_entries(
         entries += [
             (end - windows.size_ms, end, position, rank_of[total[3]], *total)
             for position, total in enumerate(in_order, 1)
-            if total[3] in rank_of and end <= newest - settings.watermark_delay_ms
+            if total[3] in rank_of and end <= admitted[-1]["reached_ms"]
         ]
     return entries

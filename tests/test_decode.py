@@ -29,14 +29,23 @@ COERCIONS = [
     ("trade_price", "0.1234567890123456789", 0.1234567890123456789),
     ("trade_price", "-3", -3.0),
     ("trade_price", "true", 1.0),
-    *(("trade_price", text, 0.0) for text in ("false", "null", '"n/a"', '"true"', '"NaN"', '"1d"')),
+    *(("trade_price", text, 0.0) for text in ("false", "null", '"n/a"', '"true"', '"nan"', '"1d"')),
+    *(("trade_price", f'"{text}"', float(text)) for text in ("NaN", "Infinity", "-Infinity")),
     *(("trade_volume", text, 0.0) for text in ('""', "[1.5]", '{"x":1,"x":2}')),
     ("sequential_id", "9223372036854775807", 2**63 - 1),
     ("sequential_id", '"17000000000000003"', 17000000000000003),
-    ("sequential_id", '"17000000000000003.9"', 17000000000000003),
-    ("sequential_id", "17000000000000003.9", 17000000000000003),
-    ("sequential_id", '"7.99999999999999999999999"', 7),
-    ("sequential_id", "99999999999999999999", 0),
+    *(
+        ("sequential_id", f"{quote}{text}{quote}", 17000000000000004)
+        for text in ("17000000000000003.0", "17000000000000003.9", "1.7000000000000003e16")
+        for quote in ("", '"')
+    ),
+    ("sequential_id", '"7.99999999999999999999999"', 8),
+    ("sequential_id", "9223372036854775808", -(2**63)),
+    ("sequential_id", "-9223372036854775809", 2**63 - 1),
+    ("sequential_id", str(2**200 + 5), 5),
+    *(("sequential_id", text, 0) for text in ('"9223372036854775808"', '"NaN"')),
+    *(("sequential_id", text, 2**63 - 1) for text in ("1e30", '"1e30"', "1e999", '"Infinity"')),
+    *(("sequential_id", text, -(2**63)) for text in ("-1e30", '"-Infinity"')),
     *(("trade_timestamp", text, -7) for text in ("-7.9", '"-7.9"')),
     *(("trade_timestamp", text, 1250) for text in ("1.2509e3", '"1.2509e3"')),
     ("trade_timestamp", "true", 1),
@@ -44,6 +53,8 @@ COERCIONS = [
     ("code", r'" qé\"\\ "', ' qé"\\ '),
     ("code", '"[1]"', "[1]"),
     *(("code", text, text) for text in ("null", "true", "4071", "100.0", "-1.5")),
+    *(("code", *case) for case in [("1.50", "1.5"), ("1e2", "100.0"), ("2e23", "2.0E23")]),
+    *(("code", *case) for case in [("-0.0", "-0.0"), ('"1.50"', "1.50"), ("9" * 50, "9" * 50)]),
     *(("ask_bid", text, "") for text in ('["BID"]', "{}")),
 ]
 
@@ -75,7 +86,7 @@ def decoded(spark, payloads):
 def test_odd_values_are_coerced_and_the_last_of_a_repeated_key_wins(spark):
     payloads = [f'{GOOD_TEXT[:-1]}, "{key}": {text}}}' for key, text, _ in COERCIONS]
     for row, (key, text, value) in zip(decoded(spark, payloads), COERCIONS, strict=True):
-        assert {name: row[name] for name in TRADE_COLUMNS} == {**GOOD, key: value}, text
+        assert repr({name: row[name] for name in GOOD}) == repr({**GOOD, key: value}), text
         assert row.reason is None
 
 

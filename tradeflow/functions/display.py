@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ ENTRY_TEXT = (
 
 MEDALS = ("gold", "silver", "bronze")
 
+_DIGITS_PER_GROUP = 15
+
 
 def shortest_digits(value: Column) -> Column:
     """A double with the fewest digits that read back to it, like ``100.0`` or ``5.0E8``.
@@ -28,16 +31,34 @@ def shortest_digits(value: Column) -> Column:
 def fixed_point(value: Column, decimals: int) -> Column:
     """A double's exact binary value rounded half to even, keeping its sign: -0.4 gives ``-0``.
 
-    Spark's formatting functions round the shortest decimal spelling instead, which gives other
-    digits for values like 2.675 or 1e23, so this is a small Arrow UDF.
+    Spark's formatting functions start from the shortest decimal spelling, which has other digits
+    for large values such as 1e23. So the digits are computed here, in exact steps.
     """
-    layout = f"%.{decimals}f"
+    scale, size = 10**decimals, F.abs(value)
+    whole, fraction = size.cast("bigint"), size - F.floor(size)
+    lower = F.floor(fraction * scale)
+    # The two halves of the fraction's bits can each be scaled without rounding.
+    high_bits = F.rint(fraction * 2.0**26) / 2.0**26
+    excess = (high_bits * scale - (lower + 0.5)) + (fraction - high_bits) * scale
+    is_odd = (lower if decimals else whole) % 2 == 1
+    units = lower + ((excess > 0) | ((excess == 0) & is_odd)).cast("int")
+
+    def spelled(integer: Column, decimal_digits: Column) -> Column:
+        padded = F.lpad(decimal_digits.cast("string"), decimals, "0")
+        return F.concat(integer.cast("string"), F.lit("." if decimals else ""), padded)
+
+    digits = (
+        F.when(size < 2.0**63, spelled(whole + (units == scale).cast("int"), units % scale))
+        .when(size < math.inf, spelled(_huge_integer(size), F.lit(0)))
+        .otherwise(F.lower(F.substring(size.cast("string"), 1, 3)))
+    )
+    # Only its reciprocal tells negative zero from zero.
+    return F.concat(F.when((value < 0) | (F.pow(value, -1) < 0), "-").otherwise(""), digits)
 
-    def formatted(values):
-        texts = [None if number is None else layout % number for number in values.to_pylist()]
-        return pa.array(texts, pa.string())
 
-    return F.arrow_udf(formatted, "string")(value)
+def single_line(text: Column) -> Column:
+    """``text`` with its line breaks escaped, for files that hold one record per line."""
+    return F.replace(F.replace(text, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
 
 
 def medal(rank: Column) -> Column:
@@ -78,6 +99,26 @@ def ranking_document() -> Column:
     )
 
 
+def _huge_integer(size: Column) -> Column:
+    """All digits of a double beyond 2^63: its leading bits times 256, again and again, by hand."""
+    group = 10**_DIGITS_PER_GROUP
+    steps = F.ceil((F.log2(size) - 62) / 8)
+
+    def carry_into(done: Column, digits: Column) -> Column:
+        product = digits * 256 + F.element_at(done, -1)
+        carry = F.call_function("div", product, F.lit(group))
+        return F.concat(F.slice(done, 1, F.size(done) - 1), F.array(product % group, carry))
+
+    leading = (size / F.pow(256.0, steps)).cast("bigint")
+    lowest_first = F.aggregate(
+        F.sequence(F.lit(1), steps),
+        F.array(leading % group, F.call_function("div", leading, F.lit(group))),
+        lambda groups, _: F.aggregate(groups, F.array(F.lit(0).cast("bigint")), carry_into),
+    )
+    padded = F.transform(lowest_first, lambda x: F.lpad(x.cast("string"), _DIGITS_PER_GROUP, "0"))
+    return F.ltrim(F.array_join(F.reverse(padded), ""), F.lit("0"))
+
+
 def _fill(layout: str, *values: Column) -> Column:
     """Like ``format_string``, but without parsing the layout again for every row."""
     first, *others = map(F.lit, layout.split("%s"))

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_DECIMAL_NUMBER = r"^\s*[-+]?(\d++\.?\d*+|\.\d++)([eE][-+]?\d++)?\s*$"
+from tradeflow.functions.display import shortest_digits
+from tradeflow.session import DUPLICATE_KEYS_SETTING
+
+logger = logging.getLogger(__name__)
+
+_NUMBER = r"\A\s*([-+]?(\d++\.?\d*+|\.\d++)([eE][-+]?\d++)?|NaN|-?Infinity)\s*\z"
+_INTEGER = r"\A\s*[-+]?\d++\s*\z"
 
 # The JSON type behind each variant type name; every other name is a kind of number.
 _JSON_TYPES = {
@@ -20,19 +28,26 @@ _JSON_TYPES = {
 def parse_json(spark: SparkSession, text: Column) -> Column:
     """The JSON value that ``text`` begins with, null if there is none.
 
-    A repeated key keeps its last value. Spark offers that only as a setting of the session, so
-    this turns it on.
+    A repeated key keeps its last value. Spark offers that only as a setting of the session, which
+    must hold until the query has run. A session that lacks it gets it here, with a warning.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if spark.conf.get(DUPLICATE_KEYS_SETTING) != "true":
+        logger.warning("turning on %s for this session", DUPLICATE_KEYS_SETTING)
+        spark.conf.set(DUPLICATE_KEYS_SETTING, "true")
     return F.try_parse_json(text)
 
 
 def parse_whole_json(spark: SparkSession, text: Column) -> Column:
     """Like `parse_json`, but null if anything other than white space follows the value."""
-    # Only a lone value is valid both as the content of a list and as the member of an object.
-    in_list = parse_json(spark, F.concat(F.lit("["), text, F.lit("]")))
-    in_object = parse_json(spark, F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(in_list.isNotNull(), member(in_object, "value"))
+    # No text holds its own hash, so the hash comes second in this list only after a lone value.
+    seal = F.xxhash64(text)
+    listed = parse_json(spark, F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+    def lone_value(items: Column) -> Column:
+        is_sealed = F.try_variant_get(items, "$[1]", "bigint") == seal
+        return F.when(is_sealed, F.try_variant_get(items, "$[0]", "variant"))
+
+    return F.transform(F.array(listed), lone_value)[0]
 
 
 def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -66,34 +81,50 @@ def string_or_null(value: Column) -> Column:
 
 
 def coerce_double(value: Column) -> Column:
-    """A number, quoted or not. True is 1 and anything else is 0."""
+    """A number, quoted or not, or a quoted NaN or infinity. True is 1 and anything else is 0."""
     text = string_or_null(value)
-    numeric = text.isNull() | text.rlike(_DECIMAL_NUMBER)
+    numeric = text.isNull() | text.rlike(_NUMBER)
     return F.coalesce(F.when(numeric, value.try_cast("double")), F.lit(0.0))
 
 
-def coerce_long(value: Column) -> Column:
-    """Like `coerce_double` without the fraction, but keeping every digit of a 64-bit integer."""
-    text = string_or_null(value)
-    quoted = F.coalesce(
-        F.regexp_replace(text, r"\.\d*\s*$", "").try_cast("bigint"),
-        text.try_cast("decimal(38, 18)").try_cast("bigint"),
-    )
-    number = F.when(text.isNull(), value.try_cast("bigint")).when(
-        text.rlike(_DECIMAL_NUMBER), quoted
-    )
-    return F.coalesce(number, F.lit(0))
+def coerce_long(value: Column, spelling: Column) -> Column:
+    """An integer with every digit; beyond 64 bits it wraps around if bare and is 0 if quoted.
+
+    Anything else is `coerce_double`, truncated and clamped, with NaN as 0. A variant forgets how a
+    number was written (1.0 becomes 1), so the caller supplies the value read as a string.
+    """
+    is_quoted, number = F.schema_of_variant(value) == "STRING", coerce_double(value)
+    text = F.when(is_quoted, value.cast("string")).otherwise(spelling)
+    beyond_range = F.when(is_quoted, 0).otherwise(_wrapped(text))
+    clamped = F.when(F.isnan(number), 0).when(number < 0, -(2**63)).otherwise(2**63 - 1)
+    exact = F.when(text.rlike(_INTEGER), F.coalesce(text.try_cast("bigint"), beyond_range))
+    return F.coalesce(exact, number.try_cast("bigint"), clamped)
 
 
-def coerce_text(value: Column, number_text: Column) -> Column:
-    """A string as it is, another scalar as its JSON text, and an object or array as empty text.
+def coerce_text(value: Column, spelling: Column) -> Column:
+    """A string as it is, and an object or array as empty text.
 
-    A variant forgets how a number was written (1.0 becomes 1), so the caller supplies that.
+    Null, booleans and integers give their JSON text, and other numbers that of the nearest double.
+    ``spelling`` is as in `coerce_long`.
     """
     kind = json_type(value)
+    number = F.coalesce(spelling.try_cast("double"), value.try_cast("double"))
     return (
         F.when(kind.isin("string", "boolean"), value.cast("string"))
-        .when(kind == "number", F.coalesce(number_text, value.cast("string")))
+        .when((kind == "number") & spelling.rlike(_INTEGER), spelling)
+        .when(kind == "number", shortest_digits(number))
         .when(kind == "null", "null")
         .otherwise("")
     )
+
+
+def _wrapped(integer: Column) -> Column:
+    """The lowest 64 bits of an integer of any length, as a signed number."""
+    wide, modulus = "decimal(38, 0)", F.lit(str(2**64)).cast("decimal(20, 0)")
+    sign = F.when(integer.startswith("-"), -1).otherwise(1)
+    return F.aggregate(
+        F.regexp_extract_all(integer, F.lit(r"\d"), 0),
+        F.lit(0).cast(wide),
+        lambda bits, digit: F.pmod(bits * 10 + sign * digit.cast("int"), modulus).cast(wide),
+        lambda bits: F.coalesce(bits.try_cast("bigint"), (bits - modulus).try_cast("bigint")),
+    )

@@ -57,7 +57,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         *(F.col(f"typed.{name}").alias(name) for name in TRADE_COLUMNS),
         *(F.lit(None).cast("string").alias(name) for name in ("reason", "missing_keys")),
     )
-    odd = F.transform(F.array(parse_json(rows.sparkSession, _payload_text())), _decode_odd)[0]
+    as_text = ", ".join(f"{name} string" for name in (*_TEXT_FIELDS, *_INTEGER_FIELDS))
+    spellings = F.from_json(_payload_text(), as_text, _STRICT_JSON)
+    document = parse_json(rows.sparkSession, _payload_text())
+    odd = F.zip_with(F.array(document), F.array(spellings), _decode_odd)[0]
     outcome = F.when(_is_plain(F.col("typed")), plain).otherwise(odd)
     return computed_once(rows, "outcome", outcome).select(
         "message_id",
@@ -74,7 +77,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def accepted(decoded: DataFrame) -> DataFrame:
     """The trades among decoded messages, as deliveries whose ``arrival_id`` is the message id."""
     trades = decoded.where(F.isnull("reason")).withColumnRenamed("message_id", "arrival_id")
-    return trades.select(*DELIVERY_COLUMNS, BROKER_CLOCK.column, "payload_bytes")
+    return trades.select(*DELIVERY_COLUMNS, BROKER_CLOCK.column, "topic_partition", "payload_bytes")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
@@ -87,13 +90,13 @@ def _payload_text() -> Column:
 
 
 def _is_plain(typed: Column) -> Column:
-    """Whether the typed parse is the whole truth. It reads an object or array as its text."""
+    """Whether the typed parse is the whole truth. It reads any value as text if asked to."""
     checks = [typed.unreadable.isNull(), *(typed[name].isNotNull() for name in TRADE_COLUMNS)]
-    checks += [~F.substring(typed[name], 1, 1).isin("{", "[") for name in _TEXT_FIELDS]
+    checks += [~F.substring(typed[name], 1, 1).isin(*"{[-0123456789") for name in _TEXT_FIELDS]
     return functools.reduce(operator.and_, checks)
 
 
-def _decode_odd(document: Column) -> Column:
+def _decode_odd(document: Column, spellings: Column) -> Column:
     """The coerced trade columns, ``reason`` and ``missing_keys`` of a message that is not plain."""
     fields = {name: member(document, name) for name in TRADE_COLUMNS}
     missing = F.concat_ws(",", *(F.when(field.isNull(), name) for name, field in fields.items()))
@@ -105,13 +108,13 @@ def _decode_odd(document: Column) -> Column:
         .otherwise("missing_key")
     )
     return F.struct(
-        *(_coerced(name, field).alias(name) for name, field in fields.items()),
+        *(_coerced(name, field, spellings[name]).alias(name) for name, field in fields.items()),
         reason.alias("reason"),
         F.when(reason == "missing_key", missing).alias("missing_keys"),
     )
 
 
-def _coerced(name: str, field: Column) -> Column:
+def _coerced(name: str, field: Column, spelling: Column) -> Column:
     if name in _TEXT_FIELDS:
-        return coerce_text(field, number_text=F.col(f"typed.{name}"))
-    return coerce_long(field) if name in _INTEGER_FIELDS else coerce_double(field)
+        return coerce_text(field, spelling)
+    return coerce_long(field, spelling) if name in _INTEGER_FIELDS else coerce_double(field)

@@ -18,6 +18,11 @@ from tradeflow.operators.ranking import with_entries
 from tradeflow.session import checkpointed, spread
 
 POST_ORDER = ("posted_at", "post_id")
+MESSAGE_FIELDS = "message_key string, message_value string, entry_count int"
+# What a board serves until its first post.
+BLANK_DOCUMENT = '{"windowStart":0,"windowEnd":0,"entries":[]}'
+
+_DISPLAYED_DECIMALS = {"volume": 2, "amount": 0, "metric": 2}
 
 # A variant reads -0.0 as a decimal, which has no negative zero, but -0.0e0 as a double.
 _NEGATIVE_ZERO = r'("(?:volume|amount|metric)"\s*:\s*-0\.0+)(?![0-9eE])'
@@ -62,6 +67,16 @@ def parse_posts(posts: DataFrame) -> DataFrame:
     )
 
 
+def served_documents(posts: DataFrame) -> DataFrame:
+    """`parse_posts` with the ``document`` that a board serves after an accepted post."""
+    document = (
+        F.when(~F.col("is_accepted"), BLANK_DOCUMENT)
+        .when(F.col("body").rlike(r"\A\s*\{"), F.col("body"))
+        .otherwise("{}")
+    )
+    return parse_posts(posts).withColumn("document", document).drop("body", "entries")
+
+
 def display_rows(posts: DataFrame) -> DataFrame:
     """The table rows of every accepted post; ``is_current`` marks what its board shows now."""
     accepted = checkpointed(parse_posts(posts).where("is_accepted").drop("body"))
@@ -71,19 +86,22 @@ def display_rows(posts: DataFrame) -> DataFrame:
     entries = accepted.join(current, ["board_id", "post_id"], "left").select(
         "*", F.posexplode("entries").alias("index", "entry")
     )
-    return entries.withColumn("rank", integer_or_null(member("entry", "rank"), "int")).select(
+    numbers = {key: number_or_null(member("entry", key)) for key in _DISPLAYED_DECIMALS}
+    numbers["rank"] = integer_or_null(member("entry", "rank"), "int")
+    cells = F.struct(*(number.alias(key) for key, number in numbers.items()))
+    return computed_once(entries, "cells", cells).select(
         "post_id",
         (F.col("index") + 1).alias("position"),
         "board_id",
         "window_start",
         "window_end",
         "entry_count",
-        "rank",
+        "cells.rank",
         string_or_null(member("entry", "code")).alias("code"),
         *(
-            fixed_point(number_or_null(member("entry", key)), decimals).alias(f"{key}_text")
-            for key, decimals in (("volume", 2), ("amount", 0), ("metric", 2))
+            fixed_point(F.col("cells")[key], decimals).alias(f"{key}_text")
+            for key, decimals in _DISPLAYED_DECIMALS.items()
         ),
-        medal(F.col("rank")).alias("medal"),
+        medal(F.col("cells.rank")).alias("medal"),
         F.isnotnull("is_current").alias("is_current"),
     )

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeflow.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A stream checkpoints in every micro-batch; this lets Spark drop the files once unused.
+    # A JSON key that occurs twice keeps its last value instead of spoiling the message.
+    DUPLICATE_KEYS_SETTING: "true",
+    # Lets Spark drop the checkpoints of batch jobs once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a join's hot keys even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -80,7 +83,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, on leaving, the scratch folders that this thread made inside."""
+    """Remove, on leaving, the scratch folders and checkpoints that this thread made inside."""
     made: list[Folder] = []
     token = _scoped_folders.set(made)
     try:
@@ -94,7 +97,11 @@ def scratch_scope() -> Iterator[None]:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot lose them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (scope := _scoped_folders.get()) is not None:
+        path = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        scope.append(Folder(rows.sparkSession, path))
+    return stored
 
 
 def staged(rows: DataFrame) -> DataFrame:
