@@ -1,29 +1,27 @@
 import math
 import random
 
-import pytest
-
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.made_up import awkward_feed, frame, trade, tuples
 from tradeflow.operators.dedup import first_arrivals
-from tradeflow.operators.repeats import MAX_COPIES_PER_TASK, flag_repeats
+from tradeflow.operators.repeats import without_repeats
 from tradeflow.operators.watermark import admit
 from tradeflow.settings import MINUTE_MS, Settings
 
 MEMORY_MS = 10 * MINUTE_MS
-every_method = pytest.mark.parametrize(
-    "limit", [MAX_COPIES_PER_TASK, 3, 1], ids=["replay", "walk", "doubling"]
-)
 
 
 def copies(code, minutes):
     return [trade(code, sequential_id=0, received_ms=minute * MINUTE_MS) for minute in minutes]
 
 
-def repeats(spark, rows, **options):
-    flagged = flag_repeats(frame(spark, "trades", rows), MEMORY_MS, **options)
-    return [row.is_repeat for row in sorted(flagged.collect(), key=lambda row: row.arrival_id)]
+def repeats(spark, rows, remembered=None):
+    deliveries = frame(spark, "trades", rows)
+    flagged = sorted(admit(deliveries, remembered=remembered).collect())
+    passed = without_repeats(deliveries, MEMORY_MS, remembered).select("arrival_id")
+    assert_same_rows(passed, [(row.arrival_id,) for row in flagged if not row.is_repeat])
+    return [row.is_repeat for row in flagged]
 
 
 def test_the_first_arrival_wins_whatever_its_values(spark):
@@ -37,29 +35,26 @@ def test_the_first_arrival_wins_whatever_its_values(spark):
     assert_same_rows(firsts.select("arrival_id"), [(2,), (4,)])
 
 
-@every_method
-def test_repeats_do_not_extend_the_memory(spark, limit):
+def test_repeats_do_not_extend_the_memory(spark):
     rows = copies("A", [0, 9, 11, 19]) + copies("B", [0, 0, 10, 10]) + copies("C", [5])
     expected = [False, True, False, True, False, True, False, True, False]
-    assert repeats(spark, rows, max_copies_per_task=limit) == expected
+    assert repeats(spark, rows) == expected
 
 
-@every_method
-def test_a_remembered_key_also_stops_copies_with_an_earlier_clock(spark, limit):
+def test_a_remembered_key_also_stops_copies_with_an_earlier_clock(spark):
     schema = "code string, sequential_id bigint, received_ms bigint"
     remembered = tuples(spark, schema, [("A", 0, 5 * MINUTE_MS), ("GONE", 0, 0)])
     rows = copies("A", [4, 5, 14, 15, 16])
-    flags = repeats(spark, rows, remembered=remembered, max_copies_per_task=limit)
+    flags = repeats(spark, rows, remembered=remembered)
     assert flags == [True, True, True, False, True]
 
 
-@pytest.mark.parametrize("limit", [MAX_COPIES_PER_TASK, 10], ids=["walk", "doubling"])
-def test_a_key_with_a_third_of_all_rows_is_flagged_exactly(spark, limit):
+def test_a_key_with_a_third_of_all_rows_is_flagged_exactly(spark):
     draw = random.Random(3)
-    rows = [trade("COLD", received_ms=draw.randrange(10**7)) for _ in range(5_000)]
-    rows += [trade("HOT", sequential_id=0, received_ms=draw.randrange(10**7)) for _ in range(2_500)]
+    rows = [trade("COLD", received_ms=draw.randrange(10**7)) for _ in range(30_000)]
+    rows += [trade("X", sequential_id=0, received_ms=draw.randrange(10**7)) for _ in range(15_000)]
     expected = sorted(brute_force.admit(rows), key=lambda row: row["arrival_id"])
-    assert repeats(spark, rows, max_copies_per_task=limit) == [row["is_repeat"] for row in expected]
+    assert repeats(spark, rows) == [row["is_repeat"] for row in expected]
 
 
 def test_admission_equals_handling_rows_one_at_a_time(spark):

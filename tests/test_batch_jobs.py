@@ -1,6 +1,6 @@
 """Batch jobs can be repeated, split into several runs, or interrupted."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from unittest import mock
 
 import pytest
@@ -23,14 +23,24 @@ WINNER_PER_MINUTE = Settings(Windows(MINUTE_MS, MINUTE_MS), top_n=1)
 
 def crash_on_merge(after_batch=-1):
     """Make merges into stored tables fail, as if the job died between two of its steps."""
-    merge = MergeTable.merge
+    commit = MergeTable._commit
 
-    def crashing(table, changes, combine, batch_id):
+    def crashing(table, rows, batch_id):
         if batch_id > after_batch:
             raise InterruptedError
-        merge(table, changes, combine, batch_id)
+        commit(table, rows, batch_id)
 
-    return mock.patch.object(MergeTable, "merge", crashing)
+    return mock.patch.object(MergeTable, "_commit", crashing)
+
+
+def test_repeated_backfills_store_each_window_once(spark, small_tables, tmp_path):
+    def stored_after_a_run():
+        backfill(read_table(spark, small_tables, "trades"), tmp_path)
+        places = spark.read.parquet(str(tmp_path)).select("window_end", "position").collect()
+        assert len(places) == len(set(places)) > 0
+        return set(tmp_path.rglob("*.parquet"))
+
+    assert stored_after_a_run() == stored_after_a_run()
 
 
 def test_a_second_backfill_replaces_its_windows_and_keeps_the_others(spark, tmp_path):
@@ -41,7 +51,7 @@ def test_a_second_backfill_replaces_its_windows_and_keeps_the_others(spark, tmp_
     run(trade("A", at=0), trade("B", at=MINUTE_MS), trade("C", at=DAY_MS - 1))
     entries = run(trade("D", at=MINUTE_MS))
     assert_same_rows(entries, [(MINUTE_MS, "A"), (2 * MINUTE_MS, "D"), (DAY_MS, "C")])
-    days = {folder.name for folder in tmp_path.glob("*/window_date=*")}
+    days = {folder.name for folder in tmp_path.glob("window_date=*")}
     assert days == {"window_date=1970-01-01", "window_date=1970-01-02"}
 
 
@@ -69,6 +79,17 @@ def test_a_daily_load_redoes_only_touched_windows_even_after_a_crash(spark, tmp_
         )
 
 
+def test_a_daily_load_reads_only_the_loads_that_its_ids_overlap(spark, tmp_path):
+    def day(number, ids):
+        return [trade("A", at=number * DAY_MS, sequential_id=trade_id) for trade_id in ids]
+
+    refresh = RankingRefresh(spark, tmp_path, WINNER_PER_MINUTE)
+    refresh.load_all(frame(spark, "trades", day(0, [0, 1, 2]) + day(1, [3, 4])))
+    keys = refresh.keys_near(frame(spark, "trades", day(2, [0, 4, 5])))
+    assert_same_rows(keys, [("A", 0), ("A", 3), ("A", 4)])
+    assert all("/batch=1/" in file for file in keys.inputFiles())
+
+
 def test_the_archive_keeps_what_it_holds_and_takes_nothing_twice(spark, tmp_path):
     held = trade("A", price=1, side=None, at=50)
     fresh = trade("B", price=2, at=DAY_MS)
@@ -128,6 +149,26 @@ def test_the_ledger_grows_run_by_run_without_rewriting(spark, tables, tmp_path):
     assert_matches_sql(ledger, ingest.CORRECTION_LEDGER_SQL, tables)
 
 
+def test_a_record_that_lands_after_its_run_is_booked_by_the_next(spark, tmp_path):
+    late = [trade(late_id=number, diverted_at=moment(MIDNIGHT)) for number in range(2)]
+    ledger, totals = CorrectionLedger(spark, tmp_path / "ledger"), frame(spark, "daily_totals", [])
+    for landed in (late[:1], late, late):
+        ledger.run(totals, frame(spark, "late_topic", landed))
+    booked = spark.read.parquet(str(tmp_path / "ledger")).select("run_date", "trade_count")
+    assert_same_rows(booked, [(date(2025, 3, 10), 1), (date(2025, 3, 11), 2)])
+    corrected = CorrectedTotals(spark, tmp_path / "totals")
+    corrected.run(totals, frame(spark, "late_topic", late))
+    last_rows = ledger.read().where("run_date = '2025-03-11'").select(*totals.columns)
+    assert_same_rows(last_rows, corrected.read().select(*totals.columns).collect())
+
+
+def test_a_run_whose_hour_is_still_to_come_is_not_written(spark, tmp_path):
+    late = [trade(late_id=1, diverted_at=datetime.now(UTC) + timedelta(hours=1))]
+    ledger = CorrectionLedger(spark, tmp_path)
+    ledger.run(frame(spark, "daily_totals", []), frame(spark, "late_topic", late))
+    assert ledger.read().isEmpty()
+
+
 def test_a_trade_set_aside_exactly_at_the_run_hour_waits_a_day(spark, tmp_path):
     late = [
         trade(late_id=number, diverted_at=moment(MIDNIGHT + 4 * HOUR_MS + offset))

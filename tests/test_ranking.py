@@ -1,8 +1,10 @@
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
@@ -10,10 +12,11 @@ from tests.made_up import frame, trade, tuples
 from tradeflow.operators.flow import sliding_totals
 from tradeflow.operators.ranking import (
     contenders,
-    pool_windows,
-    rank_groups,
+    rank_pools,
     rank_windows,
     ranking_entries,
+    top_entries,
+    window_entries,
 )
 from tradeflow.settings import Windows
 from tradeflow.sources.tables import TOTAL_FIELDS, WINDOW_FIELDS
@@ -27,7 +30,10 @@ def places(spark, totals, top_n=20):
     schema = f"{WINDOW_FIELDS}, code string, {TOTAL_FIELDS}"
     rankings = rank_windows(tuples(spark, schema, rows), top_n).collect()
     assert all(ranking[:2] == (1000, 2000) and ranking.entries for ranking in rankings)
-    return [(entry.rank, entry.code) for ranking in rankings for entry in ranking.entries]
+    listed = [(entry.rank, entry.code) for ranking in rankings for entry in ranking.entries]
+    flat = sorted(window_entries(tuples(spark, schema, rows), top_n).collect())
+    assert [(entry.rank, entry.code) for entry in flat] == listed
+    return listed
 
 
 def ranks(spark, metrics, top_n=20):
@@ -74,12 +80,24 @@ def test_ranks_and_the_cut(spark, metrics, top_n, expected):
 
 def test_a_nan_comes_first_and_affects_only_its_own_list(spark):
     rows = [(1, "A", 2.0), (1, "B", math.nan), (1, "C", 1.0), (2, "A", 2.0), (2, "B", 1.0)]
-    entries = ranking_entries(rank_groups(tuples(spark, SCORED, rows), ["list"], 1))
+    entries = top_entries(tuples(spark, SCORED, rows), ["list"], 1)
     assert_same_rows(
         entries.drop("metric"), [(1, 1, 1, "B"), (1, 2, 1, "A"), (1, 3, 1, "C"), (2, 1, 1, "A")]
     )
 
 
+def test_a_crowd_of_dust_is_ranked_without_being_gathered(spark, capsys):
+    dust = spark.range(200_000).select(
+        F.lit(1).alias("list"),
+        F.col("id").cast("string").alias("code"),
+        F.when(F.col("id") < 2, (F.col("id") + 1) * 0.8e-9).otherwise(F.col("id") * 1e-20),
+    )
+    entries = top_entries(dust.toDF("list", "code", "metric"), ["list"], 20)
+    entries.explain()
+    assert set(re.findall(r"collect_\w+\((\w+)", capsys.readouterr().out)) == {"metric"}
+    assert_same_rows(entries.groupBy("rank").agg(F.max("position")), [(1, 2), (2, 200_000)])
+
+
 def test_crowds_of_near_ties_rank_as_by_brute_force(spark):
     draw = random.Random(2)
     lists = {
@@ -88,7 +106,7 @@ def test_crowds_of_near_ties_rank_as_by_brute_force(spark):
     }
     rows = [(key, str(code), value) for key in lists for code, value in enumerate(lists[key])]
     rank_of = {key: brute_force.ranks(values, 7) for key, values in lists.items()}
-    entries = ranking_entries(rank_groups(tuples(spark, SCORED, rows).repartition(5), ["list"], 7))
+    entries = top_entries(tuples(spark, SCORED, rows).repartition(5), ["list"], 7)
     assert_same_rows(
         entries.select("list", "code", "rank"),
         [(key, code, rank_of[key][value]) for key, code, value in rows if value in rank_of[key]],
@@ -102,7 +120,7 @@ def test_a_crowd_just_below_the_cut_is_not_gathered(spark):
 
 def test_a_lone_trade_enters_nine_pooled_rankings(spark):
     totals = sliding_totals(frame(spark, "trades", [trade(at=610_000)]))
-    entries = rows_of(ranking_entries(rank_windows(pool_windows(totals, Windows()))))
+    entries = rows_of(ranking_entries(rank_pools(totals, Windows(), 20)))
     copies = Counter(entry[1] // 60_000 for entry in entries)
     assert [copies[minute] for minute in range(11, 20)] == [1, 2, 3, 4, 5, 4, 3, 2, 1]
     assert {entry[3] for entry in entries} == {1}

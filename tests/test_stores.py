@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.made_up import tuples
-from tradeflow.session import scratch_folder, scratch_scope, shared_folder
+from tradeflow.session import checkpointed, scratch_folder, scratch_scope, shared_folder
+from tradeflow.sources.folder import Folder
 from tradeflow.sources.stores import AppendTable, MergeTable, StateTable
 
 SCHEMA = "day date, key int, value string"
@@ -42,8 +43,40 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
         table.upsert(tuples(spark, SCHEMA, [(TUESDAY, 2, f"new {batch_id}")]), ["key"], batch_id)
     table.upsert(tuples(spark, SCHEMA, [(TUESDAY, 2, "replay")]), ["key"], 1)
     assert_same_rows(table.read(), [(MONDAY, 1, "old"), (TUESDAY, 2, "new 3"), (TUESDAY, 3, "old")])
-    assert len(list(tmp_path.glob(f"*/day={MONDAY}"))) == 1
-    assert table.batch_ids() == [0, 2, 3]
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+    assert len(list(tmp_path.rglob(f"*day={MONDAY}"))) == 1
+    assert table.batch_ids() == [3]
+
+
+def test_a_later_run_writes_only_what_differs_and_deletes_nothing(spark, tmp_path):
+    def files_after(rows, batch_id):
+        table = MergeTable(spark, tmp_path, SCHEMA, "day")
+        table.upsert(tuples(spark, SCHEMA, rows), ["key"], batch_id)
+        assert_same_rows(spark.read.parquet(str(tmp_path)).select("day", "key", "value"), rows)
+        return {(file.parent.name[-10:], file.name) for file in tmp_path.rglob("*.parquet")}
+
+    first = files_after([(MONDAY, 1, "old"), (None, 2, "old")], 0)
+    assert files_after([(MONDAY, 1, "old"), (None, 2, "old")], 1) == first
+    changed = files_after([(MONDAY, 1, "old"), (None, 2, "new")], 2)
+    assert first < changed and len(changed) == len(first) + 1
+
+
+def test_an_exchange_that_a_crash_cut_short_is_finished(spark, tmp_path):
+    def upsert(value, batch_id):
+        rows = tuples(spark, SCHEMA, [(MONDAY, 1, value), (TUESDAY, 2, value)])
+        MergeTable(spark, tmp_path, SCHEMA, "day").upsert(rows, ["key"], batch_id)
+
+    def move_unless_into_the_table(folder, target):
+        if Path(target.path).parent == tmp_path:
+            raise OSError("crash")
+        move(folder, target)
+
+    upsert("old", 0)
+    move = Folder.move_to
+    with mock.patch.object(Folder, "move_to", move_unless_into_the_table), pytest.raises(OSError):
+        upsert("new", 1)
+    upsert("replay", 1)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("value"), [("new",)] * 2)
 
 
 def test_state_is_dropped_only_by_the_run_that_wrote_it(spark, tmp_path):
@@ -68,6 +101,17 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_scope_frees_its_checkpoints(spark):
+    def checkpoints():
+        return set(Path(shared_folder(spark)).glob("*/rdd-*"))
+
+    before = checkpoints()
+    with scratch_scope():
+        rows = checkpointed(spark.range(3))
+        assert rows.count() == 3 and checkpoints() - before
+    assert not checkpoints() - before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

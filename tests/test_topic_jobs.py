@@ -3,6 +3,7 @@
 import json
 import re
 import time
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -83,6 +84,38 @@ def test_rewindowed_ranking_of_captured_messages(spark, tables, captured):
     assert_same_rows(live.rewindowed_ranking(spark, tables), expected)
 
 
+def test_waiting_for_the_slowest_partition_of_captured_messages(spark, tables, captured):
+    trades = brute_force.trades_in(captured)
+    partitions = {row["topic_partition"] for row in captured}
+    admitted = brute_force.admit(trades, wait_for=partitions)
+    reached = [row["reached_ms"] for row in admitted]
+    expected = [
+        (*entry, admitted[bisect_left(reached, entry[1])]["message_id"])
+        for entry in brute_force.live_entries(trades, wait_for=partitions)
+    ]
+    assert expected
+    assert_same_rows(live.stream_partition_ranking(spark, tables), expected)
+
+
+def test_a_lagging_partition_delays_rankings_and_loses_nothing_across_restarts(spark, tmp_path):
+    pieces = [
+        [(0, "FAST", 10_000), (0, "FAST", 900_000)],
+        [(1, "SLOW", 20_000), (1, "SLOW", 64_999)],
+        [(1, "SLOW", 65_000), (0, "LATE", 30_000)],
+    ]
+    for clock, piece in enumerate(pieces):
+        messages = [
+            {**message_of(trade(code, at=at, received_ms=clock)), "topic_partition": partition}
+            for partition, code, at in piece
+        ]
+        topic = FileTopic(add_file(tmp_path, "trade_messages", messages), "earliest")
+        admission = MessageAdmission(spark, topic, tmp_path / "admission", wait_for=[0, 1])
+        lose_last_commit(admission.catch_up())
+    ranking = RankingJob(admission.admitted.stream(), tmp_path / "ranking").catch_up()
+    listed = ranking.entries().select("window_end", "code")
+    assert_same_rows(listed, [(60_000, "FAST"), (60_000, "SLOW")])
+
+
 def test_a_job_that_starts_at_the_latest_offset_ignores_the_backlog(spark, tables, captured):
     start = moment(epoch_ms("2025-03-17"))
     trades = brute_force.trades_in(row for row in captured if row["broker_time"] >= start)

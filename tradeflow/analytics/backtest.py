@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions.clock import period_end
 from tradeflow.functions.trade import last_positive
 from tradeflow.operators.flow import flow_sums, trade_flow, window_totals
-from tradeflow.operators.ranking import rank_windows, ranking_entries
+from tradeflow.operators.ranking import window_entries
 from tradeflow.session import checkpointed
 from tradeflow.settings import DEFAULTS, Settings
 
@@ -24,7 +24,7 @@ def forward_returns(trades: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         .groupBy(period_end("trade_timestamp", pane_ms).alias("pane_end"), "code")
         .agg(*flow_sums(), last_positive("trade_price").alias("close"))
     )
-    entries = ranking_entries(rank_windows(window_totals(panes, settings.windows), settings.top_n))
+    entries = window_entries(window_totals(panes, settings.windows), settings.top_n)
 
     window_end, pane_end = F.col("window_end"), F.col("pane_end")
     both_windows = F.sequence(window_end - size_ms + pane_ms, window_end + size_ms, F.lit(pane_ms))

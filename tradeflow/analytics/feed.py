@@ -13,7 +13,7 @@ from tradeflow.functions.json_values import json_type
 from tradeflow.functions.trade import ARRIVAL_ORDER, TRADE_COLUMNS, TRADE_KEY
 from tradeflow.operators.decode import decode_messages, parse_payloads
 from tradeflow.operators.dedup import first_arrivals
-from tradeflow.operators.repeats import flag_repeats
+from tradeflow.operators.repeats import passing_arrivals
 from tradeflow.operators.running import balanced_slices, highest, period_slices, running, total
 from tradeflow.operators.watermark import (
     FULLY_LATE,
@@ -224,8 +224,8 @@ def repeat_memory_sweep(
     single_passes = _for_each(keys.where(~F.col("lingers")), "ttl_minutes", ttl_minutes)
     lingering = staged(keys.where("lingers").select(*TRADE_KEY))
     replays = _for_each(copies.join(lingering, list(TRADE_KEY)), "ttl_minutes", ttl_minutes)
-    flagged = flag_repeats(checkpointed(replays), memory_ms, keys=[*TRADE_KEY, "ttl_minutes"])
-    replayed_passes = checkpointed(flagged.where(~F.col("is_repeat")).select("ttl_minutes", clock))
+    replayed = passing_arrivals(replays, memory_ms, keys=[*TRADE_KEY, "ttl_minutes"])
+    replayed_passes = checkpointed(replayed.select("ttl_minutes", clock))
     passes = single_passes.select("ttl_minutes", clock).unionByName(replayed_passes)
 
     outcomes = _overlap(passes, "ttl_minutes", clock, clock + memory_ms)

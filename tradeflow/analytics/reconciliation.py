@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 from tradeflow.functions.trade import DELIVERY_COLUMNS
 from tradeflow.operators.dedup import first_arrivals
 from tradeflow.operators.flow import open_window_flow, sliding_totals, to_totals, with_window_start
-from tradeflow.operators.ranking import pool_windows, rank_windows, ranking_entries
+from tradeflow.operators.ranking import pool_windows, window_entries
 from tradeflow.operators.watermark import admit
+from tradeflow.session import checkpointed
 from tradeflow.settings import DEFAULTS, Settings
 
+_DIVERGENCE_COUNTS = ("designed_codes", "coded_codes", "coded_entries", "shared_codes")
+
 
 def rank_differences(shown: DataFrame, right: DataFrame, names: tuple[str, str]) -> DataFrame:
-    """The places on which two rankings tables disagree, with the two ranks under ``names``.
+    """The places on which two entries tables disagree, with the two ranks under ``names``.
 
     ``difference`` is missed if only ``right`` lists the market, spurious if only ``shown`` does,
     and moved if both do.
     """
     shown_places, right_places = (
-        ranking_entries(rankings).select("window_end", "code", F.col("rank").alias(name))
-        for rankings, name in zip((shown, right), names, strict=True)
+        entries.select("window_end", "code", F.col("rank").alias(name))
+        for entries, name in zip((shown, right), names, strict=True)
     )
     shown_rank, right_rank = map(F.col, names)
     difference = (
@@ -40,14 +43,14 @@ def late_impact(deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     """The places that the live job published wrongly, judged by a backfill of the same feed."""
     windows = settings.windows
     newest_ms = deliveries.agg(F.max("trade_timestamp")).first()[0]
-    is_closed = F.col("window_end") + settings.watermark_delay_ms <= F.lit(newest_ms)
+    is_closed = F.try_add("window_end", F.lit(settings.watermark_delay_ms)) <= F.lit(newest_ms)
 
     passed = admit(deliveries.select(*DELIVERY_COLUMNS), settings).where(~F.col("is_repeat"))
     live = to_totals(open_window_flow(passed, windows, F.col("watermark_ms")))
     complete = sliding_totals(first_arrivals(deliveries), windows)
     return rank_differences(
-        rank_windows(with_window_start(live, windows).where(is_closed), settings.top_n),
-        rank_windows(complete.where(is_closed), settings.top_n),
+        window_entries(with_window_start(live, windows).where(is_closed), settings.top_n),
+        window_entries(complete.where(is_closed), settings.top_n),
         ("live_rank", "complete_rank"),
     )
 
@@ -58,30 +61,22 @@ def rewindow_divergence(totals: DataFrame, settings: Settings = DEFAULTS) -> Dat
     A total that misses the cut in its own window misses it in every pool that holds that window,
     so the pools are built from the designed lists alone.
     """
-    designed = rank_windows(totals, settings.top_n)
-    listed = ranking_entries(designed).select(*totals.columns)
-    coded = rank_windows(pool_windows(listed, settings.windows), settings.top_n)
-
-    def summary(rankings: DataFrame, name: str) -> DataFrame:
-        leaders = F.filter("entries", lambda entry: entry.rank == 1)
-        return rankings.select(
-            "window_end",
-            F.array_distinct("entries.code").alias(name),
-            F.size("entries").alias(f"{name}_entries"),
-            F.array_min(leaders.code).alias(f"{name}_leader"),
-        )
-
-    designed_codes = F.coalesce("designed", F.array())
+    designed = checkpointed(window_entries(totals, settings.top_n))
+    pools = pool_windows(designed.select(*totals.columns), settings.windows)
+    coded = window_entries(pools, settings.top_n)
+    places = designed.withColumnRenamed("rank", "designed").unionByName(
+        coded.withColumnRenamed("rank", "coded"), allowMissingColumns=True
+    )
+    lists = ("designed", "coded")
     return (
-        summary(coded, "coded")
-        .join(summary(designed, "designed"), "window_end", "left")
-        .select(
-            "window_end",
-            F.size(designed_codes).alias("designed_codes"),
-            F.size("coded").alias("coded_codes"),
-            "coded_entries",
-            F.size(F.array_intersect(designed_codes, "coded")).alias("shared_codes"),
-            "designed_leader",
-            "coded_leader",
+        places.groupBy("window_end", "code")
+        .agg(*(F.min(name).alias(name) for name in lists), F.count("coded").alias("entries"))
+        .groupBy("window_end")
+        .agg(
+            *(F.count(name).alias(f"{name}_codes") for name in lists),
+            F.sum("entries").alias("coded_entries"),
+            F.count(F.col("designed") + F.col("coded")).alias("shared_codes"),
+            *(F.min(F.when(F.col(x) == 1, F.col("code"))).alias(f"{x}_leader") for x in lists),
         )
+        .withColumns({name: F.col(name).cast("int") for name in _DIVERGENCE_COUNTS})
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.functions.clock import period_end, period_start
+from tradeflow.functions.clock import period_end, period_start, shifted
 from tradeflow.functions.sums import stable_sum
 from tradeflow.functions.trade import DELIVERY_COLUMNS, quote_asset
 from tradeflow.operators.flow import WINDOW_BOUNDS, pane_flow, to_totals, with_metric
-from tradeflow.operators.ranking import ENTRY_COLUMNS, contenders, rank_groups, ranking_entries
+from tradeflow.operators.ranking import ENTRY_COLUMNS, contenders, top_entries
 from tradeflow.operators.watermark import admit, with_closing_arrival
 from tradeflow.session import checkpointed, shuffle_width, staged
 from tradeflow.settings import DEFAULTS, HOUR_MS, MINUTE_MS, Settings
@@ -50,7 +50,7 @@ def subscription_rankings(
 
     groups = ["ticket", *WINDOW_BOUNDS]
     scored = with_metric(totals.join(selected, "code")).select(*groups, *ENTRY_COLUMNS)
-    return ranking_entries(rank_groups(scored, groups, top_n)).drop("position")
+    return top_entries(scored, groups, top_n).drop("position")
 
 
 def smoothed_ranking(
@@ -85,7 +85,7 @@ def smoothed_ranking(
         .drop("stretch")
         .withColumn("metric", F.col("smooth_volume") * F.col("smooth_amount"))
     )
-    return ranking_entries(rank_groups(faded, ["minute_end"], top_n)).select(
+    return top_entries(faded, ["minute_end"], top_n).select(
         "minute_end", "code", "rank", "smooth_volume", "smooth_amount", "metric"
     )
 
@@ -108,7 +108,7 @@ def score_polls(deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     )
     poll_ms = _each(F.greatest(first, hour), F.least(last, hour_end), MINUTE_MS).alias("poll_ms")
     polls = candidates.select(poll_ms, "code", "pane_end", "metric")
-    return ranking_entries(rank_groups(polls, ["poll_ms"], settings.top_n)).select(
+    return top_entries(polls, ["poll_ms"], settings.top_n).select(
         "poll_ms", "code", "rank", "pane_end", "metric"
     )
 
@@ -124,7 +124,7 @@ def _score_lifetimes(deliveries: DataFrame, settings: Settings) -> DataFrame:
         panes.select("pane_end").distinct(),
         "pane_end",
         deliveries,
-        settings.watermark_delay_ms,
+        shifted("trade_timestamp", -settings.watermark_delay_ms),
         pane_ms,
     )
     visible = closings.select("pane_end", period_end("closed_ms", MINUTE_MS).alias("first_poll"))

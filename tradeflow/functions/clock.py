@@ -1,4 +1,7 @@
-"""Arithmetic on epoch milliseconds. Nothing here depends on the session's time zone."""
+"""Arithmetic on epoch milliseconds. Nothing here depends on the session's time zone.
+
+A message may carry any 64-bit time, so nothing here fails at the ends of that range either.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tradeflow.settings import DAY_MS, Windows
 
+EARLIEST_MS, LATEST_MS = -(2**63), 2**63 - 1
+
 
 def epoch_ms(moment: str) -> int:
     """Epoch milliseconds of an ISO date or time, which is UTC unless it names an offset."""
@@ -16,40 +21,56 @@ def epoch_ms(moment: str) -> int:
     return round(parsed.replace(tzinfo=parsed.tzinfo or UTC).timestamp() * 1000)
 
 
+def shifted(ms: Column | str, by_ms: int) -> Column:
+    """``ms`` moved by ``by_ms``, but no further than to the earliest or latest time there is."""
+    instant = _column(ms)
+    if by_ms < 0:
+        return F.when(instant < EARLIEST_MS - by_ms, EARLIEST_MS).otherwise(instant + by_ms)
+    return F.when(instant > LATEST_MS - by_ms, LATEST_MS).otherwise(instant + by_ms)
+
+
 def period_start(ms: Column | str, length_ms: int) -> Column:
-    """The start of the epoch-aligned period that holds ``ms``, also before 1970."""
-    instant = F.col(ms) if isinstance(ms, str) else ms
-    return instant - F.pmod(instant, F.lit(length_ms))
+    """The start of the epoch-aligned period that holds ``ms``; null if that is out of range."""
+    return F.try_subtract(ms, F.pmod(ms, F.lit(length_ms)))
 
 
 def period_end(ms: Column | str, length_ms: int) -> Column:
-    """The exclusive end of the epoch-aligned period that holds ``ms``."""
-    return period_start(ms, length_ms) + length_ms
+    """The exclusive end of that period; null if it is out of range, and so is never reached."""
+    return F.try_add(ms, length_ms - F.pmod(ms, F.lit(length_ms)))
 
 
 def utc_date(ms: Column | str) -> Column:
-    return F.date_from_unix_date((period_start(ms, DAY_MS) / DAY_MS).cast("int"))
+    """The date of ``ms``, or null outside the years 1 to 9999."""
+    in_calendar = _column(ms).between(epoch_ms("0001-01-01"), epoch_ms("9999-12-31") + DAY_MS - 1)
+    return F.when(in_calendar, F.date_from_unix_date(F.floor(_column(ms) / DAY_MS).cast("int")))
 
 
 def window_ends(ms: Column, windows: Windows) -> Column:
-    """The ends of all windows that hold ``ms``, as an ascending array."""
-    return F.sequence(*_first_and_last_end(ms, windows), F.lit(windows.slide_ms))
+    """The ends, as far as they are in range, of all windows that hold ``ms``, ascending."""
+    first, last = (F.try_add(ms, wait) for wait in _waits(ms, windows))
+    return F.sequence(first, F.coalesce(last, F.lit(LATEST_MS)), F.lit(windows.slide_ms))
 
 
 def window_count(ms: Column, windows: Windows) -> Column:
     """How many windows hold ``ms``."""
-    first, last = _first_and_last_end(ms, windows)
+    first, last = _waits(ms, windows)
     return ((last - first) / windows.slide_ms + 1).cast("int")
 
 
 def missed_windows(ms: Column, watermark: Column, windows: Windows) -> Column:
     """How many windows holding ``ms`` end at or before ``watermark``; none if that is null."""
-    first, _ = _first_and_last_end(ms, windows)
-    closed = F.greatest(F.floor((watermark - first) / windows.slide_ms) + 1, F.lit(0))
-    return F.least(closed, window_count(ms, windows)).cast("int")
+    first, last = _waits(ms, windows)
+    behind = F.least(F.try_subtract(watermark, ms), last)
+    closed = F.floor((behind - first) / windows.slide_ms) + 1
+    return F.when(watermark > ms, closed).otherwise(0).cast("int")
+
+
+def _waits(ms: Column, windows: Windows) -> tuple[Column, Column]:
+    """How long after ``ms`` the first and the last window that hold it end."""
+    slide = F.lit(windows.slide_ms)
+    last = windows.size_ms - F.pmod(ms, slide)
+    return F.pmod(last - 1, slide) + 1, last
 
 
-def _first_and_last_end(ms: Column, windows: Windows) -> tuple[Column, Column]:
-    first_start = period_end(ms - windows.size_ms, windows.slide_ms)
-    last_start = period_start(ms, windows.slide_ms)
-    return first_start + windows.size_ms, last_start + windows.size_ms
+def _column(ms: Column | str) -> Column:
+    return F.col(ms) if isinstance(ms, str) else ms

@@ -18,7 +18,8 @@ class TradeArchive:
     """An insert-only table of trades divided by UTC trade date, and its quarantine folder.
 
     A load inserts only what the table lacks, and all of that at once. So it can be repeated or
-    interrupted at any point without a trade being stored twice.
+    interrupted at any point without a trade being stored twice. A trade whose time lies outside
+    the calendar is kept under a null date.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

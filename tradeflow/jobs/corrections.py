@@ -6,7 +6,7 @@ Published rankings are left alone. `CorrectedTotals` updates a table in place, a
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -82,7 +82,9 @@ def _add_late_flow(stored: DataFrame, added: DataFrame) -> DataFrame:
 class CorrectionLedger:
     """Adjustment rows, divided by run date, each with the totals that readers see after its run.
 
-    A trade belongs to the first daily run, at ``run_hour`` UTC, strictly after it was set aside.
+    A trade belongs to the first daily run, at ``run_hour`` UTC, strictly after it was set aside. If
+    its record lands only when that run has been written, the next run books it. As in
+    `CorrectedTotals`, a journal of the booked trades makes sure that each is booked once.
     """
 
     def __init__(self, spark: SparkSession, path: str, run_hour: int = 4) -> None:
@@ -92,29 +94,38 @@ class CorrectionLedger:
             f"added_volume double, added_amount double, added_count bigint, {TOTAL_FIELDS}"
         )
         self.ledger = AppendTable(spark, path, schema, "run_date")
-
-    def run(self, daily_totals: DataFrame, late_topic: DataFrame, through: date = date.max) -> None:
-        """Append all runs after the last recorded one, up to and including ``through``.
-
-        A recorded run is final, so ``through`` should not be a run whose hour is still to come.
-        """
-        run_date = utc_date(F.unix_millis("diverted_at") - self.run_hour * HOUR_MS + DAY_MS)
-        last_run = self.read().agg(F.max("run_date")).first()[0]
-        trades = first_per_key(late_topic, TRADE_KEY, _RECORD_ORDER)
-        due = trades.withColumn("run_date", run_date).where(F.col("run_date") <= through)
-        if last_run is not None:
-            due = due.where(F.col("run_date") > last_run)
-        added = checkpointed(daily_flow(due, "run_date"))
-        if not added.isEmpty():
-            self.ledger.append(self._adjustments(daily_totals, added), self.ledger.next_batch_id())
+        booked = f"{SCHEMAS['late_topic']}, run_date date"
+        self.journal = AppendTable(spark, f"{path}/_journal/trades", booked)
+
+    def run(
+        self, daily_totals: DataFrame, late_topic: DataFrame, through: date | None = None
+    ) -> None:
+        """Append the runs up to and including ``through``, by default all whose hour has come."""
+        through = through or (datetime.now(UTC) - timedelta(hours=self.run_hour)).date()
+        self._book_journal(daily_totals)
+        own_run = utc_date(F.unix_millis("diverted_at") - self.run_hour * HOUR_MS + DAY_MS)
+        next_run = self.read().agg(F.date_add(F.max("run_date"), 1)).first()[0]
+        trades = unseen_trades(late_topic, self.journal.read(), _RECORD_ORDER)
+        dated = trades.withColumn("run_date", F.greatest(own_run, F.lit(next_run)))
+        due = checkpointed(dated.where(F.col("run_date") <= through))
+        if not due.isEmpty():
+            self.journal.append(due, self.journal.next_batch_id())
+            self._book_journal(daily_totals)
 
     def read(self) -> DataFrame:
         return self.ledger.read()
 
+    def _book_journal(self, daily_totals: DataFrame) -> None:
+        for batch_id in range(self.ledger.next_batch_id(), self.journal.next_batch_id()):
+            added = checkpointed(daily_flow(self.journal.read_batch(batch_id), "run_date"))
+            self.ledger.append(self._adjustments(daily_totals, added), batch_id)
+
     def _adjustments(self, daily_totals: DataFrame, added: DataFrame) -> DataFrame:
         recorded = self.read().select(*_DAY_KEY, *_ADDED_AS_TOTALS)
         earlier = daily_totals.unionByName(recorded.withColumnsRenamed(_ADDED_AS_TOTALS))
-        earlier = to_flow(earlier.join(added, _DAY_KEY, "left_semi"))
+        # As a struct, the null date of trades outside the calendar is a key like any other.
+        day = F.struct(*_DAY_KEY).alias("day")
+        earlier = to_flow(earlier.select("*", day).join(added.select(day), "day", "left_semi"))
         # Earlier figures have no run date, so they sort first. A day and market has a row per run.
         so_far = Window.partitionBy(*_DAY_KEY).orderBy("run_date")
         volume, amount = F.col("volume"), F.col("amount")

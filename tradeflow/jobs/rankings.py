@@ -7,9 +7,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.functions.clock import utc_date
+from tradeflow.functions.clock import shifted, utc_date
+from tradeflow.functions.display import single_line
 from tradeflow.functions.trade import ARRIVAL_ORDER
-from tradeflow.operators.dedup import first_arrivals, unseen_trades
+from tradeflow.operators.dedup import ID_SERIES, first_arrivals, id_ranges, unseen_trades
 from tradeflow.operators.flow import (
     FLOW_FIELDS,
     WINDOW_BOUNDS,
@@ -20,19 +21,19 @@ from tradeflow.operators.flow import (
     window_totals,
 )
 from tradeflow.operators.publish import as_lines
-from tradeflow.operators.ranking import rank_windows, ranking_entries
+from tradeflow.operators.ranking import rank_windows, ranking_entries, window_entries
 from tradeflow.session import checkpointed, spread, staged
 from tradeflow.settings import DAY_MS, DEFAULTS, Settings
 from tradeflow.sources.stores import AppendTable, MergeTable, partitions_of
-from tradeflow.sources.tables import DELIVERY_FIELDS, RANKING_FIELDS
+from tradeflow.sources.tables import DELIVERY_FIELDS, LISTED_FIELDS, RANKING_FIELDS
 
 _EPOCH = date(1970, 1, 1)
 
 
 class RankingTable(MergeTable):
-    """One record per window with its entries in display order, divided by the date of its end."""
+    """Ranked windows, as a row per entry or a record per window, divided by their ends' date."""
 
-    def __init__(self, spark: SparkSession, path: str, fields: str = RANKING_FIELDS) -> None:
+    def __init__(self, spark: SparkSession, path: str, fields: str = LISTED_FIELDS) -> None:
         super().__init__(spark, path, f"{fields}, window_date date", "window_date")
 
     def store(self, rankings: DataFrame, batch_id: int | None = None) -> None:
@@ -42,20 +43,22 @@ class RankingTable(MergeTable):
         self.upsert(dated, list(WINDOW_BOUNDS), batch_id)
 
     def entries(self) -> DataFrame:
-        return ranking_entries(self.read().drop("window_date"))
+        """One row per stored entry."""
+        stored = self.read().drop("window_date")
+        return ranking_entries(stored) if "entries" in self.columns else stored
 
 
 def backfill(deliveries: DataFrame, path: str, settings: Settings = DEFAULTS) -> RankingTable:
     """Rank every window of an archive, late trades included, into the history table at ``path``."""
     totals = sliding_totals(first_arrivals(deliveries), settings.windows)
     history = RankingTable(deliveries.sparkSession, path)
-    history.store(rank_windows(totals, settings.top_n))
+    history.store(window_entries(totals, settings.top_n))
     return history
 
 
 def rank_partials(partials: DataFrame, path: str, top_n: int = DEFAULTS.top_n) -> RankingTable:
     """Merge workers' partial totals, and store one ranking per window in the table at ``path``."""
-    rankings = RankingTable(partials.sparkSession, path)
+    rankings = RankingTable(partials.sparkSession, path, RANKING_FIELDS)
     rankings.store(rank_windows(merge_partials(partials), top_n))
     return rankings
 
@@ -63,7 +66,7 @@ def rank_partials(partials: DataFrame, path: str, top_n: int = DEFAULTS.top_n) -
 def print_rankings(rankings: DataFrame, path: str) -> DataFrame:
     """Append one line per ranking that has entries to the text folder, and return those lines."""
     lines = checkpointed(as_lines(spread(rankings)))
-    lines.select("line").write.mode("append").text(path)
+    lines.select(single_line(F.col("line"))).write.mode("append").text(path)
     return lines
 
 
@@ -71,17 +74,19 @@ class RankingRefresh:
     """Keeps a complete ranking table current from one load per UTC day of arrival.
 
     A load reranks only the windows that its new trades fall in, from stored pane totals, so old
-    trades are never totalled again. Each of its three tables takes a day exactly once, which makes
+    trades are never totalled again. Each of its tables takes a day exactly once, which makes
     a repeated or interrupted load harmless. Load whole days, oldest first.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
         self.trades = AppendTable(spark, f"{folder}/trades", DELIVERY_FIELDS)
+        range_fields = "load_id bigint, code string, is_unnumbered boolean, low bigint, high bigint"
+        self.id_ranges = AppendTable(spark, f"{folder}/id_ranges", range_fields)
         pane_fields = f"pane_date date, pane_end bigint, code string, {FLOW_FIELDS}"
         self.panes = AppendTable(spark, f"{folder}/panes", pane_fields, "pane_date")
         self.rankings = RankingTable(
-            spark, f"{folder}/rankings", f"{RANKING_FIELDS}, refreshed_on date"
+            spark, f"{folder}/rankings", f"{LISTED_FIELDS}, refreshed_on date"
         )
 
     def load_all(self, deliveries: DataFrame, through: date = date.max) -> None:
@@ -94,25 +99,38 @@ class RankingRefresh:
     def load(self, deliveries: DataFrame, day: date) -> None:
         """Count the deliveries that arrived on ``day`` and rerank the windows they touch."""
         load_id = (day - _EPOCH) // timedelta(days=1)
-        if any(applied >= load_id for applied in self.rankings.batch_ids()):
+        if self.rankings.has_applied(load_id):
             return
         day_start = load_id * DAY_MS
         arrived = deliveries.where(F.col("received_ms").between(day_start, day_start + DAY_MS - 1))
-        new = unseen_trades(arrived, self.trades.read(), ARRIVAL_ORDER)
+        new = unseen_trades(arrived, self.keys_near(arrived), ARRIVAL_ORDER)
         trades = self.trades.append(new, load_id)
+        self.id_ranges.append(id_ranges(trades).withColumn("load_id", F.lit(load_id)), load_id)
 
         panes = pane_flow(trades, self.settings.windows.pane_ms)
         panes = self.panes.append(panes.withColumn("pane_date", utc_date("pane_end")), load_id)
 
-        rankings = rank_windows(self._totals_of_windows_holding(panes), self.settings.top_n)
+        rankings = window_entries(self._totals_of_windows_holding(panes), self.settings.top_n)
         self.rankings.store(rankings.withColumn("refreshed_on", F.lit(day)), load_id)
 
+    def keys_near(self, arrived: DataFrame) -> DataFrame:
+        """The stored keys that ``arrived`` could repeat. Loads whose ids lie apart stay unread."""
+        if not self.id_ranges.batch_ids():
+            return self.trades.read_batch()
+        low, high = F.col("low"), F.col("high")
+        wanted = id_ranges(arrived).withColumnsRenamed({"low": "first", "high": "last"})
+        ranges = self.id_ranges.read().join(wanted, list(ID_SERIES))
+        overlapping = checkpointed(ranges.where((low <= F.col("last")) & (high >= F.col("first"))))
+        loads = overlapping.where(low < high).select("load_id").distinct().collect()
+        stored = self.trades.read_batch(*(row.load_id for row in loads))
+        # A range of one id, such as that of a market's unnumbered trades, is its own key.
+        lone_keys = overlapping.where(low == high).select("code", low)
+        return stored.select("code", "sequential_id").union(lone_keys)
+
     def _totals_of_windows_holding(self, new_panes: DataFrame) -> DataFrame:
         windows = self.settings.windows
         touched = staged(into_windows(new_panes, windows).select("window_end").distinct())
-        end = F.col("window_end")
-        days = touched.select(
-            F.explode(F.sequence(utc_date(end - windows.size_ms), utc_date(end))).alias("day")
-        )
-        panes = self.panes.read(partitions_of(days, F.col("day")))
+        backwards = {*range(0, windows.size_ms, DAY_MS), windows.size_ms}
+        days = F.explode(F.array(*(utc_date(shifted("window_end", -ms)) for ms in backwards)))
+        panes = self.panes.read(partitions_of(touched.select(days.alias("day")), F.col("day")))
         return window_totals(panes, windows).join(touched, "window_end", "left_semi")

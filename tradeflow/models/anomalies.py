@@ -32,7 +32,7 @@ from tradeflow.operators.flow import (
     with_metric,
     with_window_start,
 )
-from tradeflow.operators.ranking import rank_groups, ranking_entries
+from tradeflow.operators.ranking import top_entries
 from tradeflow.session import checkpointed
 from tradeflow.settings import DEFAULTS, Settings, Windows
 
@@ -62,7 +62,7 @@ def flag_anomalies(
 ) -> DataFrame:
     """One row per ranking entry that looks manufactured, with its ``pattern`` and the evidence."""
     shapes = checkpointed(window_shapes(trades, settings.windows))
-    listed = ranking_entries(rank_groups(shapes, ["window_end"], settings.top_n))
+    listed = top_entries(shapes, ["window_end"], settings.top_n)
     normal = market_baselines(shapes).where(F.col("windows") >= rules.min_windows)
 
     def score(name: str) -> Column:

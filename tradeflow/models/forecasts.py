@@ -24,7 +24,7 @@ from tradeflow.models.training import (
     predicted_probability,
 )
 from tradeflow.operators.flow import flow_sums, to_totals, trade_flow, with_metric
-from tradeflow.operators.ranking import rank_groups, ranking_entries
+from tradeflow.operators.ranking import top_entries
 from tradeflow.operators.running import period_slices, running, total
 from tradeflow.session import checkpointed
 from tradeflow.settings import DAY_MS, DEFAULTS, MINUTE_MS
@@ -55,7 +55,7 @@ class ListingForecast:
         self.model_path = model_path
         buckets = _market_buckets(trades)
         scored = with_metric(buckets).select(*_EXAMPLE_KEY, "metric")
-        ranks = ranking_entries(rank_groups(scored, ["bucket_end"], top_n))
+        ranks = top_entries(scored, ["bucket_end"], top_n)
         buckets = buckets.join(ranks.select(*_EXAMPLE_KEY, "rank"), _EXAMPLE_KEY, "left")
         buckets = buckets.withColumn("listed", F.isnotnull("rank").cast("int"))
 

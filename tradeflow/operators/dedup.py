@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tradeflow.functions.trade import ARRIVAL_ORDER, TRADE_KEY
 from tradeflow.session import staged
 
+ID_SERIES = ("code", "is_unnumbered")
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key.
@@ -35,15 +37,21 @@ def unseen_trades(records: DataFrame, held: DataFrame, order: Sequence[str]) ->
     trades = first_per_key(records, TRADE_KEY, order)
     if held.isEmpty():
         return trades
-    # An unusable id is decoded as 0 and would stretch every range back to the beginning.
     trade_id = F.col("sequential_id")
-    series = ["code", (trade_id == 0).alias("is_unnumbered")]
-    ranges = records.groupBy(*series).agg(
-        F.min(trade_id).alias("low"), F.max(trade_id).alias("high")
-    )
     nearby = (
-        held.select(*series, trade_id)
-        .join(staged(ranges), ["code", "is_unnumbered"])
+        held.select("code", _is_unnumbered(), trade_id)
+        .join(staged(id_ranges(records)), list(ID_SERIES))
         .where(trade_id.between(F.col("low"), F.col("high")))
     )
     return trades.join(nearby, list(TRADE_KEY), "left_anti").select(*records.columns)
+
+
+def id_ranges(trades: DataFrame) -> DataFrame:
+    """The ``low`` and ``high`` sequential id of each of the `ID_SERIES`."""
+    bounds = F.min("sequential_id").alias("low"), F.max("sequential_id").alias("high")
+    return trades.groupBy("code", _is_unnumbered()).agg(*bounds)
+
+
+def _is_unnumbered() -> Column:
+    # An unusable id is decoded as 0 and would stretch every range back to the beginning.
+    return (F.col("sequential_id") == 0).alias("is_unnumbered")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions.clock import period_end, period_start, window_ends
+from tradeflow.functions.clock import period_end, period_start, shifted, window_ends
 from tradeflow.functions.sums import LIMBS_TYPE, from_limbs, sum_limbs, to_limbs
 from tradeflow.functions.trade import signed_amount
 from tradeflow.settings import DEFAULTS, Windows
@@ -42,7 +42,7 @@ def flow_sums() -> list[Column]:
 
 
 def merge_flow(flows: DataFrame, *keys: Column | str) -> DataFrame:
-    """One flow per value of ``keys``. Works on batches and on streams."""
+    """One flow per value of ``keys``."""
     return flows.groupBy(*keys).agg(*flow_sums())
 
 
@@ -65,7 +65,7 @@ def with_metric(totals: DataFrame) -> DataFrame:
 
 def with_window_start(rows: DataFrame, windows: Windows) -> DataFrame:
     """Put ``window_start`` in front of rows that have ``window_end``."""
-    return rows.select((F.col("window_end") - windows.size_ms).alias("window_start"), "*")
+    return rows.select(shifted("window_end", -windows.size_ms).alias("window_start"), "*")
 
 
 def into_windows(rows: DataFrame, windows: Windows, end: str = "pane_end") -> DataFrame:
@@ -96,25 +96,34 @@ def sliding_totals(trades: DataFrame, windows: Windows = DEFAULTS.windows) -> Da
 
 
 def sum_open_windows(
-    rows: DataFrame, windows: Windows, closed_through: Column, keys: list[str], sums: list[Column]
+    rows: DataFrame,
+    windows: Windows,
+    closed_through: Column,
+    keys: list[str],
+    sums: list[Column],
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Sum each row into those of its windows that end after its ``closed_through``.
 
     A null ``closed_through`` closes nothing. ``sums`` are applied twice, per pane and then per
-    ``window_end``, so each must be named after the column that it adds up.
+    ``window_end``, so each must be named after the column that it adds up. ``carried`` are earlier
+    results to add to.
     """
-    pane_start = period_start("trade_timestamp", windows.pane_ms)
-    closed = F.greatest(period_start(closed_through, windows.pane_ms), pane_start)
-    panes = rows.groupBy(
-        (pane_start + windows.pane_ms).alias("pane_end"), closed.alias("closed_through"), *keys
-    ).agg(*sums)
-    still_open = into_windows(panes, windows).where(F.col("window_end") > F.col("closed_through"))
+    pane_end = period_end("trade_timestamp", windows.pane_ms)
+    closed = F.greatest(period_start(closed_through, windows.pane_ms), pane_end - 1)
+    panes = rows.groupBy(pane_end.alias("pane_end"), closed.alias("closed"), *keys).agg(*sums)
+    still_open = into_windows(panes, windows).where(F.col("window_end") > F.col("closed"))
+    if carried is not None:
+        still_open = still_open.drop("pane_end", "closed").unionByName(carried)
     return still_open.groupBy("window_end", *keys).agg(*sums)
 
 
-def open_window_flow(trades: DataFrame, windows: Windows, closed_through: Column) -> DataFrame:
+def open_window_flow(
+    trades: DataFrame, windows: Windows, closed_through: Column, carried: DataFrame | None = None
+) -> DataFrame:
     """Flow per ``window_end`` and market, with each trade only in windows that it found open."""
-    return sum_open_windows(trade_flow(trades), windows, closed_through, ["code"], flow_sums())
+    flows = trade_flow(trades)
+    return sum_open_windows(flows, windows, closed_through, ["code"], flow_sums(), carried)
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Going down the metrics, the rank rises whenever a metric lies more than `TIE_TOLERANCE` below the
 *first* metric of the current rank. So ties do not chain: 1.2e-9, 0.6e-9 and 0 rank 1, 1 and 2.
 
-A *rankings* table has one row per ranked group, with its ``entries`` in display order.
+An *entries* table has one row per entry, so any number of rows may tie. A *rankings* table has one
+row per ranked group, with its ``entries`` as a list in display order; lines and messages need that.
 """
 
 from __future__ import annotations
@@ -24,14 +25,32 @@ ENTRY_COLUMNS = ("code", "sum_volume", "sum_amount", "metric", "trade_count")
 _GRID_CELLS_PER_UNIT = 2.0**29
 
 
+def window_entries(totals: DataFrame, top_n: int = DEFAULTS.top_n) -> DataFrame:
+    """The `top_entries` of each window of `tradeflow.operators.flow` totals."""
+    return top_entries(_scored(totals), WINDOW_BOUNDS, top_n)
+
+
 def rank_windows(totals: DataFrame, top_n: int = DEFAULTS.top_n) -> DataFrame:
-    """One ranking per window of `tradeflow.operators.flow` totals.
+    """The same entries as one ranking per window; none for a window without entries."""
+    return _as_rankings(_shortlist(_scored(totals), WINDOW_BOUNDS, top_n), top_n, ["code"])
+
+
+def rank_pools(
+    totals: DataFrame, windows: Windows, top_n: int, is_wanted: Column | None = None
+) -> DataFrame:
+    """One ranking for each of the `pool_windows` that ``is_wanted``.
 
-    Totals that come from `pool_windows` keep their ``source_window_end``.
+    A total that misses the cut in its own window misses it in every pool, so it joins none.
     """
-    pooled = [name for name in totals.columns if name == "source_window_end"]
-    scored = with_metric(totals).select(*WINDOW_BOUNDS, *ENTRY_COLUMNS, *pooled)
-    return rank_groups(scored, WINDOW_BOUNDS, top_n, tie_order=["code", *pooled])
+
+    def pooled(scored: DataFrame) -> DataFrame:
+        pools = pool_windows(scored, windows).where(F.lit(True) if is_wanted is None else is_wanted)
+        return pools.select(*WINDOW_BOUNDS, *ENTRY_COLUMNS, "source_window_end")
+
+    scored = _scored(totals)
+    likely = pooled(contenders(scored, WINDOW_BOUNDS, top_n))
+    shortlist = _shortlist(pooled(scored), WINDOW_BOUNDS, top_n, likely)
+    return _as_rankings(shortlist, top_n, ["code", "source_window_end"])
 
 
 def pool_windows(totals: DataFrame, windows: Windows) -> DataFrame:
@@ -44,24 +63,41 @@ def pool_windows(totals: DataFrame, windows: Windows) -> DataFrame:
     return with_window_start(into_windows(sources, windows, "source_window_end"), windows)
 
 
-def rank_groups(
-    scored: DataFrame, groups: Sequence[str], top_n: int, tie_order: Sequence[str] = ("code",)
-) -> DataFrame:
-    """One ranking per group of rows that have a ``metric``; none for a group without entries.
+def top_entries(scored: DataFrame, groups: Sequence[str], top_n: int) -> DataFrame:
+    """The rows that rank within ``top_n`` of their group by ``metric``, with their places.
 
-    An entry holds ``rank`` and the other columns of its row. Entries are ordered by descending
-    metric and then by ``tie_order``, which never affects a rank. The result is checkpointed.
+    ``position`` counts from 1 by descending metric and then by ``code``, which never affects the
+    ``rank``. The at most ``top_n`` metrics at which a group's ranks begin are found first and then
+    joined to its rows, so no group's rows are ever gathered into one value.
     """
-    rankings = checkpointed(_rank(contenders(scored, groups, top_n), groups, top_n, tie_order))
-
-    # Nothing lies measurably below NaN, which sorts first, so it ties its whole group at rank 1.
-    # Such a group is ranked again with the rows that the preselection left out.
-    led_by_nan = F.isnan(F.get("entries", 0).metric)
-    undefined = rankings.where(led_by_nan).select(*groups)
-    if undefined.isEmpty():
-        return rankings
-    whole_groups = scored.join(undefined, list(groups), "left_semi").select(*scored.columns)
-    return rankings.where(~led_by_nan).unionByName(_rank(whole_groups, groups, top_n, tie_order))
+    metric = F.col("metric")
+    in_order = Window.partitionBy(*groups).orderBy(metric.desc(), "code")
+    previous = F.lag(metric).over(in_order)
+    lowest_beyond_tolerance = F.expr(
+        f"min(metric) OVER (PARTITION BY {', '.join(groups)} ORDER BY metric DESC "
+        f"RANGE BETWEEN UNBOUNDED PRECEDING AND {TIE_TOLERANCE} PRECEDING)"
+    )
+    # A rank can begin only at the first row that lies measurably below some other row.
+    may_begin = previous.isNull() | (
+        (previous != metric)
+        & lowest_beyond_tolerance.isNotNull()
+        & ~_lies_below(previous, lowest_beyond_tolerance)
+    )
+    shortlist = _shortlist(scored, groups, top_n)
+    firsts = (
+        shortlist.select(*groups, metric, may_begin.alias("may_begin"))
+        .where("may_begin")
+        .groupBy(*groups)
+        .agg(F.sort_array(F.collect_list(metric), asc=False).alias("metrics"))
+        .select(*groups, _first_metrics(F.col("metrics"), top_n).alias("_firsts"))
+    )
+    fields = [name for name in scored.columns if name not in groups]
+    return (
+        shortlist.join(firsts, list(groups))
+        .withColumn("rank", _rank_of(metric, F.col("_firsts")))
+        .where(F.col("rank") <= top_n)
+        .select(*groups, F.row_number().over(in_order).alias("position"), "rank", *fields)
+    )
 
 
 def contenders(scored: DataFrame, groups: Sequence[str], top_n: int) -> DataFrame:
@@ -101,28 +137,56 @@ def with_entries(rankings: DataFrame) -> DataFrame:
     return rankings.where(F.size("entries") > 0)
 
 
-def _rank(
-    scored: DataFrame, groups: Sequence[str], top_n: int, tie_order: Sequence[str]
+def _scored(totals: DataFrame) -> DataFrame:
+    return with_metric(totals).select(*WINDOW_BOUNDS, *ENTRY_COLUMNS)
+
+
+def _shortlist(
+    scored: DataFrame, groups: Sequence[str], top_n: int, likely: DataFrame | None = None
 ) -> DataFrame:
-    """Sort each group, list the first metric of every rank, and count those at or above a row."""
-    fields = [name for name in scored.columns if name not in groups]
+    """The checkpointed `contenders`, which are sought only among the ``likely`` rows if given."""
+    best = checkpointed(contenders(scored if likely is None else likely, groups, top_n))
+    # Nothing lies measurably below NaN, which sorts first, so it ties its whole group at rank 1.
+    undefined = best.where(F.isnan("metric")).select(*groups)
+    if undefined.isEmpty():
+        return best
+    whole_groups = scored.join(undefined, list(groups), "left_semi")
+    return checkpointed(best.join(undefined, list(groups), "left_anti").unionByName(whole_groups))
+
+
+def _as_rankings(shortlist: DataFrame, top_n: int, tie_order: Sequence[str]) -> DataFrame:
+    fields = [name for name in shortlist.columns if name not in WINDOW_BOUNDS]
     metric = F.col("metric")
     sortable = F.struct(~F.isnan(metric), -metric, *tie_order, F.struct(*fields).alias("row"))
-    lists = scored.groupBy(*groups).agg(F.sort_array(F.collect_list(sortable)).row.alias("rows"))
-
-    def note_rank(firsts: Column, row: Column) -> Column:
-        opens_rank = _lies_below(row.metric, F.element_at(firsts, -1))
-        return F.when(opens_rank, F.array_append(firsts, row.metric)).otherwise(firsts)
 
     def to_entries(firsts: Column) -> Column:
         def entry(row: Column) -> Column:
-            rank = F.size(F.filter(firsts, lambda first: first >= row.metric))
-            return F.struct(rank.alias("rank"), *(row[name].alias(name) for name in fields))
+            rank = _rank_of(row.metric, firsts).alias("rank")
+            return F.struct(rank, *(row[name].alias(name) for name in fields))
 
         return F.filter(F.transform("rows", entry), lambda ranked: ranked.rank <= top_n)
 
-    entries = F.aggregate("rows", F.array(F.get("rows", 0).metric), note_rank, to_entries)
-    return lists.select(*groups, entries.alias("entries"))
+    # As the argument of a function, the first metrics are computed once rather than per entry.
+    entries = F.transform(F.array(_first_metrics(F.col("rows.metric"), top_n)), to_entries)[0]
+    return (
+        shortlist.groupBy(*WINDOW_BOUNDS)
+        .agg(F.sort_array(F.collect_list(sortable)).row.alias("rows"))
+        .select(*WINDOW_BOUNDS, entries.alias("entries"))
+    )
+
+
+def _first_metrics(descending: Column, top_n: int) -> Column:
+    """The metric at which each rank begins, up to the first rank that misses the cut."""
+
+    def note_rank(firsts: Column, metric: Column) -> Column:
+        begins = (F.size(firsts) <= top_n) & _lies_below(metric, F.element_at(firsts, -1))
+        return F.when(begins, F.array_append(firsts, metric)).otherwise(firsts)
+
+    return F.aggregate(descending, F.array(F.get(descending, 0)), note_rank)
+
+
+def _rank_of(metric: Column, firsts: Column) -> Column:
+    return F.size(F.filter(firsts, lambda first: first >= metric))
 
 
 def _lies_below(metric: Column, other: Column) -> Column:

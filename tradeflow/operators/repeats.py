@@ -1,161 +1,69 @@
 """Repeated deliveries, when a trade is remembered only for a while.
 
-Whether a copy passes depends on when its key last passed, which makes each key a chain. Three
-exact methods follow that chain, chosen so that no task holds more than a bounded part of a key:
-
-* up to about a thousand copies, each copy replays those before it;
-* up to a million distinct arrival instants, one task walks through just those instants;
-* beyond that, pointer doubling finds the passes in a logarithmic number of joins.
+Whether a copy passes depends on when its key last passed, which makes each key a chain. One linear
+method follows every chain: the copies are reduced to their distinct arrival instants before any
+shuffle, and each task streams through its sorted instants, keeping only the time of the last pass.
+The deliveries themselves are never partitioned by key, so a key may have any number of copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.trade import ARCHIVE_CLOCK, TRADE_KEY, ArrivalClock
-from tradeflow.operators.dedup import first_per_key
-from tradeflow.operators.running import balanced_slices, lowest, running
-from tradeflow.session import checkpointed, staged
-
-# The rows of a key with more copies than about this are never sent to one task.
-MAX_COPIES_PER_TASK = 1_000
-# Crowded keys are spotted in a sample that holds this many copies of a key at the limit. One of
-# three times the limit is missed less than once in 10^8, and would then only be slower.
-_SAMPLED_COPIES = 20
-
-_IS_NEW = "_is_new"
-_AT = "_at"
-_NEXT = "_next"
-_PASSING_ORDER = (_IS_NEW, _AT, "arrival_id")
 
 
-def flag_repeats(
+def passing_arrivals(
     deliveries: DataFrame,
     memory_ms: int | Column,
     remembered: DataFrame | None = None,
     keys: Sequence[str] = TRADE_KEY,
     clock: ArrivalClock = ARCHIVE_CLOCK,
-    max_copies_per_task: int = MAX_COPIES_PER_TASK,
 ) -> DataFrame:
-    """Add ``is_repeat``: whether the row arrived under ``memory_ms`` after its key last passed.
+    """The ``keys``, arrival time and ``arrival_id`` of every delivery that is not a repeat.
 
-    Repeats do not extend the memory: with ten minutes, copies arriving at minutes 0, 9, 11 and 19
-    pass, repeat, pass and repeat.
+    A repeat arrives under ``memory_ms`` after its key last passed. Repeats do not extend the
+    memory: with ten minutes, copies at minutes 0, 9, 11 and 19 pass, repeat, pass and repeat.
 
     Args:
         memory_ms: A number, or a column that depends only on ``keys``.
         remembered: Keys that passed before these rows, one row each with that time on the clock.
-        max_copies_per_task: Where the methods for crowded keys take over. All are exact.
     """
-    keys, memory = list(keys), F.lit(memory_ms).cast("bigint") * clock.ticks_per_ms
-    copies = deliveries.withColumn(_IS_NEW, F.lit(True))
+    instants = deliveries.groupBy(*keys, clock.column).agg(F.min("arrival_id").alias("arrival_id"))
     if remembered is not None:
-        earlier = remembered.select(*keys, clock.column, F.lit(False).alias(_IS_NEW))
-        copies = copies.unionByName(earlier, allowMissingColumns=True)
-    copies = copies.withColumnRenamed(clock.column, _AT)
-
-    fraction = min(1.0, _SAMPLED_COPIES / max_copies_per_task)
-    sampled = deliveries.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    crowded = sampled.where(F.col("count") > max_copies_per_task * fraction)
-    if crowded.isEmpty():
-        flagged = _flag_by_replay(copies, keys, memory)
-    else:
-        crowded = staged(crowded.select(*keys))
-        few, many = (copies.join(crowded, keys, how) for how in ("left_anti", "left_semi"))
-        # Replaying is quadratic and walking is linear, so a task can walk the square of the limit.
-        flagged = _flag_by_replay(few, keys, memory).unionByName(
-            _flag_crowded(many, keys, memory, max_instants=max_copies_per_task**2)
-        )
-    flagged = flagged.where(_IS_NEW).withColumnRenamed(_AT, clock.column)
-    return flagged.select(*deliveries.columns, "is_repeat")
-
-
-def _flag_by_replay(copies: DataFrame, keys: list[str], memory: Column) -> DataFrame:
-    """Judge each copy by replaying the few that its key had before it."""
-    at, earlier = F.col(_AT), F.col("_earlier")
-    in_order = Window.partitionBy(*keys).orderBy(*_PASSING_ORDER)
+        instants = instants.union(remembered.select(*keys, clock.column, F.lit(None)))
+    in_order = Window.partitionBy(*keys).orderBy(F.isnotnull("arrival_id"), clock.column)
+    steps = {
+        "is_first": F.row_number().over(in_order) == 1,
+        "memory": F.lit(memory_ms).cast("bigint") * clock.ticks_per_ms,
+    }
+    inputs, outputs = [clock.column, *steps], instants.columns
+
+    def follow_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forgotten_at = 0
+        for batch in batches:
+            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs)
+            verdicts = []
+            for at, is_first, memory in zip(*columns):
+                if passes := is_first or at >= forgotten_at:
+                    forgotten_at = at + memory
+                verdicts.append(passes)
+            yield batch.select(outputs).filter(pa.array(verdicts))
 
-    def last_pass(passed_at: Column, instant: Column) -> Column:
-        return F.when(instant >= passed_at + memory, instant).otherwise(passed_at)
-
-    is_repeat = (
-        F.when(F.size(earlier) == 0, False)
-        .when(at < earlier[0] + memory, True)
-        .otherwise(at < F.aggregate(earlier, earlier[0], last_pass) + memory)
+    return (
+        instants.withColumns(steps)
+        .mapInArrow(follow_chains, instants.schema)
+        .where(F.isnotnull("arrival_id"))
     )
-    before = F.collect_list(at).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return copies.withColumn("_earlier", before).withColumn("is_repeat", is_repeat).drop("_earlier")
 
 
-def _flag_crowded(
-    copies: DataFrame, keys: list[str], memory: Column, max_instants: int
+def without_repeats(
+    deliveries: DataFrame, memory_ms: int, remembered: DataFrame | None = None
 ) -> DataFrame:
-    """Find the passes from the distinct arrival instants alone; the rows stay where they are."""
-    instant = [*keys, _AT]
-    instants = checkpointed(
-        first_per_key(copies.select(*keys, *_PASSING_ORDER), instant, _PASSING_ORDER)
-    )
-    if instants.groupBy(*keys).count().where(F.col("count") > max_instants).isEmpty():
-        passes = _passes_by_walking(instants, keys, memory)
-    else:
-        passes = _passes_by_doubling(instants, keys, memory)
-    passed = instants.join(passes, instant, "left_semi").select(*keys, "arrival_id")
-    passed = staged(passed).withColumn("is_repeat", F.lit(False))
-    return copies.join(passed, [*keys, "arrival_id"], "left").fillna({"is_repeat": True})
-
-
-def _passes_by_walking(instants: DataFrame, keys: list[str], memory: Column) -> DataFrame:
-    """Walk once through each key's instants, which must be known to fit into one array."""
-
-    def note_pass(passes: Column, instant: Column) -> Column:
-        is_forgotten = instant >= F.element_at(passes, -1) + memory
-        return F.when(is_forgotten, F.array_append(passes, instant)).otherwise(passes)
-
-    in_order = F.sort_array(F.collect_list(F.struct(_IS_NEW, _AT)))[_AT]
-    passes = F.aggregate("instants", F.slice("instants", 1, 1), note_pass)
-    walked = instants.groupBy(*keys).agg(in_order.alias("instants"))
-    return walked.select(*keys, F.explode(passes).alias(_AT))
-
-
-def _passes_by_doubling(instants: DataFrame, keys: list[str], memory: Column) -> DataFrame:
-    """Find each key's passes by pointer doubling, without gathering the key anywhere.
-
-    Every instant points to the instant that would pass next. Each step follows the pointers from
-    all passes found so far and then doubles their reach.
-    """
-    instant = [*keys, _AT]
-    passes = staged(first_per_key(instants, keys, _PASSING_ORDER).select(*instant))
-    pointers = staged(_next_passes(instants, keys, memory))
-    while True:
-        reached = pointers.join(passes, instant, "left_semi").select(*keys, _NEXT).toDF(*instant)
-        if reached.isEmpty():
-            return passes
-        passes = staged(passes.unionByName(reached))
-        # Paths merge, and an instant that no pointer reaches any more cannot be a later pass.
-        in_play = pointers.select(*keys, _NEXT).toDF(*instant).distinct().unionByName(passes)
-        first_leg = pointers.join(in_play, instant, "left_semi").withColumnRenamed(_NEXT, "_via")
-        second_leg = pointers.withColumnRenamed(_AT, "_via")
-        pointers = staged(first_leg.join(second_leg, [*keys, "_via"]).drop("_via"))
-
-
-def _next_passes(instants: DataFrame, keys: list[str], memory: Column) -> DataFrame:
-    """Pair each instant of a key with its first instant at least the memory later, if any."""
-    at = F.col(_AT)
-    arrivals = instants.select(*keys, (-at).alias("backwards"), at.alias(_NEXT))
-    expiries = instants.select(*keys, (-at - memory).alias("backwards"), at)
-    timeline = arrivals.unionByName(expiries, allowMissingColumns=True)
-    return (
-        running(
-            timeline,
-            {_NEXT: (lowest, F.col(_NEXT))},
-            keys=keys,
-            # Only an expiry has an instant here, so it sorts after an arrival at the same time.
-            order=["backwards", _AT],
-            slices=balanced_slices(timeline, [*keys, "backwards"]),
-        )
-        .select(*keys, _AT, _NEXT)
-        .dropna(subset=[_AT, _NEXT])
-    )
+    """The deliveries that are among the `passing_arrivals`."""
+    passes = passing_arrivals(deliveries, memory_ms, remembered)
+    return deliveries.join(passes, "arrival_id", "left_semi").select(*deliveries.columns)

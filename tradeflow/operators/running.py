@@ -44,6 +44,7 @@ def running(
     slices: Slicer,
     keys: Sequence[str] = (),
     inclusive: bool = True,
+    local_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates per ``keys``, in ascending ``order``.
 
@@ -52,6 +53,8 @@ def running(
         measures: For each new column, how to merge and what.
         slices: `period_slices` or `balanced_slices`.
         inclusive: Whether a row's own value counts. If not, the first row gets null.
+        local_rows: More rows, which hold values of measures under their names. They count only
+            within their own slice, are read once, and are not returned.
     """
 
     def merged(frame: WindowSpec | None) -> dict[str, Column]:
@@ -69,9 +72,13 @@ def running(
         .agg(*(value.alias(name) for name, value in merged(None).items()))
         .withColumns({**merged(earlier_slices), _IS_ROW: F.lit(False)})
     )
+    if local_rows is not None:
+        local = slices(local_rows).withColumn(_IS_ROW, F.lit(False))
+        sliced = sliced.unionByName(local, allowMissingColumns=True)
+    # Openings have no place in the order, so they sort first.
     so_far = (
         Window.partitionBy(SLICE, *keys)
-        .orderBy(_IS_ROW, *order)
+        .orderBy(*order, _IS_ROW)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
     return (
@@ -96,12 +103,10 @@ def balanced_slices(like: DataFrame, columns: Sequence[str]) -> Slicer:
     """
     slice_count = _SLICES_PER_TASK * shuffle_width(like.sparkSession)
     places = like.select(*columns)
-    fraction = min(1.0, slice_count * _SAMPLES_PER_SLICE / max(places.count(), 1))
+    sample = places.orderBy(F.xxhash64(*columns)).limit(slice_count * _SAMPLES_PER_SLICE)
     in_order = F.sort_array(F.collect_list(F.struct(*columns)))
     picks = F.filter(in_order, lambda _, index: index % _SAMPLES_PER_SLICE == 1)
-    cuts_json, cut_count = (
-        places.sample(fraction, seed=0).agg(F.to_json(picks), F.size(picks)).first()
-    )
+    cuts_json, cut_count = sample.agg(F.to_json(picks), F.size(picks)).first()
     cuts = F.from_json(F.lit(cuts_json), ArrayType(places.schema))
 
     def add_slice(rows: DataFrame) -> DataFrame:

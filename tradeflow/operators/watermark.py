@@ -7,12 +7,20 @@ feed alone: a replay of last week gives the rankings that were published last we
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions.clock import missed_windows, period_start, window_count
-from tradeflow.functions.trade import ARCHIVE_CLOCK, ARRIVAL_ORDER, ArrivalClock
-from tradeflow.operators.repeats import flag_repeats
+from tradeflow.functions.clock import (
+    EARLIEST_MS,
+    missed_windows,
+    period_start,
+    shifted,
+    window_count,
+)
+from tradeflow.functions.trade import ARCHIVE_CLOCK, ArrivalClock
+from tradeflow.operators.repeats import passing_arrivals
 from tradeflow.operators.running import balanced_slices, highest, lowest, period_slices, running
 from tradeflow.session import checkpointed
 from tradeflow.settings import DAY_MS, DEFAULTS, Settings, Windows
@@ -27,19 +35,32 @@ def stamp_watermarks(
     delay_ms: int,
     start_ms: int | None = None,
     clock: ArrivalClock = ARCHIVE_CLOCK,
+    passes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``watermark_ms``: the highest event time among earlier arrivals, minus the delay.
 
-    ``start_ms`` is the watermark before these rows. Without it the first row's is null.
+    Also adds ``reached_ms``, the watermark once the row itself has been seen.
+
+    Args:
+        start_ms: The watermark before these rows. Without it the first row's is null.
+        passes: The arrivals that are not repeats. Given these, the same shuffle adds ``is_repeat``.
     """
+    reach, arrival = shifted("trade_timestamp", -delay_ms), F.struct(*clock.order)
+    measures = {"watermark_ms": (highest, reach)}
+    if passes is not None:
+        measures["last_pass"] = (highest, F.when(F.lit(False), arrival))
+        passes = passes.select(*clock.order, arrival.alias("last_pass"))
     stamped = running(
         deliveries,
-        {"watermark_ms": (highest, F.try_subtract("trade_timestamp", F.lit(delay_ms)))},
+        measures,
         order=clock.order,
         slices=balanced_slices(deliveries, clock.order),
         inclusive=False,
-    )
-    return stamped.withColumn("watermark_ms", F.greatest("watermark_ms", F.lit(start_ms)))
+        local_rows=passes,
+    ).withColumn("watermark_ms", F.greatest("watermark_ms", F.lit(start_ms)))
+    if passes is not None:
+        stamped = stamped.withColumn("is_repeat", ~arrival.eqNullSafe(F.col("last_pass")))
+    return stamped.withColumn("reached_ms", F.greatest("watermark_ms", reach)).drop("last_pass")
 
 
 def admit(
@@ -49,12 +70,63 @@ def admit(
     watermark_ms: int | None = None,
     clock: ArrivalClock = ARCHIVE_CLOCK,
 ) -> DataFrame:
-    """Add what the live jobs need to know of a delivery: ``is_repeat`` and ``watermark_ms``.
+    """Add what the live jobs need to know of a delivery: ``is_repeat`` and its watermarks.
 
     ``remembered`` and ``watermark_ms`` continue from earlier rows of the same feed.
     """
-    flagged = flag_repeats(deliveries, settings.repeat_memory_ms, remembered, clock=clock)
-    return stamp_watermarks(flagged, settings.watermark_delay_ms, watermark_ms, clock)
+    passes = passing_arrivals(deliveries, settings.repeat_memory_ms, remembered, clock=clock)
+    return stamp_watermarks(deliveries, settings.watermark_delay_ms, watermark_ms, clock, passes)
+
+
+def partition_watermarks(
+    deliveries: DataFrame, delay_ms: int, before: Mapping[int, int]
+) -> dict[int, int]:
+    """The watermark of each topic partition named in ``before``, after ``deliveries``."""
+    reached = dict(
+        deliveries.where(F.col("topic_partition").isin(*before))
+        .groupBy("topic_partition")
+        .agg(F.max(shifted("trade_timestamp", -delay_ms)))
+        .collect()
+    )
+    return {number: max(ms, reached.get(number, ms)) for number, ms in before.items()}
+
+
+def wait_for_slowest(
+    deliveries: DataFrame, delay_ms: int, before: Mapping[int, int], clock: ArrivalClock
+) -> DataFrame:
+    """Set ``watermark_ms`` and ``reached_ms`` to the lowest watermark of any topic partition.
+
+    ``before`` has the watermarks before these rows, `EARLIEST_MS` for a partition without one.
+    Partitions that it does not name neither hold the watermark back nor move it.
+
+    A partition's watermark at any moment is the one that its next message finds, or its final one.
+    So the lowest of all is a running minimum from the end, however many partitions there are.
+    """
+    final = min(partition_watermarks(deliveries, delay_ms, before).values(), default=EARLIEST_MS)
+    starts = F.create_map(*(F.lit(value).cast("bigint") for x in before.items() for value in x))
+    start = F.try_element_at(starts, F.col("topic_partition").cast("bigint"))
+    found = running(
+        deliveries,
+        {"found_ms": (highest, shifted("trade_timestamp", -delay_ms))},
+        keys=["topic_partition"],
+        order=clock.order,
+        slices=balanced_slices(deliveries, ["topic_partition", *clock.order]),
+        inclusive=False,
+    ).withColumn("found_ms", F.when(start.isNotNull(), F.greatest("found_ms", start)))
+    backwards = {f"{name}_backwards": F.bitwise_not(name) for name in clock.order}
+    found = checkpointed(found.withColumns(backwards))
+    return (
+        running(
+            found,
+            {"reached_ms": (lowest, F.col("found_ms"))},
+            order=[*backwards],
+            slices=balanced_slices(found, [*backwards]),
+            inclusive=False,
+        )
+        .withColumn("reached_ms", F.least("reached_ms", F.lit(final)))
+        .withColumn("watermark_ms", F.least("reached_ms", "found_ms"))
+        .drop("found_ms", *backwards)
+    )
 
 
 def with_lateness(stamped: DataFrame, windows: Windows) -> DataFrame:
@@ -72,16 +144,22 @@ def with_lateness(stamped: DataFrame, windows: Windows) -> DataFrame:
 
 
 def with_closing_arrival(
-    periods: DataFrame, end: str, deliveries: DataFrame, delay_ms: int, pane_ms: int
+    periods: DataFrame,
+    end: str,
+    deliveries: DataFrame,
+    reached: Column,
+    pane_ms: int,
+    clock: ArrivalClock = ARCHIVE_CLOCK,
 ) -> DataFrame:
     """Add ``closed_by`` and ``closed_ms``: the first arrival that takes the watermark to ``end``.
 
     Both are null for a period that stays open. ``periods`` has one row per value of ``end``, each
-    a multiple of ``pane_ms``.
+    a multiple of ``pane_ms``. ``reached`` is how far a delivery takes the watermark.
     """
-    reach = period_start(F.col("trade_timestamp") - delay_ms, pane_ms)
-    closers = deliveries.groupBy((-reach).alias("backwards")).agg(
-        F.min(F.struct(*ARRIVAL_ORDER)).alias("closer")
+    closers = (
+        deliveries.groupBy((-period_start(reached, pane_ms)).alias("backwards"))
+        .agg(F.min(F.struct(*dict.fromkeys([*clock.order, "received_ms"]))).alias("closer"))
+        .dropna()
     )
     timeline = periods.withColumn("backwards", -F.col(end)).unionByName(
         closers, allowMissingColumns=True

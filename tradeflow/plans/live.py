@@ -9,7 +9,7 @@ from tradeflow.jobs.corrections import CorrectedTotals, daily_flow
 from tradeflow.operators.flow import to_totals
 from tradeflow.plans import sql_parts as sql
 from tradeflow.plans.runs import admit_topic, admitted_trades, caught_up, message_topic
-from tradeflow.session import checkpointed, scratch_folder
+from tradeflow.session import scratch_folder
 from tradeflow.settings import HOUR_MS, MINUTE_MS, Settings, Windows
 from tradeflow.sources.tables import stream_table
 from tradeflow.sources.topic import LATEST
@@ -30,6 +30,16 @@ def stream_ranking_job(spark: SparkSession, tables: str) -> DataFrame:
     return caught_up(RankingJob, admitted).entries()
 
 
+def stream_partition_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """The live ranking that waits for the slowest partition, with the message that closed each."""
+    topic = message_topic(tables)
+    admitted = admit_topic(spark, topic, wait_for=topic.partitions(spark)).admitted.stream()
+    entries = caught_up(RankingJob, admitted).entries()
+    closings = caught_up(WindowClosingJob, admitted).closings.read()
+    closed = entries.join(closings.select("window_end", "closed_by"), "window_end")
+    return closed.select(*entries.columns, "closed_by")
+
+
 def ranking_sink(spark: SparkSession, tables: str) -> DataFrame:
     """The text log that the live ranking writes: one line per closed window."""
     admitted = admit_topic(spark, message_topic(tables)).admitted.stream()
@@ -99,7 +109,7 @@ WHERE window_end <= {sql.FINAL_WATERMARK} GROUP BY ALL
 
 def stream_watermark(spark: SparkSession, tables: str) -> DataFrame:
     """Which arrival closed each window, and so how long after its end it could be published."""
-    return caught_up(WindowClosingJob, admitted_trades(spark, tables)).closings.read()
+    return caught_up(WindowClosingJob, stream_table(spark, tables, "trades")).closings.read()
 
 
 STREAM_WATERMARK_SQL = f"""
@@ -129,19 +139,19 @@ FROM {sql.windows_of("passed")} WHERE window_end <= watermark_ms GROUP BY ALL
 
 def corrected_live_totals(spark: SparkSession, tables: str) -> DataFrame:
     """The late path end to end: daily totals of the on-time trades, corrected by the late ones."""
-    split = caught_up(LateTradesJob, admitted_trades(spark, tables))
+    on_time, late = caught_up(LateTradesJob, admitted_trades(spark, tables)).correction_inputs()
     totals = CorrectedTotals(spark, scratch_folder(spark, "totals"))
-    totals.run(checkpointed(to_totals(daily_flow(split.on_time.read()))), split.late_topic())
+    totals.run(to_totals(daily_flow(on_time)), late)
     return totals.read()
 
 
 CORRECTED_LIVE_TOTALS_SQL = f"""
-WITH RECURSIVE {sql.PASSED},
+WITH {sql.STAMPED},
 counted AS (
-    SELECT *, (watermark_ms >= {sql.floor_to("trade_timestamp", 60000)} + 60000) IS TRUE AS is_late
-    FROM passed
-    QUALIFY NOT is_late
-        OR row_number() OVER (PARTITION BY code, sequential_id, is_late ORDER BY arrival_id) = 1
+    SELECT *, watermark_ms >= {sql.floor_to("trade_timestamp", 60000)} + 60000 AS is_late
+    FROM stamped
+    QUALIFY row_number()
+        OVER (PARTITION BY code, sequential_id ORDER BY received_ms, arrival_id) = 1
 )
 SELECT {sql.utc_date("trade_timestamp")} AS trade_date, code, {sql.SUMS},
     count(*) FILTER (is_late) AS late_count

@@ -8,7 +8,7 @@ from tradeflow.analytics.reconciliation import rank_differences
 from tradeflow.functions.clock import epoch_ms
 from tradeflow.models import anomalies, forecasts, impact, segments, sides
 from tradeflow.operators.flow import sliding_totals
-from tradeflow.operators.ranking import rank_windows
+from tradeflow.operators.ranking import window_entries
 from tradeflow.plans import sql_parts as sql
 from tradeflow.plans.runs import archived_trades
 from tradeflow.session import checkpointed, scratch_folder
@@ -38,7 +38,7 @@ def side_repair_impact(spark: SparkSession, tables: str) -> DataFrame:
     """The places that change when trades without a usable side stop counting as sells."""
     trades = checkpointed(archived_trades(spark, tables))
     reported, repaired = (
-        rank_windows(sliding_totals(version)) for version in (trades, sides.repair_sides(trades))
+        window_entries(sliding_totals(version)) for version in (trades, sides.repair_sides(trades))
     )
     return rank_differences(reported, repaired, ("reported_rank", "repaired_rank"))
 

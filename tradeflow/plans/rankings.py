@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeflow.analytics import backtest, currency, reconciliation, views
 from tradeflow.jobs.rankings import RankingRefresh, backfill, rank_partials
 from tradeflow.operators.flow import market_totals, merge_partials, sliding_totals, with_metric
-from tradeflow.operators.ranking import ENTRY_COLUMNS, rank_windows, ranking_entries
+from tradeflow.operators.ranking import ENTRY_COLUMNS, ranking_entries, window_entries
 from tradeflow.plans import sql_parts as sql
 from tradeflow.plans.runs import HOME_CURRENCY, archived_trades
 from tradeflow.session import scratch_folder
@@ -116,7 +116,7 @@ FROM sliding WHERE contains(code, '-') AND sum_amount <> 0 QUALIFY position <= 5
 def home_currency_ranking(spark: SparkSession, tables: str, home: str = HOME_CURRENCY) -> DataFrame:
     """The top 20 per window with every amount converted at the rate of its moment."""
     converted = currency.in_home_currency(archived_trades(spark, tables), home)
-    return ranking_entries(rank_windows(sliding_totals(converted))).drop("position")
+    return window_entries(sliding_totals(converted)).drop("position")
 
 
 HOME_CURRENCY_RANKING_SQL = f"""

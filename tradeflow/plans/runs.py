@@ -41,6 +41,7 @@ def message_topic(
     return FileTopic(table_path(tables, "trade_messages"), start_offset, first_start_ms)
 
 
-def admit_topic(spark: SparkSession, topic: FileTopic) -> MessageAdmission:
+def admit_topic(spark: SparkSession, topic: FileTopic, **options: Any) -> MessageAdmission:
     """Admission, run over everything that ``topic`` delivers."""
-    return MessageAdmission(spark, topic, scratch_folder(spark, "MessageAdmission")).catch_up()
+    folder = scratch_folder(spark, "MessageAdmission")
+    return MessageAdmission(spark, topic, folder, **options).catch_up()

@@ -30,6 +30,11 @@ class Windows:
         """The longest stretch of time that no window boundary cuts."""
         return math.gcd(self.size_ms, self.slide_ms)
 
+    @property
+    def tumbling(self) -> Windows:
+        """Windows of one slide, which do not overlap."""
+        return Windows(self.slide_ms, self.slide_ms)
+
 
 @dataclass(frozen=True)
 class Settings:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.sources.stores import AppendTable
@@ -18,7 +18,10 @@ Sender = Callable[[str, str], None]
 
 class MessageSink(Protocol):
     def send(self, messages: DataFrame, batch_id: int) -> None:
-        """Deliver one batch of rows that have ``message_key`` and ``message_value``."""
+        """Deliver rows that have ``message_key`` and ``message_value``, or raise an error.
+
+        After a failure or a crash, the messages of a batch come again, whole or in parts.
+        """
 
 
 @dataclass(frozen=True)
@@ -28,8 +31,15 @@ class FolderSink:
     path: str
 
     def send(self, messages: DataFrame, batch_id: int) -> None:
-        table = AppendTable(messages.sparkSession, self.path, messages.schema.toDDL())
-        table.append(messages, batch_id)
+        folder = f"{self.path}/source_batch={batch_id}"
+        table = AppendTable(messages.sparkSession, folder, messages.schema.toDDL())
+        if table.batch_ids():
+            messages = messages.exceptAll(table.read())
+        table.append(messages, table.next_batch_id())
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All messages that have been sent."""
+        return AppendTable(spark, self.path, schema).read()
 
 
 @dataclass(frozen=True)

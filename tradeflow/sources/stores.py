@@ -1,8 +1,9 @@
-"""Output tables that take each numbered batch of rows exactly once.
+"""Output tables that take each numbered batch of rows exactly once. All are plain Parquet folders.
 
-A batch is written aside and then renamed to ``batch=N``, so readers see all of it or none, a
-replayed batch is recognised by its folder, and nothing is ever overwritten. This asks of the file
-system what a Structured Streaming checkpoint asks: atomic renames, and one writer at a time.
+A batch is written aside and then renamed to ``batch=N``, so it is stored whole or not at all, and a
+replayed batch is recognised by its folder. This asks of the file system what a Structured
+Streaming checkpoint asks: atomic renames, and one writer at a time. Nothing that an earlier run
+wrote is ever deleted.
 """
 
 from __future__ import annotations
@@ -18,17 +19,27 @@ from pyspark.sql.types import StructType
 from tradeflow.sources.folder import Folder
 
 BATCH = "batch"
+# The name that Spark gives the partition of null values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _MARKS_FILE = "_marks.json"
 
 
 def partitions_of(rows: DataFrame, period: Column) -> list[str]:
     """The days or months that ``rows`` fall in, spelled as in partition folder names."""
-    return [value for (value,) in rows.select(period.cast("string")).distinct().collect()]
+    return [value for (value,) in rows.select(_folder_name(period)).distinct().collect()]
+
+
+def _folder_name(value: Column) -> Column:
+    return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
 
 
 class _BatchFolders:
     """A folder of write-once ``batch=N`` subfolders with a declared schema."""
 
+    # Where in its folder a batch keeps its rows if the table has no partition column.
+    _only_partition = ""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -38,7 +49,7 @@ class _BatchFolders:
         file_format: str = "parquet",
     ) -> None:
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.folder = self._batches = Folder(spark, path)
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.partition_by = partition_by
@@ -47,13 +58,20 @@ class _BatchFolders:
 
     def batch_ids(self) -> list[int]:
         """The stored batches, oldest first."""
-        return sorted(map(int, self.folder.partition_values(BATCH)))
+        return sorted(map(int, self._batches.partition_values(BATCH)))
 
     def next_batch_id(self) -> int:
         return max(self.batch_ids(), default=-1) + 1
 
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or only those of the given values of the partition column."""
+        rows = self._load([self.folder.path])
+        if partitions is None:
+            return rows
+        return rows.where(_folder_name(F.col(self.partition_by)).isin(list(partitions)))
+
     def _batch(self, batch_id: int) -> Folder:
-        return self.folder / f"{BATCH}={batch_id}"
+        return self._batches / f"{BATCH}={batch_id}"
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -66,7 +84,8 @@ class _BatchFolders:
         rows = rows.select(*self.columns)
         if self.partition_by:
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.save(draft.path, format=self.file_format, partitionBy=self.partition_by)
+        target = draft if self.partition_by else draft / self._only_partition
+        rows.write.save(target.path, format=self.file_format, partitionBy=self.partition_by)
         if marks:
             draft.write_json(_MARKS_FILE, marks)
         draft.move_to(self._batch(batch_id))
@@ -82,15 +101,8 @@ class AppendTable(_BatchFolders):
             self._publish(rows, batch_id)
         return self._load([batch.path])
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or only those of the given values of the partition column."""
-        rows = self._load([self.folder.path])
-        if partitions is None:
-            return rows
-        return rows.where(F.col(self.partition_by).cast("string").isin(list(partitions)))
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self._load([self._batch(batch_id).path])
+    def read_batch(self, *batch_ids: int) -> DataFrame:
+        return self._load([self._batch(batch_id).path for batch_id in batch_ids])
 
     def stream(self) -> DataFrame:
         """Follow the table as a stream. A micro-batch holds whole batches, in order."""
@@ -99,68 +111,88 @@ class AppendTable(_BatchFolders):
 
 
 class MergeTable(_BatchFolders):
-    """A table whose rows change. A batch holds new copies of just the partitions it touched.
+    """A table whose rows change. Any reader of partitioned folders finds each current row once.
 
-    Readers take each partition from the newest batch that has it.
+    New copies of the touched partitions are committed as a batch under ``_log`` and then exchanged
+    with those in the table. If a crash cuts the exchange short, the next merge finishes it. A
+    replaced copy that an earlier run wrote stays in the log.
     """
 
+    _only_partition = "part=all"
+
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
     ) -> None:
         super().__init__(spark, path, schema, partition_by)
-        self._written: set[int] = set()
-
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or only those of the given values of the partition column."""
-        newest = self._newest_batches()
-        if not self.partition_by:
-            return self._load([self._batch(batch_id).path for batch_id in newest.values()])
-        wanted = newest.keys() if partitions is None else newest.keys() & set(partitions)
-        return self._load(
-            [
-                f"{self.folder.path}/{BATCH}={newest[value]}/{self.partition_by}={value}"
-                for value in sorted(wanted)
-            ]
-        )
+        self._batches = self.folder / "_log"
+        self._batches.create()
+        self._own_partitions: set[str] = set()
+        self._spent_batch: Folder | None = None
+
+    def has_applied(self, batch_id: int) -> bool:
+        """Whether this batch or a later one is in the table. Only the writer may ask."""
+        stored = self.batch_ids()[-1:]
+        for last in stored:
+            self._exchange(self._batch(last))
+        return any(last >= batch_id for last in stored)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int,
+        touched: Iterable[str] | None = None,
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(stored, changes)``.
 
-        A batch that is not newer than the table has been applied before and is ignored.
-        ``changes`` are read more than once, so checkpoint them if they are costly.
+        A batch that has been applied before is ignored. Unless the ``touched`` partitions are
+        given, ``changes`` are read twice, so checkpoint them if they are costly.
         """
-        if any(stored >= batch_id for stored in self.batch_ids()):
+        if self.has_applied(batch_id):
             return
-        touched = partitions_of(changes, F.col(self.partition_by)) if self.partition_by else None
-        in_use = set(self._newest_batches().values())
-        self._publish(combine(self.read(touched), changes), batch_id)
-        # Copies that were current a moment ago stay for the readers that are still on them.
-        for superseded in self._written - in_use:
-            self._batch(superseded).remove()
-        self._written = (self._written & in_use) | {batch_id}
+        if touched is None and self.partition_by and self._partitions_in(self.folder):
+            touched = partitions_of(changes, F.col(self.partition_by))
+        self._commit(combine(self.read(touched), changes), batch_id)
 
     def upsert(self, rows: DataFrame, keys: list[str], batch_id: int) -> None:
-        """Store ``rows`` in place of all stored rows that have their ``keys``."""
-
-        def replace(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            kept = stored.join(changes.select(*keys).distinct(), keys, "left_anti")
-            return kept.unionByName(changes)
-
-        self.merge(rows.select(*self.columns), replace, batch_id)
-
-    def _newest_batches(self) -> dict[str | None, int]:
-        if not self.partition_by:
-            return {None: batch_id for batch_id in self.batch_ids()[-1:]}
-        return {
-            value: batch_id
-            for batch_id in self.batch_ids()
-            for value in self._batch(batch_id).partition_values(self.partition_by)
-        }
+        """Store ``rows`` in place of all stored rows of their partition that have their ``keys``.
+
+        A partition in which that changes nothing is not written again.
+        """
+        if self.has_applied(batch_id):
+            return
+        partition, rows = F.col(self.partition_by), rows.select(*self.columns)
+        if self._partitions_in(self.folder):
+            stored, new_keys = self.read(partitions_of(rows, partition)), rows.select(*keys)
+            kept, replaced = (
+                stored.join(new_keys, keys, how).select(*self.columns)
+                for how in ("left_anti", "left_semi")
+            )
+            differences = rows.exceptAll(replaced).union(replaced.exceptAll(rows))
+            changed = partitions_of(differences, partition)
+            rows = kept.union(rows).where(_folder_name(partition).isin(changed))
+        self._commit(rows, batch_id)
+
+    def _commit(self, rows: DataFrame, batch_id: int) -> None:
+        self._publish(rows, batch_id)
+        if self._spent_batch is not None:
+            self._spent_batch.remove()
+        batch = self._batch(batch_id)
+        written = set(self._partitions_in(batch))
+        inherited = written & set(self._partitions_in(self.folder)) - self._own_partitions
+        self._exchange(batch)
+        self._own_partitions |= written
+        self._spent_batch = None if inherited else batch
+
+    def _exchange(self, batch: Folder) -> None:
+        for name in self._partitions_in(batch):
+            if (self.folder / name).exists():
+                (self.folder / name).move_to(batch / f"replaced-{name}")
+            (batch / name).move_to(self.folder / name)
+
+    def _partitions_in(self, folder: Folder) -> list[str]:
+        column = self.partition_by or self._only_partition.partition("=")[0]
+        return [f"{column}={value}" for value in folder.partition_values(column)]
 
 
 class StateTable(_BatchFolders):

@@ -16,6 +16,7 @@ WINDOW_FIELDS = "window_start bigint, window_end bigint"
 ENTRY_FIELDS = (
     "rank int, code string, sum_volume double, sum_amount double, metric double, trade_count bigint"
 )
+LISTED_FIELDS = f"{WINDOW_FIELDS}, position int, {ENTRY_FIELDS}"
 RANKING_FIELDS = f"{WINDOW_FIELDS}, entries array<struct<{ENTRY_FIELDS}>>"
 
 SCHEMAS = {

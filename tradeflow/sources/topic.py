@@ -33,6 +33,9 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession, job_folder: str) -> DataFrame:
         """The messages for the job that keeps its position in ``job_folder``."""
 
+    def partitions(self, spark: SparkSession) -> list[int]:
+        """The partitions that hold a message."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -60,6 +63,9 @@ class KafkaTopic:
     def stream(self, spark: SparkSession, job_folder: str) -> DataFrame:
         return kafka_messages(spark.readStream.format("kafka").options(**self.options()).load())
 
+    def partitions(self, spark: SparkSession) -> list[int]:
+        raise ValueError("name the partitions of a Kafka topic; only reading it all would tell")
+
 
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Give Kafka records the columns of ``trade_messages``; offset and partition make the id."""
@@ -99,6 +105,9 @@ class FileTopic:
             return messages
         return messages.where(F.col("broker_time") > F.timestamp_micros(F.lit(backlog_end)))
 
+    def partitions(self, spark: SparkSession) -> list[int]:
+        return _partitions_in(spark, self.path)
+
     def _backlog_end(self, spark: SparkSession) -> int | None:
         """The last broker time to skip, in microseconds, or None to skip nothing."""
         if self.start_offset == EARLIEST:
@@ -119,3 +128,11 @@ class LandedTopic:
         landed = stream_files(spark, self.path, _LANDED_SCHEMA)
         timed = landed.withColumn("broker_time", F.timestamp_millis("broker_ms"))
         return timed.drop("broker_ms", "broker_date")
+
+    def partitions(self, spark: SparkSession) -> list[int]:
+        return _partitions_in(spark, self.path)
+
+
+def _partitions_in(spark: SparkSession, path: str) -> list[int]:
+    numbers = spark.read.schema("topic_partition int").parquet(path).select("topic_partition")
+    return sorted(number for (number,) in numbers.distinct().collect())

@@ -3,22 +3,23 @@
 Spark's own de-duplication and watermark advance between micro-batches, so their verdicts change
 with the batching. Admission gives each delivery an ``is_repeat`` flag and the ``watermark_ms``
 that it met, exactly as if rows were handled one at a time, and appends it to the *admitted* table.
-Any number of jobs can follow that table with ordinary watermarked aggregations: Spark's watermark
-never runs ahead of the stamped one, so all it does there is close windows and free their state.
-For that to hold, a follower must use the same watermark delay as its admission.
+Any number of jobs can follow that table; its ``reached_ms`` tells them when to close a window.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.functions.clock import EARLIEST_MS
 from tradeflow.functions.trade import ARCHIVE_CLOCK, BROKER_CLOCK, DELIVERY_COLUMNS, ArrivalClock
 from tradeflow.operators.decode import QUARANTINE_SCHEMA, accepted, decode_messages, rejected
-from tradeflow.operators.repeats import flag_repeats
-from tradeflow.operators.watermark import admit
+from tradeflow.operators.repeats import without_repeats
+from tradeflow.operators.watermark import admit, partition_watermarks, wait_for_slowest
 from tradeflow.session import checkpointed
 from tradeflow.settings import DEFAULTS, Settings
 from tradeflow.sources.stores import AppendTable, StateTable
@@ -28,17 +29,13 @@ from tradeflow.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
-ADMITTED_SCHEMA = f"{DELIVERY_FIELDS}, is_repeat boolean, watermark_ms bigint"
+ADMITTED_SCHEMA = f"{DELIVERY_FIELDS}, is_repeat boolean, watermark_ms bigint, reached_ms bigint"
 
 
-def feed_progress(
-    deliveries: DataFrame, settings: Settings, before: dict, clock: ArrivalClock = ARCHIVE_CLOCK
-) -> dict:
-    """The arrival ``clock`` and ``watermark_ms`` after ``deliveries``, given those before."""
-    watermark = F.try_subtract(F.max("trade_timestamp"), F.lit(settings.watermark_delay_ms))
-    reached = {"clock": F.max(clock.column), "watermark_ms": watermark}
-    marks = (F.greatest(now, F.lit(before.get(name))).alias(name) for name, now in reached.items())
-    return deliveries.agg(*marks).first().asDict()
+def highest_so_far(batch: DataFrame, value: Column, before: int) -> int:
+    """The highest ``value`` of a batch and of those ``before`` it, found without a shuffle."""
+    highest = batch.select(value.alias("value")).orderBy(F.desc("value")).first()
+    return before if highest is None else max(before, highest.value)
 
 
 class _RememberingJob(StreamJob):
@@ -54,12 +51,13 @@ class _RememberingJob(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*DELIVERY_COLUMNS)
 
-    def _remember(self, deliveries: DataFrame, passed: DataFrame, batch_id: int) -> None:
+    def _remember(self, passed: DataFrame, now: int, batch_id: int, **marks: Any) -> None:
+        """Save the keys that are still live when the clock shows ``now``."""
         remembered, before = self.live_keys.before(batch_id)
-        progress = feed_progress(deliveries, self.settings, before, self.clock)
+        now = max(now, before.get("clock", now))
         expiry = F.col(self.clock.column) + self.settings.repeat_memory_ms * self.clock.ticks_per_ms
         keys = remembered.unionByName(passed.select(*remembered.columns))
-        self.live_keys.save(keys.where(expiry > F.lit(progress["clock"])), batch_id, **progress)
+        self.live_keys.save(keys.where(expiry > now), batch_id, **before | marks | {"clock": now})
 
 
 class DedupJob(_RememberingJob):
@@ -71,9 +69,9 @@ class DedupJob(_RememberingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         remembered, _ = self.live_keys.before(batch_id)
-        flagged = flag_repeats(batch, self.settings.repeat_memory_ms, remembered)
-        passed = self.passed.append(flagged.where(~F.col("is_repeat")), batch_id)
-        self._remember(batch, passed, batch_id)
+        passing = without_repeats(batch, self.settings.repeat_memory_ms, remembered)
+        now = highest_so_far(batch, F.col(self.clock.column), EARLIEST_MS)
+        self._remember(self.passed.append(passing, batch_id), now, batch_id)
 
 
 class TradeAdmission(_RememberingJob):
@@ -88,20 +86,37 @@ class TradeAdmission(_RememberingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         remembered, before = self.live_keys.before(batch_id)
         stamped = admit(batch, self.settings, remembered, before.get("watermark_ms"), self.clock)
+        self._store(stamped, batch_id)
+
+    def _store(self, stamped: DataFrame, batch_id: int, **marks: Any) -> None:
         stored = self.admitted.append(stamped, batch_id)
-        self._remember(stored, stored.where(~F.col("is_repeat")), batch_id)
+        progress = stored.select(*self.clock.order, "reached_ms")
+        if last := progress.orderBy(*map(F.desc, self.clock.order)).first():
+            passed, now = stored.where(~F.col("is_repeat")), last[self.clock.column]
+            self._remember(passed, now, batch_id, watermark_ms=last.reached_ms, **marks)
 
 
 class MessageAdmission(TradeAdmission):
-    """Admits the raw topic. Messages that are not trades are logged and go to `quarantine`."""
+    """Admits the raw topic. Messages that are not trades are logged and go to `quarantine`.
+
+    Args:
+        wait_for: Topic partitions. If given, the watermark is that of the slowest of them, so its
+            lag delays windows instead of making its trades late. A silent one stalls all output.
+    """
 
     clock = BROKER_CLOCK
     admitted_schema = f"{ADMITTED_SCHEMA}, {clock.column} bigint, payload_bytes int"
 
     def __init__(
-        self, spark: SparkSession, topic: Topic, folder: str, settings: Settings = DEFAULTS
+        self,
+        spark: SparkSession,
+        topic: Topic,
+        folder: str,
+        settings: Settings = DEFAULTS,
+        wait_for: Collection[int] = (),
     ) -> None:
         super().__init__(topic.stream(spark, folder), folder, settings)
+        self.wait_for = wait_for
         self.quarantine = AppendTable(spark, self.path("quarantine"), QUARANTINE_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -109,7 +124,16 @@ class MessageAdmission(TradeAdmission):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         decoded = checkpointed(decode_messages(batch))
-        skipped = self.quarantine.append(rejected(decoded), batch_id).count()
-        if skipped:
-            logger.warning("batch %d: skipped %d undecodable messages", batch_id, skipped)
+        if not self.quarantine.append(rejected(decoded), batch_id).isEmpty():
+            place = self.quarantine.folder.path
+            logger.warning("batch %d: skipped undecodable messages, see %s", batch_id, place)
         super().process(accepted(decoded), batch_id)
+
+    def _store(self, stamped: DataFrame, batch_id: int, **marks: Any) -> None:
+        if self.wait_for:
+            saved = dict(self.live_keys.before(batch_id)[1].get("partitions", []))
+            before = {number: saved.get(number, EARLIEST_MS) for number in self.wait_for}
+            stamped, delay_ms = checkpointed(stamped), self.settings.watermark_delay_ms
+            marks["partitions"] = [*partition_watermarks(stamped, delay_ms, before).items()]
+            stamped = wait_for_slowest(stamped, delay_ms, before, self.clock)
+        super()._store(stamped, batch_id, **marks)

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tradeflow.session import checkpointed, scratch_scope, shuffle_width
+from tradeflow.session import scratch_scope, shuffle_width
 from tradeflow.settings import DEFAULTS, Settings
 from tradeflow.sources.folder import Folder
 
@@ -43,6 +43,9 @@ class StreamJob:
         """Store one micro-batch. After a crash Spark passes the last one again."""
         raise NotImplementedError
 
+    def on_start(self) -> None:
+        """Take up what the last run left unfinished, whether or not there is new input."""
+
     def query_options(self) -> dict[str, str]:
         """Session settings for this query alone."""
         return {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
@@ -56,6 +59,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(self.output).trigger(**trigger)
         self.query = None
+        self.on_start()
         with _STARTING, _session_settings(self.spark, self.query_options()):
             self.query = writer.option("checkpointLocation", self.path("checkpoint")).start()
         return self.query
@@ -91,17 +95,6 @@ class StreamJob:
             raise ValueError(f"{self.folder} holds state for the windows {saved}; use a new folder")
 
 
-class ClosedWindowsJob(StreamJob):
-    """A job whose plan holds state, and that processes the windows which each batch closes."""
-
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark commits the state while the batch is computed, so that must happen exactly once,
-        # even if the batch is a replay whose output is already stored.
-        closed = checkpointed(batch)
-        if not closed.isEmpty():
-            super()._run_batch(closed, batch_id)
-
-
 class FileSinkJob(StreamJob):
     """A job that needs no more than Spark's exactly-once Parquet sink."""
 

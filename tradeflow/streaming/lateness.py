@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions.clock import window_ends
+from tradeflow.functions.clock import EARLIEST_MS, shifted, window_ends
 from tradeflow.functions.sums import sum_limbs
-from tradeflow.functions.trade import ARRIVAL_ORDER, TRADE_COLUMNS
+from tradeflow.functions.trade import ARCHIVE_CLOCK, ARRIVAL_ORDER, BROKER_CLOCK, TRADE_COLUMNS
+from tradeflow.operators.dedup import first_arrivals
 from tradeflow.operators.flow import (
     FLOW_COLUMNS,
     FLOW_FIELDS,
@@ -19,12 +20,17 @@ from tradeflow.operators.flow import (
     with_window_start,
 )
 from tradeflow.operators.running import balanced_slices, running, total
-from tradeflow.operators.watermark import ON_TIME, with_closing_arrival, with_lateness
+from tradeflow.operators.watermark import (
+    ON_TIME,
+    stamp_watermarks,
+    with_closing_arrival,
+    with_lateness,
+)
 from tradeflow.session import checkpointed
 from tradeflow.settings import DEFAULTS, Settings
 from tradeflow.sources.stores import AppendTable, StateTable
 from tradeflow.sources.tables import DELIVERY_FIELDS, TOTAL_FIELDS, WINDOW_FIELDS
-from tradeflow.streaming.admission import feed_progress
+from tradeflow.streaming.admission import highest_so_far
 from tradeflow.streaming.job import StreamJob
 
 _CELL = ("window_end", "code")
@@ -46,9 +52,15 @@ class LateTradesJob(StreamJob):
         self.on_time.append(batch.where(F.col("lateness") == ON_TIME), batch_id)
         self.late.append(batch.where(F.col("lateness") != ON_TIME), batch_id)
 
-    def late_topic(self) -> DataFrame:
-        """The late trades as the records that the daily correction takes."""
-        return self.late.read().select(
+    def correction_inputs(self) -> tuple[DataFrame, DataFrame]:
+        """The on-time trades, and the late ones as the records that the daily correction takes.
+
+        A copy that comes after the repeat memory has lapsed passes again, perhaps into the other
+        table. Here each trade is in only one of the two, where its first arrival went.
+        """
+        passed = self.on_time.read().unionByName(self.late.read(), allowMissingColumns=True)
+        trades = checkpointed(first_arrivals(passed))
+        return trades.where(F.isnull("lateness")), trades.where(F.isnotnull("lateness")).select(
             F.col("arrival_id").alias("late_id"),
             F.timestamp_millis("received_ms").alias("diverted_at"),
             *TRADE_COLUMNS,
@@ -77,8 +89,8 @@ class RevisionJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         carried, before = self.open_windows.before(batch_id)
-        progress = feed_progress(batch, self.settings, before)
-        watermark = F.lit(progress["watermark_ms"])
+        now = highest_so_far(batch, F.col("reached_ms"), before.get("watermark_ms", EARLIEST_MS))
+        watermark = F.lit(now)
         trades = batch.where(~F.col("is_repeat"))
 
         steps = self._on_time_steps(carried, trades, watermark).unionByName(
@@ -87,8 +99,8 @@ class RevisionJob(StreamJob):
         steps = checkpointed(steps)
         self.revisions.append(self._revisions(steps), batch_id)
 
-        in_grace = steps.where(F.col("window_end") + self.settings.grace_ms > watermark)
-        self.open_windows.save(_merge_steps(in_grace), batch_id, **progress)
+        in_grace = steps.where(shifted("window_end", self.settings.grace_ms) > watermark)
+        self.open_windows.save(_merge_steps(in_grace), batch_id, watermark_ms=now)
 
     def _on_time_steps(self, carried: DataFrame, trades: DataFrame, watermark: Column) -> DataFrame:
         """One row per window and market, which is emitted if this batch closed the window."""
@@ -105,7 +117,7 @@ class RevisionJob(StreamJob):
         copies = trades.where(event_ms < watermark).withColumn(
             "window_end", F.explode(window_ends(event_ms, self.settings.windows))
         )
-        in_grace = (watermark - F.col("window_end")).between(0, self.settings.grace_ms - 1)
+        in_grace = F.try_subtract(watermark, "window_end").between(0, self.settings.grace_ms - 1)
         late = trade_flow(copies.where(in_grace)).select(*_CELL, *FLOW_COLUMNS, *ARRIVAL_ORDER)
         return late.withColumns({"is_due": F.lit(True), "emitted": F.lit(1)})
 
@@ -134,7 +146,10 @@ def _merge_steps(steps: DataFrame) -> DataFrame:
 
 
 class WindowClosingJob(StreamJob):
-    """Appends to `closings` which arrival closed each window, and how long after its end."""
+    """Appends to `closings` which arrival closed each window, and how long after its end.
+
+    Repeats count here like any row, so the source need not have been through admission.
+    """
 
     def __init__(self, source: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(source, folder, settings)
@@ -146,21 +161,21 @@ class WindowClosingJob(StreamJob):
             self.spark, self.path("open_windows"), "window_end bigint, row_count bigint"
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*ARRIVAL_ORDER, "trade_timestamp", "watermark_ms")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        windows = self.settings.windows
-        row_count = F.sum("row_count").alias("row_count")
-        arrived = sum_open_windows(
-            batch.withColumn("row_count", F.lit(1)), windows, F.col("watermark_ms"), [], [row_count]
-        )
-        carried, _ = self.open_windows.before(batch_id)
-        counts = carried.unionByName(arrived).groupBy("window_end").agg(row_count)
-        counts = with_closing_arrival(
-            counts, "window_end", batch, self.settings.watermark_delay_ms, windows.pane_ms
-        )
+        carried, before = self.open_windows.before(batch_id)
+        windows, start_ms = self.settings.windows, before.get("watermark_ms", EARLIEST_MS)
+        clock = BROKER_CLOCK if BROKER_CLOCK.column in batch.columns else ARCHIVE_CLOCK
+        stamped, reached = batch.withColumn("row_count", F.lit(1)), F.col("reached_ms")
+        if "reached_ms" not in batch.columns:
+            delay_ms = self.settings.watermark_delay_ms
+            stamped = stamp_watermarks(stamped, delay_ms, start_ms, clock)
+            reached = shifted("trade_timestamp", -delay_ms)
+
+        sums = [F.sum("row_count").alias("row_count")]
+        counts = sum_open_windows(stamped, windows, F.col("watermark_ms"), [], sums, carried)
+        counts = with_closing_arrival(counts, "window_end", batch, reached, windows.pane_ms, clock)
         closed = with_window_start(counts.where(F.isnotnull("closed_by")), windows)
-        delay_ms = F.col("closed_ms") - F.col("window_end")
-        self.closings.append(closed.withColumn("delay_ms", delay_ms), batch_id)
-        self.open_windows.save(counts.where(F.isnull("closed_by")), batch_id)
+        delay = F.try_subtract("closed_ms", "window_end")
+        self.closings.append(closed.withColumn("delay_ms", delay), batch_id)
+        now = highest_so_far(batch, reached, start_ms)
+        self.open_windows.save(counts.where(F.isnull("closed_by")), batch_id, watermark_ms=now)

@@ -2,37 +2,20 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.analytics.boards import EMISSION_ORDER, RANKING_KEY, first_published
 from tradeflow.functions.clock import utc_date
 from tradeflow.operators.dedup import first_per_key
-from tradeflow.operators.publish import POST_ORDER, as_messages, parse_posts
+from tradeflow.operators.publish import MESSAGE_FIELDS, POST_ORDER, as_messages, served_documents
 from tradeflow.operators.ranking import ranking_entries, with_entries
 from tradeflow.session import checkpointed
 from tradeflow.sources.sinks import MessageSink
 from tradeflow.sources.stores import AppendTable, MergeTable, partitions_of
 from tradeflow.sources.tables import ENTRY_FIELDS, SCHEMAS, WINDOW_FIELDS
 from tradeflow.streaming.job import StreamJob
-
-logger = logging.getLogger(__name__)
-
-# What a board serves until its first post.
-BLANK_DOCUMENT = '{"windowStart":0,"windowEnd":0,"entries":[]}'
-
-
-def send_or_skip(job: StreamJob, sink: MessageSink, messages: DataFrame, batch_id: int) -> None:
-    """Send a batch of messages. If the sink fails, log that and let the job go on."""
-    try:
-        sink.send(messages, batch_id)
-    except Exception:
-        # A send that was cut short by a stop must fail its batch, so that it is sent on resuming.
-        if job.is_stopping:
-            raise
-        logger.exception("batch %d could not be published and is skipped", batch_id)
+from tradeflow.streaming.outbox import Outbox
 
 
 def keep_newest(
@@ -49,21 +32,22 @@ def keep_newest(
 class MessageJob(StreamJob):
     """Hands each ranking of a ``ranking_log`` stream to a sink, as a keyed JSON message."""
 
-    message_schema = (
-        "ranking_id bigint, board_id bigint, message_key string, message_value string, "
-        "entry_count int"
-    )
+    message_schema = f"ranking_id bigint, board_id bigint, {MESSAGE_FIELDS}"
 
     def __init__(self, source: DataFrame, folder: str, sink: MessageSink) -> None:
         super().__init__(source, folder)
         self.sink = sink
+        self.outbox = Outbox(self, sink, self.message_schema)
+
+    def on_start(self) -> None:
+        self.outbox.retry()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return as_messages(stream.drop("emitted_at"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Only the sink's failures may be skipped, so the source is read before it is called.
-        send_or_skip(self, self.sink, checkpointed(batch), batch_id)
+        self.outbox.send(checkpointed(batch), batch_id)
 
 
 class HistoryJob(StreamJob):
@@ -115,15 +99,9 @@ class BoardDocumentJob(StreamJob):
         self.boards = MergeTable(self.spark, self.path("boards"), schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_accepted = F.col("is_accepted")
-        document = (
-            F.when(~is_accepted, BLANK_DOCUMENT)
-            .when(F.col("body").rlike(r"\A\s*\{"), F.col("body"))
-            .otherwise("{}")
-        )
         # A refused post only makes its board known: without a place in the order, it never wins.
-        place = {name: F.when(is_accepted, F.col(name)) for name in POST_ORDER}
-        documents = parse_posts(batch).withColumns({**place, "document": document})
+        place = {name: F.when(F.col("is_accepted"), F.col(name)) for name in POST_ORDER}
+        documents = served_documents(batch).withColumns(place)
         keep_newest(self.boards, documents, "board_id", list(POST_ORDER), batch_id)
 
     def documents(self) -> DataFrame:

@@ -2,62 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.operators.flow import (
-    FLOW_FIELDS,
-    merge_flow,
-    open_window_flow,
-    to_totals,
-    with_metric,
-    with_window_start,
-)
-from tradeflow.operators.ranking import rank_windows, ranking_entries
-from tradeflow.session import checkpointed
-from tradeflow.settings import DEFAULTS, Settings
-from tradeflow.sources.stores import AppendTable, MergeTable, StateTable
-from tradeflow.sources.tables import RANKING_FIELDS, TOTAL_FIELDS
-from tradeflow.streaming.admission import feed_progress
-from tradeflow.streaming.job import ClosedWindowsJob, StreamJob
+from tradeflow.operators.flow import to_totals, with_metric, with_window_start
+from tradeflow.operators.ranking import window_entries
+from tradeflow.settings import DEFAULTS, Settings, Windows
+from tradeflow.sources.stores import AppendTable, MergeTable
+from tradeflow.sources.tables import LISTED_FIELDS, TOTAL_FIELDS
 from tradeflow.streaming.publishing import keep_newest
-from tradeflow.streaming.windows import live_panes
+from tradeflow.streaming.windows import ClosedNow, ClosingJob
 
 
-class WallClockRankingJob(StreamJob):
-    """Ranks each window when the arrival clock reaches its end, from whatever has arrived.
-
-    The windows are in event time but close on another clock, which Spark's watermark cannot
-    express, so the open ones are carried in a state table.
-    """
+class WallClockRankingJob(ClosingJob):
+    """Ranks each window when the arrival clock reaches its end, from whatever has arrived."""
 
     def __init__(self, source: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(source, folder, settings)
-        self.rankings = AppendTable(self.spark, self.path("rankings"), RANKING_FIELDS)
-        self.open_windows = StateTable(
-            self.spark, self.path("open_windows"), f"window_end bigint, code string, {FLOW_FIELDS}"
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        windows = self.settings.windows
-        carried, before = self.open_windows.before(batch_id)
-        progress = feed_progress(batch, self.settings, before)
+        self.listed = AppendTable(self.spark, self.path("entries"), LISTED_FIELDS)
 
-        arrival = F.greatest("received_ms", F.lit(before.get("clock")))
-        arrived = open_window_flow(batch.where(~F.col("is_repeat")), windows, arrival)
-        flows = checkpointed(merge_flow(carried.unionByName(arrived), "window_end", "code"))
+    def clocks(self, before: int) -> tuple[Column, Column]:
+        arrival = F.greatest("received_ms", F.lit(before))
+        return arrival, arrival
 
-        is_due = F.col("window_end") <= F.lit(progress["clock"])
-        due = with_window_start(to_totals(flows.where(is_due)), windows)
-        self.rankings.append(rank_windows(due, self.settings.top_n), batch_id)
-        self.open_windows.save(flows.where(~is_due), batch_id, **progress)
+    def publish(self, flows: DataFrame, closed_now: ClosedNow, batch_id: int) -> None:
+        due = with_window_start(to_totals(flows.where(closed_now("window_end"))), self.periods)
+        self.listed.append(window_entries(due, self.settings.top_n), batch_id)
 
     def entries(self) -> DataFrame:
         """Every published entry."""
-        return ranking_entries(self.rankings.read())
+        return self.listed.read()
 
 
-class LiveScoresJob(ClosedWindowsJob):
+class LiveScoresJob(ClosingJob):
     """Keeps each market's newest closed pane in `scores`, for readers to rank when they like."""
 
     def __init__(self, source: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
@@ -65,9 +42,11 @@ class LiveScoresJob(ClosedWindowsJob):
         schema = f"code string, pane_end bigint, {TOTAL_FIELDS}, metric double"
         self.scores = MergeTable(self.spark, self.path("scores"), schema)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        panes = with_metric(to_totals(live_panes(stream, self.settings)))
-        return panes.withColumn("pane_end", F.unix_millis("window.end")).drop("window")
+    @property
+    def periods(self) -> Windows:
+        return self.settings.windows.tumbling
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        keep_newest(self.scores, batch, "code", ["pane_end"], batch_id)
+    def publish(self, flows: DataFrame, closed_now: ClosedNow, batch_id: int) -> None:
+        panes = with_metric(to_totals(flows)).withColumnRenamed("window_end", "pane_end")
+        closed = panes.where(closed_now("pane_end"))
+        keep_newest(self.scores, closed, "code", ["pane_end"], batch_id)

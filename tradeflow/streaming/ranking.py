@@ -5,24 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions.display import medal
-from tradeflow.operators.flow import merge_flow, to_totals
-from tradeflow.operators.publish import as_lines, as_messages
-from tradeflow.operators.ranking import rank_windows, ranking_entries
+from tradeflow.functions.display import medal, single_line
+from tradeflow.operators.flow import to_totals, with_window_start
+from tradeflow.operators.publish import MESSAGE_FIELDS, as_lines, as_messages
+from tradeflow.operators.ranking import rank_pools, rank_windows, ranking_entries
 from tradeflow.settings import DEFAULTS, Settings
 from tradeflow.sources.sinks import FolderSink, MessageSink
 from tradeflow.sources.stores import AppendTable, MergeTable
 from tradeflow.sources.tables import ENTRY_FIELDS, WINDOW_FIELDS
-from tradeflow.streaming.job import ClosedWindowsJob
-from tradeflow.streaming.publishing import send_or_skip
-from tradeflow.streaming.windows import live_flow, time_window, with_window_bounds
+from tradeflow.streaming.outbox import Outbox
+from tradeflow.streaming.windows import ClosedNow, ClosingJob
 
 
-class RankingJob(ClosedWindowsJob):
+class RankingJob(ClosingJob):
     """Follows the admitted stream and appends each closed window to `rankings` and `log`.
 
-    Spark releases all markets of a window in the same micro-batch, so ranking needs no state.
-
     Args:
         rewindow: Pass the totals through a second sliding window before ranking them, as
             `tradeflow.operators.ranking.pool_windows` describes.
@@ -45,19 +42,22 @@ class RankingJob(ClosedWindowsJob):
         self.rankings = AppendTable(self.spark, self.path("rankings"), schema)
         self.log = AppendTable(self.spark, self.path("log"), "line string", file_format="text")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    @property
+    def retention_ms(self) -> int:
         windows = self.settings.windows
-        flows = live_flow(stream, windows, self.settings)
-        if self.rewindow:
-            sources = flows.withColumn("source_window_end", F.unix_millis("window.end"))
-            flows = merge_flow(sources, time_window("window", windows), "code", "source_window_end")
-        return with_window_bounds(to_totals(flows))
+        return windows.size_ms - windows.pane_ms if self.rewindow else 0
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        rankings = self.rankings.append(rank_windows(batch, self.settings.top_n), batch_id)
-        self.log.append(as_lines(rankings), batch_id)
+    def publish(self, flows: DataFrame, closed_now: ClosedNow, batch_id: int) -> None:
+        totals, top_n = with_window_start(to_totals(flows), self.periods), self.settings.top_n
+        if self.rewindow:
+            closed = rank_pools(totals, self.periods, top_n, closed_now("window_end"))
+        else:
+            closed = rank_windows(totals.where(closed_now("window_end")), top_n)
+        rankings = self.rankings.append(closed, batch_id)
+        lines = as_lines(rankings).withColumn("line", single_line(F.col("line")))
+        self.log.append(lines, batch_id)
         if self.echo:
-            for ranking in as_lines(rankings).orderBy("window_end").toLocalIterator():
+            for ranking in lines.orderBy("window_end").toLocalIterator():
                 print(ranking.line, flush=True)
 
     def entries(self) -> DataFrame:
@@ -79,12 +79,16 @@ class LeaderboardJob(RankingJob):
     ) -> None:
         super().__init__(source, folder, settings, rewindow, echo)
         self.sink = sink or FolderSink(self.path("messages"))
+        self.outbox = Outbox(self, self.sink, MESSAGE_FIELDS)
         self.board = MergeTable(self.spark, self.path("board"), self.rankings.schema)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(batch, batch_id)
+    def on_start(self) -> None:
+        self.outbox.retry()
+
+    def publish(self, flows: DataFrame, closed_now: ClosedNow, batch_id: int) -> None:
+        super().publish(flows, closed_now, batch_id)
         rankings = self.rankings.read_batch(batch_id)
-        send_or_skip(self, self.sink, as_messages(rankings), batch_id)
+        self.outbox.send(as_messages(rankings), batch_id)
         self.board.merge(rankings, _newest_ranking, batch_id)
 
     def leaderboard(self) -> DataFrame:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.functions.clock import EARLIEST_MS, period_start, shifted
 from tradeflow.functions.sums import from_limbs, sum_limbs
-from tradeflow.operators.flow import flow_sums, to_totals
-from tradeflow.settings import DEFAULTS, SECOND_MS, Settings, Windows
-from tradeflow.streaming.job import FileSinkJob
-from tradeflow.streaming.windows import live_panes, time_window, with_event_time
+from tradeflow.operators.flow import FLOW_FIELDS, flow_sums, to_totals, trade_flow
+from tradeflow.session import checkpointed
+from tradeflow.settings import DAY_MS, DEFAULTS, HOUR_MS, SECOND_MS, Settings, Windows
+from tradeflow.sources.stores import AppendTable, StateTable
+from tradeflow.sources.tables import TOTAL_FIELDS
+from tradeflow.streaming.admission import highest_so_far
+from tradeflow.streaming.job import StreamJob
+from tradeflow.streaming.windows import ClosedNow, ClosingJob
 
 
-class VolumeSpikeJob(FileSinkJob):
+class VolumeSpikeJob(ClosingJob):
     """Appends an alert when a market's volume in one pane far exceeds its own recent average.
 
     Args:
@@ -34,37 +39,47 @@ class VolumeSpikeJob(FileSinkJob):
         self.baseline_panes = baseline_panes
         self.min_active_panes = min_active_panes
         self.factor = factor
+        self.alerts = AppendTable(
+            self.spark,
+            self.path("alerts"),
+            "code string, pane_end bigint, sum_volume double, trade_count bigint, "
+            "baseline_volume double",
+        )
+
+    @property
+    def periods(self) -> Windows:
+        return self.settings.windows.tumbling
+
+    @property
+    def retention_ms(self) -> int:
+        return self.baseline_panes * self.periods.size_ms
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        pane_ms = self.settings.windows.slide_ms
-        panes = live_panes(stream, self.settings)
-        panes = panes.withColumn("pane_end", F.unix_millis("window.end"))
-        # Each lookback window ends with the pane under test; the rest of it is the baseline.
-        lookback = time_window("window", Windows((self.baseline_panes + 1) * pane_ms, pane_ms))
-        copies = panes.select(lookback, "code", "pane_end", "volume", "trade_count")
-
-        is_tested = F.col("pane_end") == F.unix_millis("window.end")
-        volume = F.col("volume")
-        baseline = from_limbs(sum_limbs(F.when(~is_tested, volume))) / self.baseline_panes
-        compared = copies.groupBy("window", "code").agg(
-            F.max(F.when(is_tested, from_limbs(volume))).alias("sum_volume"),
-            F.max(F.when(is_tested, F.col("trade_count"))).alias("trade_count"),
-            baseline.alias("baseline_volume"),
-            F.count_if(~is_tested).alias("active_panes"),
+    def publish(self, flows: DataFrame, closed_now: ClosedNow, batch_id: int) -> None:
+        # A market's panes are compared day by day. Those at the end of a day also go to the next.
+        day, last_day = (
+            F.call_function("div", shifted("window_end", by_ms), F.lit(DAY_MS))
+            for by_ms in (0, self.retention_ms)
         )
-        return compared.where(
+        earlier = (
+            Window.partitionBy("code", "day")
+            .orderBy(F.expr(f"window_end div {self.periods.size_ms}"))
+            .rangeBetween(-self.baseline_panes, -1)
+        )
+        baseline = from_limbs(sum_limbs(F.col("volume"), earlier)) / self.baseline_panes
+        compared = flows.withColumn("day", F.explode(F.sequence(day, last_day))).withColumns(
+            {"baseline_volume": baseline, "active_panes": F.count("*").over(earlier)}
+        )
+        alerts = to_totals(compared.where(closed_now("window_end") & (F.col("day") == day))).where(
             (F.col("active_panes") >= self.min_active_panes)
             & (F.col("sum_volume") > self.factor * F.col("baseline_volume"))
-        ).select(
-            "code",
-            F.unix_millis("window.end").alias("pane_end"),
-            "sum_volume",
-            "trade_count",
-            "baseline_volume",
         )
+        self.alerts.append(alerts.withColumnRenamed("window_end", "pane_end"), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.alerts.read()
 
 
-class TradeBurstJob(FileSinkJob):
+class TradeBurstJob(StreamJob):
     """Appends each finished run of a market's trades that are under ``gap_ms`` apart.
 
     Trades behind the watermark are ignored, as are runs of fewer than ``min_trades``.
@@ -81,25 +96,48 @@ class TradeBurstJob(FileSinkJob):
         super().__init__(source, folder, settings)
         self.gap_ms = gap_ms
         self.min_trades = min_trades
+        burst = "code string, burst_start bigint, burst_end bigint"
+        self.bursts = AppendTable(self.spark, self.path("bursts"), f"{burst}, {TOTAL_FIELDS}")
+        self.unfinished = StateTable(self.spark, self.path("unfinished"), f"{burst}, {FLOW_FIELDS}")
 
-    def query_options(self) -> dict[str, str]:
-        # Sessions are shuffled by market. Merging them first sends a busy market's task one row
-        # per burst and input partition instead of one per trade.
-        merge_first = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-        return {**super().query_options(), merge_first: "true"}
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        trades = (
-            with_event_time(stream, self.settings)
-            .withColumn("event_ms", F.unix_millis("event_time"))
-            .where(F.col("event_ms") >= F.col("closed_through"))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        carried, marks = self.unfinished.before(batch_id)
+        now = highest_so_far(batch, F.col("reached_ms"), marks.get("watermark_ms", EARLIEST_MS))
+        event_ms = F.col("trade_timestamp")
+        is_behind = (event_ms < F.col("watermark_ms")).eqNullSafe(True)
+        # Trades within one period of a gap's length always belong to the same run.
+        runs = (
+            trade_flow(batch.where(~F.col("is_repeat") & ~is_behind))
+            .withColumns({"burst_start": event_ms, "burst_end": event_ms})
+            .groupBy("code", period_start(event_ms, self.gap_ms))
+            .agg(*_run_sums())
+            .select(*carried.columns)
         )
-        # Spark joins sessions that touch. Half a millisecond less parts trades exactly a gap apart.
-        session = F.session_window("event_time", f"{self.gap_ms * 1000 - 500} microseconds")
-        bursts = trades.groupBy("code", session).agg(
-            F.min("event_ms").alias("burst_start"),
-            F.max("event_ms").alias("burst_end"),
-            *flow_sums(),
+        # Joined hour by hour first, a busy market's runs are few by the time they meet in a task.
+        hourly = self._joined(runs.withColumn("hour", period_start("burst_start", HOUR_MS)), "hour")
+        runs = checkpointed(self._joined(hourly.unionByName(carried)))
+
+        is_over = shifted("burst_end", self.gap_ms - 1) < now
+        long_enough = runs.where(is_over & (F.col("trade_count") >= self.min_trades))
+        self.bursts.append(to_totals(long_enough), batch_id)
+        self.unfinished.save(runs.where(~is_over), batch_id, watermark_ms=now)
+
+    def read(self) -> DataFrame:
+        return self.bursts.read()
+
+    def _joined(self, runs: DataFrame, *within: str) -> DataFrame:
+        """Merge a market's runs that overlap or are under a gap apart."""
+        in_order = Window.partitionBy("code", *within).orderBy("burst_start")
+        latest_end = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            runs.withColumn("is_apart", F.col("burst_start") > shifted(latest_end, self.gap_ms - 1))
+            .withColumn("run", F.count_if("is_apart").over(in_order))
+            .groupBy("code", *within, "run")
+            .agg(*_run_sums())
+            .drop(*within, "run")
         )
-        long_enough = bursts.where(F.col("trade_count") >= self.min_trades)
-        return to_totals(long_enough).drop("session_window")
+
+
+def _run_sums() -> list[Column]:
+    bounds = F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end")
+    return [*bounds, *flow_sums()]

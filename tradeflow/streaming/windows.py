@@ -1,80 +1,100 @@
-"""Live totals per market: watermarked aggregations over the admitted stream."""
+"""Live totals per market, over the admitted stream.
+
+Every admitted row carries the watermark that it met. So a micro-batch, however long a backlog it
+holds, is totalled like a table: per pane first, spilling if it must. Only the periods that are
+still open afterwards are carried to the next batch.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.operators.flow import FLOW_COLUMNS, merge_flow, to_totals, trade_flow
+from tradeflow.functions.clock import EARLIEST_MS, shifted
+from tradeflow.operators.flow import (
+    FLOW_FIELDS,
+    open_window_flow,
+    to_totals,
+    window_totals,
+    with_window_start,
+)
+from tradeflow.session import checkpointed
 from tradeflow.settings import DEFAULTS, Settings, Windows
-from tradeflow.streaming.job import FileSinkJob
+from tradeflow.sources.stores import AppendTable, StateTable
+from tradeflow.sources.tables import TOTAL_FIELDS, WINDOW_FIELDS
+from tradeflow.streaming.admission import highest_so_far
+from tradeflow.streaming.job import StreamJob
 
-# Event times are kept within what a timestamp can hold, so that a wild one cannot stop the job.
-_FAR_FUTURE_MS = 2**52
+# Whether a period with the given end was closed by the current micro-batch.
+ClosedNow = Callable[[str], Column]
 
 
-def with_event_time(admitted: DataFrame, settings: Settings) -> DataFrame:
-    """Add each delivery's flow, a watermarked ``event_time`` and ``closed_through``.
+class ClosingJob(StreamJob):
+    """Keeps each market's flow per period in `open_windows`, and calls `publish` as they close.
 
-    A delivery counts only in periods that end after ``closed_through``, so a repeat counts in
-    none. Repeats are not simply filtered out, because they too move the watermark.
+    A late trade misses the periods that have closed, but joins the open ones.
     """
-    event_ms = F.least(F.greatest("trade_timestamp", F.lit(-_FAR_FUTURE_MS)), F.lit(_FAR_FUTURE_MS))
-    closed_through = F.when(F.col("is_repeat"), 2 * _FAR_FUTURE_MS).otherwise(
-        F.coalesce("watermark_ms", F.lit(-2 * _FAR_FUTURE_MS))
-    )
-    timed = admitted.select(
-        "code",
-        "trade_price",
-        "trade_volume",
-        "ask_bid",
-        F.timestamp_millis(event_ms).alias("event_time"),
-        closed_through.alias("closed_through"),
-    )
-    return trade_flow(timed.withWatermark("event_time", _interval(settings.watermark_delay_ms)))
-
-
-def time_window(time: Column | str, windows: Windows) -> Column:
-    return F.window(time, _interval(windows.size_ms), _interval(windows.slide_ms))
-
-
-def live_flow(admitted: DataFrame, windows: Windows, settings: Settings) -> DataFrame:
-    """Flow per ``window`` and market. A late trade misses closed windows but joins open ones."""
-    copies = with_event_time(admitted, settings).select(
-        time_window("event_time", windows), "code", "closed_through", *FLOW_COLUMNS
-    )
-    still_open = copies.where(F.unix_millis("window.end") > F.col("closed_through"))
-    return merge_flow(still_open, "window", "code")
-
 
-def live_panes(admitted: DataFrame, settings: Settings) -> DataFrame:
-    """`live_flow` in tumbling windows of one slide. A trade that misses its pane counts nowhere."""
-    slide_ms = settings.windows.slide_ms
-    return live_flow(admitted, Windows(slide_ms, slide_ms), settings)
-
-
-def with_window_bounds(rows: DataFrame) -> DataFrame:
-    """Replace ``window`` by ``window_start`` and ``window_end`` in epoch milliseconds."""
-    return rows.select(
-        F.unix_millis("window.start").alias("window_start"),
-        F.unix_millis("window.end").alias("window_end"),
-        *(name for name in rows.columns if name != "window"),
-    )
+    def __init__(self, source: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(source, folder, settings)
+        self.open_windows = StateTable(
+            self.spark, self.path("open_windows"), f"window_end bigint, code string, {FLOW_FIELDS}"
+        )
+
+    @property
+    def periods(self) -> Windows:
+        """The periods that are totalled."""
+        return self.settings.windows
+
+    @property
+    def retention_ms(self) -> int:
+        """For how long after its end `publish` still needs a closed period."""
+        return 0
+
+    def clocks(self, before: int) -> tuple[Column, Column]:
+        """Up to where periods had closed when a row arrived, and once it had."""
+        return F.col("watermark_ms"), F.col("reached_ms")
+
+    def publish(self, flows: DataFrame, closed_now: ClosedNow, batch_id: int) -> None:
+        """Store what this batch closed, given the flow per ``window_end`` and market."""
+        raise NotImplementedError
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        carried, marks = self.open_windows.before(batch_id)
+        before = marks.get("closed_through", EARLIEST_MS)
+        on_arrival, afterwards = self.clocks(before)
+        now = highest_so_far(batch, afterwards, before)
+        trades = batch.where(~F.col("is_repeat"))
+        flows = checkpointed(open_window_flow(trades, self.periods, on_arrival, carried))
+        if now // self.periods.pane_ms > before // self.periods.pane_ms:
+            self.publish(flows, lambda end: F.col(end).between(before + 1, now), batch_id)
+        needed = flows.where(shifted("window_end", self.retention_ms) > now)
+        self.open_windows.save(needed, batch_id, closed_through=now)
+
+
+class WindowTotalsJob(ClosingJob):
+    """Appends every market's totals for each sliding window to `totals`, when the window closes."""
 
+    def __init__(self, source: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(source, folder, settings)
+        schema = f"{WINDOW_FIELDS}, code string, {TOTAL_FIELDS}"
+        self.totals = AppendTable(self.spark, self.path("totals"), schema)
 
-class WindowTotalsJob(FileSinkJob):
-    """Appends every market's totals for each sliding window once, when the window closes."""
+    def publish(self, flows: DataFrame, closed_now: ClosedNow, batch_id: int) -> None:
+        totals = with_window_start(to_totals(flows), self.periods)
+        self.totals.append(totals.where(closed_now("window_end")), batch_id)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        flows = live_flow(stream, self.settings.windows, self.settings)
-        return with_window_bounds(to_totals(flows))
+    def read(self) -> DataFrame:
+        return self.totals.read()
 
 
-class PaneRollupJob(FileSinkJob):
-    """Like `WindowTotalsJob`, but totals each pane once and builds the windows from closed panes.
+class PaneRollupJob(WindowTotalsJob):
+    """Like `WindowTotalsJob`, but holds each pane once and builds the windows from closed panes.
 
-    A trade is handled once instead of once per window. The price is stricter lateness: when its
-    pane has closed it is lost even to those of its windows that are still open.
+    The price is stricter lateness: when a trade's pane has closed, it is lost even to those of its
+    windows that are still open.
     """
 
     def __init__(self, source: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
@@ -82,11 +102,15 @@ class PaneRollupJob(FileSinkJob):
             raise ValueError("panes need a window size that is a multiple of the slide")
         super().__init__(source, folder, settings)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        panes = live_panes(stream, self.settings)
-        flows = merge_flow(panes, time_window("window", self.settings.windows), "code")
-        return with_window_bounds(to_totals(flows))
+    @property
+    def periods(self) -> Windows:
+        return self.settings.windows.tumbling
 
+    @property
+    def retention_ms(self) -> int:
+        return self.settings.windows.size_ms - self.settings.windows.slide_ms
 
-def _interval(ms: int) -> str:
-    return f"{ms} milliseconds"
+    def publish(self, flows: DataFrame, closed_now: ClosedNow, batch_id: int) -> None:
+        panes = flows.withColumnRenamed("window_end", "pane_end")
+        totals = window_totals(panes, self.settings.windows)
+        self.totals.append(totals.where(closed_now("window_end")), batch_id)
