@@ -1,12 +1,17 @@
 """The jobs on the admitted stream give the same result however the feed is cut and restarted."""
 
+import math
+from collections import defaultdict
+
 import pytest
 
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.made_up import add_file, awkward_feed, trade
+from tests.made_up import add_file, awkward_feed, frame, moment, trade
 from tests.restarts import lose_last_commit, thirds
+from tradeflow.analytics.sizing import window_state_sizes
 from tradeflow.plans import live
+from tradeflow.plans.feed import window_state_sizing
 from tradeflow.settings import HOUR_MS, MINUTE_MS, Settings, Windows
 from tradeflow.sources.tables import stream_table
 from tradeflow.streaming.admission import DedupJob, TradeAdmission
@@ -91,6 +96,7 @@ def test_expired_keys_and_closed_windows_are_forgotten(restarted):
         assert_same_rows(restarted[job_type].live_keys.read(), live_keys)
 
     for job_type, rows, horizon in [
+        (WindowTotalsJob, passed, watermark),
         (WallClockRankingJob, passed, clock),
         (WindowClosingJob, feed, watermark),
         (RevisionJob, passed, watermark - 2 * MINUTE_MS),
@@ -101,6 +107,51 @@ def test_expired_keys_and_closed_windows_are_forgotten(restarted):
         assert {row.window_end for row in carried} == {end for end in ends if end > horizon}
 
 
+def test_a_long_backlog_leaves_only_what_open_windows_need(spark, awkward_tables, tmp_path):
+    deliveries = stream_table(spark, awkward_tables, "trades")
+    admitted = TradeAdmission(deliveries, tmp_path / "admission").catch_up().admitted.stream()
+    watermark = max(row["trade_timestamp"] for row in awkward_feed()) - 5_000
+    for job_type, minutes_back in [(RankingJob, 0), (PaneRollupJob, 4)]:
+        job = job_type(admitted, tmp_path / job_type.__name__).catch_up()
+        oldest = min(row.window_end for row in job.open_windows.read().collect())
+        assert oldest > watermark - minutes_back * MINUTE_MS
+        assert not any(progress.stateOperators for progress in job.query.recentProgress)
+
+
+def test_corrected_live_totals_count_every_trade_once(spark, tables):
+    firsts, days = {}, defaultdict(list)
+    for row in brute_force.admit(brute_force.table_rows(tables, "trades")):
+        firsts.setdefault((row["code"], row["sequential_id"]), row)
+    for row in firsts.values():
+        days[moment(row["trade_timestamp"]).date(), row["code"]].append(row["trade_volume"])
+    totals = live.corrected_live_totals(spark, tables)
+    assert_same_rows(
+        totals.select("trade_date", "code", "sum_volume", "trade_count"),
+        [(*day, math.fsum(volumes), len(volumes)) for day, volumes in days.items()],
+    )
+
+
+def test_state_sizes_equal_holding_the_totals_row_by_row(spark, awkward_tables):
+    expected = []
+    for size, slide in [(1, 1), (5, 1), (60, 5)]:
+        windows, updates = Windows(size * MINUTE_MS, slide * MINUTE_MS), []
+        held, peak = set(), (0, None)
+        for row in brute_force.admit(brute_force.table_rows(awkward_tables, "trades")):
+            ends = brute_force.ends_of_windows_holding(row["trade_timestamp"], windows)
+            own = [(end, row["code"]) for end in ends if end > row["watermark_ms"]]
+            own = [] if row["is_repeat"] else own
+            updates += own
+            held = {total for total in held.union(own) if total[0] > row["reached_ms"]}
+            peak = (len(held), row["arrival_id"]) if len(held) > peak[0] else peak
+        expected.append((size, slide, len(updates), len(set(updates)), *peak, len(held)))
+    assert_same_rows(window_state_sizing(spark, awkward_tables), expected)
+
+
+def test_an_empty_feed_needs_no_state(spark):
+    sizes = window_state_sizes(frame(spark, "trades", []), [(5, 1)])
+    assert_same_rows(sizes, [(5, 1, 0, 0, 0, None, 0)])
+
+
 def test_a_repeat_counts_nowhere_but_still_closes_windows(spark, tmp_path):
     first = trade(at=610_000, sequential_id=1)
     repeat = trade(at=665_000, sequential_id=1)

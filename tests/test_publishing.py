@@ -5,26 +5,28 @@ import random
 import struct
 import threading
 import time
+from datetime import timedelta
 from decimal import Decimal
 from unittest import mock
 
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import add_file, frame, post, ranking, tuples
+from tests.made_up import add_file, frame, moment, post, ranking, tuples
 from tests.restarts import lose_last_commit, thirds
-from tradeflow.functions.display import shortest_digits
-from tradeflow.operators.publish import as_lines, as_messages, display_rows
+from tradeflow.cli import main
+from tradeflow.functions.display import fixed_point, shortest_digits
+from tradeflow.operators.publish import BLANK_DOCUMENT, as_lines, as_messages, display_rows
 from tradeflow.operators.ranking import rank_windows
 from tradeflow.plans import boards
 from tradeflow.sources.sinks import EndpointSink, FolderSink, http_post
 from tradeflow.sources.tables import TOTAL_FIELDS, WINDOW_FIELDS, stream_table
 from tradeflow.streaming.publishing import (
-    BLANK_DOCUMENT,
     BoardDocumentJob,
     HistoryJob,
     LatestRankingJob,
     MessageJob,
 )
+from tradeflow.streaming.versions import BoardVersionsJob
 
 AMOUNTS = "2.5 3.5 0.125 2.675 0.005 -0.4 -0.0 -0 7 1e23 1234567890123456.8 12345678901234567890123"
 ODD_BODIES = [
@@ -145,6 +147,63 @@ def test_display_rows_of_odd_posts(spark):
     assert_same_rows(rows, expected_display_rows(posts))
 
 
+def test_cells_have_the_exact_digits_without_python(spark, capsys):
+    draw = random.Random(8)
+    values = [number / 8 for number in range(-40, 40)] + [number / 1000 for number in range(3000)]
+    values += [draw.uniform(-1, 1) * 10.0**power for power in range(-5, 25) for _ in range(50)]
+    values += [-0.0, 0.995, 1e23, 2.0**63, -1e100, 5e-324, 1.7976931348623157e308, -float("inf")]
+    numbers = tuples(spark, "value double", [(value,) for value in values])
+    cells = numbers.select(*(fixed_point(numbers.value, decimals) for decimals in (0, 2)))
+    cells.explain()
+    assert "Python" not in capsys.readouterr().out
+    assert_same_rows(cells.toDF("whole", "cents"), [(f"{x:.0f}", f"{x:.2f}") for x in values])
+
+
+def expected_versions(posts):
+    versions = []
+    for row, document in accepted_posts(posts):
+        earlier = [version for version in versions if version[0] == row["board_id"]]
+        since = (row["posted_at"] - moment(0)) // timedelta(milliseconds=1)
+        for version in earlier[-1:]:
+            version[3] = since
+        start, end, count = heading(document)
+        is_stale = any(version[5] > end for version in earlier)
+        key = [row["board_id"], row["post_id"]]
+        versions.append([*key, since, None, start, end, count, is_stale, json.dumps(document)])
+    return versions
+
+
+def assert_has_versions(versions, posts):
+    found = [(*row[:-1], json.dumps(json.loads(row.document))) for row in versions.collect()]
+    assert_same_rows(found, expected_versions(posts))
+
+
+def test_received_posts_become_versions(spark, tables):
+    posts = brute_force.table_rows(tables, "ranking_posts")
+    assert_has_versions(boards.board_versions(spark, tables), posts)
+
+
+def test_versions_survive_restarts_and_can_be_fetched_by_time(spark, tmp_path, capsys):
+    ends = [(10, 5), (20, 9), (20, 3), (30, 4), (40, 9)]
+    posts = [post(7, json.dumps({"windowEnd": end}), at) for at, end in ends]
+    posts += [post(number % 2, body, at=2 * number) for number, body in enumerate(ODD_BODIES)]
+    for piece in thirds(sorted(posts, key=lambda row: (row["posted_at"], row["post_id"]))):
+        add_file(tmp_path, "ranking_posts", piece)
+        received = stream_table(spark, str(tmp_path), "ranking_posts")
+        job = BoardVersionsJob(received, tmp_path / "job").catch_up()
+        lose_last_commit(job)
+    assert_has_versions(job.versions(), posts)
+    assert spark.read.parquet(job.table.folder.path).count() == len(expected_versions(posts))
+
+    def printed(*options):
+        main(["board", "7", "--versions", job.folder, *options], spark)
+        return json.loads(capsys.readouterr().out)
+
+    assert printed("--at", "9") == json.loads(BLANK_DOCUMENT)
+    assert [printed("--at", at)["windowEnd"] for at in ("10", "19", "20", "39")] == [5, 5, 3, 4]
+    assert printed() == printed("--at", "2025-01-01") == {"windowEnd": 9}
+
+
 def test_received_posts_become_pages_and_documents(spark, tables):
     posts = brute_force.table_rows(tables, "ranking_posts")
     assert_same_rows(boards.leaderboard_rows(spark, tables), expected_display_rows(posts))

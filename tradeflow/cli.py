@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from tradeflow.functions.clock import epoch_ms
 from tradeflow.jobs.archive import TradeArchive
 from tradeflow.jobs.corrections import CorrectedTotals, CorrectionLedger
 from tradeflow.jobs.rankings import RankingRefresh, backfill, rank_partials
@@ -32,6 +33,7 @@ from tradeflow.streaming.publishing import (
 from tradeflow.streaming.punctual import LiveScoresJob, WallClockRankingJob
 from tradeflow.streaming.ranking import LeaderboardJob, RankingJob
 from tradeflow.streaming.signals import TradeBurstJob, VolumeSpikeJob
+from tradeflow.streaming.versions import BoardVersionsJob, board_document
 from tradeflow.streaming.windows import PaneRollupJob, WindowTotalsJob
 
 # Jobs that follow the admitted stream and need nothing but the settings.
@@ -54,6 +56,7 @@ _TABLE_JOBS = {
     "history": (HistoryJob, "ranking_log"),
     "latest": (LatestRankingJob, "ranking_log"),
     "documents": (BoardDocumentJob, "ranking_posts"),
+    "versions": (BoardVersionsJob, "ranking_posts"),
 }
 
 
@@ -69,7 +72,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Admit the trade topic and run live jobs on it."""
     settings = _live_settings(args)
-    admission = MessageAdmission(spark, _topic(args), f"{args.output}/admission", settings)
+    topic, wait_for = _topic(args), args.wait_for_partitions
+    partitions = () if wait_for is None else wait_for or topic.partitions(spark)
+    admission = MessageAdmission(spark, topic, f"{args.output}/admission", settings, partitions)
 
     def job(name: str) -> StreamJob:
         admitted, folder = admission.admitted.stream(), f"{args.output}/{name}"
@@ -101,6 +106,11 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     run_jobs([job_type(source, args.output, **options.get(job_type, {}))], args.interval)
 
 
+def _board(spark: SparkSession, args: Namespace) -> None:
+    """Print a leaderboard's document as it stands now or stood at a given time."""
+    print(board_document(spark, args.versions, args.board_id, args.at))
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rank every window of the trade archive into a history table."""
     backfill(read_table(spark, args.tables, "trades"), args.output, _ranking_settings(args))
@@ -163,6 +173,10 @@ def _live_settings(args: Namespace) -> Settings:
     )
 
 
+def _moment(text: str) -> int:
+    return int(text) if text.removeprefix("-").isdigit() else epoch_ms(text)
+
+
 def _topic(args: Namespace) -> Topic:
     if args.topic_files:
         return FileTopic(args.topic_files, args.start_offset, files_per_batch=args.files_per_batch)
@@ -195,10 +209,21 @@ def _parser() -> ArgumentParser:
     job_names = ["ranking", "leaderboard", "health", *_LIVE_JOBS]
     live.add_argument("--jobs", nargs="+", choices=job_names, default=["ranking"])
     live.add_argument("--rewindow", action="store_true", help="rank through a second window")
+    live.add_argument(
+        "--wait-for-partitions",
+        nargs="*",
+        type=int,
+        metavar="N",
+        help="close windows by the slowest of these, or of all that the files hold",
+    )
     live.add_argument("--echo", action="store_true", help="also print each ranking's log line")
     command("land", _land, *streaming, _topic_options).set_defaults(start_offset=EARLIEST)
     follow = command("follow", _follow, *batch, _stream_options, _sink_options, _live_options)
     follow.add_argument("job", choices=_TABLE_JOBS)
+    board = command("board", _board)
+    board.add_argument("board_id", type=int)
+    board.add_argument("--versions", required=True, help='the folder of a "follow versions" job')
+    board.add_argument("--at", type=_moment, help="an ISO time, by default UTC, or epoch ms")
 
     command("backfill", _backfill, *batch, _ranking_options)
     command("refresh", _refresh, *batch, _ranking_options, _through_option)

@@ -13,7 +13,6 @@ from tradeflow.plans import sql_parts as sql
 from tradeflow.plans.runs import caught_up
 from tradeflow.session import scratch_folder
 from tradeflow.sources.sinks import FolderSink
-from tradeflow.sources.stores import AppendTable
 from tradeflow.sources.tables import read_table, stream_table
 from tradeflow.streaming.publishing import (
     BoardDocumentJob,
@@ -21,6 +20,7 @@ from tradeflow.streaming.publishing import (
     LatestRankingJob,
     MessageJob,
 )
+from tradeflow.streaming.versions import BoardVersionsJob
 
 _ENTRY = ", ".join(f"entry.{field}" for field in sql.ENTRY.split(", "))
 _UNNESTED = "*, generate_subscripts(entries, 1)::INT AS position, unnest(entries) AS entry"
@@ -37,7 +37,7 @@ def ranking_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Every ranking as a keyed JSON message, read back from the folder that it was sent to."""
     topic = FolderSink(scratch_folder(spark, "topic"))
     caught_up(MessageJob, stream_table(spark, tables, "ranking_log"), sink=topic)
-    return AppendTable(spark, topic.path, MessageJob.message_schema).read()
+    return topic.read(spark, MessageJob.message_schema)
 
 
 def leaderboard_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,6 +50,11 @@ def ranking_json(spark: SparkSession, tables: str) -> DataFrame:
     return caught_up(BoardDocumentJob, stream_table(spark, tables, "ranking_posts")).documents()
 
 
+def board_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document that a board has served, from when to when, and whether it was a setback."""
+    return caught_up(BoardVersionsJob, stream_table(spark, tables, "ranking_posts")).versions()
+
+
 def ranking_history(spark: SparkSession, tables: str) -> DataFrame:
     """The append-only history: every entry of the first ranking of each board and window."""
     return caught_up(HistoryJob, stream_table(spark, tables, "ranking_log")).history.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.analytics import feed, sketches
+from tradeflow.analytics import feed, sizing, sketches
 from tradeflow.plans import sql_parts as sql
 from tradeflow.plans.runs import admit_topic, archived_trades, caught_up, message_topic
 from tradeflow.session import scratch_folder
@@ -139,6 +139,11 @@ FROM candidates LEFT JOIN held USING (ttl_minutes) GROUP BY ttl_minutes
 """
 
 
+def window_state_sizing(spark: SparkSession, tables: str) -> DataFrame:
+    """The running totals that the live job holds with tumbling, five-minute and hour windows."""
+    return sizing.window_state_sizes(read_table(spark, tables, "trades"))
+
+
 def approx_window_distincts(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct markets and trades per window, from one stored sketch per minute."""
     deliveries = read_table(spark, tables, "trades")
