@@ -11,7 +11,7 @@ from tradeflow.functions.display import MEDALS
 from tradeflow.operators.dedup import first_per_key
 from tradeflow.operators.ranking import with_entries
 from tradeflow.operators.running import balanced_slices, highest, period_slices, running, total
-from tradeflow.operators.tiles import pair_statistics
+from tradeflow.operators.tiles import Kernel, pair_statistics
 from tradeflow.session import checkpointed
 from tradeflow.settings import DAY_MS, MINUTE_MS
 
@@ -145,11 +145,10 @@ def listed_together(log: DataFrame, min_together: int = 5) -> DataFrame:
     Markets listed too rarely to qualify are left out first, and the rest are counted per board and
     day by a matrix product, so a ranking is never expanded into its pairs.
     """
-
-    def count_shared(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, dict]:
-        shared = (np.nan_to_num(left) @ np.nan_to_num(right).T).astype("int64")
-        return shared > 0, {"shared": shared}
-
+    count_shared = Kernel(
+        lambda left, right: (np.nan_to_num(left) @ np.nan_to_num(right).T)[None],
+        lambda shared: (shared > 0, {"shared": shared.astype("int64")}),
+    )
     listed = checkpointed(listings(log).drop("rank"))
     rankings = listed.groupBy("board_id").agg(F.count_distinct("window_end").alias("rankings"))
     markets = listed.groupBy("board_id", "code").count().where(F.col("count") >= min_together)

@@ -79,18 +79,19 @@ def _pearson(min_shared: float, min_correlation: float) -> Kernel:
     """Correlations over pairwise shared times, from six matrix products."""
     rounding_noise = 1e-12
 
-    def kernel(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, dict]:
+    def sums(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         has_x, has_y = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float).T
         x, y = np.nan_to_num(left), np.nan_to_num(right).T
-        shared = has_x @ has_y
-        sum_x, sum_y = x @ has_y, has_x @ y
-        squares_x, squares_y = shared * (x**2 @ has_y), shared * (has_x @ y**2)
+        return np.stack([has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y])
+
+    def finish(shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy) -> tuple[np.ndarray, dict]:
+        squares_x, squares_y = shared * sum_xx, shared * sum_yy
         spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
         x_varies = spread_x > rounding_noise * squares_x
         both_vary = x_varies & (spread_y > rounding_noise * squares_y)
         scale = np.sqrt(np.where(both_vary, spread_x * spread_y, 1.0))
-        correlation = np.clip((shared * (x @ y) - sum_x * sum_y) / scale, -1.0, 1.0)
+        correlation = np.clip((shared * sum_xy - sum_x * sum_y) / scale, -1.0, 1.0)
         keep = both_vary & (shared >= min_shared) & (correlation >= min_correlation)
         return keep, {"bucket_count": shared.astype("int64"), "correlation": correlation}
 
-    return kernel
+    return Kernel(sums, finish)

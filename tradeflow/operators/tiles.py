@@ -1,28 +1,36 @@
 """Pairwise statistics of markets as a blocked matrix product.
 
-Joining a table to itself would emit a row for every two markets at every time. Instead each
-market becomes one vector, markets are hashed into tiles, and each task multiplies two tiles with
-NumPy and emits only finished pairs that matter. No pair is skipped or approximated.
+Joining a table to itself would emit a row for every two markets at every time. Instead markets are
+hashed into tiles of fixed size, and each task multiplies two tiles with NumPy, one span of time
+after the other. It adds up the products and emits only the finished pairs that matter, so its
+memory does not grow with the history. No pair is skipped or approximated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.functions.clock import period_start
 from tradeflow.session import checkpointed
+from tradeflow.settings import DAY_MS
 
-# Takes two markets-by-times matrices with NaN where a market has no value. Returns a mask of the
-# pairs to emit and their named statistics, all shaped left markets by right markets. It runs on
-# the executors and must be a closure that needs no more than NumPy.
-Kernel = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, dict[str, np.ndarray]]]
 
-MAX_TILE_MARKETS = 512
-_MAX_TILE_CELLS = 8_000_000
+class Kernel(NamedTuple):
+    """How pairs are measured. Both functions must be closures that need no more than NumPy."""
+
+    # From two markets-by-times matrices, with NaN where a market has no value, to a stack of sums
+    # over time, each shaped left markets by right markets.
+    sums: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    # From the sums over all time to a mask of the pairs to emit, and their named statistics.
+    finish: Callable[..., tuple[np.ndarray, dict[str, np.ndarray]]]
 
 
 def pair_statistics(
@@ -31,7 +39,8 @@ def pair_statistics(
     statistics: str,
     groups: Sequence[str] = (),
     min_tiles: int = 1,
-    max_tile_markets: int = MAX_TILE_MARKETS,
+    tile_markets: int = 512,
+    span_ms: int = 7 * DAY_MS,
 ) -> DataFrame:
     """One row per group and pair that ``kernel`` keeps, with ``code_a`` before ``code_b``.
 
@@ -39,24 +48,20 @@ def pair_statistics(
         cells: The groups, ``code``, ``time`` and ``value``, with one row per group, code and time.
         statistics: The names and types of the kernel's statistics, which must be symmetric.
         min_tiles: Raise it to spread a few groups of few markets over more tasks.
+        span_ms: How much time is multiplied at once.
     """
     cells = checkpointed(
         cells.select(F.struct(F.lit(0), *groups).alias("group"), "code", "time", "value")
     )
-    tile_markets = F.least(F.lit(max_tile_markets), F.ceil(_MAX_TILE_CELLS / F.col("times")))
-    tile_count = F.greatest(F.ceil(F.col("markets") / tile_markets), F.lit(min_tiles))
-    layouts = (
-        cells.groupBy("group")
-        .agg(F.count_distinct("code").alias("markets"), F.count_distinct("time").alias("times"))
-        .select("group", tile_count.alias("tiles"))
-    )
+    tile_count = F.greatest(F.ceil(F.count_distinct("code") / tile_markets), F.lit(min_tiles))
     vectors = (
-        cells.groupBy("group", "code")
+        cells.groupBy("group", "code", period_start("time", span_ms).alias("span"))
         .agg(F.collect_list(F.struct("time", "value")).alias("cells"))
-        .join(layouts, "group")
+        .join(cells.groupBy("group").agg(tile_count.alias("tiles")), "group")
         .select(
             *(f"group.{name}" for name in groups),
             "code",
+            F.col("span").cast("string"),
             "cells.time",
             "cells.value",
             F.pmod(F.xxhash64("code"), "tiles").alias("tile"),
@@ -64,30 +69,30 @@ def pair_statistics(
         )
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
     )
+    keys, (sums_of, finish) = [*groups, "low", "high"], kernel
 
-    def multiply(rows: pd.DataFrame) -> pd.DataFrame:
-        axis = np.unique(np.concatenate(rows["time"].to_list()))
+    def multiply(low: int, high: int, rows: Iterable[tuple]) -> dict[str, np.ndarray]:
+        places, sums = {low: {}, high: {}}, np.zeros((1, 0, 0))
+        for span in (list(own) for _, own in groupby(rows, attrgetter("span"))):
+            axis = np.unique(np.concatenate([row.time for row in span]))
+            numbers = [places[row.tile].setdefault(row.code, len(places[row.tile])) for row in span]
+            matrices = {tile: np.full((len(places[tile]), len(axis)), np.nan) for tile in places}
+            for row, number in zip(span, numbers):
+                matrices[row.tile][number, np.searchsorted(axis, row.time)] = row.value
+            earlier, sums = sums, sums_of(matrices[low], matrices[high])
+            sums[:, : earlier.shape[1], : earlier.shape[2]] += earlier
+        keep, results = finish(*sums)
+        pairs = np.nonzero(np.triu(keep, 1) if low == high else keep)
+        codes = [np.array([*places[tile]], object)[own] for tile, own in zip((low, high), pairs)]
+        measured = {name: values[pairs] for name, values in results.items()}
+        return {"code_a": np.minimum(*codes), "code_b": np.maximum(*codes), **measured}
 
-        def matrix(tile: pd.DataFrame) -> np.ndarray:
-            values = np.full((len(tile), len(axis)), np.nan)
-            for row, (times, market_values) in enumerate(zip(tile["time"], tile["value"])):
-                values[row, np.searchsorted(axis, times)] = market_values
-            return values
-
-        left, right = rows[rows["tile"] == rows["low"]], rows[rows["tile"] == rows["high"]]
-        keep, results = kernel(matrix(left), matrix(right))
-        is_diagonal = rows["low"].iat[0] == rows["high"].iat[0]
-        first, second = np.nonzero(np.triu(keep, 1) if is_diagonal else keep)
-        codes = left["code"].to_numpy()[first], right["code"].to_numpy()[second]
-        return pd.DataFrame(
-            {
-                **{name: rows[name].iat[0] for name in groups},
-                "code_a": np.minimum(*codes),
-                "code_b": np.maximum(*codes),
-                **{name: values[first, second] for name, values in results.items()},
-            }
-        )
+    def multiply_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for frame in frames for row in frame.itertuples())
+        for (*group, low, high), own in groupby(rows, attrgetter(*keys)):
+            yield pd.DataFrame({**dict(zip(groups, group)), **multiply(low, high, own)})
 
     group_fields = [f"{name} {kind}" for name, kind in vectors.select(*groups).dtypes]
     schema = ", ".join([*group_fields, "code_a string, code_b string", statistics])
-    return vectors.groupBy(*groups, "low", "high").applyInPandas(multiply, schema)
+    in_order = vectors.repartition(*keys).sortWithinPartitions(*keys, "span")
+    return in_order.mapInPandas(multiply_all, schema)
