@@ -56,6 +56,14 @@ def test_clustered_vectors_of_any_length_need_few_probes(spark):
     assert recall_of(found, vectors, range(0, 3000, 20)) >= 0.9
 
 
+def test_a_query_with_too_few_candidates_probes_further(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(200, 8)).tolist()))
+    rows = table(spark, EMBEDDINGS, [(number, vector, 0) for number, vector in vectors.items()])
+    plan = plan_search(rows, rows, tables=1, bucket_rows=8, target_recall=0)
+    assert plan.probes == 1
+    assert recall_of(nearest_neighbours(rows, rows, plan), vectors, vectors) > plan.recall
+
+
 def test_recall_on_the_sample_embeddings(spark, large_tables):
     rows = queries.read_corpus_table(spark, large_tables, "embeddings").collect()
     vectors = {row.vec_id: row.embedding for row in rows}

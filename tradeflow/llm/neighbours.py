@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from tradeflow.llm.vectors import as_matrix, is_usable
 from tradeflow.session import staged
 
 _MIN_BITS = 4
+_PROBE_GROWTH = 16
 _VALUES_AT_ONCE = 1 << 20
 _MATCH_FIELDS = "query_id long, vec_id long, score double"
 
@@ -79,20 +80,28 @@ def nearest_neighbours(
     the original vectors in double precision. A query never finds its own id. Rows with a null id,
     or a vector that is null, empty, zero or not wholly finite, take no part. Repeated rows count
     once, short vectors are padded with zeros, and an empty input gives no rows.
+
+    A query whose buckets hold fewer than ``plan.k`` vectors probes further until it has enough.
     """
-    placed = staged(
-        _with_buckets(embeddings, plan.hashes, 1, is_guest=False).unionByName(
-            _with_buckets(queries, plan.hashes, plan.probes, is_guest=True)
+    index = _in_buckets(_usable(embeddings), plan.hashes, 1, is_guest=False)
+    unanswered, probes, answers = _usable(queries), plan.probes, []
+    while True:
+        asked = _in_buckets(unanswered, plan.hashes, probes, is_guest=True)
+        residents = index.join(asked.select("cell"), "cell", "left_semi") if answers else index
+        matches = map_tiles(
+            residents.unionByName(asked),
+            partial(_search_tiles, width=plan.hashes.width, k=plan.k),
+            _MATCH_FIELDS,
+            block_rows=block_rows,
+            residents_meet=False,
         )
-    )
-    matches = map_tiles(
-        placed.withColumn("cell", F.explode("buckets")).drop("buckets"),
-        partial(_search_tiles, width=plan.hashes.width, k=plan.k),
-        _MATCH_FIELDS,
-        block_rows=block_rows,
-        residents_meet=False,
-    )
-    return _ranked(matches, plan.k).select("query_id", "rank", "vec_id", "score").distinct()
+        found = staged(_ranked(matches, plan.k))
+        answered = found.where(F.col("rank") == plan.k).select(F.col("query_id").alias("id"))
+        unanswered = unanswered.join(answered, "id", "left_anti")
+        if probes == plan.hashes.buckets or unanswered.isEmpty():
+            return reduce(DataFrame.union, answers, found)
+        answers.append(found.join(answered.toDF("query_id"), "query_id", "left_semi"))
+        probes = min(probes * _PROBE_GROWTH, plan.hashes.buckets)
 
 
 class _Nearest:
@@ -158,7 +167,8 @@ def _sample(vectors: DataFrame, size: int, width: int) -> tuple[np.ndarray, np.n
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return matches.withColumn("rank", rank).where(F.col("rank") <= k)
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k).distinct()
 
 
 def _true_pairs(
@@ -174,7 +184,7 @@ def _true_pairs(
             nearest.compare(query_ids, queries, batch["id"].to_numpy(), points)
         yield nearest.matches()
 
-    truth = _ranked(vectors.mapInArrow(search, _MATCH_FIELDS), k).distinct()
+    truth = _ranked(vectors.mapInArrow(search, _MATCH_FIELDS), k)
     pairs = (
         vectors.join(F.broadcast(truth), F.col("id") == F.col("vec_id"))
         .select("query_id", "vec_id", "vector")
@@ -200,10 +210,10 @@ def _recall(hashes: CrossPolytopes, asked: np.ndarray, answers: np.ndarray, prob
     return float(found / len(asked)) if len(asked) else 1.0
 
 
-def _with_buckets(
-    embeddings: DataFrame, hashes: CrossPolytopes, probes: int, is_guest: bool
+def _in_buckets(
+    vectors: DataFrame, hashes: CrossPolytopes, probes: int, is_guest: bool
 ) -> DataFrame:
-    vectors = _usable(embeddings)
+    """Each vector once for every ``cell`` that it probes. It is stored only once."""
 
     def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,7 +223,8 @@ def _with_buckets(
                 yield batch[part].append_column("buckets", lists)
 
     hashed = vectors.mapInArrow(add_buckets, f"{vectors.schema.toDDL()}, buckets array<long>")
-    return hashed.withColumn("is_guest", F.lit(is_guest))
+    cells = F.explode("buckets").alias("cell")
+    return staged(hashed).select("id", "vector", cells, F.lit(is_guest).alias("is_guest"))
 
 
 def _search_tiles(tiles: Tiles, width: int, k: int) -> pa.RecordBatch:
