@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import TEXTS, by_key, odd_texts, table, with_clashing_columns, words
-from tradeflow.llm import queries
+from tradeflow.llm import fitting, queries
 from tradeflow.llm.fitting import labelled_sample, minimise
 from tradeflow.llm.quality import fit_grades, grade_documents, style_terms
 
@@ -75,10 +75,13 @@ def test_an_empty_table_gives_no_rows(spark, model):
     assert grade_documents(table(spark, TEXTS, []), model, min_grade=1).isEmpty()
 
 
-def test_the_training_sample_is_bounded(spark, rated):
+def test_the_training_sample_is_bounded_in_documents_and_terms(spark, rated, monkeypatch):
     rows = table(spark, f"{TEXTS}, label int", rated)
     bags, labels = labelled_sample(rows, rows, style_terms, max_examples=25)
     assert bags.size == len(labels) == 25
+    monkeypatch.setattr(fitting, "MAX_SAMPLE_TERMS", 1000)
+    bags, _ = labelled_sample(rows, rows, style_terms, max_examples=25)
+    assert 1000 <= len(bags.terms) < 1200
 
 
 def test_the_minimiser_follows_a_curved_valley():

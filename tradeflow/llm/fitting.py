@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.batches import is_first, text_chunks
 from tradeflow.llm.texts import id_and_text
+from tradeflow.session import staged
+
+MAX_SAMPLE_TERMS = 10_000_000
 
 _REMEMBERED_STEPS = 8
 
@@ -54,7 +57,8 @@ def labelled_sample(
     """The bags and labels of at most ``max_examples`` labelled documents, chosen by hashed id.
 
     ``labels`` has ``doc_id`` and an integer ``label``. Null labels are no labels, and a document
-    with several counts once, with the highest. Only the chosen documents' terms are collected.
+    with several counts once, with the highest. Only the chosen documents' terms are collected, and
+    the sample ends early with the document that takes them past `MAX_SAMPLE_TERMS`.
     """
     chosen = (
         labels.where(F.col("label").isNotNull())
@@ -73,16 +77,19 @@ def labelled_sample(
             columns = [chunk["doc_id"], chunk["label"], *lists]
             yield pa.record_batch(columns, ["doc_id", "label", "terms", "counts"])
 
-    examples = (
+    counted = staged(
         id_and_text(docs)
         .join(F.broadcast(chosen), "doc_id")
         .mapInArrow(count_terms, "doc_id long, label long, terms array<int>, counts array<int>")
         .groupBy("doc_id", "label")
         .agg(F.max(F.struct("terms", "counts")).alias("bag"))
-        .select("doc_id", "label", "bag.*")
-        .toArrow()
-        .sort_by("doc_id")
+        .select("doc_id", F.xxhash64("doc_id").alias("draw"), "label", "bag.*")
     )
+    sizes = counted.select("draw", F.size("terms").alias("size")).toArrow().sort_by("draw")
+    fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), MAX_SAMPLE_TERMS) + 1
+    if fitting < len(sizes):
+        counted = counted.where(F.col("draw") < sizes["draw"][fitting].as_py())
+    examples = counted.toArrow().sort_by("doc_id")
     terms, counts = (examples[name].combine_chunks() for name in ("terms", "counts"))
     rows = np.repeat(np.arange(len(terms), dtype=np.int32), terms.value_lengths().to_numpy())
     bags = Bags(len(terms), rows, terms.flatten().to_numpy(), counts.flatten().to_numpy())
