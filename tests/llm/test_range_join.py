@@ -1,3 +1,4 @@
+import duckdb
 import numpy as np
 import pytest
 
@@ -60,7 +61,9 @@ def test_an_empty_table_gives_no_rows(spark):
     assert embedding_groups(table(spark, EMBEDDINGS, [])).isEmpty()
 
 
-def test_the_sample_embeddings_equal_brute_force(spark, tables):
-    rows = queries.read_corpus_table(spark, tables, "embeddings").collect()
+def test_the_sample_embeddings_match_the_statement(spark, tables):
+    connection = duckdb.connect()
+    connection.read_parquet(f"{tables}/embeddings.parquet").create_view("embeddings")
+    expected = connection.sql(queries.NEAR_DUPLICATE_EMBEDDINGS_SQL).fetchall()
     found = queries.near_duplicate_embeddings(spark, tables).collect()
-    assert sorted(map(tuple, found)) == brute_force(rows, 0.93)
+    assert sorted(map(tuple, found)) == sorted(expected)

@@ -87,6 +87,27 @@ def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     return embedding_groups(read_corpus_table(spark, tables, "embeddings"))
 
 
+NEAR_DUPLICATE_EMBEDDINGS_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+),
+links AS (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b USING (label)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.93
+),
+reachable AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION
+    SELECT r.vec_id, l.other FROM reachable r JOIN links l ON l.vec_id = r.other
+)
+SELECT vec_id, (SELECT count(*) FROM links l WHERE l.vec_id = r.vec_id) AS n_links,
+    min(other) AS component_id, min(other) = vec_id AS kept
+FROM reachable r GROUP BY vec_id
+"""
+
+
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest of every hundredth vector, with the recall measured against brute force."""
     embeddings = read_corpus_table(spark, tables, "embeddings")
