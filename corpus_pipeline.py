@@ -2,10 +2,14 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given.
+
+    python corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.llm.fitting import is_held_out
@@ -14,7 +18,7 @@ from tradeflow.llm.mixing import mix_sources, source_rates
 from tradeflow.llm.queries import packing_plan, read_corpus_table, training_labels
 from tradeflow.llm.simhash import drop_near_duplicates
 from tradeflow.llm.toxicity import fit_toxicity, toxicity
-from tradeflow.session import staged
+from tradeflow.session import build_session, staged
 
 TOXIC_FROM = 0.3
 MIN_LANGUAGE_SCORE = 0.5
@@ -68,3 +72,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packing plan")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
