@@ -7,6 +7,7 @@ from tests.made_up import awkward_feed, frame, trade, tuples
 from tradeflow.operators.dedup import first_arrivals
 from tradeflow.operators.repeats import without_repeats
 from tradeflow.operators.watermark import admit
+from tradeflow.session import staged
 from tradeflow.settings import MINUTE_MS, Settings
 
 MEMORY_MS = 10 * MINUTE_MS
@@ -17,7 +18,7 @@ def copies(code, minutes):
 
 
 def repeats(spark, rows, remembered=None):
-    deliveries = frame(spark, "trades", rows)
+    deliveries = staged(frame(spark, "trades", rows))
     flagged = sorted(admit(deliveries, remembered=remembered).collect())
     passed = without_repeats(deliveries, MEMORY_MS, remembered).select("arrival_id")
     assert_same_rows(passed, [(row.arrival_id,) for row in flagged if not row.is_repeat])

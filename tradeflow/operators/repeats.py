@@ -1,15 +1,17 @@
 """Repeated deliveries, when a trade is remembered only for a while.
 
-Whether a copy passes depends on when its key last passed, which makes each key a chain. One linear
-method follows every chain: the copies are reduced to their distinct arrival instants before any
-shuffle, and each task streams through its sorted instants, keeping only the time of the last pass.
-The deliveries themselves are never partitioned by key, so a key may have any number of copies.
+Copies are reduced to their distinct arrival instants before any shuffle, and the deliveries
+themselves are never partitioned by key, so a key may have any number of them. A key's first instant
+passes, and those within the memory of it do not. That settles nearly every key. One that outlasts
+the memory is a chain, since a copy's fate depends on the pass before it. Chains are followed in one
+linear sweep that keeps only the time of the last pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,25 +39,23 @@ def passing_arrivals(
     if remembered is not None:
         instants = instants.union(remembered.select(*keys, clock.column, F.lit(None)))
     in_order = Window.partitionBy(*keys).orderBy(F.isnotnull("arrival_id"), clock.column)
-    steps = {
-        "is_first": F.row_number().over(in_order) == 1,
-        "memory": F.lit(memory_ms).cast("bigint") * clock.ticks_per_ms,
-    }
+    at, memory = F.col(clock.column), F.lit(memory_ms).cast("bigint") * clock.ticks_per_ms
+    steps = {"is_first": F.row_number().over(in_order) == 1, "expiry": at + memory}
     inputs, outputs = [clock.column, *steps], instants.columns
 
     def follow_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forgotten_at = 0
         for batch in batches:
-            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs)
-            verdicts = []
-            for at, is_first, memory in zip(*columns):
-                if passes := is_first or at >= forgotten_at:
-                    forgotten_at = at + memory
-                verdicts.append(passes)
-            yield batch.select(outputs).filter(pa.array(verdicts))
+            times, passes, expiries = (np.array(batch[name]) for name in inputs)
+            in_chain = ~passes | ~np.append(passes[1:], False)
+            for row in np.flatnonzero(in_chain).tolist():
+                if passes[row] or times[row] >= forgotten_at:
+                    passes[row], forgotten_at = True, expiries[row]
+            yield batch.select(outputs).filter(passes)
 
     return (
-        instants.withColumns(steps)
+        instants.withColumns({**steps, "first_expiry": F.first(at).over(in_order) + memory})
+        .where(F.col("is_first") | (at >= F.col("first_expiry")))
         .mapInArrow(follow_chains, instants.schema)
         .where(F.isnotnull("arrival_id"))
     )

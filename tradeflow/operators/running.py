@@ -34,6 +34,8 @@ def _mergeable(aggregate: Callable[[Column], Column]) -> Merge:
 highest = _mergeable(F.max)
 lowest = _mergeable(F.min)
 total = _mergeable(F.sum)
+# Depends on the order, so it suits only the values of `local_rows`.
+latest = _mergeable(lambda value: F.last(value, ignorenulls=True))
 
 
 def running(

@@ -21,7 +21,14 @@ from tradeflow.functions.clock import (
 )
 from tradeflow.functions.trade import ARCHIVE_CLOCK, ArrivalClock
 from tradeflow.operators.repeats import passing_arrivals
-from tradeflow.operators.running import balanced_slices, highest, lowest, period_slices, running
+from tradeflow.operators.running import (
+    balanced_slices,
+    highest,
+    latest,
+    lowest,
+    period_slices,
+    running,
+)
 from tradeflow.session import checkpointed
 from tradeflow.settings import DAY_MS, DEFAULTS, Settings, Windows
 
@@ -45,10 +52,10 @@ def stamp_watermarks(
         start_ms: The watermark before these rows. Without it the first row's is null.
         passes: The arrivals that are not repeats. Given these, the same shuffle adds ``is_repeat``.
     """
-    reach, arrival = shifted("trade_timestamp", -delay_ms), F.struct(*clock.order)
+    reach, arrival = shifted("trade_timestamp", -delay_ms), F.col("arrival_id")
     measures = {"watermark_ms": (highest, reach)}
     if passes is not None:
-        measures["last_pass"] = (highest, F.when(F.lit(False), arrival))
+        measures["last_pass"] = (latest, F.lit(None).cast("bigint"))
         passes = passes.select(*clock.order, arrival.alias("last_pass"))
     stamped = running(
         deliveries,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.clock import EARLIEST_MS
-from tradeflow.functions.trade import ARCHIVE_CLOCK, BROKER_CLOCK, DELIVERY_COLUMNS, ArrivalClock
+from tradeflow.functions.trade import ARCHIVE_CLOCK, BROKER_CLOCK, DELIVERY_COLUMNS
 from tradeflow.operators.decode import QUARANTINE_SCHEMA, accepted, decode_messages, rejected
 from tradeflow.operators.repeats import without_repeats
 from tradeflow.operators.watermark import admit, partition_watermarks, wait_for_slowest
