@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, duckdb_over, rows_of
 from tests.made_up import MIDNIGHT, add_file, frame, trade
-from tradeflow.models import anomalies, forecasts, segments, sides
+from tradeflow.models import anomalies, forecasts, segments, sides, training
 from tradeflow.plans import models, rankings, sql_parts
 from tradeflow.plans.runs import archived_trades
 from tradeflow.settings import HOUR_MS, MINUTE_MS
@@ -115,6 +115,14 @@ def test_segments_are_tight_and_reruns_agree(spark, tables):
     assert_same_rows(models.market_segments(spark, tables), rows)
 
 
+def test_a_logistic_fit_on_awkward_features_runs_to_convergence(spark):
+    x = F.col("id") / 500
+    label = F.pmod(F.hash("id"), F.lit(100)) < 50 + 45 * F.sin(12 * x)
+    model = training.fit_logistic(spark.range(500), [x**power for power in range(1, 9)], label)
+    losses = model.summary.objectiveHistory
+    assert len(losses) > 26 and losses[-2] - losses[-1] < 1e-6
+
+
 def test_models_cope_with_nothing_to_learn_from(spark):
     trades = frame(spark, "trades", [trade(at=MIDNIGHT + n * MINUTE_MS) for n in range(6)])
     assert sides.infer_sides(trades, MIDNIGHT).first().buy_probability == 0.5

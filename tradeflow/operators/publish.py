@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.display import fixed_point, medal, ranking_document, ranking_line
@@ -79,17 +79,24 @@ def served_documents(posts: DataFrame) -> DataFrame:
 
 def display_rows(posts: DataFrame) -> DataFrame:
     """The table rows of every accepted post; ``is_current`` marks what its board shows now."""
-    accepted = checkpointed(parse_posts(posts).where("is_accepted").drop("body"))
+
+    def cells_of(entry: Column) -> Column:
+        return F.struct(
+            integer_or_null(member(entry, "rank"), "int").alias("rank"),
+            string_or_null(member(entry, "code")).alias("code"),
+            *(number_or_null(member(entry, key)).alias(key) for key in _DISPLAYED_DECIMALS),
+        )
+
+    # Finding the current posts reads these rows a second time, so the typed cells are kept.
+    parsed = parse_posts(posts).where("is_accepted").drop("body")
+    accepted = checkpointed(parsed.withColumn("entries", F.transform("entries", cells_of)))
     current = accepted.groupBy("board_id").agg(
         F.max(F.struct(*POST_ORDER)).post_id.alias("post_id"), F.lit(True).alias("is_current")
     )
     entries = accepted.join(current, ["board_id", "post_id"], "left").select(
-        "*", F.posexplode("entries").alias("index", "entry")
+        "*", F.posexplode("entries").alias("index", "cells")
     )
-    numbers = {key: number_or_null(member("entry", key)) for key in _DISPLAYED_DECIMALS}
-    numbers["rank"] = integer_or_null(member("entry", "rank"), "int")
-    cells = F.struct(*(number.alias(key) for key, number in numbers.items()))
-    return computed_once(entries, "cells", cells).select(
+    return entries.select(
         "post_id",
         (F.col("index") + 1).alias("position"),
         "board_id",
@@ -97,7 +104,7 @@ def display_rows(posts: DataFrame) -> DataFrame:
         "window_end",
         "entry_count",
         "cells.rank",
-        string_or_null(member("entry", "code")).alias("code"),
+        "cells.code",
         *(
             fixed_point(F.col("cells")[key], decimals).alias(f"{key}_text")
             for key, decimals in _DISPLAYED_DECIMALS.items()
