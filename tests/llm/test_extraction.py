@@ -11,7 +11,7 @@ from tests.llm.corpora import by_key, prose, table, with_clashing_columns
 from tradeflow.llm import queries
 from tradeflow.llm.extraction import extract_main_text
 from tradeflow.llm.markup import BlockReader
-from tradeflow.llm.suffix_array import sharing_texts, suffix_array
+from tradeflow.llm.suffix_array import Repeats, suffix_array
 
 PAGES = "page_id long, url string, html string"
 
@@ -61,7 +61,10 @@ def test_shared_substrings_equal_a_plain_search():
             counts = [sum(text[start : start + 4] in other for other in texts) for start in starts]
             expected.append(max(counts, default=1))
     tokens, lengths = np.array([*b"".join(texts)]), np.array([*map(len, texts)])
-    assert sharing_texts(tokens, lengths, min_tokens=4).tolist() == expected
+    repeats = Repeats(tokens, lengths, min_tokens=4)
+    assert repeats.sharing_texts().tolist() == expected
+    assert repeats.sharing_texts(labels=tokens).tolist() == expected
+    assert repeats.sharing_texts(labels=np.repeat(range(7), lengths)).max() == 1
 
 
 @pytest.mark.parametrize(
@@ -90,6 +93,40 @@ def test_repetition_alone_finds_the_article_and_spares_copies_and_quotations(spa
     assert texts_of(found) == hot_articles | small_articles
 
 
+def test_a_small_section_of_a_large_host_stays_together(spark):
+    section, articles = unmarked_site("large.example/rare", 0, 20)
+    others = [(n, f"https://large.example/news/{n}", f"<p>{n}") for n in range(100, 4000)]
+    found = texts_of(extract_main_text(table(spark, PAGES, section + others), shard_pages=200))
+    assert {number: found[number] for number in articles} == articles
+
+
+def test_unmarked_comments_and_teasers_go_in_any_layout(spark):
+    layouts = [
+        ("<table><tr><td>{menu}<td>{title}{body}<td><p>{teaser}<tr><td>{talk}</table>", "<p>{}"),
+        ("<div>{menu}</div><div>{title}{body}</div><div>{talk}</div>", "<p>{}</p>"),
+        ("{menu}<div class=a>{title}{body}</div><div class=b>{talk}</div>", "<div>{}</div>"),
+        ("{title}<div id=a>{body}</div><div id=b>{teaser}</div>{menu}", "{}<br><br>"),
+        ("<div>{title}{body}</div><article>{teaser}</article><article>{talk}</article>", "<p>{}"),
+        ("<main>{title}<article>{body}<div>{menu}</div></article>{talk}</main>", "<p>{}"),
+    ]
+    rng, rows, expected = random.Random(3), [], {}
+    for host, (layout, paragraph) in enumerate(layouts):
+        for page in range(12):
+            if page % 6 < 4:
+                title, *body = [prose(rng, size) for size in (5, 40, 30, 20)]
+            parts = {
+                "menu": "".join(f"<li><a href=x>{prose(rng, 2)}</a></li>" for _ in range(9)),
+                "title": f"<h1>{title}</h1>",
+                "body": "".join(map(paragraph.format, body)),
+                "teaser": prose(rng, 25),
+                "talk": "".join(f"<p>{prose(rng, 20)}</p>" for _ in range(page % 8)),
+            }
+            expected[len(rows)] = "\n".join([title, *body])
+            address = f"//{'lone.' * (page == 0)}host{host}.example"
+            rows.append((len(rows), address, layout.format(**parts)))
+    assert texts_of(extract_main_text(table(spark, PAGES, rows))) == expected
+
+
 def test_declared_furniture_goes_even_on_a_lone_page(spark):
     story = "<h1>Title</h1><p>First, and by far the longest of all the paragraphs on this page.</p>"
     story += '<div class="inlineAd">Buy</div><ul><li>Last</ul>'

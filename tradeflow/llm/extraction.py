@@ -27,22 +27,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.functions.sums import stable_sum
 from tradeflow.llm.batches import ranges, text_chunks
 from tradeflow.llm.joins import measured_join
 from tradeflow.llm.markup import LAYOUT, BlockReader
-from tradeflow.llm.suffix_array import sharing_texts
+from tradeflow.llm.suffix_array import Repeats
 from tradeflow.llm.texts import readable
-from tradeflow.session import shuffle_width, spread
-
-_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
+from tradeflow.session import shuffle_width, spread, staged
+
+# Captures an address's host and its section, the first folder of its path.
+_ADDRESS = (
+    r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
+    r"(?::\d*)?(/[^/?#]*)?"
+)
+_PACKETS_PER_SHARD = 8
 _MOSTLY, _NEARLY_ALL = 0.5, 0.8
+_LEAD_WEIGHT = 3
 
 
 @dataclass(frozen=True)
 class Repetition:
     """What counts as repeated: ``min_tokens`` in a row on ``min_pages`` distinct pages.
 
-    Inside an article it must be on ``min_site_pages`` and on ``site_share`` of the host's pages.
+    Inside an article it must be *site-wide*: in the same slot on ``min_site_pages``, and on the
+    ``site_share`` of all pages that have the slot.
     """
 
     min_tokens: int = 8
@@ -63,27 +71,24 @@ def extract_main_text(
     Returns ``page_id``, ``url``, ``text`` (the article's blocks, one per line), ``n_chars``, and
     the page's ``n_words`` and ``n_repeated_words`` before anything was removed.
 
-    A host with more than ``shard_pages`` pages or ``shard_bytes`` of HTML is dealt at random into
-    shards of about that size. Each has a suffix array of its own and sees the template as often as
-    the whole host does. Null or empty HTML gives an empty text. A page without a host is judged on
-    its own. Pages with the same blocks count as one and get the same text. Null ids and addresses
-    stay null, and other columns are ignored.
+    A host with more than ``shard_pages`` pages or ``shard_bytes`` of HTML is dealt into shards of
+    about that size, each with a suffix array of its own. Pages are dealt in packets of one section,
+    so that even a template that few of the host's pages use is seen repeatedly.
+
+    Null or empty HTML gives an empty text. A page without a host is judged on its own. Pages with
+    the same blocks count as one and get the same text. Null ids and addresses stay null, and other
+    columns are ignored.
     """
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
         readable("html").alias("text"),
-        F.regexp_extract(F.lower(readable("url")), _HOST, 1).alias("host"),
-    )
-    loads = F.count("*") / shard_pages, F.sum(F.octet_length("text")) / shard_bytes
-    hosts = rows.groupBy("host").agg(F.ceil(F.greatest(*loads)).alias("shards"))
-    draw = F.xxhash64("page_id", "url")
-    shard = F.when(F.col("host") == "", F.xxhash64(draw, "text")).otherwise(F.pmod(draw, "shards"))
-    sized = measured_join(
-        spread(rows), hosts.where("shards > 1"), "host", "page_id", 64 + F.octet_length("host")
+        F.regexp_extract(F.lower(readable("url")), _ADDRESS, 1).alias("host"),
+        F.regexp_extract(F.lower(readable("url")), _ADDRESS, 2).alias("section"),
     )
     return (
-        sized.select("page_id", "url", "host", F.zeroifnull(shard).alias("shard"), "text")
+        _with_shards(rows, shard_pages, shard_bytes)
+        .select("page_id", "url", "host", "shard", "text")
         .mapInArrow(
             _parse, "page_id long, url string, host string, shard long, text binary, layout binary"
         )
@@ -97,6 +102,22 @@ def extract_main_text(
     )
 
 
+def _with_shards(rows: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
+    rows = rows.withColumn("section", F.xxhash64("host", "section"))
+    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("text")) / shard_bytes)
+    sections = staged(rows.groupBy("host", "section").agg(load.alias("load")))
+    hosts = sections.groupBy("host").agg(F.ceil(stable_sum(F.col("load"))).alias("shards"))
+    split = sections.select("section", F.ceil(F.col("load") * _PACKETS_PER_SHARD).alias("packets"))
+
+    host_bytes = 64 + F.octet_length("host")
+    rows = measured_join(spread(rows), hosts.where("shards > 1"), "host", "page_id", host_bytes)
+    rows = measured_join(rows, split.where("packets > 1"), "section", "page_id", F.lit(32))
+    draw = F.xxhash64("page_id", "url")
+    shard = F.zeroifnull(F.pmod(F.xxhash64("section", F.pmod(draw, "packets")), "shards"))
+    own_shard = F.when(F.col("host") == "", F.xxhash64(draw, "text"))
+    return rows.withColumn("shard", own_shard.otherwise(shard))
+
+
 @dataclass(frozen=True)
 class _Page:
     """A page's blocks, with how many of each one's words are repeated, and are so site-wide."""
@@ -109,20 +130,35 @@ class _Page:
 
     def eligible(self) -> np.ndarray:
         """Marks the blocks among which the markup allows the article to be."""
-        is_open = ~self.layout["is_furniture"]
-        declared = (is_open & (self.layout[name] > 0) for name in ("article", "in_main"))
+        is_open, articles = ~self.layout["is_furniture"], self.layout["article"]
+        in_article, headlines = is_open & (articles > 0), is_open & self.layout["is_headline"]
+        if headlines.any() and not articles[headlines].any():
+            # Article elements are teasers if they are several, or shorter than what goes on from
+            # the headline outside them.
+            onward = slice(np.flatnonzero(headlines)[-1] + 1, None)
+            is_lead = is_open[onward] & (np.cumsum(in_article[onward]) == 0)
+            is_minor = self.words[in_article].sum() < self.words[onward][is_lead].sum()
+            in_article &= not (is_minor or len(set(articles[in_article])) > 1)
+        declared = (in_article, is_open & self.layout["in_main"])
         return next((blocks for blocks in declared if blocks.any()), is_open)
 
     def richest_boxes(self) -> dict[int, tuple[float, int]]:
-        """Per eligible slot: the unique words of its best container, and a block of that one."""
-        # Repeated words and links only break ties.
+        """Per eligible slot: the worth of its best container, and a block of that one.
+
+        Worth is unique words. Repeated words and links only break ties. The container that goes on
+        from a headline is its slot's best, and counts several times.
+        """
         worth = (self.words - self.repeated) * ~self.layout["is_links"] + self.words / 100
+        is_headline = self.layout["is_headline"] & (self.site_wide == 0)
+        is_led = np.append(False, is_headline[:-1] & ~self.layout["is_furniture"][:-1])
         boxes: dict[tuple[int, int], list[int]] = defaultdict(list)
         keys = self.layout[["slot", "box_start"]].tolist()
         for block in np.flatnonzero(self.eligible()).tolist():
             boxes[keys[block]].append(block)
-        ranked = sorted((worth[own].sum(), -own[0], slot) for (slot, _), own in boxes.items())
-        return {slot: (total, -block) for total, block, slot in ranked}
+        ranked = sorted(
+            (is_led[own].any(), worth[own].sum(), -own[0], slot) for (slot, _), own in boxes.items()
+        )
+        return {slot: (total * _LEAD_WEIGHT**led, -block) for led, total, block, slot in ranked}
 
     def share(self, counts: np.ndarray, blocks: np.ndarray) -> float:
         return counts[blocks].sum() / self.words[blocks].sum()
@@ -150,8 +186,8 @@ def _extract(shard: pa.Table, repetition: Repetition) -> pa.Table:
         repetition,
     )
     anchors = _article_anchors(pages)
-    template_slots, are_copies = _template_slots(pages, anchors), _are_copies(pages, anchors)
-    texts = [_article(*found, template_slots, are_copies) for found in zip(pages, anchors)]
+    templates, copied = _template_slots(pages, anchors), _copied_slots(pages, anchors)
+    texts = [_article(page, anchor, templates, copied) for page, anchor in zip(pages, anchors)]
     results = {
         "text": texts,
         "n_chars": [len(text) for text in texts],
@@ -174,16 +210,23 @@ def _covered_pages(
     # Tokens for its slot surround each block, enough to make even a one-word block a long string.
     sizes = np.maximum(words + 2, repetition.min_tokens)
     bounds = np.append(0, np.cumsum(sizes))
-    tokens = np.repeat(slots + len(vocabulary.dictionary), sizes)
+    token_slots = np.repeat(slots, sizes)
+    tokens = token_slots + len(vocabulary.dictionary)
     word_places = ranges(bounds[1:] - 1 - words, words)
     tokens[word_places] = vocabulary.indices.to_numpy()
 
-    page_ends = np.cumsum([len(layout) for layout in layouts])
-    lengths = np.diff(bounds[page_ends], prepend=0)
-    sharing = sharing_texts(tokens, lengths, repetition.min_tokens)[word_places]
+    block_counts = [len(layout) for layout in layouts]
+    page_ends = np.cumsum(block_counts)
+    repeats = Repeats(tokens, np.diff(bounds[page_ends], prepend=0), repetition.min_tokens)
+    uses = np.unique(slots * len(texts) + np.repeat(np.arange(len(texts)), block_counts))
+    users = np.bincount(uses // len(texts))[token_slots]
+    is_repeated = repeats.sharing_texts() >= repetition.min_pages
+    is_site_wide = repeats.sharing_texts(token_slots) >= np.maximum(
+        repetition.min_site_pages, repetition.site_share * users
+    )
     owners = np.repeat(np.arange(len(words)), words)
-    needs = repetition.min_pages, max(repetition.min_site_pages, repetition.site_share * len(texts))
-    counts = [words, *(np.bincount(owners[sharing >= n], minlength=len(words)) for n in needs)]
+    covered = (owners[marks[word_places]] for marks in (is_repeated, is_site_wide))
+    counts = [words, *(np.bincount(own, minlength=len(words)) for own in covered)]
     return list(map(_Page, texts, layouts, *(np.split(x, page_ends[:-1]) for x in counts)))
 
 
@@ -209,32 +252,37 @@ def _template_slots(pages: list[_Page], anchors: list[int | None]) -> set[int]:
     return {slot for slot, votes in surplus.items() if votes > 0}
 
 
-def _are_copies(pages: list[_Page], anchors: list[int | None]) -> bool:
-    """Whether even the articles are site-wide, so that what is site-wide is no template."""
-    found = [(page, anchor) for page, anchor in zip(pages, anchors) if anchor is not None]
-    shares = [page.share(page.site_wide, page.in_slot_of(anchor)) for page, anchor in found]
-    return bool(shares) and fmean(shares) > _MOSTLY
+def _copied_slots(pages: list[_Page], anchors: list[int | None]) -> set[int]:
+    """The slots in which even the articles are site-wide, because their pages are all copies."""
+    shares: dict[int, list[float]] = defaultdict(list)
+    for page, anchor in zip(pages, anchors):
+        if anchor is not None:
+            share = page.share(page.site_wide, page.in_slot_of(anchor))
+            shares[page.layout["slot"][anchor]].append(share)
+    return {slot for slot, own in shares.items() if fmean(own) > _MOSTLY}
 
 
-def _article(page: _Page, anchor: int | None, template_slots: set[int], are_copies: bool) -> str:
+def _article(page: _Page, anchor: int | None, templates: set[int], copied: set[int]) -> str:
     """The text of the run of blocks around ``anchor``, without those that are boilerplate."""
     if anchor is None:
         return ""
     layout, in_slot = page.layout, page.in_slot_of(anchor)
-    is_template = np.array([slot in template_slots for slot in layout["slot"].tolist()])
+    is_template = np.array([slot in templates for slot in layout["slot"].tolist()])
     is_boilerplate = layout["is_furniture"] | (is_template & ~in_slot)
-    if not are_copies:
+    if layout["slot"][anchor] not in copied:
         is_boilerplate |= page.site_wide >= _NEARLY_ALL * page.words
 
-    if article := layout["article"][anchor]:
-        return "\n".join(compress(page.texts, (layout["article"] == article) & ~is_boilerplate))
-
-    places = np.arange(len(layout))
+    places, is_body = np.arange(len(layout)), ~layout["is_headline"]
     in_box = (places >= layout["box_start"][anchor]) & (places < layout["box_end"][anchor])
-    is_covered = (page.repeated > _MOSTLY * page.words) & ~layout["is_headline"]
-    is_boilerplate |= (is_covered & ~in_box) | (layout["is_links"] & ~(in_box & in_slot))
-    core = layout[in_slot & (in_box | ~is_boilerplate)]
-    start, end = core["box_start"].min(), core["box_end"].max()
-    headlines = np.flatnonzero((layout["is_headline"] & ~is_boilerplate)[:end])
-    start = min(start, headlines[-1]) if len(headlines) else start
-    return "\n".join(compress(page.texts[start:end], ~is_boilerplate[start:end]))
+    is_boilerplate |= layout["is_links"] & is_body & ~(in_box & in_slot)
+    if article := layout["article"][anchor]:
+        start, last = np.flatnonzero(layout["article"] == article)[[0, -1]]
+    else:
+        is_boilerplate |= (page.repeated > _MOSTLY * page.words) & is_body & ~in_box
+        # The article goes on in other containers of its slot, unless these could be anything.
+        stands_alone = layout["is_anonymous"][anchor] and not is_body[in_box].all()
+        core = layout[in_slot & (in_box if stands_alone else in_box | ~is_boilerplate)]
+        start, last = core["box_start"].min(), core["box_end"].max() - 1
+    headlines = np.flatnonzero(~is_body & ~is_boilerplate & (places <= last))
+    in_run = (places >= min([start, *headlines[-1:]])) & (places <= last)
+    return "\n".join(compress(page.texts, in_run & ~is_boilerplate))

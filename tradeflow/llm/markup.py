@@ -66,12 +66,15 @@ LAYOUT = np.dtype(
     [
         # A hash of the names of the enclosing containers: the block's place in the site's template.
         ("slot", "<u4"),
-        # The range of blocks in the innermost container.
+        # The range of blocks in the innermost container. Sibling containers of one slot that hold
+        # a single block each are paragraphs in disguise, and form one box.
         ("box_start", "<i4"),
         ("box_end", "<i4"),
         # The number of the outermost article element, or 0.
         ("article", "<i4"),
         ("in_main", "?"),
+        # Whether the container is a plain division or cell, so that others may share its slot.
+        ("is_anonymous", "?"),
         ("is_furniture", "?"),
         ("is_headline", "?"),
         ("is_links", "?"),
@@ -84,6 +87,7 @@ class _Traits(NamedTuple):
 
     name: bytes
     is_container: bool
+    is_anonymous: bool
     is_silent: bool
     is_furniture: bool
     is_header: bool
@@ -96,6 +100,8 @@ class _Context(NamedTuple):
 
     slot: int = 0
     box: int = 0
+    outer_box: int = 0
+    is_anonymous: bool = False
     article: int = 0
     furniture: int = 0
     in_main: bool = False
@@ -146,6 +152,7 @@ def _traits_of(tag: str, attributes: str) -> _Traits:
     return _Traits(
         name=f"/{tag}.{first_name}".encode(),
         is_container=tag in _CONTAINERS or bool(first_name),
+        is_anonymous=tag in ("div", "td") and not first_name,
         is_silent=tag in _SILENT or (is_hidden and tag not in ("html", "body")),
         is_furniture=tag in _FURNITURE_TAGS or tag == "form" or bool(words & _FURNITURE_WORDS),
         is_header="header" in {tag, *words} and not words & _ARTICLE_WORDS,
@@ -196,23 +203,32 @@ class _Page:
         self._pop_to(0)
         content = (0, self._mislabelled_wrapper())
         rows = [
-            (
-                *(x.slot, self._box_starts[x.box], self._box_ends[x.box], x.article, x.in_main),
-                *(x.furniture not in content, x.is_headline, is_links),
-            )
-            for x, is_links in self._blocks
+            (x.slot, *box, x.article, x.in_main, x.is_anonymous)
+            + (x.furniture not in content, x.is_headline, is_links)
+            for (x, is_links), box in zip(self._blocks, self._boxes())
         ]
         return self._texts, np.array(rows, LAYOUT)
 
+    def _boxes(self) -> list[list[int]]:
+        boxes, siblings = [], {}
+        for context, _ in self._blocks:
+            box = [self._box_starts[context.box], end := self._box_ends[context.box]]
+            if end - box[0] == 1:
+                box = siblings.setdefault((context.outer_box, context.slot), box)
+                box[1] = end
+            boxes.append(box)
+        return boxes
+
     def _open_block(self, tag: str, traits: _Traits) -> None:
         while (inner := self._stack[self._stack[-1].block]).tag in ("p", *_CLOSED_BY.get(tag, ())):
             self._pop_to(inner.block)
         parent, number = self._stack[-1], len(self._tags)
         self._tags.append(tag)
         self._box_starts.append(len(self._texts))
-        slot, box, article, furniture, in_main, _ = parent.context
+        slot, box, outer_box, is_anonymous, article, furniture, in_main, _ = parent.context
         if traits.is_container:
-            slot, box = zlib.crc32(traits.name, slot) & ~_IN_PARAGRAPH, number
+            slot = zlib.crc32(traits.name, slot) & ~_IN_PARAGRAPH
+            box, outer_box, is_anonymous = number, box, traits.is_anonymous
         else:
             slot |= _IN_PARAGRAPH
         if traits.is_main:
@@ -221,7 +237,8 @@ class _Page:
             furniture = number
         elif traits.is_article:
             article = article or number
-        context = _Context(slot, box, article, furniture, in_main, tag == "h1")
+        place = (slot, box, outer_box, is_anonymous)
+        context = _Context(*place, article, furniture, in_main, tag == "h1")
         self._push(_Element(tag, len(self._stack), context, parent.is_silent or traits.is_silent))
 
     def _push(self, element: _Element) -> None:

@@ -26,25 +26,36 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = np.cumsum(is_new)
 
 
-def sharing_texts(tokens: np.ndarray, lengths: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token, the most texts that share a substring of ``min_tokens`` or more around it.
+class Repeats:
+    """The substrings of ``min_tokens`` or more that occur again in texts of the given ``lengths``.
 
     ``tokens`` are the texts one after the other. Every longer repeat is made of repeats of exactly
     ``min_tokens`` that are at least as widespread, so suffixes need be sorted no deeper than that.
     """
-    count, ends = len(lengths), np.cumsum(lengths)
-    # A token of its own ends each text, so that no repeat runs into the next.
-    stream = np.insert(tokens + count, ends, np.arange(count))
-    owners = np.repeat(np.arange(count), lengths + 1)
-    order, is_new = suffix_array(stream, min_tokens)
-
-    is_repeat = ~(is_new & np.append(is_new[1:], True))
-    starts, intervals = order[is_repeat], np.cumsum(is_new[is_repeat])
-    sightings = np.sort(intervals * count + owners[starts])
-    from_here = np.ones(len(stream), np.int32)
-    from_here[starts] = np.bincount(sightings[is_first(sightings)] // count)[intervals]
-
-    around = from_here.copy()
-    for back in range(1, min_tokens):
-        np.maximum(around[back:], from_here[:-back], out=around[back:])
-    return np.delete(around, ends + np.arange(count))
+
+    def __init__(self, tokens: np.ndarray, lengths: np.ndarray, min_tokens: int) -> None:
+        self._size, self._texts, self._min_tokens = len(tokens), len(lengths), min_tokens
+        # A token of its own ends each text, so that no repeat runs into the next.
+        numbers = np.arange(self._texts)
+        stream = np.insert(tokens + self._texts, np.cumsum(lengths), numbers)
+        order, is_new = suffix_array(stream, min_tokens)
+        is_repeat = ~(is_new & np.append(is_new[1:], True))
+        self._substrings = np.cumsum(is_new[is_repeat])
+        self._owners = np.repeat(numbers, lengths + 1)[order[is_repeat]]
+        self._starts = order[is_repeat] - self._owners
+
+    def sharing_texts(self, labels: np.ndarray | None = None) -> np.ndarray:
+        """For each token, the most texts that share a substring around it.
+
+        Given non-negative ``labels`` of the tokens, it must also start under the same label.
+        """
+        kinds = self._substrings
+        if labels is not None:
+            _, kinds = np.unique(labels[self._starts] * len(kinds) + kinds, return_inverse=True)
+        sightings = np.sort(kinds * self._texts + self._owners)
+        from_here = np.ones(self._size, np.int32)
+        from_here[self._starts] = np.bincount(sightings[is_first(sightings)] // self._texts)[kinds]
+        around = from_here.copy()
+        for back in range(1, self._min_tokens):
+            np.maximum(around[back:], from_here[:-back], out=around[back:])
+        return around

@@ -7,7 +7,6 @@ can be toxic together while each is harmless alone, which no sum of weights can
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
