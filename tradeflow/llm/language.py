@@ -90,28 +90,25 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn every non-null ``lang`` of ``docs`` from a bounded sample of its ``text``.
 
-    A language's reference has at most ``reference_chars`` characters. It is made of equal passages,
-    at random places, of at most ``docs_per_language`` distinct random texts that have a letter.
+    A language's reference has up to about ``reference_chars`` characters: equal passages, from
+    random places, of at most ``docs_per_language`` distinct random texts that have a letter.
     """
     sampled = docs.select(F.col("lang").cast("string"), readable("text").alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    language = Window.partitionBy("lang")
-    length = F.floor(reference_chars / F.count("*").over(language)).cast("int")
-    start = 1 + F.pmod("draw", F.greatest(F.length("text") - length + 1, F.lit(1))).cast("int")
-    passages = (
-        sampled.withColumn("draw", F.xxhash64("text"))
-        .mapInArrow(
-            lambda batches: _lowest_draws(batches, docs_per_language),
-            "lang string, text string, draw long",
-        )
-        .withColumn("place", F.dense_rank().over(language.orderBy("draw")))
-        .where(F.col("place") <= docs_per_language)
-        .distinct()
-        .select("lang", "place", F.substring("text", start, length).alias("passage"))
+    sampled = sampled.withColumn("draw", F.xxhash64("text"))
+    # The lowest hash of each class is a sample that tasks can reduce before any text is moved.
+    share = F.ceil(reference_chars / F.count("*").over(Window.partitionBy("lang"))).cast("int")
+    chosen = (
+        sampled.groupBy("lang", F.pmod("draw", F.lit(docs_per_language)))
+        .agg(F.min("draw").alias("draw"))
+        .select("lang", "draw", share.alias("share"))
     )
+    starts = F.greatest(F.length("text") - F.col("share") + 1, F.lit(1))
+    passage = F.substring("text", 1 + F.pmod("draw", starts).cast("int"), F.col("share"))
+    passages = sampled.join(F.broadcast(chosen), ["lang", "draw"]).select("lang", "draw", passage)
     references: dict[str, str] = {}
-    for lang, _, passage in sorted(passages.collect()):
+    for lang, _, passage in sorted(passages.distinct().collect()):
         references[lang] = f"{references.get(lang, '')}{passage} "
     return LanguageModel(references)
 
@@ -129,13 +126,3 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, which may be null, and the `language_of` each row. Other columns are ignored."""
     found = id_and_text(docs).select("doc_id", language_of(model).alias("language"))
     return found.select("doc_id", "language.*")
-
-
-def _lowest_draws(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """A task's ``count`` lowest distinct draws per language, so that no other text is shuffled."""
-    kept: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.concat_batches([*kept, batch])
-        draws = rows.select(["lang", "draw"]).to_pandas().drop_duplicates().sort_values("draw")
-        kept = [rows.take(draws.groupby("lang").head(count).index.to_numpy())]
-    return iter(kept)
