@@ -84,6 +84,11 @@ def test_an_empty_table_teaches_nothing_and_gives_no_rows(spark):
     assert identify_languages(table(spark, TEXTS, [(1, "ka")]), untaught).first().lang_pred == "und"
 
 
+def test_a_label_per_document_is_refused(spark):
+    with pytest.raises(ValueError, match="too many"):
+        fit_languages(table(spark, LABELLED, [(n, "ka", str(n)) for n in range(1001)]))
+
+
 def test_held_out_documents_get_their_language(spark, tables):
     docs = queries.read_corpus_table(spark, tables, "documents")
     judged = queries.document_languages(spark, tables).where("held_out").join(docs, "doc_id")

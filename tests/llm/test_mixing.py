@@ -43,7 +43,7 @@ def test_the_mix_meets_its_weights_with_poisson_counts_in_random_order(docs):
     shares = [math.exp(-0.5) * 0.5**n / math.factorial(n) for n in range(4)]
     assert np.bincount(counts)[:4] / 16_000 == pytest.approx(shares, abs=0.012)
     copies = mixed.groupby("doc_id")["copy"]
-    assert (copies.max() + 1 == copies.nunique()).all() and (copies.nunique() == copies.size()).all()
+    assert (copies.max() + 1).tolist() == copies.nunique().tolist() == copies.size().tolist()
     assert mixed["shuffle_key"].is_monotonic_increasing
     assert abs(np.corrcoef(mixed["doc_id"][1:], mixed["doc_id"][:-1])[0, 1]) < 0.03
 

@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from tradeflow.llm.batches import ranges
 from tradeflow.llm.suffix_automaton import SuffixAutomaton
 from tradeflow.llm.texts import Characters, id_and_text, is_letter, readable, text_function
+from tradeflow.session import staged
 
 UNDETERMINED = "und"
+# Every task holds every language's automaton.
+MAX_LANGUAGES = 1000
 
 _FIELDS = "lang_pred string, score double, bits_per_char double"
 _GAP, _UNKNOWN_LETTER, _FIRST_LETTER = range(3)
@@ -99,11 +102,13 @@ def fit_languages(
     sampled = sampled.withColumn("draw", F.xxhash64("text"))
     # The lowest hash of each class is a sample that tasks can reduce before any text is moved.
     share = F.ceil(reference_chars / F.count("*").over(Window.partitionBy("lang"))).cast("int")
-    chosen = (
+    chosen = staged(
         sampled.groupBy("lang", F.pmod("draw", F.lit(docs_per_language)))
         .agg(F.min("draw").alias("draw"))
         .select("lang", "draw", share.alias("share"))
     )
+    if chosen.select("lang").distinct().count() > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values, too many to be language labels")
     starts = F.greatest(F.length("text") - F.col("share") + 1, F.lit(1))
     passage = F.substring("text", 1 + F.pmod("draw", starts).cast("int"), F.col("share"))
     passages = sampled.join(F.broadcast(chosen), ["lang", "draw"]).select("lang", "draw", passage)
