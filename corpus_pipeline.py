@@ -18,7 +18,8 @@ from tradeflow.llm.mixing import mix_sources, source_rates
 from tradeflow.llm.queries import packing_plan, read_corpus_table, training_labels
 from tradeflow.llm.simhash import drop_near_duplicates
 from tradeflow.llm.toxicity import fit_toxicity, toxicity
-from tradeflow.session import build_session, staged
+from tradeflow.session import build_session, scratch_folder, scratch_scope
+from tradeflow.sources.folder import Folder
 
 TOXIC_FROM = 0.3
 MIN_LANGUAGE_SCORE = 0.5
@@ -33,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts in which one learned language is likelier than all others together.
 
-    Null texts and texts without a letter go.
+    Null texts and texts without a letter go, and so do all texts if none has a ``lang`` to learn.
     """
     model = fit_languages(docs.where(~is_held_out()))
     return docs.where(language_of(model)["score"] >= MIN_LANGUAGE_SCORE)
@@ -67,10 +68,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``.
+
+    Each result is written to the shared folder and reread. A stage's working tables, and the
+    result before it, are freed as soon as its own is complete.
+    """
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = Folder(spark, scratch_folder(spark, name))
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/rows")
+        if earlier is not None:
+            earlier.remove()
+        docs, earlier = spark.read.parquet(f"{folder.path}/rows"), folder
     return docs
 
 
