@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,20 +15,24 @@ from tradeflow.llm.batches import ranges
 from tradeflow.llm.texts import joined_bytes
 
 MAX_KNOWN_WORDS = 1 << 20
-_WORDS_PER_CALL = 128
-_SEPARATOR = " ~ "
-_IS_SPACE, _IS_STOP = (np.isin(np.arange(256), list(some)) for some in (b" \t\r\n", b".,"))
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
+_STOPS = "!#$%&*,.:;?"
+_IS_SPACE, _IS_STOP = (np.isin(np.arange(256), [*some.encode()]) for some in (" \t\r\n", _STOPS))
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 # Shows whether white space, case or a word's neighbours have any effect on its tokens.
-_PROBE = " The cat,  the Cat's HAT.\n\nIt costs 12.50, or so...\tÉté,\r\nüber.Alles \u0301x "
+_PROBE = (
+    " The cat,  the Cat's HAT.\n\nIt costs 12.50, or so...\tÉté,\r\nüber.Alles \u0301x "
+    f"{_LATIN_LETTERS} {'a'.join(_STOPS)} a{_STOPS} "
+)
 
 
 class Encoder:
     """Encodes whole texts without adding special tokens.
 
     Tokenizers that lower-case and work word by word give a word the same ids wherever it stands.
-    For those, words are looked up in a bounded memory, which saves most of the work. All others
-    get the whole texts. The ids are the same either way.
+    For those, words are looked up in a bounded memory, and new words of plain Latin letters go
+    straight to the tokenizer's model. All others get the whole texts. The ids are the same.
     """
 
     def __init__(self, definition: str) -> None:
@@ -35,48 +41,51 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        if hasattr(self._model, "_resize_cache"):
+            # The model's own word cache outlives it, so a worker would grow with every task.
+            self._model._resize_cache(0)
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _LATIN_LETTERS}
         self._forget()
-        self._separator_ids = self._ids_of(_SEPARATOR)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = _PROBE + " ".join(added)
-        by_words, whole = self._encode_words(pa.array([probe])), self._encode_each([probe])
-        self.works_by_word = np.array_equal(by_words[0], whole[0])
+        by_words, _ = self._encode_words(pa.array([probe]))
+        self.works_by_word = by_words.tolist() == self._ids_of_text(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each."""
         if self.works_by_word:
             return self._encode_words(texts)
-        return self._encode_each(texts.to_pylist())
+        return _flattened(map(self._ids_of_text, texts.to_pylist()))
+
+    def _spelling(self, letter: str) -> str:
+        """A letter as the model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else splitter.pre_tokenize_str(letter)[0][0]
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = np.zeros(0, np.uint32)
         self._bounds = np.zeros(1, np.int64)
 
-    def _ids_of(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
+    def _ids_of_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._ids_of(text) for text in texts]
-        return np.concatenate(ids), np.array([len(part) for part in ids])
-
-    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Like `_encode_each` in one call, unless a word could be mistaken for the separator."""
-        ids = self._ids_of(_SEPARATOR.join([*words, ""]))
-        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+    def _ids_of_word(self, word: str) -> list[int]:
+        if word.strip(_LATIN_LETTERS):
+            return self._ids_of_text(word)
+        return [token.id for token in self._model.tokenize(word.translate(self._spellings))]
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = _words(texts)
         words = words.dictionary_encode()
-        places = self._places(words.dictionary)[words.indices.to_numpy()]
+        places, turns = self._places(words.dictionary), words.indices.to_numpy()
         starts = self._bounds[places]
         counts = self._bounds[places + 1] - starts
-        first_ids = np.append(0, np.cumsum(counts))[first_words]
-        return self._ids[ranges(starts, counts)], np.diff(first_ids)
+        offsets, ids = np.append(0, np.cumsum(counts)), self._ids[ranges(starts, counts)]
+        lists = pa.LargeListArray.from_arrays(offsets, ids).take(turns)
+        return lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()[first_words])
 
     def _places(self, words: pa.Array) -> np.ndarray:
         """Where each word is in the memory, after encoding those that were not."""
@@ -87,26 +96,31 @@ class Encoder:
         matches = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
         places = np.full(len(words.dictionary), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        if len(new := np.flatnonzero(places < 0)):
-            places[new] = len(self._words) + np.arange(len(new))
-            self._learn(words.dictionary.take(new))
-        return places[words.indices.to_numpy()]
 
-    def _learn(self, words: pa.Array) -> None:
-        calls = range(0, len(words), _WORDS_PER_CALL)
-        parts = (words[start : start + _WORDS_PER_CALL].to_pylist() for start in calls)
-        ids, counts = map(np.concatenate, zip(*map(self._encode_together, parts)))
-        self._words = pa.concat_arrays([self._words, words])
+        new = words.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids, counts = _flattened(map(self._ids_of_word, new.to_numpy(zero_copy_only=False)))
+        self._words = pa.concat_arrays([self._words, new])
         self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(counts))
         self._ids = np.append(self._ids, ids)
+        return places[words.indices.to_numpy()]
+
+
+def _flattened(encodings: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    lists = list(encodings)
+    return np.fromiter(chain(*lists), np.uint32), np.fromiter(map(len, lists), np.int64)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut at white space and between a letter and a stop. Also gives each text's first word."""
     data, bounds = joined_bytes(texts)
-    is_word = ~_IS_SPACE[data]
-    is_start = is_word.copy()
-    is_start[1:] &= ~is_word[:-1] | (_IS_STOP[data[1:]] & _IS_LETTER[data[:-1]])
+    # Spaces and stops all lie below the letters, so only these bytes need a closer look.
+    marks = np.flatnonzero(data < ord("A"))
+    is_word = np.ones(len(data), bool)
+    is_word[marks[_IS_SPACE[data[marks]]]] = False
+    is_start = is_word & ~np.roll(is_word, 1)
+    stops = marks[_IS_STOP[data[marks]]]
+    is_start[stops[_IS_ASCII_LETTER[data[stops - 1]]]] = True
     content = data[is_word]
     offsets = np.append(np.flatnonzero(is_start[is_word]), len(content))
     words = pa.LargeStringArray.from_buffers(
