@@ -4,7 +4,7 @@ import math
 
 from tests.comparing import assert_same_rows
 from tests.made_up import MIDNIGHT, add_file, ranking, trade
-from tradeflow.plans import boards, live, models, rankings
+from tradeflow.plans import boards, live, markets, models, rankings
 from tradeflow.settings import MINUTE_MS
 
 
@@ -35,6 +35,25 @@ def test_a_trade_weighs_half_after_five_minutes_and_nothing_after_an_hour(spark,
     )
 
 
+def test_assets_take_the_shortest_route_home_and_then_the_busiest(spark, tmp_path):
+    prices = [("QVN-A", 2), ("QVN-B", 3), ("A-B", 50), ("A-B", 50), ("A-QVN", 9), ("X-Y", 1)]
+    prices += [("A-C", 5), ("B-C", 7), ("B-C", 7), ("A-D", 4), ("B-D", 1), ("Y-X", 1)]
+    prices += [("C-E", 0.5), ("X-E", 1), ("X-E", 1), ("E-F", 2), ("F-C", 1), ("F-G", 0)]
+    rows = [trade(code, price, at=minute(0)) for code, price in prices]
+    assert_same_rows(
+        run(markets.asset_home_prices, spark, tmp_path, rows),
+        [
+            ("QVN", 0, None, 1.0),
+            ("A", 1, "QVN-A", 2.0),
+            ("B", 1, "QVN-B", 3.0),
+            ("C", 2, "B-C", 21.0),
+            ("D", 2, "A-D", 8.0),
+            ("E", 3, "C-E", 10.5),
+            ("F", 4, "E-F", 21.0),
+        ],
+    )
+
+
 def test_amounts_are_converted_at_the_last_rate_before_them(spark, tmp_path):
     rows = [
         trade("ZQR-X", 9, 9, at=minute(0.1)),

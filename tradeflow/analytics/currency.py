@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import itertools
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.trade import TRADE_COLUMNS, last_positive, quote_asset
-from tradeflow.operators.dedup import first_per_key
 from tradeflow.operators.running import balanced_slices, highest, running
-from tradeflow.session import checkpointed, scratch_folder, staged
-from tradeflow.sources.stores import AppendTable
+from tradeflow.session import checkpointed, staged
 
 
 def in_home_currency(trades: DataFrame, home: str) -> DataFrame:
@@ -52,32 +50,44 @@ def in_home_currency(trades: DataFrame, home: str) -> DataFrame:
 def home_prices(trades: DataFrame, home: str) -> DataFrame:
     """Every asset that markets lead to from ``home``, valued at their last prices.
 
-    The search is breadth first, one Spark job per hop, so each asset is valued over the fewest
-    markets. Among equally short routes it takes the busiest last market, then the lowest code.
+    The search is breadth first, so each asset is valued over the fewest markets. Among equally
+    short routes it takes the busiest last market, then the lowest code. Each hop reads only the
+    table of the hop before: the assets valued there, and the markets of those still without value.
     """
-    spark = trades.sparkSession
-    markets = staged(
+    markets = (
         trades.where((F.col("trade_price") > 0) & F.col("code").rlike(r"\A[^-]+-[^-]+\z"))
         .groupBy("code")
         .agg(last_positive("trade_price").alias("price"), F.count("*").alias("trade_count"))
         .withColumns({"quote": quote_asset(), "asset": F.substring_index("code", "-", -1)})
+        .where(F.col("asset") != home)
     )
-    schema = "asset string, hops int, via_code string, home_price double"
-    valued = AppendTable(spark, scratch_folder(spark, "home_prices"), schema)
-    reached = spark.range(1, numPartitions=1).withColumns(
-        {
-            "asset": F.lit(home),
-            "via_code": F.lit(None).cast("string"),
-            "home_price": F.lit(1.0),
-        }
+    origin = trades.sparkSession.range(1, numPartitions=1).select(
+        F.lit(home).alias("asset"),
+        F.lit(0).alias("hops"),
+        F.lit(None).cast("string").alias("via_code"),
+        F.lit(1.0).alias("home_price"),
+    )
+    valued = [origin]
+    routes = markets.withColumn("quote_price", F.when(F.col("quote") == home, 1.0))
+    while True:
+        hop = staged(_best_routes(routes))
+        reached = hop.where(F.isnotnull("home_price"))
+        if reached.isEmpty():
+            return reduce(DataFrame.union, valued)
+        valued.append(reached.select("asset", F.lit(len(valued)), "code", "home_price"))
+        quotes = reached.select("asset", "home_price").toDF("quote", "quote_price")
+        routes = hop.where(F.isnull("home_price")).join(quotes, "quote", "left")
+
+
+def _best_routes(routes: DataFrame) -> DataFrame:
+    """Per asset its best market with a ``quote_price``, or all its markets if none has one."""
+    best_first = Window.partitionBy("asset").orderBy(
+        F.isnull("quote_price"), F.desc("trade_count"), "code"
+    )
+    is_unreached = F.first("quote_price").over(best_first).isNull()
+    stays = (F.row_number().over(best_first) == 1) | is_unreached
+    return (
+        routes.withColumns({"stays": stays, "home_price": F.col("price") * F.col("quote_price")})
+        .where("stays")
+        .drop("stays", "quote_price")
     )
-    for hops in itertools.count():
-        frontier = valued.append(reached.withColumn("hops", F.lit(hops)), hops)
-        if frontier.isEmpty():
-            break
-        routes = markets.join(frontier.select(F.col("asset").alias("quote"), "home_price"), "quote")
-        routes = routes.join(valued.read(), "asset", "left_anti")
-        reached = first_per_key(routes, ["asset"], [F.desc("trade_count"), "code"]).withColumns(
-            {"via_code": F.col("code"), "home_price": F.col("price") * F.col("home_price")}
-        )
-    return valued.read()
