@@ -40,6 +40,17 @@ def test_factors_learn_pairs_that_weights_alone_cannot(spark, examples, model):
     assert accuracy(spark, fit_toxicity(rows, rows, rank=0), examples[1200:]) < 0.93
 
 
+def test_a_tirade_is_told_from_a_passing_mention(spark):
+    # Made up for the test: three inflections of a nonsense insult are toxic, and one is not.
+    rng, examples = random.Random(4), []
+    for number in range(800):
+        toxic = int(number % 5 == 0)
+        insults = " ".join(f"grub{rng.randrange(10**6)}" for _ in range(3 if toxic else 1))
+        examples.append((number, f"{prose(rng, 8)} {insults} {prose(rng, 8)}", toxic))
+    rows = table(spark, LABELLED, examples[:600])
+    assert accuracy(spark, fit_toxicity(rows, rows), examples[600:]) > 0.99
+
+
 def test_log_odds_equal_the_sum_over_all_pairs():
     rng = np.random.default_rng(0)
     values, weights, factors = rng.random(6), rng.normal(size=6), rng.normal(size=(3, 6))

@@ -20,6 +20,7 @@ from tradeflow.llm.fitting import Bags, labelled_sample, minimise, sigmoid
 from tradeflow.llm.texts import Characters, id_and_text, is_letter, mixed, text_function
 
 _STEM_CHARACTERS = 4
+_REPEATS = (2, 3)
 
 
 @dataclass(frozen=True)
@@ -95,13 +96,20 @@ def score_toxicity(
 
 
 def word_terms(texts: pa.Array) -> Bags:
-    """The lower-case words and their stems, through which unseen inflections are recognised."""
+    """The lower-case words and their stems, through which unseen inflections are recognised.
+
+    The model sees only whether a term is present. So that a tirade can weigh more than a passing
+    mention, the second and the third use of a word or stem are terms of their own.
+    """
     characters = Characters(texts)
     starts, ends = true_runs(characters.mapped(lambda c: is_letter(c) or c.isdigit(), np.bool_))
     rows, span_hashes = characters.text_numbers(starts), characters.span_hasher()
     is_long = ends - starts > _STEM_CHARACTERS
     stems = mixed(span_hashes(starts[is_long], starts[is_long] + _STEM_CHARACTERS))
-    return Bags.of(len(texts), (rows, span_hashes(starts, ends)), (rows[is_long], stems))
+    bags = Bags.of(len(texts), (rows, span_hashes(starts, ends)), (rows[is_long], stems))
+    hashes = bags.terms.astype(np.uint64) << 32
+    again = ((bags.rows[bags.counts >= n], mixed(hashes[bags.counts >= n] + n)) for n in _REPEATS)
+    return Bags.of(len(texts), (bags.rows, hashes), *again)
 
 
 def _telling_terms(bags: Bags, is_toxic: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
