@@ -92,6 +92,15 @@ def test_nulls_ties_and_very_long_texts_have_defined_results(spark):
     assert [row[:2] for row in transcript_digests(parts).collect()] == [(None, 3)]
 
 
+def test_whole_and_split_conversations_are_each_read_back_once(spark):
+    places = [(1, 0), (1, 1), (2, 0), (2, 9), (3, 9), (4, -1), (4, 0), (None, 0)]
+    events = [(*place, 0, 0, "message", "assistant", str(place[1])) for place in places]
+    digests = transcript_digests(format_chats(table(spark, EVENTS, events), turns_per_part=4))
+    expected = [(1, "01"), (2, "09"), (3, "9"), (4, "-10"), (None, "0")]
+    found = [(row.conv_id, row.loss_sha256) for row in digests.collect()]
+    assert sorted(found, key=str) == [(key, sha256(loss)) for key, loss in expected]
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert transcript_digests(format_chats(table(spark, EVENTS, []))).isEmpty()
 

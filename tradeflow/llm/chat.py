@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tradeflow.llm.batches import text_chunks
 from tradeflow.llm.texts import readable
+from tradeflow.session import staged
 
 # What an event does to its message.
 MESSAGE = "message"  # Starts it with the event's text.
@@ -115,8 +116,9 @@ def transcript_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()
 
     Returns per ``conv_id``: ``n_turns``, ``turns_sha256`` (of each turn's role and text, both ended
     by a line break), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the mask) and
-    ``formatted_chars``. SHA-256 cannot be computed in pieces, so a conversation's parts stream
-    through one task, which holds only a few of them at a time.
+    ``formatted_chars``. A conversation that has only part 0 is read where it lies. SHA-256 cannot
+    be computed in pieces, so the parts of any other are shuffled and stream through one task, which
+    holds only a few of them at a time.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,12 +128,16 @@ def transcript_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()
         while some := list(islice(digests, _DIGESTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, _DIGEST_FIELDS)
 
-    return (
-        parts.select(F.col("conv_id").cast("long"), "part", "text", "loss_spans")
+    rows = parts.select(F.col("conv_id").cast("long"), "part", "text", "loss_spans")
+    split = staged(rows.where("part != 0").select(F.col("conv_id").alias("split_id")).distinct())
+    is_split = F.col("conv_id").eqNullSafe(F.col("split_id"))
+    gathered = (
+        rows.join(split, is_split, "left_semi")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
-        .mapInArrow(digest, from_arrow_schema(_DIGEST_FIELDS))
     )
+    in_order = rows.join(split, is_split, "left_anti").union(gathered)
+    return in_order.mapInArrow(digest, from_arrow_schema(_DIGEST_FIELDS))
 
 
 def _final_messages(log: DataFrame) -> DataFrame:
