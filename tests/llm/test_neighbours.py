@@ -56,6 +56,16 @@ def test_clustered_vectors_of_any_length_need_few_probes(spark):
     assert recall_of(found, vectors, range(0, 3000, 20)) >= 0.9
 
 
+def test_many_queries_get_more_tables_than_few(spark):
+    points = np.random.default_rng(3).normal(size=(2000, 32)).tolist()
+    rows = table(spark, EMBEDDINGS, [(number, vector, 0) for number, vector in enumerate(points)])
+    few, many = (
+        plan_search(rows, asked, bucket_rows=16) for asked in (rows.where("vec_id < 10"), rows)
+    )
+    assert few.hashes.tables < many.hashes.tables and few.probes > many.probes
+    assert min(few.recall, many.recall) >= 0.97
+
+
 def test_a_query_with_too_few_candidates_probes_further(spark):
     vectors = dict(enumerate(np.random.default_rng(2).normal(size=(200, 8)).tolist()))
     rows = table(spark, EMBEDDINGS, [(number, vector, 0) for number, vector in vectors.items()])

@@ -2,7 +2,8 @@
 
 Every vector goes to its bucket in each table, and every query to the buckets that it probes. Both
 sides are shuffled, so either may be of any size. The number of buckets grows with the rows, and
-the number of probes is the lowest that reaches a target recall, measured against brute force.
+the number of probes is the lowest that reaches a target recall, measured against brute force. More
+tables copy every vector more often but need fewer probes, so their number is chosen by cost.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,9 @@ from tradeflow.llm.vectors import as_matrix, is_usable
 from tradeflow.session import staged
 
 _MIN_BITS = 4
+_TABLE_COUNTS = (2, 4, 8, 16, 32, 64)
+# About how many distances a task computes in the time that shuffling one vector takes.
+_DISTANCES_PER_COPY = 256
 _PROBE_GROWTH = 16
 _VALUES_AT_ONCE = 1 << 20
 _MATCH_FIELDS = "query_id long, vec_id long, score double"
@@ -38,13 +43,26 @@ class SearchPlan:
     probes: int
     recall: float
 
+    def cost(self, rows: int, queries: int) -> float:
+        """The work of a search, in shuffled vectors."""
+        per_probe = 1 + rows / self.hashes.buckets / _DISTANCES_PER_COPY
+        return self.hashes.tables * (rows + queries * self.probes * per_probe)
+
+
+class _Truth(NamedTuple):
+    """Sampled queries, their true nearest vectors, and the number of each one's query."""
+
+    queries: np.ndarray
+    answers: np.ndarray
+    owners: np.ndarray
+
 
 def plan_search(
     embeddings: DataFrame,
     queries: DataFrame,
     *,
     k: int = 10,
-    tables: int = 8,
+    tables: int | None = None,
     bucket_rows: int = 256,
     target_recall: float = 0.97,
     sample_size: int = 256,
@@ -52,22 +70,28 @@ def plan_search(
     """Size the tables and measure how many probes they need.
 
     At most ``sample_size`` vectors set the centre of the hashes. At most as many queries are
-    searched by brute force, in one pass over all vectors, to measure the recall.
+    searched by brute force, in one pass over all vectors, to measure the recall. Unless ``tables``
+    is given, it is doubled for as long as that lowers the `SearchPlan.cost`.
     """
-    vectors = _usable(embeddings)
-    sizes = vectors.select(F.lit(1).alias("rows"), F.size("vector").alias("width")).union(
-        _usable(queries).select(F.lit(0), F.size("vector"))
-    )
-    count, width = (value or 1 for value in sizes.agg(F.sum("rows"), F.max("width")).first())
+    vectors, asked = _usable(embeddings), _usable(queries)
+    both = vectors.withColumn("is_query", F.lit(False)).union(asked.select("*", F.lit(True)))
+    sizes = both.agg(F.count_if(~both.is_query), F.count_if("is_query"), F.max(F.size("vector")))
+    count, query_count, width = (value or 1 for value in sizes.first())
     _, typical = _sample(vectors, sample_size, width)
+    typical = typical if len(typical) else np.zeros((1, width))
     bits = max(round(math.log2(count / bucket_rows)), _MIN_BITS)
-    hashes = CrossPolytopes(typical if len(typical) else np.zeros((1, width)), tables, bits)
+    truth = _true_neighbours(vectors, *_sample(asked, sample_size, width), k)
 
-    asked, answers = _true_pairs(vectors, *_sample(_usable(queries), sample_size, width), k)
-    probes = 1
-    while (recall := _recall(hashes, asked, answers, probes)) < min(target_recall, 1):
-        probes = min(math.ceil(probes * 1.25), hashes.buckets)
-    return SearchPlan(hashes, k, probes, recall)
+    plans = (
+        _calibrated(CrossPolytopes(typical, number, bits), truth, k, target_recall)
+        for number in (_TABLE_COUNTS if tables is None else [tables])
+    )
+    best = next(plans)
+    for plan in plans:
+        if plan.cost(count, query_count) >= best.cost(count, query_count):
+            break
+        best = plan
+    return best
 
 
 def nearest_neighbours(
@@ -171,10 +195,9 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).distinct()
 
 
-def _true_pairs(
+def _true_neighbours(
     vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The two vectors of every pair of a sampled query and one of its true ``k`` nearest."""
+) -> _Truth:
     width = queries.shape[1]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,8 +214,8 @@ def _true_pairs(
         .dropDuplicates(["query_id", "vec_id"])
         .toArrow()
     )
-    asked = queries[np.searchsorted(query_ids, pairs["query_id"].to_numpy())]
-    return asked, as_matrix(pairs["vector"].combine_chunks(), width)
+    owners = np.searchsorted(query_ids, pairs["query_id"].to_numpy())
+    return _Truth(queries, as_matrix(pairs["vector"].combine_chunks(), width), owners)
 
 
 def _probed(
@@ -202,12 +225,21 @@ def _probed(
         yield part, hashes.probes(vectors[part], probes)
 
 
-def _recall(hashes: CrossPolytopes, asked: np.ndarray, answers: np.ndarray, probes: int) -> float:
-    found = sum(
-        (buckets == hashes.probes(answers[part], 1)).any(axis=(1, 2)).sum()
-        for part, buckets in _probed(hashes, asked, probes)
-    )
-    return float(found / len(asked)) if len(asked) else 1.0
+def _calibrated(hashes: CrossPolytopes, truth: _Truth, k: int, target_recall: float) -> SearchPlan:
+    """The plan with the fewest probes that find ``target_recall`` of the true neighbours."""
+    if not len(truth.answers):
+        return SearchPlan(hashes, k, 1, 1.0)
+    homes, reach = hashes.probes(truth.answers, 1), 1
+    while True:
+        reach = min(reach * 4, hashes.buckets)
+        found = np.zeros(reach)
+        for part, buckets in _probed(hashes, truth.queries, reach):
+            own = (truth.owners >= part.start) & (truth.owners < part.stop)
+            hits = (buckets[truth.owners[own] - part.start] == homes[own]).any(axis=1)
+            found += np.logical_or.accumulate(hits, axis=1).sum(axis=0)
+        recalls = found / len(homes)
+        if (too_few := int((recalls < min(target_recall, 1)).sum())) < reach:
+            return SearchPlan(hashes, k, too_few + 1, float(recalls[too_few]))
 
 
 def _in_buckets(
