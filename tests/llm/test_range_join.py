@@ -9,7 +9,7 @@ from tests.llm.corpora import (
     table,
     with_clashing_columns,
 )
-from tradeflow.llm import queries
+from tradeflow.llm import queries, range_join
 from tradeflow.llm.range_join import destinations, embedding_groups
 from tradeflow.llm.vectors import unit_rows
 
@@ -40,6 +40,25 @@ def test_links_across_cell_boundaries_equal_brute_force(spark, width, min_cosine
     assert sorted(map(tuple, found.collect())) == brute_force(rows, min_cosine)
 
 
+@pytest.mark.parametrize("leader_share", [1.0, 0.75, 0.5])
+def test_every_split_of_the_radius_counts_each_link_once(spark, monkeypatch, leader_share):
+    monkeypatch.setattr(range_join, "_LEADER_SHARES", (leader_share,))
+    # Whole coordinates put many vectors exactly on a boundary, and make some pivots parallel.
+    rng = np.random.default_rng(7)
+    points = np.vstack([rng.normal(size=(500, 3)), rng.integers(1, 5, (200, 3))])
+    rows = [(number, vector, 0) for number, vector in enumerate(points.tolist())]
+    found = embedding_groups(table(spark, EMBEDDINGS, rows), min_cosine=0.97, cell_rows=16)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, 0.97)
+
+
+def test_an_even_split_more_than_halves_the_copies_of_clustered_vectors():
+    rng = np.random.default_rng(0)
+    topics = rng.normal(size=(40, 64))
+    points = unit_rows(topics[rng.integers(0, 40, 3000)] + 0.8 * rng.normal(size=(3000, 64)))
+    one_sided, even = (destinations(points, points[:200], 0.37, x)[1].sum() for x in (1.0, 0.5))
+    assert even < one_sided / 2
+
+
 def test_only_points_near_a_boundary_are_copied():
     points = unit_rows(np.random.default_rng(0).normal(size=(5000, 3)))
     homes, is_sent = destinations(points, points[:50], radius=0.02)

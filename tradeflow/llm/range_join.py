@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by an exact range join over pivot cells.
 
 On unit vectors, a cosine of at least ``c`` is a distance of at most ``r = sqrt(2 - 2c)``. Every
-vector lives in the cell of its nearest pivot. By the triangle inequality it can have a partner in
-another cell only if it lies within ``r`` of the boundary between the two, and only then is it
-copied there as a guest. Of any two cells only one sends guests to the other, so each pair is found
-exactly once and the cells join independently (Das Sarma et al., "ClusterJoin", 2014).
+vector lives in the cell of its nearest pivot. By the triangle inequality, the distances of two
+partners from the boundary between their cells add up to at most ``r`` (Das Sarma et al.,
+"ClusterJoin", 2014). So any two cells split that radius: one, the *leader*, sends the other as
+guests its vectors within a share of ``r`` of the boundary, and receives those within the rest. The
+cells then join independently. A pair that meets in both counts where the leader's vector is guest.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from tradeflow.operators.components import connected_components
 from tradeflow.session import staged
 
 _MIN_PIVOTS = 64
+# The leader's shares of the radius that are tried, and on how many vectors.
+_LEADER_SHARES = (1.0, 0.75, 0.5)
+_TRIAL_ROWS = 512
 _PRODUCTS_AT_ONCE = 1 << 20
 # Widens every boundary, so that rounding can add a guest but never lose one.
 _SLACK = 1e-7
@@ -68,11 +72,11 @@ def embedding_groups(
         .groupBy("digest", "group", "vector")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
-    pivots = _Pivots.drawn_from(distinct, cell_rows, max_pivots)
     radius = math.sqrt(max(2 - 2 * min_cosine, 0))
+    pivots = _Pivots.drawn_from(distinct, radius, cell_rows, max_pivots)
     found = staged(
         map_tiles(
-            _in_cells(distinct, pivots, radius),
+            _in_cells(distinct, pivots),
             partial(_join_tiles, width=pivots.width, min_cosine=min_cosine),
             "id long, partners long, other long",
             block_rows=cell_rows,
@@ -99,65 +103,85 @@ def embedding_groups(
 
 
 class _Pivots:
-    """A bounded random sample of the vectors. Each pivot divides only its own group."""
+    """A bounded random sample of the vectors. Each pivot divides only its own group.
 
-    def __init__(self, sample: pa.Table, width: int) -> None:
-        self.width = width
+    The radius is split in the way that copies the ``trial`` vectors least often. No split loses a
+    link, but an even one pays only where cells are many or well apart.
+    """
+
+    def __init__(self, sample: pa.Table, trial: pa.Table, width: int, radius: float) -> None:
+        self.width, self._radius = width, radius
         self._groups = sample["group"].to_numpy()
         self._points = unit_rows(as_matrix(sample["vector"].combine_chunks(), width))
 
+        def copies(share: float) -> int:
+            batches = trial.to_batches()
+            return sum(sent.sum() for batch in batches for *_, sent in self.cells(batch, share))
+
+        self.leader_share = min(_LEADER_SHARES, key=copies)
+
     @classmethod
-    def drawn_from(cls, vectors: DataFrame, cell_rows: int, max_pivots: int) -> _Pivots:
+    def drawn_from(
+        cls, vectors: DataFrame, radius: float, cell_rows: int, max_pivots: int
+    ) -> _Pivots:
         count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         wanted = min(max(count // cell_rows, _MIN_PIVOTS), max_pivots)
-        sample = vectors.orderBy(F.xxhash64("id"), "id").limit(wanted).select("group", "vector")
-        return cls(sample.toArrow(), width or 1)
+        drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(wanted + _TRIAL_ROWS)
+        sample = drawn.select("group", "vector").toArrow()
+        return cls(sample[:wanted], sample[wanted:], width or 1, radius)
 
     def cells(
-        self, batch: pa.RecordBatch, radius: float
+        self, batch: pa.RecordBatch, leader_share: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Row numbers, the cells that those rows go to, and whether they are guests there."""
+        """Row numbers and their `destinations`. A group without a pivot is one cell."""
         points = unit_rows(as_matrix(batch["vector"], self.width))
         groups = batch["group"].to_numpy()
         undivided = np.flatnonzero(~np.isin(groups, self._groups))
-        yield undivided, np.zeros(len(undivided), int), np.zeros(len(undivided), bool)
+        yield undivided, np.zeros(len(undivided), int), np.ones((len(undivided), 1), bool)
         for group in np.intersect1d(groups, self._groups):
             pivots, members = self._points[self._groups == group], np.flatnonzero(groups == group)
             for part in portions(np.full(len(members), len(pivots)), _PRODUCTS_AT_ONCE):
-                homes, is_sent = destinations(points[members[part]], pivots, radius)
-                rows, cells = np.nonzero(is_sent)
-                yield members[part][rows], cells, cells != homes[rows]
+                rows = members[part]
+                yield rows, *destinations(points[rows], pivots, self._radius, leader_share)
 
 
 def destinations(
-    points: np.ndarray, pivots: np.ndarray, radius: float
+    points: np.ndarray, pivots: np.ndarray, radius: float, leader_share: float = 1.0
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each point's own cell, and a mask of all the cells that need the point."""
     products = points @ pivots.T
     homes = products.argmax(axis=1)
-    # A point's distance from a boundary is its lead in product over the distance of the pivots.
-    leads = products.max(axis=1, keepdims=True) - products
+    # A point's distance from a boundary is its margin in product over the distance of the pivots.
+    margins = products.max(axis=1, keepdims=True) - products
     apart = np.sqrt(np.maximum(2 - 2 * pivots[homes] @ pivots.T, 0))
-    own, other = homes[:, None], np.arange(len(pivots))
-    # Parity decides which of two cells sends, so that all receive about equally many guests.
-    sends = (own < other) == ((own + other) % 2 == 1)
-    return homes, sends & (leads <= radius * apart + _SLACK)
+    is_leader = _leads(homes[:, None], np.arange(len(pivots)))
+    reach = radius * np.where(is_leader, leader_share, 1 - leader_share)
+    return homes, margins <= reach * apart + _SLACK
+
+
+def _leads(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Parity picks the leader, so that all get about equally many guests. A cell leads itself."""
+    return (own < other) == ((own + other) % 2 == 1)
 
 
-def _in_cells(distinct: DataFrame, pivots: _Pivots, radius: float) -> DataFrame:
-    """Each vector once as a resident, and once for every cell that needs it as a guest."""
+def _in_cells(distinct: DataFrame, pivots: _Pivots) -> DataFrame:
+    """Each vector once for every cell that it ``visits``. Only the resident keeps that list."""
     vectors = distinct.select("id", "copies", "vector", "group")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, cells, is_guest in pivots.cells(batch, radius):
-                for part in portions(np.full(len(rows), pivots.width), _PRODUCTS_AT_ONCE):
-                    placed = batch.take(rows[part]).append_column("pivot", pa.array(cells[part]))
-                    yield placed.append_column("is_guest", pa.array(is_guest[part]))
+            for rows, homes, is_sent in pivots.cells(batch, pivots.leader_share):
+                offsets = np.append(0, np.cumsum(is_sent.sum(axis=1)))
+                visits = pa.ListArray.from_arrays(offsets, np.nonzero(is_sent)[1].astype(np.int32))
+                placed = batch.take(rows).append_column("home", pa.array(homes))
+                yield placed.append_column("visits", visits)
 
+    is_guest = F.col("pivot") != F.col("home")
     return (
-        vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, pivot long, is_guest boolean")
-        .withColumn("cell", F.xxhash64("group", "pivot"))
+        vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, home long, visits array<int>")
+        .withColumn("pivot", F.explode("visits"))
+        .withColumns({"cell": F.xxhash64("group", "pivot"), "is_guest": is_guest})
+        .withColumn("visits", F.when(~is_guest, F.col("visits")))
         .drop("group", "pivot")
     )
 
@@ -166,6 +190,8 @@ def _join_tiles(tiles: Tiles, width: int, min_cosine: float) -> pa.RecordBatch:
     """For each linked row: how many rows it links with here, and the lowest id that it reaches."""
     points = unit_rows(as_matrix(tiles.rows["vector"], width))
     ids, copies = tiles.rows["id"].to_numpy(), tiles.rows["copies"].to_numpy()
+    homes, visits = tiles.rows["home"].to_numpy(), tiles.rows["visits"]
+    trips = visits.value_parent_indices().to_numpy() << 32 | visits.flatten().to_numpy()
     partners, linked = np.zeros(len(ids), np.int64), LinkedItems(len(ids))
     for start, guests, end, is_mutual in zip(*tiles[1:]):
         strip = max(_PRODUCTS_AT_ONCE // (end - start), 1)
@@ -173,8 +199,12 @@ def _join_tiles(tiles: Tiles, width: int, min_cosine: float) -> pa.RecordBatch:
             first = top if is_mutual else guests
             cosines = points[top : min(top + strip, guests)] @ points[first:end].T
             left, right = np.nonzero(cosines >= min_cosine)
-            is_new = left + top < right + first
-            left, right = left[is_new] + top, right[is_new] + first
+            left, right = left + top, right + first
+            is_new = left < right
+            unsure = np.flatnonzero(~_leads(homes[right], homes[left]))
+            wanted = left[unsure] << 32 | homes[right[unsure]]
+            is_new[unsure] = trips.take(np.searchsorted(trips, wanted), mode="clip") != wanted
+            left, right = left[is_new], right[is_new]
             np.add.at(partners, left, copies[right])
             np.add.at(partners, right, copies[left])
             linked.link(left, right)
