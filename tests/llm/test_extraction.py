@@ -100,6 +100,44 @@ def test_a_small_section_of_a_large_host_stays_together(spark):
     assert {number: found[number] for number in articles} == articles
 
 
+@pytest.mark.parametrize("shard_pages", [400, 4])
+def test_a_sparse_repeat_goes_whatever_the_size_of_the_shards(spark, shard_pages):
+    rng, rows, expected = random.Random(5), [], {}
+    on_three, on_two = prose(rng, 20), prose(rng, 20)
+    for number in range(120):
+        title, body = f"title{number}", " ".join(f"word{number}x{n}" for n in range(60))
+        extra, expected[number] = "", (f"{title}\n{body}", 0)
+        if number < 3:
+            extra = f'<div class="disclosure">{on_three}</div>'
+            expected[number] = (f"{title}\n{body}", 20)
+        elif number < 5:
+            extra = f'<div class="credit">{on_two}</div>'
+            expected[number] = (f"{title}\n{body}\n{on_two}", 0)
+        page = f"<article><h1>{title}</h1><p>{body}</p>{extra}</article>"
+        rows.append((number, f"https://sparse.example/{number}", page))
+    # Copies of one page do not make its text a repeat.
+    for number in range(200, 230):
+        rows.append((number, f"https://sparse.example/{number}", rows[4][2]))
+        expected[number] = expected[4]
+    found = extract_main_text(table(spark, PAGES, rows), shard_pages=shard_pages).collect()
+    assert {row.page_id: (row.text, row.n_repeated_words) for row in found} == expected
+
+
+@pytest.mark.parametrize("limit", [{"shard_pages": 1}, {"shard_bytes": 3000}])
+def test_shards_change_no_column_of_any_row(spark, limit):
+    rng, (rows, _) = random.Random(6), unmarked_site("plain.example", 0, 30)
+    stock = [prose(rng, size) for size in (1, 3, 9, 20, 40)]
+    for number in range(100, 220):
+        texts = (rng.choice([*stock, prose(rng, 25)]) for _ in range(rng.randrange(6)))
+        page = "".join(f'<div class="{rng.choice("abcdefg")}"><p>{text}</div>' for text in texts)
+        rows.append((number, f"//mixed{number % 3}.example", page))
+    rows += [(n, "//copies.example", f"<p>{stock[4]}<footer>{n}</footer>") for n in range(300, 310)]
+    rows += [(None, "//empty.example", None), (None, None, "<p>é😀")] * 3
+    pages = table(spark, PAGES, rows)
+    whole, sharded = extract_main_text(pages), extract_main_text(pages, **limit)
+    assert sorted(sharded.collect(), key=str) == sorted(whole.collect(), key=str)
+
+
 def test_unmarked_comments_and_teasers_go_in_any_layout(spark):
     layouts = [
         ("<table><tr><td>{menu}<td>{title}{body}<td><p>{teaser}<tr><td>{talk}</table>", "<p>{}"),

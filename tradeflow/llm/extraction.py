@@ -10,39 +10,69 @@ substrings that several pages share. That coverage decides three things:
 
 Repetition cannot expose reader comments, or anything on a host with one page. So what the markup
 itself declares as furniture is removed too, and a declared article bounds the search.
+
+A host that is too large for one task is dealt into shards, each with a suffix array of its own.
+Whatever they count is summed over the host before anything is decided.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
-from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tradeflow.functions.sums import stable_sum
 from tradeflow.llm.batches import ranges, text_chunks
 from tradeflow.llm.joins import measured_join
 from tradeflow.llm.markup import LAYOUT, BlockReader
-from tradeflow.llm.suffix_array import Repeats
-from tradeflow.llm.texts import readable
+from tradeflow.llm.suffix_array import Repeats, highest_around
+from tradeflow.llm.texts import mixed, readable
+from tradeflow.llm.window_counts import (
+    ANSWERED,
+    SENT,
+    SIGHTING,
+    looked_up,
+    summed,
+    table_of,
+    to_buckets,
+    window_hashes,
+)
 from tradeflow.session import shuffle_width, spread, staged
 
-# Captures an address's host and its section, the first folder of its path.
-_ADDRESS = (
-    r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
-    r"(?::\d*)?(/[^/?#]*)?"
-)
-_PACKETS_PER_SHARD = 8
+# Captures an address's host.
+_ADDRESS = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
 _MOSTLY, _NEARLY_ALL = 0.5, 0.8
 _LEAD_WEIGHT = 3
+# Worth and votes are whole numbers, so that their sums do not depend on how the pages are dealt.
+_UNIQUE_WORD_WORTH, _FULL_VOTE = 100, 1 << 30
+
+_TEXTS = "page_id long, url string, text string, n_chars long, n_words long, n_repeated_words long"
+_BOX = pa.struct(dict.fromkeys(["slot", "worth", "block"], pa.int64()))
+_COVERED = pa.schema(
+    {"host": pa.string(), "shard": pa.int64()}
+    | dict.fromkeys(["digest", "layout", "counts"], pa.binary())
+    | {"boxes": pa.list_(_BOX)}
+)
+_VOTES = pa.schema(
+    {"host": pa.string(), "shard": pa.int64(), "slot": pa.int64(), "usual": pa.float64()}
+    | dict.fromkeys(["template", "copied"], pa.int64())
+)
+_CHOSEN = pa.schema(
+    dict.fromkeys(["digest", "kept"], pa.binary())
+    | dict.fromkeys(["n_words", "n_repeated_words"], pa.int64())
+)
+
+# Per slot: the worth of a page's best container, and a block of that one.
+_Boxes = dict[int, tuple[int, int]]
 
 
 @dataclass(frozen=True)
@@ -72,8 +102,8 @@ def extract_main_text(
     the page's ``n_words`` and ``n_repeated_words`` before anything was removed.
 
     A host with more than ``shard_pages`` pages or ``shard_bytes`` of HTML is dealt into shards of
-    about that size, each with a suffix array of its own. Pages are dealt in packets of one section,
-    so that even a template that few of the host's pages use is seen repeatedly.
+    about that size. They bound a task's memory and do not change the result: repeats and slots are
+    counted on the whole host, with windows of different shards compared by 64-bit hashes.
 
     Null or empty HTML gives an empty text. A page without a host is judged on its own. Pages with
     the same blocks count as one and get the same text. Null ids and addresses stay null, and other
@@ -84,45 +114,92 @@ def extract_main_text(
         F.col("url").cast("string"),
         readable("html").alias("text"),
         F.regexp_extract(F.lower(readable("url")), _ADDRESS, 1).alias("host"),
-        F.regexp_extract(F.lower(readable("url")), _ADDRESS, 2).alias("section"),
-    )
-    return (
-        _with_shards(rows, shard_pages, shard_bytes)
-        .select("page_id", "url", "host", "shard", "text")
-        .mapInArrow(
-            _parse, "page_id long, url string, host string, shard long, text binary, layout binary"
-        )
-        .repartition(shuffle_width(pages.sparkSession), "host", "shard")
-        .groupBy("host", "shard")
-        .applyInArrow(
-            lambda shard: _extract(shard, repetition),
-            "page_id long, url string, text string, n_chars long, "
-            "n_words long, n_repeated_words long",
-        )
     )
+    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("text")) / shard_bytes)
+    hosts = rows.groupBy("host").agg(F.ceil(load).alias("shards"))
+    large = hosts.where("shards > 1 AND host != ''")
+    rows = measured_join(spread(rows), large, "host", "page_id", 64 + F.octet_length("host"))
+    small = _from_whole_hosts(rows.where("shards IS NULL"), repetition)
+    return small.union(_from_sharded_hosts(rows.where("shards IS NOT NULL"), repetition))
 
 
-def _with_shards(rows: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
-    rows = rows.withColumn("section", F.xxhash64("host", "section"))
-    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("text")) / shard_bytes)
-    sections = staged(rows.groupBy("host", "section").agg(load.alias("load")))
-    hosts = sections.groupBy("host").agg(F.ceil(stable_sum(F.col("load"))).alias("shards"))
-    split = sections.select("section", F.ceil(F.col("load") * _PACKETS_PER_SHARD).alias("packets"))
+def _grouped(rows: DataFrame, part: str = "shard") -> GroupedData:
+    return rows.repartition(shuffle_width(rows.sparkSession), "host", part).groupBy("host", part)
+
 
-    host_bytes = 64 + F.octet_length("host")
-    rows = measured_join(spread(rows), hosts.where("shards > 1"), "host", "page_id", host_bytes)
-    rows = measured_join(rows, split.where("packets > 1"), "section", "page_id", F.lit(32))
-    draw = F.xxhash64("page_id", "url")
-    shard = F.zeroifnull(F.pmod(F.xxhash64("section", F.pmod(draw, "packets")), "shards"))
-    own_shard = F.when(F.col("host") == "", F.xxhash64(draw, "text"))
-    return rows.withColumn("shard", own_shard.otherwise(shard))
+def _from_whole_hosts(rows: DataFrame, repetition: Repetition) -> DataFrame:
+    """Hosts that fit into one task need no exchange of counts."""
+    shard = F.when(F.col("host") == "", F.xxhash64("page_id", "url", "text")).otherwise(0)
+    parsed = rows.select("page_id", "url", "host", shard.alias("shard"), "text").mapInArrow(
+        _parse, "page_id long, url string, host string, shard long, text binary, layout binary"
+    )
+    return _grouped(parsed).applyInArrow(lambda host: _extract(host, repetition), _TEXTS)
+
+
+def _from_sharded_hosts(rows: DataFrame, repetition: Repetition) -> DataFrame:
+    """The steps of `_extract`, with the shards' counts summed per host between them."""
+    parsed = staged(
+        rows.select("page_id", "url", "host", "shards", "text").mapInArrow(
+            lambda batches: _with_digests(_parse(batches)),
+            "page_id long, url string, host string, shards long, text binary, layout binary, "
+            "digest binary, is_new boolean",
+        )
+    )
+    covered = staged(_host_wide_coverage(parsed, repetition))
+
+    # This window sees one row per shard.
+    in_host = Window.partitionBy("host", "slot")
+    usual = F.sum("worth").over(in_host) / F.sum("pages").over(in_host)
+    # The two sides of a cogroup may not share their columns, and an alias makes a new one.
+    keys = [F.col(name).alias(name) for name in ("host", "shard")]
+    worth = (
+        covered.select(*keys, F.inline("boxes"))
+        .groupBy("host", "shard", "slot")
+        .agg(F.sum("worth").alias("worth"), F.count("*").alias("pages"))
+        .select("host", "shard", "slot", usual.alias("usual"))
+    )
+    votes = staged(
+        _grouped(covered)
+        .cogroup(_grouped(worth))
+        .applyInArrow(_vote, from_arrow_schema(_VOTES))
+        .withColumns({name: F.sum(name).over(in_host) for name in ("template", "copied")})
+    )
+    judged = _grouped(covered).cogroup(_grouped(votes))
+    chosen = judged.applyInArrow(_choose, from_arrow_schema(_CHOSEN))
+    copies = parsed.select("page_id", "url", "digest", "text")
+    joined = measured_join(copies, chosen, "digest", "page_id", 96 + F.octet_length("kept"))
+    return joined.mapInArrow(_keep_chosen, _TEXTS)
+
+
+def _host_wide_coverage(parsed: DataFrame, repetition: Repetition) -> DataFrame:
+    """One `_COVERED` row per distinct page. Equal pages meet in one shard and count once."""
+    shard = F.pmod(F.xxhash64("digest"), "shards").alias("shard")
+    shards = (
+        parsed.where("is_new")
+        .select("host", shard, "shards", "digest", "text", "layout")
+        .repartition(shuffle_width(parsed.sparkSession), "host", "shard")
+        .dropDuplicates(["host", "shard", "digest"])
+        .groupBy("host", "shard")
+    )
+    # A window on fewer pages than this is neither repeated nor site-wide.
+    least = min(repetition.min_pages, repetition.min_site_pages)
+    sent = shards.applyInArrow(
+        lambda own: _send_windows(own, repetition.min_tokens, least),
+        from_arrow_schema(SENT),
+    )
+    answers = _grouped(sent, "bucket").applyInArrow(
+        lambda bucket: summed(bucket, least),
+        from_arrow_schema(ANSWERED),
+    )
+    return shards.cogroup(_grouped(answers)).applyInArrow(
+        lambda own, totals: _cover(own, totals, repetition), from_arrow_schema(_COVERED)
+    )
 
 
 @dataclass(frozen=True)
 class _Page:
     """A page's blocks, with how many of each one's words are repeated, and are so site-wide."""
 
-    texts: list[str]
     layout: np.ndarray
     words: np.ndarray
     repeated: np.ndarray
@@ -142,13 +219,14 @@ class _Page:
         declared = (in_article, is_open & self.layout["in_main"])
         return next((blocks for blocks in declared if blocks.any()), is_open)
 
-    def richest_boxes(self) -> dict[int, tuple[float, int]]:
+    def richest_boxes(self) -> _Boxes:
         """Per eligible slot: the worth of its best container, and a block of that one.
 
         Worth is unique words. Repeated words and links only break ties. The container that goes on
         from a headline is its slot's best, and counts several times.
         """
-        worth = (self.words - self.repeated) * ~self.layout["is_links"] + self.words / 100
+        unique = (self.words - self.repeated) * ~self.layout["is_links"]
+        worth = unique * _UNIQUE_WORD_WORTH + self.words
         is_headline = self.layout["is_headline"] & (self.site_wide == 0)
         is_led = np.append(False, is_headline[:-1] & ~self.layout["is_furniture"][:-1])
         boxes: dict[tuple[int, int], list[int]] = defaultdict(list)
@@ -167,6 +245,59 @@ class _Page:
         return (self.layout["slot"] == self.layout["slot"][block]) & ~self.layout["is_furniture"]
 
 
+class _Stream:
+    """The tokens of distinct parsed pages, one page after the other."""
+
+    def __init__(self, contents: list[tuple[bytes, bytes]], min_tokens: int) -> None:
+        self._layouts = [np.frombuffer(layout, LAYOUT) for _, layout in contents]
+        blocks = [block for text, _ in contents for block in _blocks(text)]
+        split = pc.split_pattern(pa.array(blocks, pa.large_string()), " ")
+        words, vocabulary = split.value_lengths().to_numpy(), split.flatten().dictionary_encode()
+        layout = np.frombuffer(b"".join(layout for _, layout in contents), LAYOUT)
+        self._slots, slots = np.unique(layout["slot"], return_inverse=True)
+        self._words, self._vocabulary, self._min_tokens = words, vocabulary.dictionary, min_tokens
+
+        # Tokens for its slot surround each block, enough to make even one word a long string.
+        sizes = np.maximum(words + 2, min_tokens)
+        bounds = np.append(0, np.cumsum(sizes))
+        self.token_slots = np.repeat(slots, sizes)
+        self._tokens = self.token_slots + len(vocabulary.dictionary)
+        self._word_places = ranges(bounds[1:] - 1 - words, words)
+        self._tokens[self._word_places] = vocabulary.indices.to_numpy()
+
+        count, block_counts = len(contents), [len(layout) for layout in self._layouts]
+        self._lengths = np.diff(bounds[np.cumsum(block_counts)], prepend=0)
+        uses = np.unique(slots * count + np.repeat(np.arange(count), block_counts))
+        self.slot_users = np.bincount(uses // count)
+
+    def repeats(self) -> Repeats:
+        return Repeats(self._tokens, self._lengths, self._min_tokens)
+
+    def hashed_windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and the slot of the window at each token, and then of each slot itself."""
+        words = map(xxh3_64_intdigest, self._vocabulary.cast(pa.large_binary()).to_pylist())
+        of_slots = mixed(mixed(self._slots.astype(np.uint64) + 1))
+        of_tokens = np.append(np.fromiter(words, np.uint64), of_slots)[self._tokens]
+        hashes = np.append(window_hashes(of_tokens, self._min_tokens), of_slots)
+        return hashes, np.append(self._slots[self.token_slots], self._slots)
+
+    def covered_pages(
+        self, sharing: np.ndarray, in_slot: np.ndarray, users: np.ndarray, repetition: Repetition
+    ) -> list[_Page]:
+        """Count each block's words that lie in a long substring of several pages.
+
+        ``sharing`` and ``in_slot`` give for each token the most pages that share a substring around
+        it, anywhere and in one slot. ``users`` gives for each slot the pages that have it.
+        """
+        needed = np.maximum(repetition.min_site_pages, repetition.site_share * users)
+        marks = (sharing >= repetition.min_pages, in_slot >= needed[self.token_slots])
+        owners = np.repeat(np.arange(len(self._words)), self._words)
+        covered = (owners[own[self._word_places]] for own in marks)
+        counts = [self._words, *(np.bincount(own, minlength=len(self._words)) for own in covered)]
+        page_ends = np.cumsum([len(layout) for layout in self._layouts])
+        return list(map(_Page, self._layouts, *(np.split(x, page_ends[:-1]) for x in counts)))
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the HTML by its blocks, compressed, which is all that has to be shuffled."""
     for chunk in text_chunks(batches):
@@ -176,18 +307,28 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rest.append_column("layout", pa.array([layout.tobytes() for layout in layouts]))
 
 
-def _extract(shard: pa.Table, repetition: Repetition) -> pa.Table:
+def _blocks(packed: bytes) -> list[str]:
+    return zlib.decompress(packed).decode().splitlines()
+
+
+def _rows(table: pa.Table | pa.RecordBatch, *names: str) -> list[tuple]:
+    return list(zip(*(table[name].to_pylist() for name in names)))
+
+
+def _extract(host: pa.Table, repetition: Repetition) -> pa.Table:
     distinct: dict[tuple[bytes, bytes], int] = {}
-    contents = zip(shard["text"].to_pylist(), shard["layout"].to_pylist())
-    numbers = [distinct.setdefault(content, len(distinct)) for content in contents]
-    pages = _covered_pages(
-        [zlib.decompress(text).decode().splitlines() for text, _ in distinct],
-        [np.frombuffer(layout, LAYOUT) for _, layout in distinct],
-        repetition,
-    )
-    anchors = _article_anchors(pages)
-    templates, copied = _template_slots(pages, anchors), _copied_slots(pages, anchors)
-    texts = [_article(page, anchor, templates, copied) for page, anchor in zip(pages, anchors)]
+    numbers = [distinct.setdefault(own, len(distinct)) for own in _rows(host, "text", "layout")]
+    stream = _Stream(list(distinct), repetition.min_tokens)
+    repeats = stream.repeats()
+    sharing, in_slot = repeats.sharing_texts(), repeats.sharing_texts(stream.token_slots)
+    pages = stream.covered_pages(sharing, in_slot, stream.slot_users, repetition)
+    boxes = [page.richest_boxes() for page in pages]
+    anchors = _article_anchors(boxes, _usual_worth(boxes))
+    templates, copied = _template_votes(pages, anchors), _copied_votes(pages, anchors)
+    texts = [
+        "\n".join(compress(_blocks(text), _article(page, anchor, templates, copied)))
+        for (text, _), page, anchor in zip(distinct, pages, anchors)
+    ]
     results = {
         "text": texts,
         "n_chars": [len(text) for text in texts],
@@ -195,81 +336,130 @@ def _extract(shard: pa.Table, repetition: Repetition) -> pa.Table:
         "n_repeated_words": [int(page.repeated.sum()) for page in pages],
     }
     columns = {name: pa.array(values).take(numbers) for name, values in results.items()}
-    return pa.table({"page_id": shard["page_id"], "url": shard["url"], **columns})
-
-
-def _covered_pages(
-    texts: list[list[str]], layouts: list[np.ndarray], repetition: Repetition
-) -> list[_Page]:
-    """Count each block's words that lie in a long substring of several pages."""
-    blocks = pa.array([block for page in texts for block in page], pa.large_string())
-    split = pc.split_pattern(blocks, " ")
-    words, vocabulary = split.value_lengths().to_numpy(), split.flatten().dictionary_encode()
-    _, slots = np.unique(np.concatenate(layouts)["slot"], return_inverse=True)
-
-    # Tokens for its slot surround each block, enough to make even a one-word block a long string.
-    sizes = np.maximum(words + 2, repetition.min_tokens)
-    bounds = np.append(0, np.cumsum(sizes))
-    token_slots = np.repeat(slots, sizes)
-    tokens = token_slots + len(vocabulary.dictionary)
-    word_places = ranges(bounds[1:] - 1 - words, words)
-    tokens[word_places] = vocabulary.indices.to_numpy()
-
-    block_counts = [len(layout) for layout in layouts]
-    page_ends = np.cumsum(block_counts)
-    repeats = Repeats(tokens, np.diff(bounds[page_ends], prepend=0), repetition.min_tokens)
-    uses = np.unique(slots * len(texts) + np.repeat(np.arange(len(texts)), block_counts))
-    users = np.bincount(uses // len(texts))[token_slots]
-    is_repeated = repeats.sharing_texts() >= repetition.min_pages
-    is_site_wide = repeats.sharing_texts(token_slots) >= np.maximum(
-        repetition.min_site_pages, repetition.site_share * users
-    )
-    owners = np.repeat(np.arange(len(words)), words)
-    covered = (owners[marks[word_places]] for marks in (is_repeated, is_site_wide))
-    counts = [words, *(np.bincount(own, minlength=len(words)) for own in covered)]
-    return list(map(_Page, texts, layouts, *(np.split(x, page_ends[:-1]) for x in counts)))
+    return pa.table({"page_id": host["page_id"], "url": host["url"], **columns})
+
+
+def _with_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name each page by host and content. Only a task's first copy, marked new, need be moved."""
+    seen: set[bytes] = set()
+    for batch in batches:
+        digests, is_new = [], []
+        for host, text, layout in _rows(batch, "host", "text", "layout"):
+            digests.append(xxh3_128_digest(b"/".join([host.encode(), text, layout])))
+            is_new.append(digests[-1] not in seen)
+            seen.add(digests[-1])
+        named = batch.append_column("digest", pa.array(digests))
+        yield named.append_column("is_new", pa.array(is_new))
+
+
+def _send_windows(shard: pa.Table, min_tokens: int, least: int) -> pa.Table:
+    """The shard's distinct windows, and its slots, which claim ``least`` pages to be answered."""
+    stream = _Stream(_rows(shard, "text", "layout"), min_tokens)
+    repeats, (hashes, slots) = stream.repeats(), stream.hashed_windows()
+    seen = np.empty(len(hashes), SIGHTING)
+    seen["slot"] = slots
+    seen["pages"] = np.append(repeats.tally(), np.full(len(stream.slot_users), least))
+    seen["slot_pages"] = np.append(repeats.tally(stream.token_slots), stream.slot_users)
+    counted = np.flatnonzero(seen["pages"] | seen["slot_pages"])
+    (sender,) = _rows(shard[:1], "host", "shard", "shards")
+    return to_buckets(*sender, hashes[counted], seen.take(counted))
+
+
+def _cover(shard: pa.Table, answers: pa.Table, repetition: Repetition) -> pa.Table:
+    stream = _Stream(_rows(shard, "text", "layout"), repetition.min_tokens)
+    anywhere, in_slot = looked_up(answers, *stream.hashed_windows())
+    size = len(stream.token_slots)
+    around = (highest_around(own[:size], repetition.min_tokens) for own in (anywhere, in_slot))
+    pages, rows = stream.covered_pages(*around, in_slot[size:], repetition), []
+    for row, page in zip(_rows(shard, "host", "shard", "digest", "layout"), pages):
+        counts = np.array([page.words, page.repeated, page.site_wide], "<i4")
+        boxes = [(slot, *box) for slot, box in page.richest_boxes().items()]
+        rows.append((*row, counts.tobytes(), boxes))
+    return table_of(rows, _COVERED)
+
+
+def _anchored_pages(covered: pa.Table, slots: pa.Table) -> tuple[list[_Page], list[int | None]]:
+    pages, boxes = [], []
+    for layout, counts, own in _rows(covered, "layout", "counts", "boxes"):
+        blocks = np.frombuffer(layout, LAYOUT)
+        pages.append(_Page(blocks, *np.frombuffer(counts, "<i4").reshape(3, len(blocks))))
+        boxes.append({box["slot"]: (box["worth"], box["block"]) for box in own})
+    return pages, _article_anchors(boxes, dict(_rows(slots, "slot", "usual")))
+
+
+def _vote(covered: pa.Table, worth: pa.Table) -> pa.Table:
+    pages, anchors = _anchored_pages(covered, worth)
+    templates, copied = _template_votes(pages, anchors), _copied_votes(pages, anchors)
+    usual, (shard,) = dict(_rows(worth, "slot", "usual")), _rows(covered[:1], "host", "shard")
+    rows = [(*shard, x, usual.get(x), templates[x], copied[x]) for x in {*usual, *templates}]
+    return table_of(rows, _VOTES)
+
+
+def _choose(covered: pa.Table, votes: pa.Table) -> pa.Table:
+    pages, anchors = _anchored_pages(covered, votes)
+    templates, copied = (Counter(dict(_rows(votes, "slot", x))) for x in ("template", "copied"))
+    rows = []
+    for digest, page, anchor in zip(covered["digest"].to_pylist(), pages, anchors):
+        kept = _article(page, anchor, templates, copied)
+        rows.append((digest, kept.tobytes(), page.words.sum(), page.repeated.sum()))
+    return table_of(rows, _CHOSEN)
+
+
+def _keep_chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        pages = _rows(chunk, "text", "kept")
+        texts = ["\n".join(compress(_blocks(text), kept)) for text, kept in pages]
+        yield pa.record_batch(
+            {name: chunk[name] for name in ("page_id", "url")}
+            | {"text": texts, "n_chars": [len(text) for text in texts]}
+            | {name: chunk[name] for name in ("n_words", "n_repeated_words")}
+        )
 
 
-def _article_anchors(pages: list[_Page]) -> list[int | None]:
-    """For each page a block of its article, from the slot that is richest across the host."""
-    boxes = [page.richest_boxes() for page in pages]
-    totals: dict[int, list[float]] = defaultdict(list)
+def _usual_worth(boxes: list[_Boxes]) -> dict[int, float]:
+    totals: dict[int, list[int]] = defaultdict(list)
     for own in boxes:
         for slot, (total, _) in own.items():
             totals[slot].append(total)
-    usual = {slot: fmean(values) for slot, values in totals.items()}
+    return {slot: sum(values) / len(values) for slot, values in totals.items()}
+
+
+def _article_anchors(boxes: list[_Boxes], usual: dict[int, float]) -> list[int | None]:
+    """For each page a block of its article, from the slot that is richest across the host."""
     return [own[max(own, key=usual.get)][1] if own else None for own in boxes]
 
 
-def _template_slots(pages: list[_Page], anchors: list[int | None]) -> set[int]:
-    """The slots whose words are mostly repeated, on pages whose article is not."""
-    surplus: dict[int, float] = defaultdict(float)
+def _template_votes(pages: list[_Page], anchors: list[int | None]) -> Counter[int]:
+    """Above 0 for the slots whose words are mostly repeated, on pages whose article is not."""
+    surplus: Counter[int] = Counter()
     for page, anchor in zip(pages, anchors):
         if anchor is None or page.share(page.repeated, page.in_slot_of(anchor)) <= _MOSTLY:
-            votes = page.repeated - _MOSTLY * page.words
+            votes = page.repeated - (page.words - page.repeated)
             for slot, vote in zip(page.layout["slot"].tolist(), votes.tolist()):
                 surplus[slot] += vote
-    return {slot for slot, votes in surplus.items() if votes > 0}
+    return surplus
 
 
-def _copied_slots(pages: list[_Page], anchors: list[int | None]) -> set[int]:
-    """The slots in which even the articles are site-wide, because their pages are all copies."""
-    shares: dict[int, list[float]] = defaultdict(list)
+def _copied_votes(pages: list[_Page], anchors: list[int | None]) -> Counter[int]:
+    """Above 0 for the slots in which even the articles are site-wide, their pages being copies."""
+    surplus: Counter[int] = Counter()
     for page, anchor in zip(pages, anchors):
         if anchor is not None:
             share = page.share(page.site_wide, page.in_slot_of(anchor))
-            shares[page.layout["slot"][anchor]].append(share)
-    return {slot for slot, own in shares.items() if fmean(own) > _MOSTLY}
+            surplus[int(page.layout["slot"][anchor])] += round((share - _MOSTLY) * _FULL_VOTE)
+    return surplus
 
 
-def _article(page: _Page, anchor: int | None, templates: set[int], copied: set[int]) -> str:
-    """The text of the run of blocks around ``anchor``, without those that are boilerplate."""
+def _article(
+    page: _Page, anchor: int | None, templates: Counter[int], copied: Counter[int]
+) -> np.ndarray:
+    """Marks the run of blocks around ``anchor``, without those that are boilerplate."""
     if anchor is None:
-        return ""
+        return np.zeros(len(page.layout), bool)
     layout, in_slot = page.layout, page.in_slot_of(anchor)
-    is_template = np.array([slot in templates for slot in layout["slot"].tolist()])
+    is_template = np.array([templates[slot] > 0 for slot in layout["slot"].tolist()])
     is_boilerplate = layout["is_furniture"] | (is_template & ~in_slot)
-    if layout["slot"][anchor] not in copied:
+    if copied[int(layout["slot"][anchor])] <= 0:
         is_boilerplate |= page.site_wide >= _NEARLY_ALL * page.words
 
     places, is_body = np.arange(len(layout)), ~layout["is_headline"]
@@ -285,4 +475,4 @@ def _article(page: _Page, anchor: int | None, templates: set[int], copied: set[i
         start, last = core["box_start"].min(), core["box_end"].max() - 1
     headlines = np.flatnonzero(~is_body & ~is_boilerplate & (places <= last))
     in_run = (places >= min([start, *headlines[-1:]])) & (places <= last)
-    return "\n".join(compress(page.texts, in_run & ~is_boilerplate))
+    return in_run & ~is_boilerplate

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tradeflow.llm.batches import is_first
+from tradeflow.llm.batches import is_first, ranges
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -26,6 +26,14 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = np.cumsum(is_new)
 
 
+def highest_around(from_here: np.ndarray, size: int) -> np.ndarray:
+    """For each token the highest value of the windows of ``size`` that hold it, given by start."""
+    around = from_here.copy()
+    for back in range(1, size):
+        np.maximum(around[back:], from_here[:-back], out=around[back:])
+    return around
+
+
 class Repeats:
     """The substrings of ``min_tokens`` or more that occur again in texts of the given ``lengths``.
 
@@ -35,6 +43,7 @@ class Repeats:
 
     def __init__(self, tokens: np.ndarray, lengths: np.ndarray, min_tokens: int) -> None:
         self._size, self._texts, self._min_tokens = len(tokens), len(lengths), min_tokens
+        self._lengths = lengths
         # A token of its own ends each text, so that no repeat runs into the next.
         numbers = np.arange(self._texts)
         stream = np.insert(tokens + self._texts, np.cumsum(lengths), numbers)
@@ -49,13 +58,29 @@ class Repeats:
 
         Given non-negative ``labels`` of the tokens, it must also start under the same label.
         """
+        kinds, texts = self._counted_kinds(labels)
+        from_here = np.ones(self._size, np.int32)
+        from_here[self._starts] = texts[kinds]
+        return highest_around(from_here, self._min_tokens)
+
+    def tally(self, labels: np.ndarray | None = None) -> np.ndarray:
+        """How many texts have each substring of ``min_tokens``, at one of its starts; elsewhere 0.
+
+        Given non-negative ``labels``, substrings that start under different ones count apart.
+        """
+        kinds, texts = self._counted_kinds(labels)
+        fitting = np.maximum(self._lengths - self._min_tokens + 1, 0)
+        counts = np.zeros(self._size, np.int32)
+        counts[ranges(np.cumsum(self._lengths) - self._lengths, fitting)] = 1
+        counts[self._starts] = 0
+        distinct, firsts = np.unique(kinds, return_index=True)
+        counts[self._starts[firsts]] = texts[distinct]
+        return counts
+
+    def _counted_kinds(self, labels: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """The kind of each occurrence of a repeat, and the number of texts that have each kind."""
         kinds = self._substrings
         if labels is not None:
             _, kinds = np.unique(labels[self._starts] * len(kinds) + kinds, return_inverse=True)
         sightings = np.sort(kinds * self._texts + self._owners)
-        from_here = np.ones(self._size, np.int32)
-        from_here[self._starts] = np.bincount(sightings[is_first(sightings)] // self._texts)[kinds]
-        around = from_here.copy()
-        for back in range(1, self._min_tokens):
-            np.maximum(around[back:], from_here[:-back], out=around[back:])
-        return around
+        return kinds, np.bincount(sightings[is_first(sightings)] // self._texts)
