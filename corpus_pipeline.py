@@ -34,10 +34,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts in which one learned language is likelier than all others together.
 
+    Texts that fit no learned language, such as another language or random letters, go.
     Null texts and texts without a letter go, and so do all texts if none has a ``lang`` to learn.
     """
     model = fit_languages(docs.where(~is_held_out()))
-    return docs.where(language_of(model)["score"] >= MIN_LANGUAGE_SCORE)
+    language = language_of(model)
+    return docs.where((language["score"] >= MIN_LANGUAGE_SCORE) & language["is_familiar"])
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

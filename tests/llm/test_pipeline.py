@@ -48,6 +48,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(packed)
 
 
+@pytest.mark.parametrize("learned", [["ka"], ["ka", "cy"]])
+def test_unlearned_languages_and_letter_junk_go_while_clean_texts_stay(spark, folder, learned):
+    # The languages and the junk are made up for the test.
+    syllables = {"ka": "ka lo mi ra tu ne so vi", "cy": "да ну жи бо ле"}
+    foreign = ["ak ol im ar ut en os iv", "θα πο λι ξε", " ".join("abcdefghijklmnopqrstuvwxyz")]
+    rng = random.Random(11)
+    texts = [(prose(rng, rng.randint(3, 120), syllables[x]), x) for x in learned * 150]
+    texts.append((" ".join(prose(rng, 300, syllables[x]) for x in learned), None))
+    strange = [(prose(rng, size, own), None) for own in foreign for size in (20, 400)]
+    docs = table(spark, DOCUMENTS, [(n, *row, "web") for n, row in enumerate(texts + strange)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(texts)))
+
+
 def test_an_empty_table_passes_every_stage(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table(spark, DOCUMENTS, []), folder).isEmpty()

@@ -24,11 +24,15 @@ UNDETERMINED = "und"
 # Every task holds every language's automaton.
 MAX_LANGUAGES = 1000
 
-_FIELDS = "lang_pred string, score double, bits_per_char double"
+_FIELDS = "lang_pred string, score double, bits_per_char double, is_familiar boolean"
 _GAP, _UNKNOWN_LETTER, _FIRST_LETTER = range(3)
 _MAX_LETTERS = 252
 # No phrase crosses a multiple of this, so that all parts of a long text are parsed side by side.
 _STRETCH = 128
+# A text is foreign if it needs this many times the bits that labelled text of its language does.
+_FOREIGN_RATIO = 1.5
+# Fewer symbols may be just a name or a loan word, which any language finds costly.
+_MIN_SYMBOLS_TO_REJECT = 32
 
 
 class LanguageModel:
@@ -46,17 +50,20 @@ class LanguageModel:
         texts = [self._symbols(Characters(pa.array([references[x]])))[0] for x in self.languages]
         self._automata = [SuffixAutomaton(text.tolist(), self._padding) for text in texts]
         self._bits_per_phrase = np.log2([len(text) + 1 for text in texts])
+        self._ceilings = np.array([self._ceiling(text) for text in texts])
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
-        """The language, confidence and cross entropy of each text."""
+        """The language, confidence and cross entropy of each text, and whether it is familiar."""
         characters = Characters(texts)
         is_alpha = characters.mapped(str.isalpha, np.bool_)
         is_known = np.logical_or.reduceat(is_alpha, characters.bounds[:-1]) & bool(self.languages)
         choices = np.full(len(texts), len(self.languages))
         scores, entropies = np.zeros(len(texts)), np.zeros(len(texts))
+        is_familiar = is_known.copy()
         if is_known.any():
             symbols, lengths = self._symbols(characters)
-            bits = np.column_stack([*self._phrases(symbols, lengths)]) * self._bits_per_phrase
+            bits, surplus = self._bits(symbols, lengths)
+            is_familiar &= (surplus <= 0) | (lengths < _MIN_SYMBOLS_TO_REJECT)
             bits = bits[is_known]
             # Each phrase more than the winner needs makes a language e times less likely.
             excess = (bits - bits.min(axis=1, keepdims=True)) / self._bits_per_phrase.max()
@@ -64,7 +71,8 @@ class LanguageModel:
             entropies[is_known] = bits.min(axis=1) / lengths[is_known]
         names = pa.array([*self.languages, UNDETERMINED]).take(choices)
         columns = [names, pa.array(scores), pa.array(entropies, mask=~is_known)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_char"])
+        fields = ["lang_pred", "score", "bits_per_char", "is_familiar"]
+        return pa.StructArray.from_arrays([*columns, pa.array(is_familiar)], fields)
 
     def _symbol(self, character: str) -> int:
         if not is_letter(character):
@@ -77,15 +85,44 @@ class LanguageModel:
         is_kept = (symbols != _GAP) | np.append(False, symbols[:-1] != _GAP)
         return symbols[is_kept], np.add.reduceat(is_kept, characters.bounds[:-1], dtype=int)
 
-    def _phrases(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
-        """For each language, the number of phrases that each text needs."""
+    def _stretches(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The texts' padded stretches as columns, and the text number and the length of each."""
         counts = -(-lengths // _STRETCH)
         padded = np.full(counts.sum() * _STRETCH, self._padding, np.uint8)
         padded[ranges((np.cumsum(counts) - counts) * _STRETCH, lengths)] = symbols
         stretches = np.ascontiguousarray(padded.reshape(-1, _STRETCH).T)
         owners = np.repeat(np.arange(len(lengths)), counts)
-        for automaton in self._automata:
-            yield np.bincount(owners, automaton.count_phrases(stretches), len(lengths))
+        return stretches, owners, (stretches != self._padding).sum(axis=0)
+
+    def _bits(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bits that each text needs in each language, and by how many it exceeds the ceilings.
+
+        Each stretch is held against the language that suits it best, so a text may mix several.
+        """
+        stretches, owners, sizes = self._stretches(symbols, lengths)
+        totals, fewest, surplus = [], np.full(len(owners), np.inf), np.zeros(len(owners))
+        for automaton, cost, ceiling in zip(self._automata, self._bits_per_phrase, self._ceilings):
+            phrases = automaton.count_phrases(stretches)
+            totals.append(np.bincount(owners, phrases, len(lengths)) * cost)
+            bits = phrases * cost
+            surplus = np.where(bits < fewest, bits - ceiling * sizes, surplus)
+            fewest = np.minimum(fewest, bits)
+        return np.column_stack(totals), np.bincount(owners, surplus, len(lengths))
+
+    def _ceiling(self, reference: np.ndarray) -> float:
+        """The most bits per symbol that text in the language of ``reference`` may need.
+
+        Its last quarter is parsed against the rest. The upper quartile of those stretches is taken
+        as usual, since copied passages would pull a mean down.
+        """
+        known, unseen = np.split(reference, [len(reference) * 3 // 4])
+        if not len(known):
+            return np.inf
+        stretches, _, sizes = self._stretches(unseen, np.array([len(unseen)]))
+        phrases = SuffixAutomaton(known.tolist(), self._padding).count_phrases(stretches)
+        usual = np.quantile(phrases / sizes, 0.75)
+        # No text needs more than a phrase per symbol, and large alphabets come close to that.
+        return min(_FOREIGN_RATIO * usual, (usual + 1) / 2) * np.log2(len(known) + 1)
 
 
 def fit_languages(
@@ -121,6 +158,9 @@ def fit_languages(
 def language_of(model: LanguageModel, text: str = "text") -> Column:
     """A struct of ``lang_pred``, its confidence ``score`` from 0 to 1, and ``bits_per_char``.
 
+    The score only compares the learned languages. A fourth field, ``is_familiar``, is false for
+    ``und`` and for a text of more than a few words that fits none of them as labelled text does.
+
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
     was learned. Of tied languages the first in alphabetical order wins.
     """
@@ -128,6 +168,9 @@ def language_of(model: LanguageModel, text: str = "text") -> Column:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, which may be null, and the `language_of` each row. Other columns are ignored."""
+    """``doc_id``, which may be null, and the first three fields of the `language_of` each row.
+
+    Other columns are ignored.
+    """
     found = id_and_text(docs).select("doc_id", language_of(model).alias("language"))
-    return found.select("doc_id", "language.*")
+    return found.select("doc_id", "language.*").drop("is_familiar")
