@@ -40,6 +40,24 @@ def test_factors_learn_pairs_that_weights_alone_cannot(spark, examples, model):
     assert accuracy(spark, fit_toxicity(rows, rows, rank=0), examples[1200:]) < 0.93
 
 
+def test_terms_without_parameters_of_their_own_still_count(spark):
+    # Made up for the test: there are more nonsense insults than terms with their own parameters.
+    rng, examples = random.Random(5), []
+    for number in range(1600):
+        insult = f"gr{rng.randrange(10)}" if number % 3 == 0 else ""
+        examples.append((number, f"{prose(rng, 8)} {insult}", int(bool(insult))))
+    rows = table(spark, LABELLED, examples[:1200])
+    assert accuracy(spark, fit_toxicity(rows, rows, max_terms=2), examples[1200:]) > 0.99
+
+
+def test_words_that_tell_nothing_alone_count_in_pairs(spark):
+    # Each made-up word is toxic in exactly half of its texts.
+    rng, phrases = random.Random(6), (TOXIC_PAIRS + HARMLESS[:2]) * 400
+    examples = [(n, f"{prose(rng, 8)} {x}", int(x in TOXIC_PAIRS)) for n, x in enumerate(phrases)]
+    rows = table(spark, LABELLED, examples[:1200])
+    assert accuracy(spark, fit_toxicity(rows, rows), examples[1200:]) > 0.99
+
+
 def test_a_tirade_is_told_from_a_passing_mention(spark):
     # Made up for the test: three inflections of a nonsense insult are toxic, and one is not.
     rng, examples = random.Random(4), []

@@ -15,17 +15,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.llm.batches import true_runs
+from tradeflow.llm.batches import portions, true_runs
 from tradeflow.llm.fitting import Bags, labelled_sample, minimise, sigmoid
 from tradeflow.llm.texts import Characters, id_and_text, is_letter, mixed, text_function
 
 _STEM_CHARACTERS = 4
 _REPEATS = (2, 3)
+_SHARED_PLACES = 1 << 15
+# A term that tells nothing alone may still tell much in a pair.
+_LEAST_VALUE = 0.1
+_TERMS_PER_PORTION = 1 << 16
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """The known terms, the value that each has where present, and the fitted parameters."""
+    """The fitted parameters by place, and the value that a term at each place has where present.
+
+    The first places belong to ``terms``. All other terms share the remaining ones by their hashes.
+    """
 
     terms: np.ndarray
     values: np.ndarray
@@ -34,9 +41,10 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def present(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
-        """The text number and the place in ``terms`` of every known term of every text."""
-        places = pc.index_in(bags.terms, pa.array(self.terms)).fill_null(-1).to_numpy()
-        return bags.rows[places >= 0].astype(np.intp), places[places >= 0].astype(np.intp)
+        """The text number and the place of every term of every text."""
+        shared = len(self.terms) + bags.terms % (len(self.values) - len(self.terms))
+        own = pc.index_in(bags.terms, pa.array(self.terms))
+        return bags.rows, pc.coalesce(own, pa.array(shared)).to_numpy()
 
     def log_odds(
         self, size: int, rows: np.ndarray, places: np.ndarray
@@ -44,7 +52,7 @@ class FactorizationMachine:
         """Each text's log odds, and the sums of its factors, whose squares cover all its pairs."""
         scaled = self.factors * self.values
         alone = self.weights * self.values - (scaled**2).sum(axis=0) / 2
-        sums = np.array([np.bincount(rows, part[places], size) for part in (alone, *scaled)])
+        sums = _grouped_sums(np.vstack([alone, scaled]), places, rows, size)
         return self.bias + sums[0] + (sums[1:] ** 2).sum(axis=0) / 2, sums[1:]
 
     def scores(self, texts: pa.Array) -> pa.Array:
@@ -70,7 +78,8 @@ def fit_toxicity(
             if any of its labels says so. Without a toxic example every text scores 0, and with
             only toxic ones 1.
         rank: The number of factors per term. With 0 the model is additive.
-        max_terms: How many of the terms that tell most about the label get parameters.
+        max_terms: How many of the terms that tell most about the label get parameters of their
+            own. All others are hashed into a table of shared weights and factors.
         weight_penalty: The weight of the squared weights against the summed log loss.
         factor_penalty: The same for the squared factors.
     """
@@ -112,10 +121,25 @@ def word_terms(texts: pa.Array) -> Bags:
     return Bags.of(len(texts), (bags.rows, hashes), *again)
 
 
+def _grouped_sums(
+    table: np.ndarray, picks: np.ndarray, groups: np.ndarray, size: int
+) -> np.ndarray:
+    """Add up the columns ``picks`` of ``table`` by their ascending ``groups``, below ``size``."""
+    bounds = np.searchsorted(groups, np.arange(size + 1, dtype=groups.dtype))
+    filled, sums = np.flatnonzero(np.diff(bounds)), np.zeros((len(table), size))
+    # Portions that fit into the processor's cache are several times faster than one pass.
+    for portion in portions(np.diff(bounds)[filled], _TERMS_PER_PORTION):
+        own = filled[portion]
+        picked = picks[bounds[own[0]] : bounds[own[-1] + 1]].astype(np.intp)
+        starts = bounds[own] - bounds[own[0]]
+        sums[:, own] = [np.add.reduceat(row.take(picked, mode="clip"), starts) for row in table]
+    return sums
+
+
 def _telling_terms(bags: Bags, is_toxic: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The terms with the highest likelihood-ratio statistic, each with a value from 0 to 1.
 
-    Among many terms some look telling by chance. Values near 0 make the penalties hold those down.
+    Among many terms some look telling by chance. Low values make the penalties hold those down.
     """
     terms, present = np.unique(bags.terms, return_counts=True)
     in_toxic = np.searchsorted(terms, np.sort(bags.terms[is_toxic[bags.rows]]))
@@ -144,10 +168,11 @@ def _fit_machine(
     factor_penalty: float,
 ) -> FactorizationMachine:
     if is_toxic.all() or not is_toxic.any():
-        nothing, bias = np.zeros(0), np.inf if is_toxic.any() else -np.inf
-        return FactorizationMachine(bags.terms[:0], nothing, bias, nothing, np.zeros((rank, 0)))
+        nothing, bias = np.zeros(1), np.inf if is_toxic.any() else -np.inf
+        return FactorizationMachine(bags.terms[:0], nothing, bias, nothing, np.zeros((rank, 1)))
     terms, values = _telling_terms(bags, is_toxic, max_terms)
-    count = len(terms)
+    values = np.maximum(np.append(values, np.zeros(_SHARED_PLACES)), _LEAST_VALUE)
+    count = len(values)
 
     def model_at(point: np.ndarray) -> FactorizationMachine:
         weights, factors = point[1 : count + 1], point[count + 1 :].reshape(rank, count)
@@ -156,13 +181,18 @@ def _fit_machine(
     start = np.append(np.zeros(count + 1), np.random.default_rng(0).normal(0, 0.1, rank * count))
     penalties = np.repeat([0, weight_penalty, factor_penalty], [1, count, rank * count])
     rows, places = model_at(start).present(bags)
+    # A place that no example has starts at 0 and stays there.
+    uses = np.bincount(places, minlength=count)
+    start[count + 1 :] *= np.tile(values * (uses > 0), rank)
+    users = rows[np.argsort(places.astype(np.min_scalar_type(count)), kind="stable")]
+    used = np.repeat(np.arange(count, dtype=np.int32), uses)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         model = model_at(point)
         log_odds, sums = model.log_odds(bags.size, rows, places)
         loss = np.logaddexp(0, np.where(is_toxic, -log_odds, log_odds)).sum()
         errors = sigmoid(log_odds) - is_toxic
-        pulls = np.array([np.bincount(places, e[rows], count) for e in (errors, *(errors * sums))])
+        pulls = _grouped_sums(np.vstack([errors, errors * sums]), users, used, count)
         by_factors = (pulls[1:] - pulls[0] * values * model.factors) * values
         gradient = np.concatenate([[errors.sum()], pulls[0] * values, by_factors.ravel()])
         return loss + penalties @ point**2 / 2, gradient + penalties * point
