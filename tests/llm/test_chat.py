@@ -101,6 +101,25 @@ def test_whole_and_split_conversations_are_each_read_back_once(spark):
     assert sorted(found, key=str) == [(key, sha256(loss)) for key, loss in expected]
 
 
+def test_messages_with_tied_or_null_turns_are_cut_into_bounded_parts(spark):
+    places = [(turn, number) for turn in (0, 40, None) for number in [*range(100), None]]
+    events = [
+        (conversation, *place, seq, kind, "assistant", text)
+        for conversation in (1, None)
+        for place in places
+        for seq, (kind, text) in enumerate([("message", str(place)), ("delta", "!")])
+    ]
+    events += [(2, 0, 0, 0, "message", "assistant", "alone"), (1, 0, -1, 0, "delete", None, None)]
+    random.Random(10).shuffle(events)
+    parts = format_chats(table(spark, EVENTS, events), turns_per_part=16)
+    found, digests = parts.collect(), by_key(transcript_digests(parts), "conv_id")
+    for conversation in (1, None):
+        sizes = sorted((row.part, row.n_turns) for row in found if row.conv_id == conversation)
+        assert sizes == list(enumerate([16] * 18 + [15]))
+        assert digests[conversation].loss_sha256 == sha256("".join(f"{x}!" for x in places))
+    assert digests[2].loss_sha256 == sha256("alone")
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert transcript_digests(format_chats(table(spark, EVENTS, []))).isEmpty()
 

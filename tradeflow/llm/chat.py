@@ -3,7 +3,8 @@
 A log holds what happened to each message, not what it finally said. The log is partitioned by
 conversation, each message's events are sorted by sequence number and folded into its final state,
 and the messages are rendered with a template. Long conversations are handled in parts of a fixed
-number of turns, so that none has to fit into one task. All of it takes one shuffle and no Python.
+number of turns, so that none has to fit into one task. All of it needs no Python, and texts are
+shuffled once unless many messages share a turn.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tradeflow.llm.batches import text_chunks
 from tradeflow.llm.texts import readable
-from tradeflow.session import staged
+from tradeflow.operators.running import SLICE, running, total
+from tradeflow.session import shuffle_width, staged
 
 # What an event does to its message.
 MESSAGE = "message"  # Starts it with the event's text.
@@ -93,7 +95,8 @@ def format_chats(
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``, the half-open ranges of
     code points of ``text`` that are under the loss mask. A conversation's parts in ascending order
-    make its transcript; one whose turns are below ``turns_per_part`` has only part 0.
+    make its transcript, and none has more than ``turns_per_part`` messages. They are cut by turn
+    number, or by counting the messages if tied or null turns would overfill one.
 
     An event that is delivered twice counts once. Events that tie in ``seq`` are ordered by their
     content, and a null ``seq`` comes first. Events of a null or unknown kind are skipped. Null
@@ -106,9 +109,21 @@ def format_chats(
     log = (
         events.where(F.col("kind").isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
         .select("conv_id", part.alias("part"), "turn", "message_id", event.alias("event"))
-        .repartition("conv_id", "part")
     )
-    return _rendered(_final_messages(log), template, loss_roles)
+    crowded = staged(
+        log.groupBy("conv_id", "part")
+        .agg(F.count_distinct(F.struct("turn", "message_id")).alias("messages"))
+        .where(F.col("messages") > turns_per_part)
+        .select(F.col("conv_id").alias("crowded_id"))
+        .distinct()
+    )
+    is_crowded = F.col("conv_id").eqNullSafe(F.col("crowded_id"))
+    by_turn = log.join(crowded, is_crowded, "left_anti").repartition("conv_id", "part")
+    parts = _rendered(_final_messages(by_turn), template, loss_roles)
+    if crowded.isEmpty():
+        return parts
+    messages = _final_messages(log.join(crowded, is_crowded, "left_semi"))
+    return parts.union(_rendered(_cut_by_count(messages, turns_per_part), template, loss_roles))
 
 
 def transcript_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -156,6 +171,21 @@ def _final_messages(log: DataFrame) -> DataFrame:
     )
 
 
+def _cut_by_count(messages: DataFrame, size: int) -> DataFrame:
+    """Renumber ``part`` to hold ``size`` messages each, without gathering a conversation."""
+    nulls_last = {"no_turn": F.isnull("turn"), "no_id": F.isnull("message_id")}
+    order = ["no_turn", "turn", "no_id", "message_id"]
+    # Range bounds are sampled anew on every read, so the slices are stored.
+    sliced = staged(
+        messages.withColumns(nulls_last)
+        .repartitionByRange(shuffle_width(messages.sparkSession), "conv_id", *order)
+        .withColumn(SLICE, F.spark_partition_id())
+    )
+    count = {"place": (total, F.lit(1))}
+    numbered = running(sliced, count, keys=["conv_id"], order=order, slices=lambda rows: rows)
+    return numbered.withColumn("part", F.floor((F.col("place") - 1) / size))
+
+
 def _rendered(messages: DataFrame, template: ChatTemplate, loss_roles: Sequence[str]) -> DataFrame:
     role, tail = template.escape(F.col("role")), f"{template.closing}\n"
     so_far = (
