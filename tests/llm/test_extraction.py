@@ -3,8 +3,13 @@
 import html
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tests.llm.corpora import by_key, prose, table, with_clashing_columns
@@ -12,6 +17,9 @@ from tradeflow.llm import queries
 from tradeflow.llm.extraction import extract_main_text
 from tradeflow.llm.markup import BlockReader
 from tradeflow.llm.suffix_array import Repeats, suffix_array
+from tradeflow.llm.window_counts import word_hashes
+from tradeflow.llm.window_screen import crowded_cells, in_crowded_cell, occupied_cells
+from tradeflow.session import shared_folder
 
 PAGES = "page_id long, url string, html string"
 
@@ -138,6 +146,72 @@ def test_shards_change_no_column_of_any_row(spark, limit):
     assert sorted(sharded.collect(), key=str) == sorted(whole.collect(), key=str)
 
 
+def test_a_large_host_needs_little_more_scratch_space_than_its_pages(spark, tmp_path):
+    def sizes(*folders) -> dict:
+        found = {}
+        for folder in folders:
+            with suppress(FileNotFoundError):
+                for file in Path(folder).rglob("*"):
+                    if file.suffix in (".parquet", ".data"):
+                        with suppress(FileNotFoundError):
+                            found[file] = file.stat().st_size
+        return found
+
+    rng, syllables = random.Random(7), " ".join(a + b for a in "bdfgklmnprst" for b in "aeiou")
+    articles = {number: prose(rng, 500, syllables) for number in range(1200)}
+    rows = [(n, f"//large.example/{n}", f"<nav>Home</nav><p>{x}") for n, x in articles.items()]
+    files = spark.sparkContext.defaultParallelism
+    table(spark, PAGES, rows).repartition(files).write.parquet(path := str(tmp_path / "pages"))
+    shuffles = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    scratch = [shared_folder(spark), *shuffles.localDirsString()]
+    before, seen, is_done = sizes(*scratch), {}, False
+    # Spark may remove a finished shuffle at any time, so the files are watched during the run.
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(lambda: texts_of(extract_main_text(spark.read.parquet(path))))
+        while not is_done:
+            is_done = bool(wait([run], timeout=0.2).done)
+            seen |= sizes(*scratch)
+    assert run.result() == articles
+    written = sum(size for file, size in seen.items() if file not in before)
+    assert 0.5 < written / sum(sizes(path).values()) < 1.5
+
+
+@pytest.mark.parametrize("min_pages", [1, 3])
+@pytest.mark.parametrize("size", [1, 2000, 200_000_000])
+def test_the_screen_passes_exactly_the_windows_whose_cell_has_enough_pages(size, min_pages):
+    rng = np.random.default_rng(size)
+    shards = rng.choice(rng.integers(0, 2**64, 700, np.uint64), (4, 300))
+    pages, visitors = np.repeat(np.arange(6), 50), {}
+    for number, hashes in enumerate(shards.tolist()):
+        for value, page in zip(hashes, pages):
+            visitors.setdefault(value % size, set()).add((number, page))
+    sent = pa.concat_tables(
+        occupied_cells("a.example", n, size, own, pages, min_pages) for n, own in enumerate(shards)
+    )
+    answers = pa.concat_tables(
+        crowded_cells(sent.filter(pc.field("bucket") == bucket), min_pages)
+        for bucket in sent["bucket"].unique()
+    )
+    for number, hashes in enumerate(shards):
+        passed = in_crowded_cell(answers.filter(pc.field("shard") == number), size, hashes)
+        assert passed.tolist() == [len(visitors[x % size]) >= min_pages for x in hashes.tolist()]
+
+
+def test_words_of_any_length_share_a_hash_only_if_they_are_equal():
+    distinct = [bytes(a) + b"x" + bytes(b) + b" " for a in range(40) for b in range(40)]
+    words = distinct + distinct[::-1]
+    hashes = word_hashes(b"".join(words), np.cumsum([0, *map(len, words)])).tolist()
+    assert hashes == hashes[::-1] and len(set(hashes)) == len(distinct)
+
+
+def test_a_repeat_does_not_run_from_one_page_of_a_shard_into_the_next(spark):
+    rows = [(n, "//seams.example", f"<p>e f g own{n} a b c") for n in range(20)]
+    seam = "<p>{0} {0} {0} a b c<p>e f g {0} {0} {0}"
+    rows += [(n, "//seams.example", seam.format(n)) for n in range(20, 26)]
+    found = extract_main_text(table(spark, PAGES, rows), shard_pages=13).collect()
+    assert {x.page_id: x.n_repeated_words for x in found} == {n: 6 * (n >= 20) for n in range(26)}
+
+
 def test_unmarked_comments_and_teasers_go_in_any_layout(spark):
     layouts = [
         ("<table><tr><td>{menu}<td>{title}{body}<td><p>{teaser}<tr><td>{talk}</table>", "<p>{}"),

@@ -12,14 +12,15 @@ Repetition cannot expose reader comments, or anything on a host with one page. S
 itself declares as furniture is removed too, and a declared article bounds the search.
 
 A host that is too large for one task is dealt into shards, each with a suffix array of its own.
-Whatever they count is summed over the host before anything is decided.
+Whatever they count is summed over the host before anything is decided. A page is shuffled once and
+stays in its shard: only counts and decisions travel between the shards.
 """
 
 from __future__ import annotations
 
-import zlib
+import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -29,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from tradeflow.llm.batches import ranges, text_chunks
 from tradeflow.llm.joins import measured_join
@@ -45,8 +46,10 @@ from tradeflow.llm.window_counts import (
     table_of,
     to_buckets,
     window_hashes,
+    word_hashes,
 )
-from tradeflow.session import shuffle_width, spread, staged
+from tradeflow.llm.window_screen import CELLS, crowded_cells, in_crowded_cell, occupied_cells
+from tradeflow.session import shuffle_width, spread
 
 # Captures an address's host.
 _ADDRESS = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
@@ -62,6 +65,9 @@ _COVERED = pa.schema(
     | dict.fromkeys(["digest", "layout", "counts"], pa.binary())
     | {"boxes": pa.list_(_BOX)}
 )
+_WORTH = pa.schema(
+    {"host": pa.string()} | dict.fromkeys(["shard", "slot", "worth", "pages"], pa.int64())
+)
 _VOTES = pa.schema(
     {"host": pa.string(), "shard": pa.int64(), "slot": pa.int64(), "usual": pa.float64()}
     | dict.fromkeys(["template", "copied"], pa.int64())
@@ -115,16 +121,24 @@ def extract_main_text(
         readable("html").alias("text"),
         F.regexp_extract(F.lower(readable("url")), _ADDRESS, 1).alias("host"),
     )
-    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("text")) / shard_bytes)
-    hosts = rows.groupBy("host").agg(F.ceil(load).alias("shards"))
+    size = F.sum(F.octet_length("text"))
+    load = F.greatest(F.count("*") / shard_pages, size / shard_bytes)
+    hosts = rows.groupBy("host").agg(
+        F.ceil(load).alias("shards"), F.greatest(size, F.lit(1)).alias("host_bytes")
+    )
     large = hosts.where("shards > 1 AND host != ''")
     rows = measured_join(spread(rows), large, "host", "page_id", 64 + F.octet_length("host"))
     small = _from_whole_hosts(rows.where("shards IS NULL"), repetition)
-    return small.union(_from_sharded_hosts(rows.where("shards IS NOT NULL"), repetition))
+    sharded = _from_sharded_hosts(rows.where("shards IS NOT NULL"), repetition, shard_bytes)
+    return small.union(sharded)
+
+
+def _dealt(rows: DataFrame, part: str = "shard") -> DataFrame:
+    return rows.repartition(shuffle_width(rows.sparkSession), "host", part)
 
 
 def _grouped(rows: DataFrame, part: str = "shard") -> GroupedData:
-    return rows.repartition(shuffle_width(rows.sparkSession), "host", part).groupBy("host", part)
+    return _dealt(rows, part).groupBy("host", part)
 
 
 def _from_whole_hosts(rows: DataFrame, repetition: Repetition) -> DataFrame:
@@ -136,64 +150,72 @@ def _from_whole_hosts(rows: DataFrame, repetition: Repetition) -> DataFrame:
     return _grouped(parsed).applyInArrow(lambda host: _extract(host, repetition), _TEXTS)
 
 
-def _from_sharded_hosts(rows: DataFrame, repetition: Repetition) -> DataFrame:
-    """The steps of `_extract`, with the shards' counts summed per host between them."""
-    parsed = staged(
-        rows.select("page_id", "url", "host", "shards", "text").mapInArrow(
+def _from_sharded_hosts(rows: DataFrame, repetition: Repetition, shard_bytes: int) -> DataFrame:
+    """The steps of `_extract`, with the shards' counts summed per host between them.
+
+    All steps are one query, and those that read ``pages`` or ``covered`` take all their columns.
+    Spark then writes each of these shuffles once. Staging a step, or selecting fewer columns, would
+    have it parse and shuffle the pages again.
+    """
+    shard = F.pmod(F.xxhash64("page_id", "url", "text"), "shards").alias("shard")
+    pages = _dealt(
+        rows.select("page_id", "url", "host", shard, "host_bytes", "text").mapInArrow(
             lambda batches: _with_digests(_parse(batches)),
-            "page_id long, url string, host string, shards long, text binary, layout binary, "
-            "digest binary, is_new boolean",
+            "page_id long, url string, host string, shard long, host_bytes long, text binary, "
+            "layout binary, digest binary",
         )
     )
-    covered = staged(_host_wide_coverage(parsed, repetition))
+    shards = pages.groupBy("host", "shard")
+    held = shards.applyInArrow(_held_digests, "host string, shard long, digest binary")
+    covered = _grouped(_host_wide_coverage(shards, held, repetition, shard_bytes))
 
     # This window sees one row per shard.
     in_host = Window.partitionBy("host", "slot")
     usual = F.sum("worth").over(in_host) / F.sum("pages").over(in_host)
-    # The two sides of a cogroup may not share their columns, and an alias makes a new one.
-    keys = [F.col(name).alias(name) for name in ("host", "shard")]
-    worth = (
-        covered.select(*keys, F.inline("boxes"))
-        .groupBy("host", "shard", "slot")
-        .agg(F.sum("worth").alias("worth"), F.count("*").alias("pages"))
-        .select("host", "shard", "slot", usual.alias("usual"))
-    )
-    votes = staged(
-        _grouped(covered)
-        .cogroup(_grouped(worth))
+    worth = covered.applyInArrow(_slot_worth, from_arrow_schema(_WORTH))
+    votes = (
+        covered.cogroup(_grouped(worth.select("host", "shard", "slot", usual.alias("usual"))))
         .applyInArrow(_vote, from_arrow_schema(_VOTES))
         .withColumns({name: F.sum(name).over(in_host) for name in ("template", "copied")})
     )
-    judged = _grouped(covered).cogroup(_grouped(votes))
-    chosen = judged.applyInArrow(_choose, from_arrow_schema(_CHOSEN))
-    copies = parsed.select("page_id", "url", "digest", "text")
-    joined = measured_join(copies, chosen, "digest", "page_id", 96 + F.octet_length("kept"))
-    return joined.mapInArrow(_keep_chosen, _TEXTS)
-
-
-def _host_wide_coverage(parsed: DataFrame, repetition: Repetition) -> DataFrame:
-    """One `_COVERED` row per distinct page. Equal pages meet in one shard and count once."""
-    shard = F.pmod(F.xxhash64("digest"), "shards").alias("shard")
-    shards = (
-        parsed.where("is_new")
-        .select("host", shard, "shards", "digest", "text", "layout")
-        .repartition(shuffle_width(parsed.sparkSession), "host", "shard")
-        .dropDuplicates(["host", "shard", "digest"])
-        .groupBy("host", "shard")
-    )
+    chosen = covered.cogroup(_grouped(votes)).applyInArrow(_choose, from_arrow_schema(_CHOSEN))
+    decisions = _grouped(held.join(chosen, "digest", "left"))
+    return shards.cogroup(decisions).applyInArrow(_keep_chosen, _TEXTS)
+
+
+def _host_wide_coverage(
+    shards: GroupedData, held: DataFrame, repetition: Repetition, bucket_bytes: int
+) -> DataFrame:
+    """One `_COVERED` row per distinct page. Equal pages count once, in their lowest shard."""
+    # This window sees one row per shard.
+    lowest = F.min("shard").over(Window.partitionBy("digest"))
+    copies = held.withColumn("lowest", lowest).where("shard > lowest").drop("lowest")
+
+    def per_shard(step: Callable, answers: DataFrame, result: pa.Schema) -> DataFrame:
+        """Apply ``step`` to the pages that count in a shard, and to its rows of ``answers``."""
+
+        def apply(shard: pa.Table, notes: pa.Table) -> pa.Table:
+            own = _counted_pages(shard, notes["digest"].drop_null())
+            received = notes.filter(notes["digest"].is_null())
+            return step(own, received) if len(own) else result.empty_table()
+
+        notes = copies.unionByName(answers, allowMissingColumns=True)
+        return shards.cogroup(_grouped(notes)).applyInArrow(apply, from_arrow_schema(result))
+
     # A window on fewer pages than this is neither repeated nor site-wide.
-    least = min(repetition.min_pages, repetition.min_site_pages)
-    sent = shards.applyInArrow(
-        lambda own: _send_windows(own, repetition.min_tokens, least),
-        from_arrow_schema(SENT),
+    least = max(min(repetition.min_pages, repetition.min_site_pages), 1)
+    size = repetition.min_tokens
+    occupied = per_shard(lambda own, _: _send_cells(own, size, least), copies.limit(0), CELLS)
+    crowded = _grouped(occupied, "bucket").applyInArrow(
+        lambda bucket: crowded_cells(bucket, least), from_arrow_schema(CELLS)
     )
-    answers = _grouped(sent, "bucket").applyInArrow(
-        lambda bucket: summed(bucket, least),
-        from_arrow_schema(ANSWERED),
+    sent = per_shard(
+        lambda own, cells: _send_windows(own, cells, size, least, bucket_bytes), crowded, SENT
     )
-    return shards.cogroup(_grouped(answers)).applyInArrow(
-        lambda own, totals: _cover(own, totals, repetition), from_arrow_schema(_COVERED)
+    answers = _grouped(sent, "bucket").applyInArrow(
+        lambda bucket: summed(bucket, least), from_arrow_schema(ANSWERED)
     )
+    return per_shard(lambda own, totals: _cover(own, totals, repetition), answers, _COVERED)
 
 
 @dataclass(frozen=True)
@@ -250,35 +272,70 @@ class _Stream:
 
     def __init__(self, contents: list[tuple[bytes, bytes]], min_tokens: int) -> None:
         self._layouts = [np.frombuffer(layout, LAYOUT) for _, layout in contents]
-        blocks = [block for text, _ in contents for block in _blocks(text)]
-        split = pc.split_pattern(pa.array(blocks, pa.large_string()), " ")
-        words, vocabulary = split.value_lengths().to_numpy(), split.flatten().dictionary_encode()
+        lines = b"".join(own + b"\n" for text, _ in contents if (own := _lines(text)))
+        # Every word is followed by one space.
+        self._text = lines.replace(b"\n", b" ")
+        spaces = np.flatnonzero(np.frombuffer(self._text, np.uint8) == ord(" "))
+        is_last = np.frombuffer(lines, np.uint8)[spaces] == ord("\n")
+        words = np.diff(np.flatnonzero(is_last), prepend=-1)
         layout = np.frombuffer(b"".join(layout for _, layout in contents), LAYOUT)
         self._slots, slots = np.unique(layout["slot"], return_inverse=True)
-        self._words, self._vocabulary, self._min_tokens = words, vocabulary.dictionary, min_tokens
+        self._words, self._bounds, self._min_tokens = words, np.append(0, spaces + 1), min_tokens
 
         # Tokens for its slot surround each block, enough to make even one word a long string.
         sizes = np.maximum(words + 2, min_tokens)
         bounds = np.append(0, np.cumsum(sizes))
         self.token_slots = np.repeat(slots, sizes)
-        self._tokens = self.token_slots + len(vocabulary.dictionary)
         self._word_places = ranges(bounds[1:] - 1 - words, words)
-        self._tokens[self._word_places] = vocabulary.indices.to_numpy()
 
         count, block_counts = len(contents), [len(layout) for layout in self._layouts]
         self._lengths = np.diff(bounds[np.cumsum(block_counts)], prepend=0)
         uses = np.unique(slots * count + np.repeat(np.arange(count), block_counts))
         self.slot_users = np.bincount(uses // count)
 
+    def _tokens(self, places: np.ndarray) -> np.ndarray:
+        """The tokens at ``places`` as numbers, which are equal for equal words or slots."""
+        numbers = np.full(len(self.token_slots), -1)
+        numbers[self._word_places] = np.arange(len(self._word_places))
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._text)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(self._word_places), buffers)
+        is_word = numbers[places] >= 0
+        vocabulary = words.take(numbers[places[is_word]]).dictionary_encode()
+        tokens = self.token_slots[places] + len(vocabulary.dictionary)
+        tokens[is_word] = vocabulary.indices.to_numpy()
+        return tokens
+
     def repeats(self) -> Repeats:
-        return Repeats(self._tokens, self._lengths, self._min_tokens)
+        tokens = self._tokens(np.arange(len(self.token_slots)))
+        return Repeats(tokens, self._lengths, self._min_tokens)
+
+    def whole_windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the page of each window that ends on the page where it starts."""
+        counts = np.maximum(self._lengths - self._min_tokens + 1, 0)
+        starts = ranges(np.cumsum(self._lengths) - self._lengths, counts)
+        return starts, np.repeat(np.arange(len(counts)), counts)
+
+    def tallies(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`Repeats.tally` at ``starts``, anywhere and by slot. They hold all copies of a window.
+
+        Only these windows enter the suffix array, with a token of its own after each stretch.
+        """
+        is_start = np.zeros(len(self.token_slots), bool)
+        is_start[starts] = True
+        places = np.flatnonzero(highest_around(is_start, self._min_tokens + 1))
+        is_inside = highest_around(is_start, self._min_tokens)[places]
+        tokens = self._tokens(places)
+        tokens = np.where(is_inside, tokens, tokens.max(initial=0) + 1 + places)
+        lengths = np.diff(np.searchsorted(places, np.cumsum(self._lengths)), prepend=0)
+        repeats, own = Repeats(tokens, lengths, self._min_tokens), is_start[places]
+        return repeats.tally()[own], repeats.tally(self.token_slots[places])[own]
 
     def hashed_windows(self) -> tuple[np.ndarray, np.ndarray]:
         """The hash and the slot of the window at each token, and then of each slot itself."""
-        words = map(xxh3_64_intdigest, self._vocabulary.cast(pa.large_binary()).to_pylist())
         of_slots = mixed(mixed(self._slots.astype(np.uint64) + 1))
-        of_tokens = np.append(np.fromiter(words, np.uint64), of_slots)[self._tokens]
-        hashes = np.append(window_hashes(of_tokens, self._min_tokens), of_slots)
+        of_tokens = of_slots[self.token_slots]
+        of_tokens[self._word_places] = word_hashes(self._text, self._bounds)
+        hashes = np.append(window_hashes(of_tokens, self._min_tokens), ~of_slots)
         return hashes, np.append(self._slots[self.token_slots], self._slots)
 
     def covered_pages(
@@ -300,15 +357,21 @@ class _Stream:
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the HTML by its blocks, compressed, which is all that has to be shuffled."""
+    codec = pa.Codec("zstd", 6)
     for chunk in text_chunks(batches):
         texts, layouts = zip(*map(BlockReader().read, chunk["text"].to_pylist()))
-        packed = [zlib.compress("\n".join(blocks).encode(), 1) for blocks in texts]
+        joined = ("\n".join(blocks).encode() for blocks in texts)
+        packed = [len(own).to_bytes(4) + codec.compress(own, asbytes=True) for own in joined]
         rest = chunk.drop_columns("text").append_column("text", pa.array(packed))
         yield rest.append_column("layout", pa.array([layout.tobytes() for layout in layouts]))
 
 
+def _lines(packed: bytes) -> bytes:
+    return pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd", asbytes=True)
+
+
 def _blocks(packed: bytes) -> list[str]:
-    return zlib.decompress(packed).decode().splitlines()
+    return _lines(packed).decode().splitlines()
 
 
 def _rows(table: pa.Table | pa.RecordBatch, *names: str) -> list[tuple]:
@@ -340,36 +403,62 @@ def _extract(host: pa.Table, repetition: Repetition) -> pa.Table:
 
 
 def _with_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Name each page by host and content. Only a task's first copy, marked new, need be moved."""
-    seen: set[bytes] = set()
+    """Name each page by host and content."""
     for batch in batches:
-        digests, is_new = [], []
-        for host, text, layout in _rows(batch, "host", "text", "layout"):
-            digests.append(xxh3_128_digest(b"/".join([host.encode(), text, layout])))
-            is_new.append(digests[-1] not in seen)
-            seen.add(digests[-1])
-        named = batch.append_column("digest", pa.array(digests))
-        yield named.append_column("is_new", pa.array(is_new))
+        digests = [
+            xxh3_128_digest(b"/".join([host.encode(), text, layout]))
+            for host, text, layout in _rows(batch, "host", "text", "layout")
+        ]
+        yield batch.append_column("digest", pa.array(digests))
 
 
-def _send_windows(shard: pa.Table, min_tokens: int, least: int) -> pa.Table:
-    """The shard's distinct windows, and its slots, which claim ``least`` pages to be answered."""
+def _held_digests(shard: pa.Table) -> pa.Table:
+    return shard.group_by(["host", "shard", "digest"], use_threads=False).aggregate([])
+
+
+def _counted_pages(shard: pa.Table, counted_elsewhere: pa.ChunkedArray) -> pa.Table:
+    """One row for each of the shard's digests that no other shard counts."""
+    own = shard.filter(pc.invert(pc.is_in(shard["digest"], counted_elsewhere)))
+    return own.take(pc.index_in(own["digest"].unique(), own["digest"]))
+
+
+def _send_cells(shard: pa.Table, min_tokens: int, least: int) -> pa.Table:
+    """The cells of the shard's windows. With one per byte of the host's HTML, most stay empty."""
     stream = _Stream(_rows(shard, "text", "layout"), min_tokens)
-    repeats, (hashes, slots) = stream.repeats(), stream.hashed_windows()
-    seen = np.empty(len(hashes), SIGHTING)
-    seen["slot"] = slots
-    seen["pages"] = np.append(repeats.tally(), np.full(len(stream.slot_users), least))
-    seen["slot_pages"] = np.append(repeats.tally(stream.token_slots), stream.slot_users)
+    (hashes, _), (starts, pages) = stream.hashed_windows(), stream.whole_windows()
+    (sender,) = _rows(shard[:1], "host", "shard", "host_bytes")
+    return occupied_cells(*sender, hashes[starts], pages, least)
+
+
+def _send_windows(
+    shard: pa.Table, crowded: pa.Table, min_tokens: int, least: int, bucket_bytes: int
+) -> pa.Table:
+    """The shard's distinct windows in ``crowded`` cells, and its slots.
+
+    Slots claim ``least`` pages, to be answered. A host has a bucket per ``bucket_bytes`` of HTML.
+    """
+    stream = _Stream(_rows(shard, "text", "layout"), min_tokens)
+    ((host, number, host_bytes),) = _rows(shard[:1], "host", "shard", "host_bytes")
+    (hashes, slots), (starts, _) = stream.hashed_windows(), stream.whole_windows()
+    starts = starts[in_crowded_cell(crowded, host_bytes, hashes[starts])]
+    anywhere, in_slot = stream.tallies(starts)
+    places = np.append(starts, np.arange(len(stream.token_slots), len(hashes)))
+    seen = np.empty(len(places), SIGHTING)
+    seen["slot"] = slots[places]
+    seen["pages"] = np.append(anywhere, np.full(len(stream.slot_users), least))
+    seen["slot_pages"] = np.append(in_slot, stream.slot_users)
     counted = np.flatnonzero(seen["pages"] | seen["slot_pages"])
-    (sender,) = _rows(shard[:1], "host", "shard", "shards")
-    return to_buckets(*sender, hashes[counted], seen.take(counted))
+    buckets = math.ceil(host_bytes / bucket_bytes)
+    return to_buckets(host, number, buckets, hashes[places[counted]], seen.take(counted))
 
 
 def _cover(shard: pa.Table, answers: pa.Table, repetition: Repetition) -> pa.Table:
     stream = _Stream(_rows(shard, "text", "layout"), repetition.min_tokens)
     anywhere, in_slot = looked_up(answers, *stream.hashed_windows())
-    size = len(stream.token_slots)
-    around = (highest_around(own[:size], repetition.min_tokens) for own in (anywhere, in_slot))
+    size, (starts, _) = len(stream.token_slots), stream.whole_windows()
+    from_here = np.ones((2, size), np.int64)
+    from_here[:, starts] = anywhere[starts], in_slot[starts]
+    around = (highest_around(own, repetition.min_tokens) for own in from_here)
     pages, rows = stream.covered_pages(*around, in_slot[size:], repetition), []
     for row, page in zip(_rows(shard, "host", "shard", "digest", "layout"), pages):
         counts = np.array([page.words, page.repeated, page.site_wide], "<i4")
@@ -378,6 +467,14 @@ def _cover(shard: pa.Table, answers: pa.Table, repetition: Repetition) -> pa.Tab
     return table_of(rows, _COVERED)
 
 
+def _slot_worth(covered: pa.Table) -> pa.Table:
+    boxes = pa.Table.from_struct_array(covered["boxes"].combine_chunks().flatten())
+    by_slot = boxes.group_by("slot", use_threads=False)
+    sums = by_slot.aggregate([("worth", "sum"), ([], "count_all")])
+    (shard,) = _rows(covered[:1], "host", "shard")
+    return table_of([(*shard, *x) for x in _rows(sums, "slot", "worth_sum", "count_all")], _WORTH)
+
+
 def _anchored_pages(covered: pa.Table, slots: pa.Table) -> tuple[list[_Page], list[int | None]]:
     pages, boxes = [], []
     for layout, counts, own in _rows(covered, "layout", "counts", "boxes"):
@@ -405,15 +502,15 @@ def _choose(covered: pa.Table, votes: pa.Table) -> pa.Table:
     return table_of(rows, _CHOSEN)
 
 
-def _keep_chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        pages = _rows(chunk, "text", "kept")
-        texts = ["\n".join(compress(_blocks(text), kept)) for text, kept in pages]
-        yield pa.record_batch(
-            {name: chunk[name] for name in ("page_id", "url")}
-            | {"text": texts, "n_chars": [len(text) for text in texts]}
-            | {name: chunk[name] for name in ("n_words", "n_repeated_words")}
-        )
+def _keep_chosen(shard: pa.Table, chosen: pa.Table) -> pa.Table:
+    chosen = chosen.take(pc.index_in(shard["digest"], chosen["digest"]))
+    pages = zip(shard["text"].to_pylist(), chosen["kept"].to_pylist())
+    texts = ["\n".join(compress(_blocks(text), kept)) for text, kept in pages]
+    return pa.table(
+        {name: shard[name] for name in ("page_id", "url")}
+        | {"text": texts, "n_chars": [len(text) for text in texts]}
+        | {name: chosen[name] for name in ("n_words", "n_repeated_words")}
+    )
 
 
 def _usual_worth(boxes: list[_Boxes]) -> dict[int, float]:

@@ -1,8 +1,8 @@
 """On how many of a host's pages each window of tokens stands, summed over the host's shards.
 
-A shard sends a 64-bit hash of each of its distinct windows to the bucket that the hash picks. A
-host has as many buckets as shards, so both are of about one size. A bucket adds up the page counts
-and answers the shards. Windows travel packed, since there are about as many of them as words.
+A shard sends a 64-bit hash of each distinct window that may be common to the bucket that the hash
+picks. A bucket adds up the page counts and answers the shards. Windows travel packed, since there
+can be as many of them as words.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from tradeflow.llm.batches import is_first
 from tradeflow.llm.texts import mixed
@@ -28,16 +29,37 @@ SENT = pa.schema(
         "sightings": pa.binary(),
     }
 )
-ANSWERED = pa.schema({"host": pa.string(), "shard": pa.int64(), "totals": pa.binary()})
+ANSWERED = pa.schema(
+    {"host": pa.string(), "shard": pa.int64(), "keys": pa.binary(), "totals": pa.binary()}
+)
 
-_TOTAL = np.dtype([("key", "<u8"), ("pages", "<i8"), ("slot_pages", "<i8")])
+_TOTAL = np.dtype([("pages", "<i8"), ("slot_pages", "<i8")])
+# Words up to this size are hashed all at once, eight bytes at a time; longer ones one by one.
+_SHORT_WORD_BYTES = 32
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
+
+def word_hashes(text: bytes, bounds: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of ``text`` from each of the ``bounds`` to the next."""
+    eights = np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,))
+    sizes = np.diff(bounds)
+    hashes, own = mixed(sizes.astype(np.uint64)), np.arange(len(sizes))
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        left = sizes[own] - done
+        piece = eights[bounds[own] + done] & _FIRST_BYTES[np.minimum(left, 8)]
+        hashes[own] = mixed(mixed(hashes[own] ^ piece))
+        own = own[left > 8]
+    longer = (text[bounds[word] : bounds[word + 1]] for word in own.tolist())
+    hashes[own] = np.fromiter(map(xxh3_64_intdigest, longer), np.uint64)
+    return hashes
 
 
 def window_hashes(token_hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` tokens from each place on, or of as many as are left."""
-    hashes = token_hashes.copy()
-    for step in range(1, size):
-        hashes[:-step] = mixed(hashes[:-step]) + token_hashes[step:]
+    hashes, known = token_hashes.copy(), 1
+    while step := min(known, max(size - known, 0)):
+        hashes[:-step] = mixed(hashes[:-step] + np.uint64(known)) + hashes[step:]
+        known += step
     return hashes
 
 
@@ -59,20 +81,24 @@ def summed(bucket: pa.Table, min_pages: int) -> pa.Table:
     seen = np.frombuffer(b"".join(map(zlib.decompress, bucket["sightings"].to_pylist())), SIGHTING)
     pages = _sums_by_key(hashes, seen["pages"])
     common = np.flatnonzero(pages >= min_pages)
-    totals = np.empty(len(common), _TOTAL)
-    totals["key"], totals["pages"] = hashes[common] + seen["slot"][common], pages[common]
-    totals["slot_pages"] = _sums_by_key(totals["key"], seen["slot_pages"][common])
+    keys, totals = hashes[common] + seen["slot"][common], np.empty(len(common), _TOTAL)
+    totals["pages"] = pages[common]
+    totals["slot_pages"] = _sums_by_key(keys, seen["slot_pages"][common])
     host = bucket["host"][0].as_py()
-    answers = _places_by_value(shards[common])
-    return table_of([(host, shard, totals.take(own).tobytes()) for shard, own in answers], ANSWERED)
+    rows = [
+        (host, shard, keys[own].tobytes(), zlib.compress(totals.take(own)))
+        for shard, own in _places_by_value(shards[common])
+    ]
+    return table_of(rows, ANSWERED)
 
 
 def looked_up(
     answers: pa.Table, hashes: np.ndarray, slots: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The host's pages that have each window, anywhere and in its slot; 1 if it has no answer."""
-    totals = np.frombuffer(b"".join(answers["totals"].to_pylist()), _TOTAL)
-    places = pc.index_in(hashes + slots, pa.array(totals["key"])).fill_null(-1).to_numpy()
+    keys = np.frombuffer(b"".join(answers["keys"].to_pylist()), np.uint64)
+    totals = np.frombuffer(b"".join(map(zlib.decompress, answers["totals"].to_pylist())), _TOTAL)
+    places = pc.index_in(hashes + slots, pa.array(keys)).fill_null(-1).to_numpy()
     return np.append(totals["pages"], 1)[places], np.append(totals["slot_pages"], 1)[places]
 
 
