@@ -46,13 +46,13 @@ def late_impact(deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     is_closed = F.try_add("window_end", F.lit(settings.watermark_delay_ms)) <= F.lit(newest_ms)
 
     passed = admit(deliveries.select(*DELIVERY_COLUMNS), settings).where(~F.col("is_repeat"))
-    live = to_totals(open_window_flow(passed, windows, F.col("watermark_ms")))
-    complete = sliding_totals(first_arrivals(deliveries), windows)
-    return rank_differences(
-        window_entries(with_window_start(live, windows).where(is_closed), settings.top_n),
-        window_entries(complete.where(is_closed), settings.top_n),
-        ("live_rank", "complete_rank"),
+    live = to_totals(open_window_flow(passed, windows, F.col("watermark_ms"), by_span=True))
+    complete = sliding_totals(first_arrivals(deliveries), windows, by_span=True)
+    shown, right = (
+        window_entries(totals.where(is_closed), settings.top_n, ("code", "metric"))
+        for totals in (with_window_start(live, windows), complete)
     )
+    return rank_differences(shown, right, ("live_rank", "complete_rank"))
 
 
 def rewindow_divergence(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

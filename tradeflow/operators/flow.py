@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from tradeflow.functions.clock import period_end, period_start, shifted, window_ends
 from tradeflow.functions.sums import LIMBS_TYPE, from_limbs, sum_limbs, to_limbs
 from tradeflow.functions.trade import signed_amount
+from tradeflow.session import shuffle_width
 from tradeflow.settings import DEFAULTS, Windows
 
 FLOW_COLUMNS = ("volume", "amount", "trade_count")
 FLOW_FIELDS = f"volume {LIMBS_TYPE}, amount {LIMBS_TYPE}, trade_count bigint"
 WINDOW_BOUNDS = ("window_start", "window_end")
 
+_SPAN = "_span"
+# The length of a span in window sizes. Under one pane in so many is needed by two spans.
+_SIZES_PER_SPAN = 16
+
 
 def trade_flow(trades: DataFrame) -> DataFrame:
     """Add each trade's own flow."""
@@ -84,15 +89,23 @@ def pane_flow(trades: DataFrame, pane_ms: int) -> DataFrame:
     return merge_flow(trade_flow(trades), pane_end, "code")
 
 
-def window_totals(panes: DataFrame, windows: Windows) -> DataFrame:
-    """Totals per window and market, from `pane_flow`."""
-    flows = merge_flow(into_windows(panes, windows), "window_end", "code")
+def window_totals(panes: DataFrame, windows: Windows, by_span: bool = False) -> DataFrame:
+    """Totals per window and market, from `pane_flow`.
+
+    Args:
+        by_span: Shuffle the panes instead of their copies in every window. Small partitions are
+            then never merged, so it suits an archive but not a micro-batch.
+    """
+    copies = _window_copies(panes, windows, ["code"], by_span)
+    flows = merge_flow(copies, *_window_key(copies), "code").drop(_SPAN)
     return with_window_start(to_totals(flows), windows)
 
 
-def sliding_totals(trades: DataFrame, windows: Windows = DEFAULTS.windows) -> DataFrame:
+def sliding_totals(
+    trades: DataFrame, windows: Windows = DEFAULTS.windows, by_span: bool = False
+) -> DataFrame:
     """Totals per window and market, with every trade in all of its windows."""
-    return window_totals(pane_flow(trades, windows.pane_ms), windows)
+    return window_totals(pane_flow(trades, windows.pane_ms), windows, by_span)
 
 
 def sum_open_windows(
@@ -102,28 +115,34 @@ def sum_open_windows(
     keys: list[str],
     sums: list[Column],
     carried: DataFrame | None = None,
+    by_span: bool = False,
 ) -> DataFrame:
     """Sum each row into those of its windows that end after its ``closed_through``.
 
     A null ``closed_through`` closes nothing. ``sums`` are applied twice, per pane and then per
     ``window_end``, so each must be named after the column that it adds up. ``carried`` are earlier
-    results to add to.
+    results to add to. ``by_span`` is as in `window_totals`.
     """
     pane_end = period_end("trade_timestamp", windows.pane_ms)
     closed = F.greatest(period_start(closed_through, windows.pane_ms), pane_end - 1)
     panes = rows.groupBy(pane_end.alias("pane_end"), closed.alias("closed"), *keys).agg(*sums)
-    still_open = into_windows(panes, windows).where(F.col("window_end") > F.col("closed"))
+    copies = _window_copies(panes, windows, keys, by_span)
+    still_open = copies.where(F.col("window_end") > F.col("closed"))
     if carried is not None:
-        still_open = still_open.drop("pane_end", "closed").unionByName(carried)
-    return still_open.groupBy("window_end", *keys).agg(*sums)
+        still_open = still_open.drop("pane_end", "closed", _SPAN).unionByName(carried)
+    return still_open.groupBy(*_window_key(still_open), *keys).agg(*sums).drop(_SPAN)
 
 
 def open_window_flow(
-    trades: DataFrame, windows: Windows, closed_through: Column, carried: DataFrame | None = None
+    trades: DataFrame,
+    windows: Windows,
+    closed_through: Column,
+    carried: DataFrame | None = None,
+    by_span: bool = False,
 ) -> DataFrame:
     """Flow per ``window_end`` and market, with each trade only in windows that it found open."""
     flows = trade_flow(trades)
-    return sum_open_windows(flows, windows, closed_through, ["code"], flow_sums(), carried)
+    return sum_open_windows(flows, windows, closed_through, ["code"], flow_sums(), carried, by_span)
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
@@ -138,3 +157,27 @@ def merge_partials(partials: DataFrame) -> DataFrame:
         .agg(*flow_sums(), F.count("*").alias("partial_count"))
     )
     return to_totals(merged)
+
+
+def _window_copies(panes: DataFrame, windows: Windows, keys: list[str], by_span: bool) -> DataFrame:
+    """`into_windows`; if ``by_span``, with the copies for one window and key already in one task.
+
+    A span is a run of consecutive window ends. A pane is sent to the one or two spans in which its
+    windows end, and copied only there. So even a busy key has few rows in any one span.
+    """
+    if not by_span:
+        return into_windows(panes, windows)
+    overlap_ms = windows.size_ms - windows.pane_ms
+    first, last, own = (
+        F.call_function("div", end, F.lit(_SIZES_PER_SPAN * windows.size_ms))
+        for end in (F.col("pane_end"), shifted("pane_end", overlap_ms), F.col("window_end"))
+    )
+    spans = panes.withColumn(_SPAN, F.explode(F.sequence(first, last)))
+    # Spark would size the tasks for the panes, but each holds its windows' partial and final sums.
+    spans = spans.repartition(2 * shuffle_width(panes.sparkSession), _SPAN, *keys)
+    return into_windows(spans, windows).where(own == F.col(_SPAN))
+
+
+def _window_key(copies: DataFrame) -> list[str]:
+    """The window implies its span, but grouping by both shows Spark that no shuffle is needed."""
+    return [name for name in (_SPAN, "window_end") if name in copies.columns]

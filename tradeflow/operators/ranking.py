@@ -25,9 +25,15 @@ ENTRY_COLUMNS = ("code", "sum_volume", "sum_amount", "metric", "trade_count")
 _GRID_CELLS_PER_UNIT = 2.0**29
 
 
-def window_entries(totals: DataFrame, top_n: int = DEFAULTS.top_n) -> DataFrame:
-    """The `top_entries` of each window of `tradeflow.operators.flow` totals."""
-    return top_entries(_scored(totals), WINDOW_BOUNDS, top_n)
+def window_entries(
+    totals: DataFrame, top_n: int = DEFAULTS.top_n, columns: Sequence[str] = ENTRY_COLUMNS
+) -> DataFrame:
+    """The `top_entries` of each window of `tradeflow.operators.flow` totals.
+
+    The shortlist is checkpointed, so Spark cannot prune it for a later ``select``. Name only the
+    ``columns`` that are needed, ``code`` and ``metric`` among them.
+    """
+    return top_entries(_scored(totals).select(*WINDOW_BOUNDS, *columns), WINDOW_BOUNDS, top_n)
 
 
 def rank_windows(totals: DataFrame, top_n: int = DEFAULTS.top_n) -> DataFrame:
