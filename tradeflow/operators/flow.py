lateness_revisions: stop rereading and resumming each batch

Symptom: lateness_revisions read 13.7 million rows and shuffled 497 MB for 1.4 million trades.
Evidence: The job scanned each admitted batch three times, for the watermark, the on-time totals and the late trades. It then summed every total again per slice (126 MB of shuffle), though hardly any window spans two slices.
Fix: Take on-time and late steps from one aggregation, shuffled by span, and observe the watermark during its scan. Sum up slices only for the windows that a cut falls in.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 906 -> 830 s, shuffle 4.68 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.24 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 3429 -> 2737 s, shuffle 27.21 -> 17.32 GB, spill 2.75 -> 0.00 GB, read 20.67 -> 13.28 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 1208 -> 537 MB; with hot keys, at 1 GB of input CPU 850 -> 759 s, shuffle 4.40 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.22 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -8,6 +8,8 @@ are copied into overlapping windows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +96,7 @@ def window_totals(panes: DataFrame, windows: Windows, by_span: bool = False) ->
 
     Args:
         by_span: Shuffle the panes instead of their copies in every window. Small partitions are
-            then never merged, so it suits an archive but not a micro-batch.
+            then never merged, so it does not suit a micro-batch whose totals are written directly.
     """
     copies = _window_copies(panes, windows, ["code"], by_span)
     flows = merge_flow(copies, *_window_key(copies), "code").drop(_SPAN)
@@ -126,10 +128,13 @@ def sum_open_windows(
     pane_end = period_end("trade_timestamp", windows.pane_ms)
     closed = F.greatest(period_start(closed_through, windows.pane_ms), pane_end - 1)
     panes = rows.groupBy(pane_end.alias("pane_end"), closed.alias("closed"), *keys).agg(*sums)
-    copies = _window_copies(panes, windows, keys, by_span)
-    still_open = copies.where(F.col("window_end") > F.col("closed"))
+    counts_here = F.col("window_end") > F.col("closed")
     if carried is not None:
-        still_open = still_open.drop("pane_end", "closed", _SPAN).unionByName(carried)
+        # A carried result goes in as its window's last pane, and counts in that window alone.
+        last_panes = carried.withColumnRenamed("window_end", "pane_end")
+        panes = panes.unionByName(last_panes.withColumn("closed", F.lit(None)))
+        counts_here = F.coalesce(counts_here, F.col("window_end") == F.col("pane_end"))
+    still_open = _window_copies(panes, windows, keys, by_span).where(counts_here)
     return still_open.groupBy(*_window_key(still_open), *keys).agg(*sums).drop(_SPAN)
 
 
@@ -139,10 +144,15 @@ def open_window_flow(
     closed_through: Column,
     carried: DataFrame | None = None,
     by_span: bool = False,
+    more_keys: Sequence[str] = (),
+    more_sums: Sequence[Column] = (),
 ) -> DataFrame:
-    """Flow per ``window_end`` and market, with each trade only in windows that it found open."""
-    flows = trade_flow(trades)
-    return sum_open_windows(flows, windows, closed_through, ["code"], flow_sums(), carried, by_span)
+    """Flow per ``window_end`` and market, with each trade only in windows that it found open.
+
+    ``more_keys`` split a market's flow further, and ``more_sums`` are added up beside it.
+    """
+    flows, keys, sums = trade_flow(trades), ["code", *more_keys], [*flow_sums(), *more_sums]
+    return sum_open_windows(flows, windows, closed_through, keys, sums, carried, by_span)
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ Slicer = Callable[[DataFrame], DataFrame]
 
 SLICE = "_slice"
 _IS_ROW = "_is_row"
+# A slicer may add this too. It is false only for a key whose rows all lie in one slice.
+_MAY_BE_CUT = "_may_be_cut"
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
 
@@ -69,8 +71,9 @@ def running(
     earlier_slices = (
         Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     )
+    cut_keys = sliced.where(_MAY_BE_CUT) if _MAY_BE_CUT in sliced.columns else sliced
     openings = (
-        sliced.groupBy(*keys, SLICE)
+        cut_keys.groupBy(*keys, SLICE)
         .agg(*(value.alias(name) for name, value in merged(None).items()))
         .withColumns({**merged(earlier_slices), _IS_ROW: F.lit(False)})
     )
@@ -87,7 +90,7 @@ def running(
         sliced.unionByName(openings, allowMissingColumns=True)
         .withColumns(merged(so_far))
         .where(_IS_ROW)
-        .drop(SLICE, _IS_ROW)
+        .drop(SLICE, _IS_ROW, _MAY_BE_CUT)
     )
 
 
@@ -96,29 +99,39 @@ def period_slices(column: str, length_ms: int) -> Slicer:
     return lambda rows: rows.withColumn(SLICE, period_start(column, length_ms))
 
 
-def balanced_slices(like: DataFrame, columns: Sequence[str]) -> Slicer:
+def balanced_slices(like: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> Slicer:
     """Slices of about equal row counts, wherever the rows pile up.
 
     ``columns`` are the keys followed by the order. The cuts come from a sample of ``like`` whose
     size depends only on the number of shuffle partitions. They decide the balance and never the
     result, so ``like`` may be a cheaper table that is distributed like the one to be sliced.
+
+    Name the ``keys`` where there are very many. Only a key that a cut falls in can lie in several
+    slices, so `running` then sums up the slices of those few alone.
     """
     slice_count = _SLICES_PER_TASK * shuffle_width(like.sparkSession)
     places = like.select(*columns)
     sample = places.orderBy(F.xxhash64(*columns)).limit(slice_count * _SAMPLES_PER_SLICE)
     in_order = F.sort_array(F.collect_list(F.struct(*columns)))
     picks = F.filter(in_order, lambda _, index: index % _SAMPLES_PER_SLICE == 1)
-    cuts_json, cut_count = sample.agg(F.to_json(picks), F.size(picks)).first()
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(places.schema))
+    as_json, cuts_type = F.to_json(picks), ArrayType(places.schema)
+    hashes = F.transform(
+        F.from_json(as_json, cuts_type),
+        lambda cut: F.xxhash64(*(cut[name] for name in keys or columns)),
+    )
+    cuts_json, cut_hashes = sample.agg(as_json, hashes).first()
+    cuts = F.from_json(F.lit(cuts_json), cuts_type)
 
     def add_slice(rows: DataFrame) -> DataFrame:
         # A binary search for the number of cuts up to the row, one compiled projection per step.
         place, passed = F.col("_place"), F.col(SLICE)
         rows = rows.withColumns({"_place": F.struct(*columns), SLICE: F.lit(0)})
-        for power in reversed(range(cut_count.bit_length())):
+        for power in reversed(range(len(cut_hashes).bit_length())):
             further = passed + 2**power
             is_reached = F.try_element_at(cuts, further) <= place
             rows = rows.withColumn(SLICE, F.when(is_reached, further).otherwise(passed))
+        if keys:
+            rows = rows.withColumn(_MAY_BE_CUT, F.xxhash64(*keys).isin(cut_hashes))
         return rows.drop("_place")
 
     return add_slice

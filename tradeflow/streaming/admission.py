@@ -12,7 +12,7 @@ import logging
 from collections.abc import Collection
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.clock import EARLIEST_MS
@@ -32,8 +32,23 @@ logger = logging.getLogger(__name__)
 ADMITTED_SCHEMA = f"{DELIVERY_FIELDS}, is_repeat boolean, watermark_ms bigint, reached_ms bigint"
 
 
-def highest_so_far(batch: DataFrame, value: Column, before: int) -> int:
-    """The highest ``value`` of a batch and of those ``before`` it, found without a shuffle."""
+def observe_highest(batch: DataFrame, value: Column) -> tuple[DataFrame, Observation]:
+    """The batch, set to note its highest ``value`` for `highest_so_far` when it is next read."""
+    seen = Observation()
+    return batch.observe(seen, F.max(value).alias("value")), seen
+
+
+def highest_so_far(
+    batch: DataFrame, value: Column, before: int, seen: Observation | None = None
+) -> int:
+    """The highest ``value`` of a batch and of those ``before`` it, found without a shuffle.
+
+    Args:
+        seen: From `observe_highest`, once an action has read that whole batch. It saves the scan.
+    """
+    # Spark discards an observation along with a stage that gave no rows, and `get` then fails.
+    if seen is not None and seen._jo.getRow().length() and seen.get["value"] is not None:
+        return max(before, seen.get["value"])
     highest = batch.select(value.alias("value")).orderBy(F.desc("value")).first()
     return before if highest is None else max(before, highest.value)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions.clock import EARLIEST_MS, shifted, window_ends
+from tradeflow.functions.clock import EARLIEST_MS, missed_windows, shifted
 from tradeflow.functions.sums import sum_limbs
 from tradeflow.functions.trade import ARCHIVE_CLOCK, ARRIVAL_ORDER, BROKER_CLOCK, TRADE_COLUMNS
 from tradeflow.operators.dedup import first_arrivals
@@ -16,7 +16,6 @@ from tradeflow.operators.flow import (
     open_window_flow,
     sum_open_windows,
     to_totals,
-    trade_flow,
     with_window_start,
 )
 from tradeflow.operators.running import balanced_slices, running, total
@@ -30,7 +29,7 @@ from tradeflow.session import checkpointed
 from tradeflow.settings import DEFAULTS, Settings
 from tradeflow.sources.stores import AppendTable, StateTable
 from tradeflow.sources.tables import DELIVERY_FIELDS, TOTAL_FIELDS, WINDOW_FIELDS
-from tradeflow.streaming.admission import highest_so_far
+from tradeflow.streaming.admission import highest_so_far, observe_highest
 from tradeflow.streaming.job import StreamJob
 
 _CELL = ("window_end", "code")
@@ -89,37 +88,51 @@ class RevisionJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         carried, before = self.open_windows.before(batch_id)
-        now = highest_so_far(batch, F.col("reached_ms"), before.get("watermark_ms", EARLIEST_MS))
+        reached = F.col("reached_ms")
+        observed, seen = observe_highest(batch, reached)
+        steps = checkpointed(self._steps(carried, observed.where(~F.col("is_repeat"))))
+        now = highest_so_far(batch, reached, before.get("watermark_ms", EARLIEST_MS), seen)
         watermark = F.lit(now)
-        trades = batch.where(~F.col("is_repeat"))
 
-        steps = self._on_time_steps(carried, trades, watermark).unionByName(
-            self._late_steps(trades), allowMissingColumns=True
-        )
-        steps = checkpointed(steps)
+        emitted = F.col("emitted")
+        is_due = (emitted == 0) & (F.col("window_end") <= watermark)
+        steps = steps.withColumns({"is_due": is_due, "emitted": emitted + is_due.cast("int")})
         self.revisions.append(self._revisions(steps), batch_id)
 
         in_grace = steps.where(shifted("window_end", self.settings.grace_ms) > watermark)
         self.open_windows.save(_merge_steps(in_grace), batch_id, watermark_ms=now)
 
-    def _on_time_steps(self, carried: DataFrame, trades: DataFrame, watermark: Column) -> DataFrame:
-        """One row per window and market, which is emitted if this batch closed the window."""
-        on_time = open_window_flow(trades, self.settings.windows, F.col("watermark_ms"))
-        merged = _merge_steps(carried.unionByName(on_time.withColumn("emitted", F.lit(0))))
-        closes_now = (F.col("emitted") == 0) & (F.col("window_end") <= watermark)
-        return merged.withColumns(
-            {"is_due": closes_now, "emitted": F.col("emitted") + closes_now.cast("int")}
-        )
+    def _steps(self, carried: DataFrame, trades: DataFrame) -> DataFrame:
+        """Per window and market, one row for what was carried or on time, and one per late trade.
 
-    def _late_steps(self, trades: DataFrame) -> DataFrame:
-        """One row per trade and window that it found closed but still within grace."""
-        event_ms, watermark = F.col("trade_timestamp"), F.col("watermark_ms")
-        copies = trades.where(event_ms < watermark).withColumn(
-            "window_end", F.explode(window_ends(event_ms, self.settings.windows))
+        A trade that finds a window closed but still within grace goes in twice. The second copy
+        has its arrival as ``late``, which keeps it apart, and counts only in such windows.
+        """
+        windows, watermark = self.settings.windows, F.col("watermark_ms")
+        expired_through = shifted(watermark, -self.settings.grace_ms)
+        closed, expired = (
+            missed_windows(F.col("trade_timestamp"), through, windows)
+            for through in (watermark, expired_through)
+        )
+        roles = F.when(closed > expired, F.lit([False, True])).otherwise(F.lit([False]))
+        # The row's own id keeps even equal deliveries apart.
+        arrival = F.struct(*ARRIVAL_ORDER, watermark, F.monotonically_increasing_id())
+        copies = trades.withColumn("is_late", F.explode(roles)).withColumns(
+            {"late": F.when(F.col("is_late"), arrival), "emitted": F.lit(0)}
+        )
+        flows = open_window_flow(
+            copies,
+            windows,
+            F.when(F.col("is_late"), expired_through).otherwise(watermark),
+            carried.withColumn("late", F.lit(None)),
+            by_span=True,
+            more_keys=["late"],
+            more_sums=[F.sum("emitted").alias("emitted")],
+        )
+        steps = flows.where(F.isnull("late") | (F.col("window_end") <= F.col("late.watermark_ms")))
+        return steps.select(
+            *_CELL, *FLOW_COLUMNS, "emitted", *(f"late.{name}" for name in ARRIVAL_ORDER)
         )
-        in_grace = F.try_subtract(watermark, "window_end").between(0, self.settings.grace_ms - 1)
-        late = trade_flow(copies.where(in_grace)).select(*_CELL, *FLOW_COLUMNS, *ARRIVAL_ORDER)
-        return late.withColumns({"is_due": F.lit(True), "emitted": F.lit(1)})
 
     def _revisions(self, steps: DataFrame) -> DataFrame:
         cumulative = running(
@@ -133,7 +146,7 @@ class RevisionJob(StreamJob):
             keys=_CELL,
             # The on-time row has no arrival, so it sorts first.
             order=ARRIVAL_ORDER,
-            slices=balanced_slices(steps, [*_CELL, *ARRIVAL_ORDER]),
+            slices=balanced_slices(steps, [*_CELL, *ARRIVAL_ORDER], _CELL),
         )
         due = to_totals(cumulative.where("is_due")).withColumns(
             {"revision": F.col("revision").cast("int"), "late_arrival_id": F.col("arrival_id")}
