@@ -3,10 +3,13 @@
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.made_up import tuples
+from tests.made_up import frame, trade, tuples
+from tradeflow.functions.clock import EARLIEST_MS
+from tradeflow.operators.flow import open_window_flow
 from tradeflow.settings import MINUTE_MS, Settings, Windows
-from tradeflow.streaming.admission import ADMITTED_SCHEMA
+from tradeflow.streaming.admission import ADMITTED_SCHEMA, TradeAdmission
 from tradeflow.streaming.lateness import RevisionJob
+from tradeflow.streaming.windows import PaneRollupJob
 
 TWO_MINUTES = Windows(2 * MINUTE_MS, MINUTE_MS)
 
@@ -20,13 +23,16 @@ def admitted(arrival_id, at, watermark, reached, code="A", is_repeat=False):
 def counted(spark, rows):
     """A batch of admitted ``rows``, and a counter of the rows that are read from it."""
     reads = spark.sparkContext.accumulator(0)
+    return counting(tuples(spark, ADMITTED_SCHEMA, rows), reads), reads
 
+
+def counting(table, reads):
     def count(batches):
         for batch in batches:
             reads.add(batch.num_rows)
             yield batch
 
-    return tuples(spark, ADMITTED_SCHEMA, rows).mapInArrow(count, ADMITTED_SCHEMA), reads
+    return table.mapInArrow(count, table.schema)
 
 
 @pytest.mark.parametrize("grace_ms", [0, MINUTE_MS])
@@ -51,7 +57,33 @@ def test_revisions_come_from_one_read_even_with_null_codes_and_equal_rows(
     assert reads.value == len(rows)
 
 
-def test_batches_without_a_new_trade_keep_and_move_the_watermark(spark, tmp_path):
+def test_panes_come_from_one_read_even_with_null_codes_and_equal_rows(spark, tmp_path):
+    rows = [
+        *[admitted(1, 10_000, None, 70_000, code=None)] * 2,
+        admitted(2, 20_000, 70_000, 70_000),
+        admitted(3, 65_000, 70_000, 70_000),
+        admitted(4, None, 70_000, 70_000),
+        admitted(5, 125_000, 70_000, 120_000, is_repeat=True),
+    ]
+    batch, reads = counted(spark, rows)
+    job = PaneRollupJob(batch, tmp_path, Settings(TWO_MINUTES))
+    job.process(batch, 0)
+    totals = job.read().select("window_end", "code", "trade_count")
+    assert_same_rows(totals, [(60_000, None, 2), (120_000, None, 2), (120_000, "A", 1)])
+    assert reads.value == len(rows)
+
+
+def test_windows_of_one_pane_are_totalled_in_one_step(spark, capsys):
+    trades = frame(spark, "trades", [trade()])
+    open_window_flow(trades, TWO_MINUTES.tumbling, trades.received_ms).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("job_type", [RevisionJob, PaneRollupJob])
+@pytest.mark.parametrize("windows", [TWO_MINUTES, TWO_MINUTES.tumbling])
+def test_batches_without_a_new_trade_keep_and_move_the_watermark(
+    spark, tmp_path, job_type, windows
+):
     batches = [
         [admitted(1, 10_000, None, 5_000)],
         [admitted(2, 65_000, 5_000, 60_000, is_repeat=True)],
@@ -59,7 +91,49 @@ def test_batches_without_a_new_trade_keep_and_move_the_watermark(spark, tmp_path
     ]
     for batch_id, rows in enumerate(batches):
         batch, _ = counted(spark, rows)
-        job = RevisionJob(batch, tmp_path, Settings(TWO_MINUTES))
+        job = job_type(batch, tmp_path, Settings(windows))
         job.process(batch, batch_id)
-    assert_same_rows(job.revisions.read().select("window_end", "trade_count"), [(60_000, 1)])
+    published = job.revisions if job_type is RevisionJob else job.totals
+    assert_same_rows(published.read().select("window_end", "trade_count"), [(60_000, 1)])
     assert [*job.open_windows.before(len(batches))[1].values()] == [60_000]
+
+
+@pytest.mark.parametrize("start_ms", [0, EARLIEST_MS])
+def test_admission_rereads_what_it_stored_only_for_the_live_keys(
+    spark, tmp_path, monkeypatch, start_ms
+):
+    rows = [trade(None, at=9_000, received_ms=start_ms), trade(at=None, received_ms=start_ms + 1)]
+    batch, reads = frame(spark, "trades", rows), spark.sparkContext.accumulator(0)
+    job = TradeAdmission(batch, tmp_path)
+    append = job.admitted.append
+    monkeypatch.setattr(job.admitted, "append", lambda *given: counting(append(*given), reads))
+    job.process(batch, 0)
+    job.process(frame(spark, "trades", []), 1)
+
+    keys, marks = job.live_keys.before(2)
+    assert_same_rows(keys.select("code"), [(None,), ("A",)])
+    assert marks == {"clock": start_ms + 1, "watermark_ms": 4_000}
+    assert reads.value == len(rows)
+
+
+def test_admission_finds_its_state_again_after_dying_before_it_was_saved(
+    spark, tmp_path, monkeypatch, capsys
+):
+    rows = [trade("GONE", at=0), trade("KEPT", at=1), trade("LAST", at=10 * MINUTE_MS)]
+    batch = frame(spark, "trades", rows)
+
+    def die(keys, batch_id, **marks):
+        keys.explain("formatted")
+        raise OSError("made up for the test")
+
+    dying = TradeAdmission(batch, tmp_path)
+    monkeypatch.setattr(dying.live_keys, "save", die)
+    with pytest.raises(OSError, match="made up"):
+        dying.process(batch, 0)
+    job = TradeAdmission(batch, tmp_path)
+    job.process(batch, 0)
+
+    keys, marks = job.live_keys.before(1)
+    assert_same_rows(keys.select("code"), [("KEPT",), ("LAST",)])
+    assert marks == {"clock": 10 * MINUTE_MS, "watermark_ms": 10 * MINUTE_MS - 5_000}
+    assert "GreaterThanOrEqual(received_ms,1)" in capsys.readouterr().out

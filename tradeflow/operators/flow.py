@@ -121,18 +121,20 @@ def sum_open_windows(
 ) -> DataFrame:
     """Sum each row into those of its windows that end after its ``closed_through``.
 
-    A null ``closed_through`` closes nothing. ``sums`` are applied twice, per pane and then per
-    ``window_end``, so each must be named after the column that it adds up. ``carried`` are earlier
-    results to add to. ``by_span`` is as in `window_totals`.
+    A null ``closed_through`` closes nothing. If windows overlap, ``sums`` are applied twice, per
+    pane and then per ``window_end``, so each must be named after the column that it adds up.
+    ``carried`` are earlier results to add to. ``by_span`` is as in `window_totals`.
     """
     pane_end = period_end("trade_timestamp", windows.pane_ms)
     closed = F.greatest(period_start(closed_through, windows.pane_ms), pane_end - 1)
-    panes = rows.groupBy(pane_end.alias("pane_end"), closed.alias("closed"), *keys).agg(*sums)
+    panes = rows.withColumns({"pane_end": pane_end, "closed": closed})
+    if windows != windows.tumbling:
+        panes = panes.groupBy("pane_end", "closed", *keys).agg(*sums)
     counts_here = F.col("window_end") > F.col("closed")
     if carried is not None:
-        # A carried result goes in as its window's last pane, and counts in that window alone.
+        # A carried result goes in as its window's last pane. Lacking ``closed``, it joins no other.
         last_panes = carried.withColumnRenamed("window_end", "pane_end")
-        panes = panes.unionByName(last_panes.withColumn("closed", F.lit(None)))
+        panes = panes.unionByName(last_panes, allowMissingColumns=True)
         counts_here = F.coalesce(counts_here, F.col("window_end") == F.col("pane_end"))
     still_open = _window_copies(panes, windows, keys, by_span).where(counts_here)
     return still_open.groupBy(*_window_key(still_open), *keys).agg(*sums).drop(_SPAN)

@@ -9,6 +9,7 @@ Any number of jobs can follow that table; its ``reached_ms`` tells them when to
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Collection
 from typing import Any
 
@@ -31,6 +32,8 @@ logger = logging.getLogger(__name__)
 
 ADMITTED_SCHEMA = f"{DELIVERY_FIELDS}, is_repeat boolean, watermark_ms bigint, reached_ms bigint"
 
+_OBSERVATION_WAIT_S = 5
+
 
 def observe_highest(batch: DataFrame, value: Column) -> tuple[DataFrame, Observation]:
     """The batch, set to note its highest ``value`` for `highest_so_far` when it is next read."""
@@ -46,13 +49,26 @@ def highest_so_far(
     Args:
         seen: From `observe_highest`, once an action has read that whole batch. It saves the scan.
     """
-    # Spark discards an observation along with a stage that gave no rows, and `get` then fails.
-    if seen is not None and seen._jo.getRow().length() and seen.get["value"] is not None:
-        return max(before, seen.get["value"])
+    if seen is not None and (noted := _observed(seen).get("value")) is not None:
+        return max(before, noted)
     highest = batch.select(value.alias("value")).orderBy(F.desc("value")).first()
     return before if highest is None else max(before, highest.value)
 
 
+def _observed(seen: Observation) -> dict[str, Any]:
+    """What a finished action noted in ``seen``, or nothing if Spark does not report it.
+
+    `Observation.get` alone waits forever for a report that a full event queue dropped, and fails
+    if Spark discarded the observation along with a stage that gave no rows.
+    """
+    deadline = time.monotonic() + _OBSERVATION_WAIT_S
+    while not seen._jo.future().isCompleted():
+        if time.monotonic() > deadline:
+            return {}
+        time.sleep(0.01)
+    return seen.get if seen._jo.getRow().length() else {}
+
+
 class _RememberingJob(StreamJob):
     """Carries the keys that passed within the repeat memory from one batch to the next."""
 
@@ -70,9 +86,11 @@ class _RememberingJob(StreamJob):
         """Save the keys that are still live when the clock shows ``now``."""
         remembered, before = self.live_keys.before(batch_id)
         now = max(now, before.get("clock", now))
-        expiry = F.col(self.clock.column) + self.settings.repeat_memory_ms * self.clock.ticks_per_ms
+        memory = self.settings.repeat_memory_ms * self.clock.ticks_per_ms
+        # A bound on the bare column lets Parquet skip all but the end of a backlog.
+        is_live = F.col(self.clock.column) >= max(now - memory + 1, EARLIEST_MS)
         keys = remembered.unionByName(passed.select(*remembered.columns))
-        self.live_keys.save(keys.where(expiry > now), batch_id, **before | marks | {"clock": now})
+        self.live_keys.save(keys.where(is_live), batch_id, **before | marks | {"clock": now})
 
 
 class DedupJob(_RememberingJob):
@@ -104,11 +122,14 @@ class TradeAdmission(_RememberingJob):
         self._store(stamped, batch_id)
 
     def _store(self, stamped: DataFrame, batch_id: int, **marks: Any) -> None:
-        stored = self.admitted.append(stamped, batch_id)
-        progress = stored.select(*self.clock.order, "reached_ms")
-        if last := progress.orderBy(*map(F.desc, self.clock.order)).first():
-            passed, now = stored.where(~F.col("is_repeat")), last[self.clock.column]
-            self._remember(passed, now, batch_id, watermark_ms=last.reached_ms, **marks)
+        progress = F.max(self.clock.column).alias("now"), F.max("reached_ms").alias("reached_ms")
+        written = Observation()
+        stored = self.admitted.append(stamped.observe(written, *progress), batch_id)
+        # A replay writes nothing, so it observes nothing either.
+        last = _observed(written) or stored.agg(*progress).first()
+        if last["now"] is not None:
+            passed = stored.where(~F.col("is_repeat"))
+            self._remember(passed, last["now"], batch_id, watermark_ms=last["reached_ms"], **marks)
 
 
 class MessageAdmission(TradeAdmission):

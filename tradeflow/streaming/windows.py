@@ -24,7 +24,7 @@ from tradeflow.session import checkpointed
 from tradeflow.settings import DEFAULTS, Settings, Windows
 from tradeflow.sources.stores import AppendTable, StateTable
 from tradeflow.sources.tables import TOTAL_FIELDS, WINDOW_FIELDS
-from tradeflow.streaming.admission import highest_so_far
+from tradeflow.streaming.admission import highest_so_far, observe_highest
 from tradeflow.streaming.job import StreamJob
 
 # Whether a period with the given end was closed by the current micro-batch.
@@ -65,9 +65,10 @@ class ClosingJob(StreamJob):
         carried, marks = self.open_windows.before(batch_id)
         before = marks.get("closed_through", EARLIEST_MS)
         on_arrival, afterwards = self.clocks(before)
-        now = highest_so_far(batch, afterwards, before)
-        trades = batch.where(~F.col("is_repeat"))
+        observed, seen = observe_highest(batch, afterwards)
+        trades = observed.where(~F.col("is_repeat"))
         flows = checkpointed(open_window_flow(trades, self.periods, on_arrival, carried))
+        now = highest_so_far(batch, afterwards, before, seen)
         if now // self.periods.pane_ms > before // self.periods.pane_ms:
             self.publish(flows, lambda end: F.col(end).between(before + 1, now), batch_id)
         needed = flows.where(shifted("window_end", self.retention_ms) > now)
